@@ -1,4 +1,4 @@
-"""Prediction bands and measures of forecast error."""
+"""Prediction bands, quantiles and measures of forecast error."""
 
 from dataclasses import dataclass
 from statistics import NormalDist
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 Z_95 = 1.96
 
+_QUANTILE_ACCURACY = 1000
+
 
 def normal_quantile(level: float) -> float:
     """How many standard deviations either side of the mean enclose the share `level` of a normal variable."""
@@ -31,6 +33,12 @@ def in_band(actual: str) -> Column:
     return F.when(lower.isNotNull() & upper.isNotNull(), F.col(actual).between(lower, upper))
 
 
+def quantile_columns(value: Column | str, *percents: int) -> list[Column]:
+    """Aggregates `p05`, `p50` and so on, from one mergeable sketch whose ranks are off by at most a thousandth."""
+    sketch = F.percentile_approx(value, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    return [sketch[place].alias(f"p{percent:02d}") for place, percent in enumerate(percents)]
+
+
 @dataclass(frozen=True)
 class Errors:
     """Aggregates over the errors of one column against another. Ratios are fractions and skip zero denominators."""

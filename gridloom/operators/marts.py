@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridloom.columns import BOUNDS, GWH, MEASURES, PARENT_DAY, SERIES_DAY
 from gridloom.functions.labels import STANDARD_BANDS, WeatherBands, origin_flag
 from gridloom.functions.values import all_of, to_gwh, unique_id
-from gridloom.operators.cleaning import keyed_predictions
+from gridloom.operators.cleaning import keyed_predictions, within_days_of
 from gridloom.operators.joins import look_up
 
 HISTORY_COLUMNS = ("period", "subba", "subba_name", "parent", "parent_name", "timezone", GWH, *MEASURES)
@@ -35,31 +35,42 @@ def predictions_on_scaffold(predictions: DataFrame, scaffold_rows: DataFrame) ->
         keyed_predictions(predictions)
         .join(scaffold_rows, list(SERIES_DAY), "left")
         .withColumns({name: F.when(matched, F.col(name)) for name in ("period", "subba")})
-        .select("parent", "series", "ts", F.col("forecast").alias(GWH), *BOUNDS, "period", *MEASURES, "subba", "unique_id")
+        .withColumnRenamed("forecast", GWH)
+        .select("parent", "series", "ts", GWH, *BOUNDS, "period", *MEASURES, "subba", "unique_id")
     )
 
 
-def actual_forecast_union(history: DataFrame, predicted: DataFrame, recent: DataFrame | None = None) -> DataFrame:
-    """The distinct rows of the history and the predictions together, nulls counting as equal.
+def without_repeats(predicted: DataFrame, history: DataFrame) -> DataFrame:
+    """The distinct predicted rows that equal no row of the history, nulls counting as equal.
 
-    The history is unique by key, and only a prediction without bounds can equal one of its rows. So the equal
-    rows are taken out of the predictions, and the history, which is far larger, passes through unshuffled.
-    `recent` may give a cheaper part of the history that covers all predicted days.
+    The history is unique by key, so with this the union is distinct, and the history, which is far larger, is
+    not shuffled again. Only its part on the predicted days needs to be passed here.
     """
-    compared = (*SERIES_DAY, GWH, *MEASURES)
-    actuals = (history if recent is None else recent).select(*(F.col(name).alias(f"actual_{name}") for name in compared))
-    repeats_actual = all_of(
+    actuals = history.select(*(F.col(name).alias(f"actual_{name}") for name in (*SERIES_DAY, GWH, *MEASURES)))
+    equal = all_of(
         [
             *(F.col(name) == F.col(f"actual_{name}") for name in SERIES_DAY),
             *(F.col(name).eqNullSafe(F.col(f"actual_{name}")) for name in (GWH, *MEASURES)),
             *(F.col(bound).isNull() for bound in BOUNDS),
         ]
     )
-    added = predicted.select(*UNION_COLUMNS).distinct().join(actuals, repeats_actual, "left_anti")
-    return history.unionByName(added, allowMissingColumns=True).select(*UNION_COLUMNS)
+    return predicted.select(*UNION_COLUMNS).distinct().join(actuals, equal, "left_anti")
+
+
+def stacked(history: DataFrame, predicted: DataFrame) -> DataFrame:
+    """The history, which has no bounds, and the predicted rows as one table."""
+    return history.unionByName(predicted, allowMissingColumns=True).select(*UNION_COLUMNS)
 
 
 def labelled(union: DataFrame, bands: WeatherBands = STANDARD_BANDS) -> DataFrame:
     """The rows with their labels for temperature, wind, extreme weather and origin."""
     extreme = bands.is_extreme().cast("int").alias("is_extreme_weather_day")
     return union.select("*", bands.temperature_category(), bands.wind_category(), extreme, origin_flag())
+
+
+def actuals_first(mart: DataFrame) -> DataFrame:
+    """The mart without the predictions for days that already have an actual."""
+    actual = F.col("upper_bound").isNull()
+    actuals, predictions = mart.where(actual), mart.where(~actual)
+    ahead = predictions.join(within_days_of(actuals, predictions), list(SERIES_DAY), "left_anti")
+    return actuals.unionByName(ahead)

@@ -1,20 +1,23 @@
-"""The landed tables as most jobs want them: one clean row per key."""
+"""The landed tables as most jobs want them: one clean row per key, and joined where that is the norm.
+
+Readers that take `days_of` return only the days that can match a `period` of that DataFrame.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.columns import SERIES, SERIES_DAY
-from gridloom.functions.calendar import day_of
-from gridloom.operators import cleaning
+from gridloom.columns import MEASURES, SERIES, SERIES_DAY
+from gridloom.functions.calendar import day_of, local_day
+from gridloom.functions.values import all_known
+from gridloom.operators import cleaning, marts
 from gridloom.operators.latest import latest, newest_run
-from gridloom.operators.marts import with_weather
 from gridloom.sources.tables import read_table
 
 PREDICTION_KEY = ("parent", "series", "ts", "run_at")
 
 
 def read_readings(spark: SparkSession, data_dir: str, days_of: DataFrame | None = None) -> DataFrame:
-    """The latest daily electricity records; with `days_of`, only those that can match one of its days."""
+    """The latest electricity record per series and day."""
     return cleaning.current_readings(_read_days(spark, data_dir, "electricity_daily", days_of))
 
 
@@ -29,7 +32,12 @@ def read_weather(spark: SparkSession, data_dir: str, days_of: DataFrame | None =
 
 
 def read_loads_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_weather(read_loads(spark, data_dir), read_weather(spark, data_dir))
+    return marts.with_weather(read_loads(spark, data_dir), read_weather(spark, data_dir))
+
+
+def read_training_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that have a load and all six measures."""
+    return read_loads_with_weather(spark, data_dir).where(all_known(MEASURES))
 
 
 def read_sub_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +50,11 @@ def read_hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest(read_table(spark, data_dir, "electricity_hourly"), SERIES_DAY)
 
 
+def read_hourly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The local day of every hourly record, as a cheap argument for `days_of`."""
+    return read_table(spark, data_dir, "electricity_hourly").select(local_day("period").alias("period"))
+
+
 def read_forecast_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of each parent's newest weather forecast."""
     return cleaning.forecast_days(read_table(spark, data_dir, "weather_forecasts"))
@@ -60,6 +73,33 @@ def read_issued_predictions(spark: SparkSession, data_dir: str, newest_only: boo
     return issued.withColumn("lead_days", F.datediff("period", day_of("run_at")))
 
 
+def read_predicted_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day of every row that the service delivered, as a cheap argument for `days_of`."""
+    return read_table(spark, data_dir, "service_forecasts").select(day_of("ts").alias("period"))
+
+
+def read_history(spark: SparkSession, data_dir: str, days_of: DataFrame | None = None) -> DataFrame:
+    """The joined history: each latest record in GWh beside that day's weather."""
+    return marts.joined_history(read_readings(spark, data_dir, days_of), read_weather(spark, data_dir, days_of))
+
+
+def read_scaffold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.scaffold(read_sub_areas(spark, data_dir), read_forecast_days(spark, data_dir))
+
+
+def read_matched_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service's newest predictions with their scaffold rows."""
+    newest = read_service_forecasts(spark, data_dir, newest_only=True)
+    return marts.predictions_on_scaffold(newest, read_scaffold(spark, data_dir))
+
+
+def read_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct rows of the joined history and the service's newest predictions together."""
+    recent = read_history(spark, data_dir, days_of=read_predicted_days(spark, data_dir))
+    predicted = marts.without_repeats(read_matched_predictions(spark, data_dir), recent)
+    return marts.stacked(read_history(spark, data_dir), predicted)
+
+
 def _read_days(spark: SparkSession, data_dir: str, table: str, days_of: DataFrame | None) -> DataFrame:
     records = read_table(spark, data_dir, table)
     return records if days_of is None else cleaning.within_days_of(records, days_of)

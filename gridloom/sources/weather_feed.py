@@ -22,6 +22,7 @@ MEASURE_ARRAYS = {
     "windspeed_10m_max": "windspeed_10m_max",
 }
 ARRAYS = ("time", *MEASURE_ARRAYS.values())
+DAY_COLUMNS = (*PARENT_DAY, *MEASURES, "response_id")
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:
@@ -57,9 +58,18 @@ def newest_forecast_responses(usable: DataFrame) -> DataFrame:
     return latest(usable.where(F.col("feed") == FORECAST_FEED), ["parent"], RESPONSE_ORDER)
 
 
-def days(usable: DataFrame) -> DataFrame:
-    """One row per parent and day: the last entry of the newest response that lists it."""
-    return latest(entries(usable), PARENT_DAY, ENTRY_ORDER).select(*PARENT_DAY, *MEASURES, "response_id")
+def past_days(usable: DataFrame) -> DataFrame:
+    """One row per parent and day of past weather, from the newest response that lists it."""
+    return _days(past_responses(usable))
+
+
+def forecast_days(usable: DataFrame) -> DataFrame:
+    """One row per parent and day of its newest forecast."""
+    return _days(newest_forecast_responses(usable))
+
+
+def _days(usable: DataFrame) -> DataFrame:
+    return latest(entries(usable), PARENT_DAY, ENTRY_ORDER).select(*DAY_COLUMNS)
 
 
 def _daily(measure_type: str) -> Column:

@@ -1,0 +1,61 @@
+"""Tables split by month, so that new and restated rows rewrite only the months they fall in."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gridloom.operators.latest import latest
+from gridloom.storage.warehouse import Release, Warehouse
+
+
+@dataclass(frozen=True)
+class MonthlyTable:
+    """A table whose parts are the months of its `day` column."""
+
+    name: str
+    day: str = "period"
+
+    def month(self) -> Column:
+        return F.year(self.day) * 100 + F.month(self.day)
+
+    def months_touched(self, warehouse: Warehouse, incoming: DataFrame) -> list[str]:
+        """The stored months that the incoming rows fall in. Nothing is stored before the first load."""
+        if self.name not in warehouse.tables():
+            return []
+        return [str(month) for (month,) in incoming.select(self.month()).distinct().collect()]
+
+    def stored_with(self, warehouse: Warehouse, months: Sequence[str], incoming: DataFrame) -> DataFrame:
+        """The incoming rows together with the same columns of the stored months."""
+        stored = warehouse.find(self.name, months)
+        return incoming if stored is None else incoming.unionByName(stored.select(*incoming.columns))
+
+    def rewrite(self, release: Release, months: Sequence[str], rows: DataFrame) -> DataFrame:
+        """Put the rows in place of the given months, and return them as stored."""
+        # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
+        gathered = rows.withColumn("month", self.month()).hint("rebalance", "month").drop("month")
+        return release.replace_parts(self.name, gathered, self.month(), months).rows
+
+    def append(self, release: Release, rows: DataFrame) -> DataFrame:
+        return self.rewrite(release, [], rows)
+
+    def upsert(
+        self,
+        release: Release,
+        months: Sequence[str],
+        incoming: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str] = ("fetched_at",),
+        **merged: Column,
+    ) -> DataFrame:
+        """Merge rows by key, the greatest by `order` winning, so that their order and repetition do not matter."""
+        contenders = self.stored_with(release.warehouse, months, incoming)
+        return self.rewrite(release, months, latest(contenders, key, order, **merged))
+
+    def add_unseen(self, release: Release, months: Sequence[str], incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Append one row for each key that is not stored yet, and return those rows. Null equals null."""
+        unseen = incoming.dropDuplicates(list(key))
+        if (stored := release.warehouse.find(self.name, months)) is not None:
+            unseen = unseen.join(stored, [unseen[name].eqNullSafe(stored[name]) for name in key], "left_anti")
+        return self.append(release, unseen)
