@@ -8,7 +8,7 @@ from gridloom.columns import SERIES
 
 def calendar_days(first: int, last: int) -> WindowSpec:
     """A series' rows from `first` through `last` days after the current one. Missing days do not stretch it."""
-    return Window.partitionBy(*SERIES).orderBy("period").rangeBetween(first, last)
+    return Window.partitionBy(*SERIES).orderBy(F.unix_date("period")).rangeBetween(first, last)
 
 
 def days_earlier(value: str, days: int) -> Column:
