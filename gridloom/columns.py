@@ -9,10 +9,13 @@ SERIES = ("parent", "subba")
 SERIES_DAY = (*SERIES, "period")
 PARENT_DAY = ("parent", "period")
 
+DESCRIPTIONS = ("subba_name", "parent_name", "timezone")
+
 TEMPERATURES = ("min_temperature", "max_temperature", "avg_temperature")
 MEASURES = (*TEMPERATURES, "precipitation_sum", "snowfall_sum", "windspeed_10m_max")
 
 GWH = "electricity_value_gwh"
 BOUNDS = ("lower_bound", "upper_bound")
+SPAN = ("valid_from", "valid_to")
 
 HISTORY_START = date(2022, 1, 1)

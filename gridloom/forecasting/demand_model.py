@@ -6,18 +6,18 @@ ridge penalty keeps a series of a few weeks from extrapolating wildly.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.columns import SERIES
+from gridloom.columns import BOUNDS, SERIES
 from gridloom.forecasting import solvers
 from gridloom.forecasting.features import annual_wave, demand_features, dot, years_elapsed
 from gridloom.forecasting.per_series import solve_each_series
 from gridloom.functions.accuracy import banded, normal_quantile
-from gridloom.functions.calendar import midnight
+from gridloom.functions.calendar import instants, midnight, run_number
 from gridloom.functions.values import quoted
 from gridloom.operators.joins import look_up
 from gridloom.storage.warehouse import Release
@@ -55,12 +55,12 @@ class StoredModels:
         """Store the result of `fit`. Sub-areas that it never saw are listed among the skipped."""
         reason = F.when(F.col("training_days") == 0, "no_training_days").otherwise(F.col("reason"))
         outcomes = sub_areas.join(fits, list(SERIES), "left").fillna(0, ["training_days"]).withColumn("reason", reason)
-        written = release.split(
+        release.split(
             outcomes,
             F.nvl2("reason", F.lit(self.skipped), F.lit(self.models)),
             {self.models: fitted(fits).columns, self.skipped: (*SERIES, "training_days", "reason")},
         )
-        release.replace(self.metrics, written[self.models].rows.select(*SERIES, *_METRICS))
+        release.share(self.metrics, self.models, [*SERIES, *_METRICS])
 
 
 def fit(days: DataFrame) -> DataFrame:
@@ -68,6 +68,13 @@ def fit(days: DataFrame) -> DataFrame:
     return solve_each_series(days, _features(), solvers.demand_model, _MODEL_FIELDS)
 
 
+def fit_each_run(spans: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+    """Like `fit`, with a row for each `run_at`, from the spans of training days that were valid at that run."""
+    first, end = run_number("valid_from", runs), F.coalesce(run_number("valid_to", runs), F.lit(len(runs) + 1))
+    fits = solve_each_series(spans, [first, end, *_features()], solvers.model_of_each_run, f"run int, {_MODEL_FIELDS}")
+    return fits.withColumn("run_at", F.element_at(instants(runs), F.col("run"))).drop("run")
+
+
 def fitted(fits: DataFrame) -> DataFrame:
     return fits.where(F.col("reason").isNull()).drop("reason")
 
@@ -81,13 +88,15 @@ def expected_load() -> Column:
     return dot(features, "coefficients")
 
 
+def with_prediction(rows: DataFrame, level: float = DEFAULT_LEVEL) -> DataFrame:
+    """Rows that each hold a model, a day and its weather, with the `forecast` and its band."""
+    return _with_band(rows.withColumn("forecast", expected_load()), level)
+
+
 def predict(models: DataFrame, forecast_days: DataFrame, level: float = DEFAULT_LEVEL) -> DataFrame:
     """A forecast table: each model's prediction and band for each forecast day of its parent."""
-    return (
-        look_up(models, forecast_days, ["parent"])
-        .withColumn("forecast", expected_load())
-        .select("parent", quoted("subba").alias("series"), midnight("period").alias("ts"), *_band(level))
-    )
+    rows = with_prediction(look_up(models, forecast_days, ["parent"]), level)
+    return rows.select("parent", quoted("subba").alias("series"), midnight("period").alias("ts"), "forecast", *BOUNDS)
 
 
 def hold_out_last(days: DataFrame, count: int, level: float = DEFAULT_LEVEL) -> DataFrame:
@@ -109,9 +118,6 @@ def _features() -> list[Column]:
     return [F.lit(1000.0), 0.03 * years_elapsed(), *(0.01 * wave for wave in annual_wave(1)), *demand_features()]
 
 
-def _band(level: float) -> list[Column]:
-    return banded(F.col("forecast"), normal_quantile(level) * F.col("sigma"))
-
-
-def _with_band(tests: DataFrame, level: float) -> DataFrame:
-    return tests.select(*tests.drop("forecast", "sigma").columns, *_band(level))
+def _with_band(rows: DataFrame, level: float) -> DataFrame:
+    band = banded(F.col("forecast"), normal_quantile(level) * F.col("sigma"))
+    return rows.select(*rows.drop("forecast", "sigma").columns, *band)

@@ -1,7 +1,8 @@
 """Running a solver on every series, in parallel."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -21,18 +22,27 @@ def solve_each_series(
 ) -> DataFrame:
     """The rows that `solver` yields for each series of `days`, with the series' key and the declared `fields`.
 
-    `days` has one row per series and `period`, so the calendar bounds a group however large its parent is.
+    `days` has one row per series and `period`, so the calendar bounds a series however large its parent is.
     Features are computed after the shuffle, which therefore carries only the day, the load and the weather.
+    A series crosses into Python as one array, which takes a fraction of the time that its rows would.
     """
     schema = StructType([*(days.schema[name] for name in SERIES), *StructType.fromDDL(fields)])
     arrow_schema = to_arrow_schema(schema)
 
-    def solve(key: tuple, group: pa.Table) -> pa.Table:
-        ordered = group.sort_by("period")
-        matrix = ordered["features"].combine_chunks().flatten().to_numpy().reshape(len(ordered), -1)
-        series = {name: value.as_py() for name, value in zip(SERIES, key, strict=True)}
-        rows = solver(ordered["period"].to_numpy(), matrix, ordered["gwh"].to_numpy())
-        return pa.Table.from_pylist([series | row for row in rows], arrow_schema)
-
-    examples = days.repartition(*SERIES).select(*SERIES, "period", "gwh", F.array(*features).alias("features"))
-    return examples.groupBy(*SERIES).applyInArrow(solve, schema)
+    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            results = []
+            for series, examples in zip(batch.select(SERIES).to_pylist(), batch["examples"], strict=True):
+                table = examples.values.flatten().to_numpy().reshape(len(examples), -1)
+                table = table[np.argsort(table[:, 0])]
+                dates = table[:, 0].astype(np.int64).astype("datetime64[D]")
+                results += (series | row for row in solver(dates, table[:, 2:], table[:, 1]))
+            yield pa.RecordBatch.from_pylist(results, arrow_schema)
+
+    return (
+        days.repartition(*SERIES)
+        .select(*SERIES, F.array(F.unix_date("period"), "gwh", *features).alias("example"))
+        .groupBy(*SERIES)
+        .agg(F.collect_list("example").alias("examples"))
+        .mapInArrow(solve, schema)
+    )

@@ -39,6 +39,14 @@ def demand_model(days: np.ndarray, features: np.ndarray, loads: np.ndarray) -> I
     yield row
 
 
+def model_of_each_run(days: np.ndarray, features: np.ndarray, loads: np.ndarray) -> Iterator[dict]:
+    """`demand_model` for each `run`. Two leading features number the run that brought a day and the one that ended it."""
+    first, end = features[:, :2].astype(int).T
+    for run in range(first.min(), end.max()):
+        seen = (first <= run) & (run < end)
+        yield from (row | {"run": run} for row in demand_model(days[seen], features[seen, 2:], loads[seen]))
+
+
 def hold_out_last(days: np.ndarray, features: np.ndarray, loads: np.ndarray, count: int) -> Iterator[dict]:
     """Predictions for the last `count` days, from a model of the days before them."""
     yield from _out_of_sample(days, features, loads, max(len(loads) - count, 0), len(loads))

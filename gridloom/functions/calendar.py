@@ -48,6 +48,21 @@ def first_run_since(moment: Column | str, runs: Sequence[datetime]) -> Column:
     return first
 
 
+def run_number(run_at: Column | str, runs: Sequence[datetime]) -> Column:
+    """The place of a run among the `runs`, from 1."""
+    return F.array_position(instants(runs), as_column(run_at)).cast("int")
+
+
+def run_after(run_at: Column | str, runs: Sequence[datetime]) -> Column:
+    """The run that follows one of the ascending `runs`, null for the last."""
+    return F.try_element_at(instants(runs), run_number(run_at, runs) + 1)
+
+
+def lead_days() -> Column:
+    """How many days ahead of its run a row's `period` lies."""
+    return F.datediff("period", day_of("run_at"))
+
+
 def is_late(day: Column | str, fetched_at: Column | str) -> Column:
     """Whether a day's figure landed later than the feed normally delivers."""
     return F.datediff(day_of(fetched_at), day) > LATE_AFTER_DAYS

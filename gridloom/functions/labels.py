@@ -37,6 +37,9 @@ class WeatherBands:
         )
         return F.coalesce(excess, F.lit(False))
 
+    def extreme_flag(self) -> Column:
+        return self.is_extreme().cast("int").alias("is_extreme_weather_day")
+
 
 STANDARD_BANDS = WeatherBands()
 

@@ -5,12 +5,12 @@ Codes are compared exactly throughout: `Z1`, `z1` and `Z1 ` are three sub-areas.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.columns import BOUNDS, MEASURES, PARENT_DAY, SERIES_DAY
+from gridloom.columns import BOUNDS, GWH, MEASURES, PARENT_DAY, SERIES_DAY
 from gridloom.functions.calendar import day_of, iso_date
-from gridloom.functions.values import finite, finite_columns, to_gwh, unquoted
+from gridloom.functions.values import differs, finite, finite_columns, to_gwh, unquoted
 from gridloom.operators.latest import latest
 
 
@@ -30,14 +30,21 @@ def within_days_of(records: DataFrame, wanted: DataFrame) -> DataFrame:
     Used ahead of a join on the day. The limits have the type of the stored column, date or text, so they reach
     the Parquet scan: scoring two weeks of forecasts does not read or shuffle years of history.
     """
-    day = F.least("period", F.lit(date.max)).cast(records.schema["period"].dataType)
-    days = wanted.where(F.col("period").isNotNull())
-    return records.where(F.col("period").between(days.select(F.min(day)).scalar(), days.select(F.max(day)).scalar()))
+    return records.where(_is_within(records, wanted))
+
+
+def outside_days_of(records: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The records that `within_days_of` leaves out."""
+    return records.where(differs(_is_within(records, wanted), F.lit(True)))
+
 
+def current_readings(records: DataFrame, *details: str) -> DataFrame:
+    """The `value` and the `details` of the latest-fetched electricity record per series and day.
 
-def current_readings(records: DataFrame) -> DataFrame:
-    """The latest-fetched electricity record per series and day. A newer null replaces an older value."""
-    return latest(dated(records).withColumn("value", finite("value")), SERIES_DAY)
+    A newer null replaces an older value.
+    """
+    wanted = dated(records).select(*SERIES_DAY, finite("value").alias("value"), *details, "fetched_at")
+    return latest(wanted, SERIES_DAY).drop("fetched_at")
 
 
 def loads(readings: DataFrame) -> DataFrame:
@@ -67,12 +74,19 @@ def forecast_days(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def extract_runs(extracts: DataFrame) -> DataFrame:
-    """Full extracts with one row per series, day and run, and the value also as `gwh`."""
-    return dated(extracts).dropDuplicates([*SERIES_DAY, "run_at"]).withColumn("gwh", to_gwh(finite("value")))
+def extract_rows(extracts: DataFrame, *details: str) -> DataFrame:
+    """The use in GWh and the `details` of the full extracts' dated rows, repeats included."""
+    return dated(extracts).select(*SERIES_DAY, *details, to_gwh(finite("value")).alias(GWH), "run_at")
 
 
 def keyed_predictions(predictions: DataFrame) -> DataFrame:
     """Rows of a forecast table, with the `subba` and `period` that their quoted series and timestamp stand for."""
     keys = {"subba": unquoted("series"), "period": day_of("ts")}
     return predictions.withColumns(keys | finite_columns(["forecast", *BOUNDS]))
+
+
+def _is_within(records: DataFrame, wanted: DataFrame) -> Column:
+    # Text sorts like the date it spells only as long as the year has four digits.
+    day = F.least("period", F.lit(date.max)).cast(records.schema["period"].dataType)
+    days = wanted.where(F.isnotnull("period"))
+    return F.col("period").between(days.select(F.min(day)).scalar(), days.select(F.max(day)).scalar())

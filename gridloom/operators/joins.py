@@ -16,7 +16,7 @@ def look_up(
     Adaptive execution splits an oversized partition only if both sides come straight from a shuffle. A side that
     was just grouped by the join key does not: Spark reuses its partitioning and the hot key stays in one task.
     Joining on the key's hash as well gives both sides a shuffle of their own, and a cheap first column to sort by.
-    Nothing is hinted: lookups grow with the data, and Spark broadcasts one only below its size threshold.
+    No broadcast is asked for: lookups grow with the data, and Spark broadcasts one only below its size threshold.
     """
     renamed = {name: f"lookup_{name}" for name in on}
     conditions = [F.xxhash64(*renamed) == F.xxhash64(*renamed.values())]
@@ -26,24 +26,23 @@ def look_up(
     return rows.join(lookup.withColumnsRenamed(renamed), all_of(conditions), how).drop(*renamed.values())
 
 
-def look_up_as_of(
-    rows: DataFrame,
-    revisions: DataFrame,
-    on: Sequence[str],
-    *,
-    at: str,
-    since: str,
-    how: str = "inner",
-    strictly_before: bool = False,
-) -> DataFrame:
-    """Join each row to its key's last revision whose `since` is at or before the row's `at`.
+def look_up_before(rows: DataFrame, revisions: DataFrame, on: Sequence[str], *, at: str, issued: str) -> DataFrame:
+    """Join each row to its key's last revision that was `issued` strictly before the row's `at`.
 
-    `revisions` has one row per key and `since`. Each holds until the next, so a row meets at most one.
+    `revisions` has one row per key and run. Each holds until the next, so a row meets at most one.
     """
-    spans = revisions.withColumn("revised_at", F.lead(since).over(Window.partitionBy(*on).orderBy(since)))
+    spans = revisions.withColumn("revised", F.lead(issued).over(Window.partitionBy(*on).orderBy(issued)))
+    is_last = (F.col(issued) < F.col(at)) & (F.isnull("revised") | (F.col(at) <= F.col("revised")))
+    return look_up(rows, spans, on, where=is_last).drop("revised")
+
+
+def look_up_spans(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables of spans where they overlap in time. A result is valid for as long as both of its sides are."""
 
-    def known(moment: str) -> Column:
-        return F.col(moment) < F.col(at) if strictly_before else F.col(moment) <= F.col(at)
+    def precedes(start: str, end: str) -> Column:
+        return F.isnull(end) | (F.col(start) < F.col(end))
 
-    in_force = known(since) & (F.col("revised_at").isNull() | ~known("revised_at"))
-    return look_up(rows, spans, on, how, in_force).drop("revised_at")
+    theirs = lookup.withColumnsRenamed({"valid_from": "lookup_from", "valid_to": "lookup_to"})
+    overlap = precedes("valid_from", "lookup_to") & precedes("lookup_from", "valid_to")
+    shared = {"valid_from": F.greatest("valid_from", "lookup_from"), "valid_to": F.least("valid_to", "lookup_to")}
+    return look_up(rows, theirs, on, how, overlap).withColumns(shared).drop("lookup_from", "lookup_to")

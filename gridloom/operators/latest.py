@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("fetched_at",), **merged: Column) -> DataFrame:
@@ -14,8 +15,8 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("fetched
     """
     rest = [name for name in rows.columns if name not in (*key, *order, *merged)]
     others = [aggregate.alias(name) for name, aggregate in merged.items()]
-    if len(order) == 1:
-        # An aggregate per column lets Spark drop the unused ones, and hash instead of sort if only numbers remain.
+    if len(order) == 1 and all(isinstance(rows.schema[name].dataType, NumericType) for name in rest):
+        # With numbers only, an aggregate per column lets Spark hash instead of sort, and drop unused columns.
         (by,) = order
         winners = [F.max(by).alias(by), *(F.max_by(name, by).alias(name) for name in rest)]
         return rows.groupBy(*key).agg(*winners, *others).select(*rows.columns)
@@ -24,7 +25,7 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("fetched
 
 
 def earliest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the least by `order`."""
+    """One row per key: the least by `order`, in which nulls come first."""
     rest = [name for name in rows.columns if name not in (*key, *order)]
     winner = F.min(F.struct(*order, *rest)).alias("winner")
     return rows.groupBy(*key).agg(winner).select(*key, "winner.*").select(*rows.columns)

@@ -1,26 +1,52 @@
 """The tables behind the dashboard: joined history, forecast scaffold, their union and its labels."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.columns import BOUNDS, GWH, MEASURES, PARENT_DAY, SERIES_DAY
+from gridloom.columns import BOUNDS, GWH, MEASURES, PARENT_DAY, SERIES_DAY, SPAN
+from gridloom.functions.calendar import instant
 from gridloom.functions.labels import STANDARD_BANDS, WeatherBands, origin_flag
 from gridloom.functions.values import all_of, to_gwh, unique_id
 from gridloom.operators.cleaning import keyed_predictions, within_days_of
-from gridloom.operators.joins import look_up
+from gridloom.operators.joins import look_up, look_up_spans
+from gridloom.operators.unions import union_all
+from gridloom.operators.versions import landing_spans
 
-HISTORY_COLUMNS = ("period", "subba", "subba_name", "parent", "parent_name", "timezone", GWH, *MEASURES)
+HISTORY_COLUMNS = ("period", "subba", "subba_name", "parent", "parent_name", "timezone", GWH, *MEASURES, "unique_id")
 UNION_COLUMNS = ("parent", "period", GWH, "subba", *MEASURES, *BOUNDS, "unique_id")
 
 
 def with_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each row with its parent's weather on its day, or with null measures."""
-    return look_up(rows, weather.select(*PARENT_DAY, *MEASURES), PARENT_DAY, "left")
+    """Each row with its parent's weather on its day, or with null measures.
+
+    Weather grows with the data and compresses so well that its file size would tempt Spark to broadcast it. It has
+    one row per key, so its partitions are even, and hashing them spares the larger side a sort.
+    """
+    return look_up(rows, weather.select(*PARENT_DAY, *MEASURES).hint("shuffle_hash"), PARENT_DAY, "left")
+
+
+def with_weather_as_known(
+    spans: DataFrame, landed: DataFrame, runs: Sequence[datetime], order: Sequence[str] = ("fetched_at",)
+) -> DataFrame:
+    """Spans with the weather that had landed by each of the runs, cut wherever a newer record landed."""
+    # A blank record ahead of the real ones covers the runs before a day's weather first landed.
+    blanks = landed.where(F.col("fetched_at") > instant(runs[0])).select(*PARENT_DAY)
+    records = union_all([landed, blanks.withColumn("fetched_at", instant(datetime.min))])
+    weather = landing_spans(records, runs, PARENT_DAY, order).select(*PARENT_DAY, *MEASURES, *SPAN)
+    return look_up_spans(spans, weather, PARENT_DAY, "left")
 
 
 def joined_history(readings: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each reading in GWh beside that day's weather."""
-    return with_weather(readings.withColumn(GWH, to_gwh("value")), weather).select(*HISTORY_COLUMNS, unique_id())
+    """Each reading with its value in GWh, that day's weather and its id."""
+    return with_weather(in_gwh(readings), weather)
+
+
+def in_gwh(readings: DataFrame) -> DataFrame:
+    """Each reading with its value in GWh and its id."""
+    return readings.select("*", to_gwh("value").alias(GWH), unique_id()).drop("value")
 
 
 def scaffold(sub_areas: DataFrame, forecast_days: DataFrame) -> DataFrame:
@@ -57,15 +83,14 @@ def without_repeats(predicted: DataFrame, history: DataFrame) -> DataFrame:
     return predicted.select(*UNION_COLUMNS).distinct().join(actuals, equal, "left_anti")
 
 
-def stacked(history: DataFrame, predicted: DataFrame) -> DataFrame:
-    """The history, which has no bounds, and the predicted rows as one table."""
-    return history.unionByName(predicted, allowMissingColumns=True).select(*UNION_COLUMNS)
+def stacked(history: DataFrame, predicted: DataFrame, *carried: str) -> DataFrame:
+    """The history, which has no bounds, and the predicted rows as one table, with any `carried` columns of both."""
+    return union_all([history, predicted]).select(*UNION_COLUMNS, *carried)
 
 
 def labelled(union: DataFrame, bands: WeatherBands = STANDARD_BANDS) -> DataFrame:
     """The rows with their labels for temperature, wind, extreme weather and origin."""
-    extreme = bands.is_extreme().cast("int").alias("is_extreme_weather_day")
-    return union.select("*", bands.temperature_category(), bands.wind_category(), extreme, origin_flag())
+    return union.select("*", bands.temperature_category(), bands.wind_category(), bands.extreme_flag(), origin_flag())
 
 
 def actuals_first(mart: DataFrame) -> DataFrame:

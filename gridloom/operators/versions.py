@@ -1,19 +1,21 @@
-"""Version histories (slowly changing dimensions, type 2) and change sets.
+"""Version histories (slowly changing dimensions, type 2) and change logs.
 
-A *run* delivers a table's whole source. Any number of runs are merged in one pass: a window orders each key's
-rows by run, so catching up on two weeks costs one shuffle and not fourteen joins. A key has at most one row per
-run, which bounds every window by the number of runs.
+A *run* delivers a table's whole source. A *span* is a row that all runs deliver from `valid_from` up to, but not
+including, `valid_to`, which is null if the last run still does. A version is a stretch of a key's spans that agree,
+so any number of runs are merged in one pass: catching up on two weeks costs one shuffle and not fourteen joins.
+A key's spans never overlap, which bounds every window by the number of runs.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridloom.functions.calendar import instants
+from gridloom.functions.calendar import first_run_since, instants, run_after
 from gridloom.functions.values import any_of, differs
+from gridloom.operators.latest import latest
 
 
 @dataclass(frozen=True)
@@ -29,82 +31,74 @@ class VersionRule:
     close_vanished: bool = True
 
 
-def merge_versions(
-    open_versions: DataFrame | None, source: DataFrame, runs: Sequence[datetime], rule: VersionRule
+def run_spans(rows: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+    """Spans from one row per key and `run_at`: each lasts until the next of the ascending `runs`."""
+    return rows.withColumns({"valid_from": F.col("run_at"), "valid_to": run_after("run_at", runs)}).drop("run_at")
+
+
+def landing_spans(
+    landed: DataFrame, runs: Sequence[datetime], key: Sequence[str], order: Sequence[str] = ("fetched_at",)
 ) -> DataFrame:
-    """What becomes of the open versions after the ascending `runs`, together with the versions those runs open.
+    """Spans from landed records: the runs for which each was its key's latest. Records that no run saw drop out."""
+    seen = landed.withColumn("valid_from", first_run_since("fetched_at", runs)).where(F.isnotnull("valid_from"))
+    return latest(seen, [*key, "valid_from"], order).withColumn("valid_to", F.lead("valid_from").over(_in_time(key)))
 
-    `source` has one row per key and `run_at`. Versions closed earlier never change, and take no part.
-    """
-    payload = [name for name in source.columns if name != "run_at"]
-    rows = _numbered(source, runs).withColumnRenamed("run_at", "valid_from")
-    if open_versions is not None:
-        rows = rows.unionByName(open_versions.select(*payload, "valid_from", F.lit(0).alias("run")))
-
-    by_run = Window.partitionBy(*rule.key).orderBy("run")
-    run_before = F.lag("run").over(by_run)
-    appears = differs(run_before, F.col("run") - 1) if rule.close_vanished else run_before.isNull()
-    changes = any_of(differs(name, F.lag(name).over(by_run)) for name in rule.compared)
-    last_run = F.max("run").over(by_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    openings = rows.withColumns({"opens": appears | changes, "run_before": run_before, "last_run": last_run})
+
+def merge_versions(spans: DataFrame, rule: VersionRule) -> DataFrame:
+    """The spans that open a version, each lengthened over those that merely continue it."""
+    in_time = _in_time(rule.key)
+    end_before = F.lag("valid_to").over(in_time)
+    appears = differs(end_before, "valid_from") if rule.close_vanished else end_before.isNull()
+    changes = any_of(differs(name, F.lag(name).over(in_time)) for name in rule.compared)
+    last_end = F.last("valid_to").over(in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    marked = spans.withColumns({"opens": appears | changes, "end_before": end_before, "last_end": last_end})
 
     if rule.close_vanished:
-        held_through = F.coalesce(F.lead("run_before").over(by_run), "last_run")
-        valid_to = _run_after(held_through, runs)
+        valid_to = F.coalesce(F.lead("end_before").over(in_time), "last_end")
     else:
-        valid_to = F.lead("valid_from").over(by_run)
-    return openings.where("opens").select(*payload, "valid_from", valid_to.alias("valid_to"))
+        valid_to = F.lead("valid_from").over(in_time)
+    return marked.where("opens").withColumn("valid_to", valid_to).select(*spans.columns)
+
+
+def in_force(moment: Column) -> Column:
+    """Whether the row's span holds at that moment."""
+    return (F.col("valid_from") <= moment) & (F.isnull("valid_to") | (moment < F.col("valid_to")))
 
 
 def as_of(history: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """The versions in force at each of the moments, which is given as `as_of`."""
-    valid_from, valid_to = F.col("valid_from"), F.col("valid_to")
-    in_force = F.filter(instants(moments), lambda at: (valid_from <= at) & (valid_to.isNull() | (valid_to > at)))
-    return history.select(F.explode(in_force).alias("as_of"), "*")
+    return history.select(F.explode(F.filter(instants(moments), in_force)).alias("as_of"), "*")
 
 
 def change_kind(was_present: Column, is_present: Column, old: Column, new: Column) -> Column:
     """'insert', 'delete', 'update' or 'same'."""
-    return F.when(~was_present, "insert").when(~is_present, "delete").when(differs(old, new), "update").otherwise("same")
+    one_sided = F.when(~was_present, "insert").when(~is_present, "delete")
+    return one_sided.when(differs(old, new), "update").otherwise("same")
 
 
-def change_log(
-    before: DataFrame | None, source: DataFrame, runs: Sequence[datetime], key: Sequence[str], value: str
-) -> DataFrame:
-    """One row per run and key that the run inserted, updated or deleted, with the old and the new `value`.
-
-    `before` holds the rows of the run that preceded `runs`, if there was one.
-    """
-    rows = _numbered(source.select(*key, value, "run_at"), runs)
-    if before is not None:
-        rows = rows.unionByName(before.select(*key, value, "run_at", F.lit(0).alias("run")))
-
-    by_run, run = Window.partitionBy(*key).orderBy("run"), F.col("run")
-    was_present = F.lag(run).over(by_run).eqNullSafe(run - 1)
-    neighbours = rows.withColumns(
+def change_log(spans: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """One row per run and key that the run inserted, updated or deleted, with the old and the new `value`."""
+    in_time = _in_time(key)
+    was_present = F.lag("valid_to").over(in_time).eqNullSafe(F.col("valid_from"))
+    neighbours = spans.withColumns(
         {
             "was_present": was_present,
-            "previous": F.when(was_present, F.lag(value).over(by_run)),
-            "gone_at": F.when(differs(F.lead(run).over(by_run), run + 1), _run_after(run, runs)),
+            "previous": F.when(was_present, F.lag(value).over(in_time)),
+            "gone_at": F.nullif(F.col("valid_to"), F.lead("valid_from").over(in_time)),
         }
     )
+    fields = ("run_at", "change", f"old_{value}", f"new_{value}")
 
-    def event(at: Column, change: Column, old: Column, new: Column) -> Column:
-        return F.struct(at.alias("run_at"), change.alias("change"), old.alias(f"old_{value}"), new.alias(f"new_{value}"))
+    def event(*values: Column) -> Column:
+        return F.struct(*(column.alias(name) for name, column in zip(fields, values, strict=True)))
 
     previous, current = F.col("previous"), F.col(value)
     kind = change_kind(F.col("was_present"), F.lit(True), previous, current)
-    arrival = event(F.when(run > 0, F.col("run_at")), kind, previous, current)
+    arrival = event(F.col("valid_from"), kind, previous, current)
     departure = event(F.col("gone_at"), F.lit("delete"), current, F.lit(None))
     events = neighbours.select(*key, F.inline(F.array(arrival, departure)))
-    changed = events.where(F.col("run_at").isNotNull() & (F.col("change") != "same"))
-    return changed.select("run_at", *key, "change", f"old_{value}", f"new_{value}")
-
-
-def _numbered(source: DataFrame, runs: Sequence[datetime]) -> DataFrame:
-    """The source with `run`, the place of its `run_at` among the runs, from 1."""
-    return source.withColumn("run", F.array_position(instants(runs), F.col("run_at")).cast("int"))
+    return events.where(F.isnotnull("run_at") & (F.col("change") != "same")).select("run_at", *key, *fields[1:])
 
 
-def _run_after(run: Column, runs: Sequence[datetime]) -> Column:
-    return F.try_element_at(instants(runs), run + 1)
+def _in_time(key: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*key).orderBy("valid_from")

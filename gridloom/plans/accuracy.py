@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridloom.columns import MEASURES, PARENT_DAY, SERIES_DAY
 from gridloom.functions.accuracy import Errors, banded, in_band, quantile_columns
-from gridloom.functions.calendar import day_of
+from gridloom.functions.calendar import lead_days
 from gridloom.operators import cleaning
 from gridloom.operators.joins import look_up
 from gridloom.operators.latest import newest_run_at
@@ -86,7 +86,7 @@ def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     error, errors = F.col("expected") - F.col("observed"), Errors("expected", "observed")
     return (
-        paired.select(F.datediff("period", day_of("run_at")).alias("lead_days"), F.inline(F.array(*by_measure)))
+        paired.select(lead_days().alias("lead_days"), F.inline(F.array(*by_measure)))
         .where(error.isNotNull())
         .groupBy("measure", "lead_days")
         .agg(F.count("*").alias("pairs"), F.round(F.avg(error), 9).alias("bias"), errors.mae(), errors.rmse())

@@ -5,34 +5,55 @@ from pyspark.sql import functions as F
 
 from gridloom.columns import GWH, PARENT_DAY, SERIES, SERIES_DAY
 from gridloom.functions.accuracy import quantile_columns
-from gridloom.functions.values import finite
+from gridloom.functions.labels import ACTUAL, STANDARD_BANDS
+from gridloom.functions.values import finite, to_gwh
 from gridloom.operators import cleaning, marts
 from gridloom.operators.joins import look_up
 from gridloom.operators.levels import by_level
 from gridloom.operators.series import calendar_days, days_earlier
+from gridloom.operators.unions import union_all
 from gridloom.sources import current
 from gridloom.sources.tables import read_table
+from gridloom.storage.scratch import checkpointed
 
 # Theta sketches that keep 2^14 hashes count exactly up to that many, and have a standard error of 0.8% beyond.
 _SKETCH_LOG_SIZE = 14
 
 
 def mart_daily_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each parent's actual and predicted use per day, with band and weather: the dashboard's main chart."""
-    mart = marts.labelled(current.read_union(spark, data_dir)).where(F.col("period").isNotNull())
-    return mart.groupBy(*PARENT_DAY, "actual_predicted_flag").agg(
-        F.count_distinct("subba").alias("sub_areas"),
-        F.sum(GWH).alias("total_gwh"),
-        F.sum("lower_bound").alias("lower_gwh"),
-        F.sum("upper_bound").alias("upper_gwh"),
-        F.avg("avg_temperature").alias("avg_temperature"),
-        F.max("is_extreme_weather_day").alias("is_extreme_weather_day"),
+    """Total each parent's actual and predicted use per day, with band and weather: the dashboard's main chart.
+
+    Outside the predicted days the mart has one row per sub-area, all with the same weather. Those days, nearly
+    all, are summed before they meet the weather, and need no distinct count.
+    """
+    mart = marts.labelled(current.read_union(spark, data_dir, predicted_days_only=True))
+    predicted_days = (
+        mart.where(F.col("period").isNotNull())
+        .groupBy(*PARENT_DAY, "actual_predicted_flag")
+        .agg(
+            F.count_distinct("subba").alias("sub_areas"),
+            F.sum(GWH).alias("total_gwh"),
+            F.sum("lower_bound").alias("lower_gwh"),
+            F.sum("upper_bound").alias("upper_gwh"),
+            F.avg("avg_temperature").alias("avg_temperature"),
+            F.max("is_extreme_weather_day").alias("is_extreme_weather_day"),
+        )
     )
+    totals = (
+        cleaning.outside_days_of(current.read_readings(spark, data_dir), current.read_predicted_days(spark, data_dir))
+        .groupBy(*PARENT_DAY)
+        .agg(F.count("*").alias("sub_areas"), F.sum(to_gwh("value")).alias("total_gwh"))
+    )
+    other_days = marts.with_weather(totals, current.read_weather(spark, data_dir)).select(
+        "*", F.lit(ACTUAL).alias("actual_predicted_flag"), STANDARD_BANDS.extreme_flag()
+    )
+    return union_all([predicted_days, other_days]).select(*predicted_days.columns)
 
 
 def monthly_demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total use by month for sub-areas, parents and the grid, with the share of the level above and the year before."""
-    series_months = (
+    # Every level and every share starts from these totals, which would otherwise each go back to the daily records.
+    series_months = checkpointed(
         current.read_loads(spark, data_dir)
         .groupBy(*SERIES, F.trunc("period", "month").alias("month"))
         .agg(F.count("*").alias("load_days"), F.sum("gwh").alias("total_gwh"))
@@ -45,14 +66,14 @@ def monthly_demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         shared = look_up(totals, above.select(*on, F.col("total_gwh").alias("above_gwh")), on)
         return shared.withColumns({"level": F.lit(level), "share": F.try_divide("total_gwh", "above_gwh")})
 
-    levels = (
-        with_share("series", series_months, parent_months, ["parent", "month"])
-        .unionByName(with_share("parent", parent_months, grid_months, ["month"]), allowMissingColumns=True)
-        .unionByName(grid_months.withColumn("level", F.lit("all")), allowMissingColumns=True)
-    )
+    levels = [
+        with_share("series", series_months, parent_months, ["parent", "month"]),
+        with_share("parent", parent_months, grid_months, ["month"]),
+        grid_months.withColumn("level", F.lit("all")),
+    ]
     by_month = Window.partitionBy(*SERIES).orderBy(F.year("month") * 12 + F.month("month"))
     year_before = F.max("total_gwh").over(by_month.rangeBetween(-12, -12)).alias("prior_year_gwh")
-    return levels.select("level", *SERIES, "month", "load_days", "total_gwh", "share", year_before)
+    return union_all(levels).select("level", *SERIES, "month", "load_days", "total_gwh", "share", year_before)
 
 
 def peak_demand_days(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:

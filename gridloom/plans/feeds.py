@@ -86,7 +86,7 @@ def newest_capped_extract(
     The feed silently drops what exceeds its cap; `dropped_rows` says how much that is for each parent.
     """
     asked_for = (F.col("timezone") == timezone) & F.col("period").between(start, end)
-    readings = read_readings(spark, data_dir).where(asked_for).select(*SERIES_DAY, "value")
+    readings = read_readings(spark, data_dir, "timezone").where(asked_for).select(*SERIES_DAY, "value")
     return newest_per_parent(readings, cap).select(*SERIES_DAY, "value", "row_rank", "dropped_rows")
 
 

@@ -13,8 +13,8 @@ from gridloom.operators.joins import look_up
 from gridloom.operators.marts import with_weather
 from gridloom.sources.tables import read_table
 from gridloom.storage.monthly import MonthlyTable
+from gridloom.storage.runs import after, finish, last_finished
 from gridloom.storage.scratch import scratch_warehouse
-from gridloom.storage.snapshots import after, finish, last_finished
 from gridloom.storage.warehouse import Warehouse
 
 DEFAULT_CUTOFF = datetime(2024, 12, 1)

@@ -5,12 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.columns import BOUNDS, GWH, SERIES
+from gridloom.columns import BOUNDS, DESCRIPTIONS, GWH, SERIES
+from gridloom.functions.labels import STANDARD_BANDS, WeatherBands
 from gridloom.operators import cleaning, marts
 from gridloom.operators.checks import not_null_report
 from gridloom.operators.ranking import numbered
 from gridloom.sources import current
 from gridloom.sources.tables import read_table
+from gridloom.storage import names
 from gridloom.storage.scratch import checkpointed, concurrently, scratch_warehouse
 from gridloom.storage.warehouse import Warehouse
 
@@ -22,19 +24,20 @@ def build_joined_history(spark: SparkSession, data_dir: str, warehouse: Warehous
 
     Records without a readable day go to a quarantine table.
     """
+    history = current.read_history(spark, data_dir, *DESCRIPTIONS).select(*marts.HISTORY_COLUMNS)
     undated = cleaning.undated(read_table(spark, data_dir, "electricity_daily"))
     with (warehouse or scratch_warehouse(spark)).release() as release:
-        history, _ = concurrently(
+        written, _ = concurrently(
             spark,
-            lambda: release.replace("joined_history", current.read_history(spark, data_dir)),
+            lambda: release.replace(names.JOINED_HISTORY, history),
             lambda: release.replace("undated_electricity_records", undated),
         )
-    return history.rows
+    return written.rows
 
 
 def build_forecast_scaffold(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish every forecast day for every sub-area, as the input for prediction."""
-    return (warehouse or scratch_warehouse(spark)).replace("scaffold", current.read_scaffold(spark, data_dir))
+    return (warehouse or scratch_warehouse(spark)).replace(names.SCAFFOLD, current.read_scaffold(spark, data_dir))
 
 
 def join_forecasts_to_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,26 +47,24 @@ def join_forecasts_to_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_actual_forecast_union(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish actual and predicted daily use, each with its weather, as one table."""
-    return (warehouse or scratch_warehouse(spark)).replace("actual_forecast_union", current.read_union(spark, data_dir))
+    return (warehouse or scratch_warehouse(spark)).replace(names.UNION, current.read_union(spark, data_dir))
 
 
-def build_final_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def build_final_mart(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, bands: WeatherBands = STANDARD_BANDS
+) -> DataFrame:
     """Publish the dashboard mart: actuals and predictions labelled by temperature, wind, extreme weather and origin.
 
-    The union, the mart and the outcome of the union's not-null test appear together. Predictions of the outside
-    service that match no forecast day are reported by that test, and stay in the mart without a period.
+    The union, which shares the mart's files, and the outcome of its not-null test appear together with it.
+    Predictions that match no forecast day are reported by that test, and stay in the mart without a period.
     """
+    rows = marts.labelled(current.read_union(spark, data_dir), bands)
     with (warehouse or scratch_warehouse(spark)).release() as release:
-        union = release.replace(
-            "actual_forecast_union", current.read_union(spark, data_dir), undated=F.count_if(F.isnull("period"))
-        )
-        mart, _ = concurrently(
-            spark,
-            lambda: release.replace("final_mart", marts.labelled(union.rows)),
-            lambda: release.replace("union_period_test", not_null_report(union.rows, "period")),
-        )
-    undated = union.metrics["undated"]
-    log.log(logging.WARNING if undated else logging.INFO, "%d of %d union rows have no period", undated, union.count)
+        mart = release.replace(names.FINAL_MART, rows, undated=F.count_if(F.isnull("period")))
+        release.share(names.UNION, names.FINAL_MART, marts.UNION_COLUMNS)
+        release.replace("union_period_test", not_null_report(mart.rows, "period"))
+    undated = mart.metrics["undated"]
+    log.log(logging.WARNING if undated else logging.INFO, "%d of %d union rows have no period", undated, mart.count)
     return mart.rows
 
 

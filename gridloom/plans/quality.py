@@ -3,8 +3,6 @@
 Pass a report that has a `passed` column to `gridloom.operators.checks.require_passed` to stop on its failures.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from gridloom.operators.checks import not_null_report, repeated_keys
 from gridloom.operators.hourly import daily_sums
 from gridloom.operators.joins import look_up
 from gridloom.operators.series import calendar_days
+from gridloom.operators.unions import union_all
 from gridloom.sources import current
 from gridloom.sources.tables import read_table
 
@@ -51,15 +50,17 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
         report("weather_daily", read_table(spark, data_dir, "weather_daily"), PARENT_DAY, "fetched_at"),
         report("weather_forecasts", look_up(forecasts, newest_runs, ["parent", "run_at"]), PARENT_DAY, "run_at"),
     ]
-    together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), reports)
-    return together.select("table_name", *SERIES_DAY, "row_count", "landings")
+    return union_all(reports).select("table_name", *SERIES_DAY, "row_count", "landings")
 
 
 def actual_predicted_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the mart's ids that occur more than once, mostly days that are both reported and predicted."""
+    """Find the mart's ids that occur more than once, mostly days that are both reported and predicted.
+
+    The history has each id once, so only its part on the predicted days is read.
+    """
     actual, predicted = origin_flag() == ACTUAL, origin_flag() == PREDICTED
     return repeated_keys(
-        current.read_union(spark, data_dir).where(F.col("unique_id").isNotNull()),
+        current.read_union(spark, data_dir, predicted_days_only=True).where(F.col("unique_id").isNotNull()),
         ["parent", "unique_id"],
         F.count_if(actual).alias("actual_rows"),
         F.count_if(predicted).alias("predicted_rows"),
@@ -112,7 +113,7 @@ def reconcile_hourly_with_daily(spark: SparkSession, data_dir: str) -> DataFrame
     """Check daily figures on Pacific days against the sum of their hours; more than one part in 50 is a mismatch."""
     hourly = daily_sums(current.read_hourly_readings(spark, data_dir)).withColumnRenamed("value", "hourly_mwh")
     daily = (
-        current.read_readings(spark, data_dir, days_of=current.read_hourly_days(spark, data_dir))
+        current.read_readings(spark, data_dir, "timezone", days_of=current.read_hourly_days(spark, data_dir))
         .where(F.col("timezone") == GRID_ZONE_NAME)
         .select(*SERIES_DAY, F.col("value").alias("daily_mwh"))
     )

@@ -7,23 +7,26 @@ finished this run. A restarted run therefore goes on at its first unfinished ste
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.columns import SERIES, SERIES_DAY
 from gridloom.forecasting import demand_model, training
-from gridloom.functions.calendar import instant
+from gridloom.functions.calendar import day_of, instant
 from gridloom.operators import marts
 from gridloom.operators.checks import CheckFailed
 from gridloom.operators.latest import latest
+from gridloom.operators.unions import union_all
+from gridloom.operators.versions import run_spans
 from gridloom.plans.snapshots import DAY_CHANGES, VALUE_CHANGES
 from gridloom.sources import landing, weather_feed
 from gridloom.sources.responses import ENTRY_ORDER
 from gridloom.sources.tables import read_table
+from gridloom.storage import names
+from gridloom.storage.runs import NO_RUN, finish, is_finished
 from gridloom.storage.scratch import concurrently, scratch_warehouse
-from gridloom.storage.snapshots import Snapshot, finish, is_finished
+from gridloom.storage.snapshots import Snapshot
 from gridloom.storage.warehouse import Release, Warehouse
 
 HISTORY_SNAPSHOT = Snapshot("history_snapshot", VALUE_CHANGES)
@@ -32,15 +35,15 @@ MART_SNAPSHOT = Snapshot("mart_snapshot", VALUE_CHANGES)
 MODELS = demand_model.StoredModels()
 
 MAIN_TABLES = (
-    "raw_electricity",
-    "raw_past_weather",
-    "raw_forecast_weather",
-    "joined_history",
-    "scaffold",
+    names.RAW_ELECTRICITY,
+    names.RAW_PAST_WEATHER,
+    names.RAW_FORECAST_WEATHER,
+    names.JOINED_HISTORY,
+    names.SCAFFOLD,
     HISTORY_SNAPSHOT.name,
     SCAFFOLD_SNAPSHOT.name,
-    "predictions",
-    "final_mart",
+    names.PREDICTIONS,
+    names.FINAL_MART,
     MART_SNAPSHOT.name,
 )
 
@@ -54,7 +57,7 @@ def daily_refresh(
     """
     warehouse = warehouse or scratch_warehouse(spark)
     DailyRun(warehouse, data_dir, run_at or _newest_landing(spark, data_dir)).execute()
-    return warehouse.read("final_mart")
+    return warehouse.read(names.FINAL_MART)
 
 
 def daily_refresh_resume(
@@ -70,8 +73,7 @@ def daily_refresh_resume(
         DailyRun(Warehouse(spark, warehouse.folder.root), data_dir, run_at).execute(last_step)
     warehouse.refresh()
     tables = (warehouse.read(table).select(F.lit(table).alias("table_name"), "parent") for table in MAIN_TABLES)
-    together = reduce(lambda left, right: left.union(right), tables)
-    return together.groupBy("table_name", "parent").agg(F.count("*").alias("row_count"))
+    return union_all(tables).groupBy("table_name", "parent").agg(F.count("*").alias("row_count"))
 
 
 @dataclass(frozen=True)
@@ -112,57 +114,60 @@ class DailyRun:
     def _load_feeds(self, release: Release) -> None:
         def load_electricity() -> None:
             records = landing.land_electricity(release, self._responses("electricity_responses"))
-            release.replace("raw_electricity", newest_records(records))
+            dated = records.withColumn("period", day_of("period"))
+            release.replace(names.RAW_ELECTRICITY, latest(dated, SERIES_DAY, ENTRY_ORDER))
 
         def load_weather() -> None:
             usable = landing.land_weather(release, self._responses("weather_responses"))
             self._together(
-                lambda: release.replace("raw_past_weather", weather_feed.past_days(usable)),
-                lambda: release.replace("raw_forecast_weather", weather_feed.forecast_days(usable)),
+                lambda: release.replace(names.RAW_PAST_WEATHER, weather_feed.past_days(usable)),
+                lambda: release.replace(names.RAW_FORECAST_WEATHER, weather_feed.forecast_days(usable)),
             )
 
         self._together(load_electricity, load_weather)
 
     def _build_inputs(self, release: Release) -> None:
         read = self.warehouse.read
-        history = marts.joined_history(read("raw_electricity"), read("raw_past_weather"))
-        scaffold = marts.scaffold(self._sub_areas(), read("raw_forecast_weather"))
+        history = marts.joined_history(read(names.RAW_ELECTRICITY), read(names.RAW_PAST_WEATHER))
+        scaffold = marts.scaffold(self._sub_areas(), read(names.RAW_FORECAST_WEATHER))
         self._together(
-            lambda: _replace_tested(release, "joined_history", history),
-            lambda: _replace_tested(release, "scaffold", scaffold),
+            lambda: _replace_tested(release, names.JOINED_HISTORY, history.select(*marts.HISTORY_COLUMNS)),
+            lambda: _replace_tested(release, names.SCAFFOLD, scaffold),
         )
 
     def _snapshot_inputs(self, release: Release) -> None:
         self._together(
-            lambda: self._snapshot(release, HISTORY_SNAPSHOT, self.warehouse.read("joined_history")),
-            lambda: self._snapshot(release, SCAFFOLD_SNAPSHOT, self.warehouse.read("scaffold")),
+            lambda: self._snapshot(release, HISTORY_SNAPSHOT, self.warehouse.read(names.JOINED_HISTORY)),
+            lambda: self._snapshot(release, SCAFFOLD_SNAPSHOT, self.warehouse.read(names.SCAFFOLD)),
         )
 
     def _train(self, release: Release) -> None:
-        MODELS.replace(release, fit_history(self.warehouse.read("joined_history")), self._sub_areas())
+        examples = training.training_set(self.warehouse.read(names.JOINED_HISTORY))
+        MODELS.replace(release, demand_model.fit(training.training_days(examples)), self._sub_areas())
 
     def _predict(self, release: Release) -> None:
         read = self.warehouse.read
-        release.replace("predictions", demand_model.predict(read(MODELS.models), read("raw_forecast_weather")))
+        release.replace(names.PREDICTIONS, demand_model.predict(read(MODELS.models), read(names.RAW_FORECAST_WEATHER)))
 
     def _build_mart(self, release: Release) -> None:
         read = self.warehouse.read
-        predicted = marts.predictions_on_scaffold(read("predictions"), read("scaffold"))
-        union = _replace_tested(release, "actual_forecast_union", marts.stacked(read("joined_history"), predicted))
-        release.replace("final_mart", marts.labelled(union))
+        predicted = marts.predictions_on_scaffold(read(names.PREDICTIONS), read(names.SCAFFOLD))
+        _replace_tested(release, names.FINAL_MART, marts.labelled(marts.stacked(read(names.JOINED_HISTORY), predicted)))
+        release.share(names.UNION, names.FINAL_MART, marts.UNION_COLUMNS)
 
     def _snapshot_mart(self, release: Release) -> None:
-        self._snapshot(release, MART_SNAPSHOT, marts.actuals_first(self.warehouse.read("final_mart")))
+        self._snapshot(release, MART_SNAPSHOT, marts.actuals_first(self.warehouse.read(names.FINAL_MART)))
 
     def _responses(self, table: str) -> DataFrame:
         landed = read_table(self.warehouse.spark, self.data_dir, table)
         return landed.where(F.col("fetched_at") <= instant(self.run_at))
 
     def _sub_areas(self) -> DataFrame:
-        return self.warehouse.read("raw_electricity").select(*SERIES).distinct()
+        return self.warehouse.read(names.RAW_ELECTRICITY).select(*SERIES).distinct()
 
     def _snapshot(self, release: Release, snapshot: Snapshot, rows: DataFrame) -> None:
-        snapshot.merge(release, rows.withColumn("run_at", instant(self.run_at)), [self.run_at])
+        runs = [self.run_at]
+        snapshot.merge(release, run_spans(rows.withColumn("run_at", instant(self.run_at)), runs), runs)
 
     def _together(self, *actions: Callable) -> None:
         concurrently(self.warehouse.spark, *actions)
@@ -174,17 +179,8 @@ def landing_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return electricity.select("fetched_at").union(weather.select("fetched_at"))
 
 
-def newest_records(records: DataFrame) -> DataFrame:
-    """The last usable record of the electricity feed for each series and day."""
-    return latest(records.withColumn("period", F.col("period").cast("date")), SERIES_DAY, ENTRY_ORDER)
-
-
-def fit_history(history: DataFrame) -> DataFrame:
-    return demand_model.fit(training.training_days(training.training_set(history)))
-
-
 def _newest_landing(spark: SparkSession, data_dir: str) -> datetime:
-    return landing_times(spark, data_dir).agg(F.max("fetched_at")).first()[0] or datetime.min
+    return landing_times(spark, data_dir).agg(F.max("fetched_at")).first()[0] or NO_RUN
 
 
 def _replace_tested(release: Release, table: str, rows: DataFrame) -> DataFrame:

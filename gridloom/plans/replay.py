@@ -1,39 +1,44 @@
 """Rebuilding the daily job's three version histories from the landed responses.
 
-The daily job treats each parent on its own. So a parent *as one run saw it* can pass through the same steps as if
-it were just another parent, and many days are replayed side by side in one set of Spark jobs, retraining included.
-Such a parent's key is the run's number, of fixed width, followed by the parent's code.
+Each daily run sees nearly the same rows as the one before. The replay therefore handles a row once, as a span of
+the runs that saw it, and many days pass through the daily job's steps together. Only the models are fitted anew
+for every run, from one shuffled copy of their series.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.columns import BOUNDS, GWH, MEASURES, SERIES
+from gridloom.columns import BOUNDS, GWH, MEASURES, PARENT_DAY, SERIES, SERIES_DAY, SPAN
 from gridloom.forecasting import demand_model
-from gridloom.functions.calendar import day_of, instants
+from gridloom.functions.calendar import day_of
+from gridloom.functions.values import all_known, unique_id
 from gridloom.operators import marts
-from gridloom.plans import refresh
-from gridloom.plans.refresh import HISTORY_SNAPSHOT, MART_SNAPSHOT, SCAFFOLD_SNAPSHOT
+from gridloom.operators.cleaning import within_days_of
+from gridloom.operators.joins import look_up, look_up_spans
+from gridloom.operators.unions import union_all
+from gridloom.operators.versions import landing_spans, run_spans
+from gridloom.plans.refresh import HISTORY_SNAPSHOT, MART_SNAPSHOT, SCAFFOLD_SNAPSHOT, landing_times
 from gridloom.sources import landing, weather_feed
+from gridloom.sources.responses import ENTRY_ORDER, RESPONSE_ORDER
 from gridloom.sources.tables import read_table
+from gridloom.storage.runs import RUNS_PER_PASS, pending_runs
 from gridloom.storage.scratch import concurrently, scratch_warehouse
-from gridloom.storage.snapshots import pending_runs
 from gridloom.storage.warehouse import Release, Warehouse
 
-_RUN_DIGITS = 4
+_SNAPSHOTS = (HISTORY_SNAPSHOT, SCAFFOLD_SNAPSHOT, MART_SNAPSHOT)
+_REPORTED = ("parent", "unique_id", "period", "subba", GWH, *BOUNDS, *MEASURES, "actual_predicted_flag", *SPAN)
 
 
 def replay_daily_refreshes(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, runs_per_pass: int = 14
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, runs_per_pass: int = RUNS_PER_PASS
 ) -> DataFrame:
     """Replay the daily job for each day on which responses landed, and return the versions of all three histories.
 
     A day's run takes place at its last landing. The histories end up as if `daily_refresh` had run on each of
-    those days, and days that they already hold are skipped. A pass shuffles `runs_per_pass` times a day's data.
+    those days, and days that they already hold are skipped.
     """
     warehouse = warehouse or scratch_warehouse(spark)
     with warehouse.release() as release:
@@ -42,53 +47,49 @@ def replay_daily_refreshes(
             lambda: landing.land_electricity(release, read_table(spark, data_dir, "electricity_responses")),
             lambda: landing.land_weather(release, read_table(spark, data_dir, "weather_responses")),
         )
-    days = refresh.landing_times(spark, data_dir).groupBy(day_of("fetched_at")).agg(F.max("fetched_at").alias("run_at"))
+    days = landing_times(spark, data_dir).groupBy(day_of("fetched_at")).agg(F.max("fetched_at").alias("run_at"))
     for runs in pending_runs(warehouse, MART_SNAPSHOT.name, days, runs_per_pass):
         with warehouse.release() as release:
             _replay(release, records, weather, runs)
 
-    histories = (
-        warehouse.read(snapshot.name).withColumn("snapshot", F.lit(snapshot.name))
-        for snapshot in (HISTORY_SNAPSHOT, SCAFFOLD_SNAPSHOT, MART_SNAPSHOT)
-    )
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), histories).select(
-        *("snapshot", "parent", "unique_id", "period", "subba", GWH, *BOUNDS, *MEASURES),
-        *("actual_predicted_flag", "valid_from", "valid_to"),
-    )
+    histories = (warehouse.read(snapshot.name).withColumn("snapshot", F.lit(snapshot.name)) for snapshot in _SNAPSHOTS)
+    return union_all(histories).select("snapshot", *_REPORTED)
 
 
 def _replay(release: Release, records: DataFrame, weather: DataFrame, runs: Sequence[datetime]) -> None:
-    spark, weather = release.warehouse.spark, _as_seen_by(weather, runs)
-    joined = marts.joined_history(refresh.newest_records(_as_seen_by(records, runs)), weather_feed.past_days(weather))
-    history, forecast_days = concurrently(
+    spark = release.warehouse.spark
+    history, scaffold = concurrently(
         spark,
-        lambda: release.stage("replayed_history", joined).rows,
-        lambda: release.stage("replayed_forecast_weather", weather_feed.forecast_days(weather)).rows,
+        lambda: release.stage("replayed_history", _history(records, weather, runs)).rows,
+        lambda: release.stage("replayed_scaffold", _scaffold(records, weather, runs)).rows,
     )
-    scaffold = marts.scaffold(history.select(*SERIES).distinct(), forecast_days)
-
-    def snapshot_mart() -> None:
-        predictions = demand_model.predict(demand_model.fitted(refresh.fit_history(history)), forecast_days)
-        predicted = release.stage("replayed_predictions", marts.predictions_on_scaffold(predictions, scaffold)).rows
-        mart = marts.actuals_first(marts.labelled(marts.stacked(history, predicted)))
-        MART_SNAPSHOT.merge(release, _by_run(mart, runs), runs)
-
     concurrently(
         spark,
-        snapshot_mart,
-        lambda: HISTORY_SNAPSHOT.merge(release, _by_run(history, runs), runs),
-        lambda: SCAFFOLD_SNAPSHOT.merge(release, _by_run(scaffold, runs), runs),
+        lambda: MART_SNAPSHOT.merge(release, _mart(history, scaffold, runs), runs),
+        lambda: HISTORY_SNAPSHOT.merge(release, history, runs),
+        lambda: SCAFFOLD_SNAPSHOT.merge(release, scaffold, runs),
     )
 
 
-def _as_seen_by(landed: DataFrame, runs: Sequence[datetime]) -> DataFrame:
-    """Each row once for every run that it had landed by, under that run's key for its parent."""
-    seen = landed.select("*", F.posexplode(instants(runs)).alias("run", "run_at")).where("fetched_at <= run_at")
-    key = F.concat(F.lpad(F.col("run").cast("string"), _RUN_DIGITS, "0"), "parent")
-    return seen.withColumn("parent", key).drop("run", "run_at")
+def _history(records: DataFrame, weather: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+    readings = landing_spans(records.withColumn("period", day_of("period")), runs, SERIES_DAY, ENTRY_ORDER)
+    entries = weather_feed.entries(weather_feed.past_responses(weather))
+    joined = marts.with_weather_as_known(marts.in_gwh(readings), entries, runs, ENTRY_ORDER)
+    return joined.select(*marts.HISTORY_COLUMNS, *SPAN)
+
+
+def _scaffold(records: DataFrame, weather: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+    sub_areas = landing_spans(records.groupBy(*SERIES).agg(F.min("fetched_at").alias("fetched_at")), runs, SERIES)
+    forecasts = landing_spans(weather_feed.forecast_responses(weather), runs, ["parent"], RESPONSE_ORDER)
+    rows = look_up_spans(sub_areas, weather_feed.newest_days(forecasts, *SPAN), ["parent"])
+    return rows.select(*PARENT_DAY, *MEASURES, "subba", unique_id(), *SPAN)
 
 
-def _by_run(rows: DataFrame, runs: Sequence[datetime]) -> DataFrame:
-    """Split the keys made by `_as_seen_by` back into `run_at` and `parent`."""
-    run_at = instants(runs)[F.substring("parent", 1, _RUN_DIGITS).cast("int")]
-    return rows.withColumns({"run_at": run_at, "parent": F.substr("parent", F.lit(_RUN_DIGITS + 1))})
+def _mart(history: DataFrame, scaffold: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+    """The labelled actuals, and each run's predictions for the days that had no actual yet."""
+    training_days = history.where(all_known([GWH, *MEASURES])).withColumnRenamed(GWH, "gwh")
+    models = run_spans(demand_model.fitted(demand_model.fit_each_run(training_days, runs)), runs)
+    predicted = demand_model.with_prediction(look_up_spans(scaffold, models, SERIES)).withColumnRenamed("forecast", GWH)
+    reported = within_days_of(history, scaffold).select(*SERIES_DAY, F.col("valid_from").alias("reported_at"))
+    ahead = look_up(predicted, reported, SERIES_DAY, "left_anti", F.col("reported_at") <= F.col("valid_from"))
+    return marts.labelled(marts.stacked(history, ahead, *SPAN))

@@ -10,32 +10,35 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridloom.columns import BOUNDS, GWH, MEASURES, PARENT_DAY, SERIES, SERIES_DAY
-from gridloom.functions.calendar import first_run_since
+from gridloom.columns import BOUNDS, DESCRIPTIONS, GWH, MEASURES, PARENT_DAY, SERIES, SERIES_DAY, SPAN
+from gridloom.functions.calendar import lead_days
 from gridloom.functions.labels import origin_flag
-from gridloom.functions.values import finite, finite_columns, to_gwh, unique_id
-from gridloom.operators import cleaning
-from gridloom.operators.joins import look_up, look_up_as_of
-from gridloom.operators.latest import latest, newest_run_at
-from gridloom.operators.versions import VersionRule, as_of, change_kind
-from gridloom.sources.current import read_service_forecasts
+from gridloom.functions.values import differs, finite_columns, unique_id
+from gridloom.operators import cleaning, marts
+from gridloom.operators.joins import look_up
+from gridloom.operators.latest import earliest, newest_run_at
+from gridloom.operators.versions import VersionRule, as_of, change_kind, merge_versions, run_spans
 from gridloom.sources.tables import read_table
+from gridloom.storage.runs import of_runs, pending_runs
 from gridloom.storage.scratch import concurrently, scratch_warehouse
-from gridloom.storage.snapshots import Snapshot, of_runs, pending_runs
+from gridloom.storage.snapshots import Snapshot
 from gridloom.storage.warehouse import Warehouse
 
-ID_KEY = ("parent", "unique_id")
-VALUE_CHANGES = VersionRule(ID_KEY, compared=(GWH,))
-DAY_CHANGES = VersionRule(ID_KEY, compared=("period",))
+# Within a parent, `unique_id` stands for the day and the sub-area, which are cheaper to sort by than its text.
+VALUE_CHANGES = VersionRule(SERIES_DAY, compared=(GWH,))
+DAY_CHANGES = VersionRule(SERIES_DAY, compared=("period",))
 
 EXTRACT_HISTORY = Snapshot("extract_history_versions", VALUE_CHANGES)
-EXTRACT_VALUES = Snapshot("extract_value_versions", VersionRule(SERIES_DAY, compared=(GWH,)))
+EXTRACT_VALUES = Snapshot("extract_value_versions", VALUE_CHANGES)
 SCAFFOLD = Snapshot("scaffold_versions", DAY_CHANGES)
 SERVICE_MART = Snapshot("service_mart_versions", VALUE_CHANGES)
 WEATHER_REVISIONS = Snapshot("forecast_weather_versions", VersionRule(PARENT_DAY, MEASURES, close_vanished=False))
 
 AS_OF_MOMENTS = (datetime(2024, 12, 5, 12), datetime(2024, 12, 10, 20, 40), datetime(2024, 12, 31))
 
+_RUN_KEY = (*SERIES_DAY, "run_at")
+_PRECEDENCE = ("ts", "series")
+
 
 def snapshot_joined_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the versions of the joined history over the daily extracts.
@@ -45,18 +48,17 @@ def snapshot_joined_history(spark: SparkSession, data_dir: str, warehouse: Wareh
     extracts = read_table(spark, data_dir, "electricity_extracts")
     weather = read_table(spark, data_dir, "weather_daily").withColumns(finite_columns(MEASURES))
 
-    def source(runs: Sequence[datetime]) -> DataFrame:
-        delivered = of_runs(extracts, runs)
-        landed = cleaning.within_days_of(weather, cleaning.dated(delivered))
-        known = landed.withColumn("known_at", first_run_since("fetched_at", runs)).dropna(subset="known_at")
-        revisions = latest(known, [*PARENT_DAY, "known_at"])
-        loads = cleaning.extract_runs(delivered).withColumnRenamed("gwh", GWH)
-        return look_up_as_of(loads, revisions, PARENT_DAY, at="run_at", since="known_at", how="left").select(
-            "parent", unique_id(), "period", "subba", "subba_name", "parent_name", "timezone", GWH, *MEASURES, "run_at"
-        )
+    def spans(runs: Sequence[datetime]) -> DataFrame:
+        rows = cleaning.extract_rows(of_runs(extracts, runs), *DESCRIPTIONS)
+        loads = run_spans(rows.distinct(), runs)
+        if len(runs) > 1:
+            # Most loads just repeat the run before. Merged first, they need no weather of their own.
+            loads = merge_versions(loads, VALUE_CHANGES)
+        joined = marts.with_weather_as_known(loads, cleaning.within_days_of(weather, rows), runs)
+        return joined.select("parent", unique_id(), "period", "subba", *DESCRIPTIONS, GWH, *MEASURES, *SPAN)
 
     set_aside = {"undated": cleaning.undated(extracts)}
-    return _catch_up(warehouse or scratch_warehouse(spark), EXTRACT_HISTORY, extracts, source, set_aside)
+    return _catch_up(warehouse or scratch_warehouse(spark), EXTRACT_HISTORY, extracts, spans, set_aside)
 
 
 def snapshot_forecast_scaffold(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -65,12 +67,12 @@ def snapshot_forecast_scaffold(spark: SparkSession, data_dir: str, warehouse: Wa
     records = read_table(spark, data_dir, "electricity_daily")
     sub_areas = records.groupBy(*SERIES).agg(F.min("fetched_at").alias("known_at"))
 
-    def source(runs: Sequence[datetime]) -> DataFrame:
-        days = cleaning.forecast_runs(of_runs(forecasts, runs))
-        rows = look_up(sub_areas, days, ["parent"], where=F.col("known_at") <= F.col("run_at"))
-        return rows.select("parent", unique_id(), "period", "subba", *MEASURES, "run_at")
+    def spans(runs: Sequence[datetime]) -> DataFrame:
+        days = _spans_of(cleaning.forecast_runs(forecasts), runs)
+        rows = look_up(sub_areas, days, ["parent"], where=F.col("known_at") <= F.col("valid_from"))
+        return rows.select("parent", unique_id(), "period", "subba", *MEASURES, *SPAN)
 
-    return _catch_up(warehouse or scratch_warehouse(spark), SCAFFOLD, forecasts, source)
+    return _catch_up(warehouse or scratch_warehouse(spark), SCAFFOLD, forecasts, spans)
 
 
 def snapshot_final_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -80,30 +82,25 @@ def snapshot_final_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse
     and series text. The others are set aside.
     """
     extracts = read_table(spark, data_dir, "electricity_extracts")
-    key = [*SERIES_DAY, "run_at"]
-    actuals = cleaning.extract_runs(extracts).select(*key, F.col("gwh").alias(GWH))
-    predictions = (
-        cleaning.keyed_predictions(read_service_forecasts(spark, data_dir))
-        .join(actuals.select(*key, F.lit(True).alias("has_actual")), key, "left")
-        .withColumn("place", F.row_number().over(Window.partitionBy(*key).orderBy("ts", "series")))
-    )
-    counts = F.isnull("has_actual") & (F.col("place") == 1)
-    kept = predictions.where(counts).select(*key, F.col("forecast").alias(GWH), *BOUNDS)
-    rows = actuals.unionByName(kept, allowMissingColumns=True).select(
-        "parent", unique_id(), "period", "subba", GWH, *BOUNDS, origin_flag(), "run_at"
-    )
-    set_aside = {"undated": cleaning.undated(extracts), "displaced": predictions.where(~counts).drop("place")}
-    runs = extracts.select("run_at").union(read_table(spark, data_dir, "service_forecasts").select("run_at"))
-    return _catch_up(warehouse or scratch_warehouse(spark), SERVICE_MART, runs, partial(of_runs, rows), set_aside)
+    delivered = read_table(spark, data_dir, "service_forecasts")
+    predictions = cleaning.keyed_predictions(delivered).withColumnRenamed("forecast", GWH)
+    # An actual has no timestamp and no series text, and so precedes every prediction.
+    figures = cleaning.extract_rows(extracts).unionByName(predictions, allowMissingColumns=True)
+    counted = earliest(figures, _RUN_KEY, _PRECEDENCE)
+
+    rows = counted.select("parent", unique_id(), "period", "subba", GWH, *BOUNDS, origin_flag(), "run_at")
+    set_aside = {"undated": cleaning.undated(extracts), "displaced": _displaced(predictions, counted)}
+    runs = extracts.select("run_at").union(delivered.select("run_at"))
+    return _catch_up(warehouse or scratch_warehouse(spark), SERVICE_MART, runs, partial(_spans_of, rows), set_aside)
 
 
 def snapshot_weather_revisions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the versions of forecast weather, comparing the measures, so that each revised forecast is recorded."""
     forecasts = read_table(spark, data_dir, "weather_forecasts")
-    source = partial(of_runs, cleaning.forecast_runs(forecasts))
-    history = _catch_up(warehouse or scratch_warehouse(spark), WEATHER_REVISIONS, forecasts, source)
+    spans = partial(_spans_of, cleaning.forecast_runs(forecasts))
+    history = _catch_up(warehouse or scratch_warehouse(spark), WEATHER_REVISIONS, forecasts, spans)
     version = F.row_number().over(Window.partitionBy(*PARENT_DAY).orderBy("valid_from"))
-    return history.select(*PARENT_DAY, version.alias("version"), *MEASURES, "valid_from", "valid_to")
+    return history.select(*PARENT_DAY, version.alias("version"), *MEASURES, *SPAN)
 
 
 def snapshot_as_of(
@@ -115,17 +112,16 @@ def snapshot_as_of(
 ) -> DataFrame:
     """Read the extracts' values from their stored version history, as they stood at the given moments."""
     extracts = read_table(spark, data_dir, "electricity_extracts")
-    rows = cleaning.extract_runs(extracts).select(*SERIES_DAY, F.col("gwh").alias(GWH), "run_at")
-    history = _catch_up(warehouse or scratch_warehouse(spark), EXTRACT_VALUES, extracts, partial(of_runs, rows))
-    return as_of(history, moments)
+    spans = partial(_spans_of, cleaning.extract_rows(extracts).distinct())
+    return as_of(_catch_up(warehouse or scratch_warehouse(spark), EXTRACT_VALUES, extracts, spans), moments)
 
 
 def extract_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the newest extract with the one before: which keys are new, changed, gone or the same."""
     extracts = read_table(spark, data_dir, "electricity_extracts")
     last_two_runs = extracts.select("run_at").distinct().orderBy(F.desc("run_at")).limit(2)
-    rows = cleaning.dated(extracts.where(F.col("run_at") >= last_two_runs.select(F.min("run_at")).scalar()))
-    is_new, gwh = F.col("is_new"), to_gwh(finite("value"))
+    rows = cleaning.extract_rows(extracts.where(F.col("run_at") >= last_two_runs.select(F.min("run_at")).scalar()))
+    is_new, gwh = F.col("is_new"), F.col(GWH)
     old_gwh, new_gwh = F.max(F.when(~is_new, gwh)), F.max(F.when(is_new, gwh))
     change = change_kind(F.bool_or(~is_new), F.bool_or(is_new), old_gwh, new_gwh)
     return (
@@ -135,16 +131,27 @@ def extract_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _spans_of(rows: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+    return run_spans(of_runs(rows, runs), runs)
+
+
+def _displaced(predictions: DataFrame, counted: DataFrame) -> DataFrame:
+    """The predictions in whose place their run counted another figure."""
+    rivals = counted.where(lead_days() >= predictions.select(F.min(lead_days())).scalar())
+    winners = rivals.select(*_RUN_KEY, F.struct(*_PRECEDENCE).alias("winner"))
+    return look_up(predictions, winners, _RUN_KEY, "left_semi", differs(F.struct(*_PRECEDENCE), "winner")).distinct()
+
+
 def _catch_up(
     warehouse: Warehouse,
     snapshot: Snapshot,
     delivered: DataFrame,
-    source: Callable[[Sequence[datetime]], DataFrame],
+    spans: Callable[[Sequence[datetime]], DataFrame],
     set_aside: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Merge the pending runs of `delivered`, and return the whole history.
 
-    `source` gives the rows of a list of runs. The rows of `set_aside` go to tables named after the history.
+    `spans` gives what a list of runs delivered. The rows of `set_aside` go to tables named after the history.
     """
     for runs in pending_runs(warehouse, snapshot.name, delivered):
         with warehouse.release() as release:
@@ -152,9 +159,5 @@ def _catch_up(
                 partial(release.append, f"{snapshot.name}_{kind}", of_runs(rows, runs))
                 for kind, rows in (set_aside or {}).items()
             ]
-            concurrently(warehouse.spark, partial(snapshot.merge, release, source(runs), runs), *asides)
-    history = warehouse.find(snapshot.name)
-    if history is None:
-        no_versions = source([datetime.min]).limit(0).withColumnRenamed("run_at", "valid_from")
-        return no_versions.withColumn("valid_to", F.col("valid_from"))
-    return history
+            concurrently(warehouse.spark, partial(snapshot.merge, release, spans(runs), runs), *asides)
+    return warehouse.read(snapshot.name)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.columns import MEASURES, SERIES, SERIES_DAY
-from gridloom.functions.calendar import day_of, local_day
+from gridloom.functions.calendar import day_of, lead_days, local_day
 from gridloom.functions.values import all_known
 from gridloom.operators import cleaning, marts
 from gridloom.operators.latest import latest, newest_run
@@ -16,14 +16,14 @@ from gridloom.sources.tables import read_table
 PREDICTION_KEY = ("parent", "series", "ts", "run_at")
 
 
-def read_readings(spark: SparkSession, data_dir: str, days_of: DataFrame | None = None) -> DataFrame:
-    """The latest electricity record per series and day."""
-    return cleaning.current_readings(_read_days(spark, data_dir, "electricity_daily", days_of))
+def read_readings(spark: SparkSession, data_dir: str, *details: str, days_of: DataFrame | None = None) -> DataFrame:
+    """The `value` and the `details` of the latest electricity record per series and day."""
+    return cleaning.current_readings(_read_days(spark, data_dir, "electricity_daily", days_of), *details)
 
 
 def read_loads(spark: SparkSession, data_dir: str, days_of: DataFrame | None = None) -> DataFrame:
     """`parent`, `subba`, `period` and `gwh` for each day whose latest record has a value."""
-    return cleaning.loads(read_readings(spark, data_dir, days_of))
+    return cleaning.loads(read_readings(spark, data_dir, days_of=days_of))
 
 
 def read_weather(spark: SparkSession, data_dir: str, days_of: DataFrame | None = None) -> DataFrame:
@@ -70,7 +70,7 @@ def read_issued_predictions(spark: SparkSession, data_dir: str, newest_only: boo
     """The service's predictions that have a figure, with their series, day and `lead_days`."""
     predictions = cleaning.keyed_predictions(read_service_forecasts(spark, data_dir, newest_only))
     issued = predictions.where(F.col("forecast").isNotNull())
-    return issued.withColumn("lead_days", F.datediff("period", day_of("run_at")))
+    return issued.withColumn("lead_days", lead_days())
 
 
 def read_predicted_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +78,10 @@ def read_predicted_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "service_forecasts").select(day_of("ts").alias("period"))
 
 
-def read_history(spark: SparkSession, data_dir: str, days_of: DataFrame | None = None) -> DataFrame:
-    """The joined history: each latest record in GWh beside that day's weather."""
-    return marts.joined_history(read_readings(spark, data_dir, days_of), read_weather(spark, data_dir, days_of))
+def read_history(spark: SparkSession, data_dir: str, *details: str, days_of: DataFrame | None = None) -> DataFrame:
+    """The joined history: each latest record in GWh, with its `details`, beside that day's weather."""
+    readings = read_readings(spark, data_dir, *details, days_of=days_of)
+    return marts.joined_history(readings, read_weather(spark, data_dir, days_of))
 
 
 def read_scaffold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +94,14 @@ def read_matched_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.predictions_on_scaffold(newest, read_scaffold(spark, data_dir))
 
 
-def read_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct rows of the joined history and the service's newest predictions together."""
+def read_union(spark: SparkSession, data_dir: str, predicted_days_only: bool = False) -> DataFrame:
+    """The distinct rows of the joined history and the service's newest predictions together.
+
+    With `predicted_days_only`, the history is cut to the range of `read_predicted_days`.
+    """
     recent = read_history(spark, data_dir, days_of=read_predicted_days(spark, data_dir))
     predicted = marts.without_repeats(read_matched_predictions(spark, data_dir), recent)
-    return marts.stacked(read_history(spark, data_dir), predicted)
+    return marts.stacked(recent if predicted_days_only else read_history(spark, data_dir), predicted)
 
 
 def _read_days(spark: SparkSession, data_dir: str, table: str, days_of: DataFrame | None) -> DataFrame:

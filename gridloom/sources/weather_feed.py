@@ -36,16 +36,16 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     return with_verdict(parsed, F.when(F.col("daily").isNotNull(), OK).otherwise(_fault()))
 
 
-def entries(usable: DataFrame) -> DataFrame:
-    """One row per position of each response's arrays."""
+def entries(usable: DataFrame, *carried: str) -> DataFrame:
+    """One row per position of each response's arrays, with any `carried` columns of the response."""
     zipped = F.arrays_zip(*(F.col("daily")[name].alias(name) for name in ARRAYS))
     entry = F.col("entry")
     return (
-        usable.select("parent", *RESPONSE_ORDER, F.posexplode(zipped).alias("position", "entry"))
+        usable.select("parent", *RESPONSE_ORDER, *carried, F.posexplode(zipped).alias("position", "entry"))
         .withColumn("period", entry.time.try_cast("date"))
         .withColumns({measure: finite(entry[array]) for measure, array in MEASURE_ARRAYS.items()})
         .withColumn("avg_temperature", finite((F.col("max_temperature") + F.col("min_temperature")) / 2))
-        .select(*PARENT_DAY, *MEASURES, *ENTRY_ORDER)
+        .select(*PARENT_DAY, *MEASURES, *ENTRY_ORDER, *carried)
     )
 
 
@@ -53,23 +53,28 @@ def past_responses(usable: DataFrame) -> DataFrame:
     return usable.where(F.col("feed") == PAST_FEED)
 
 
+def forecast_responses(usable: DataFrame) -> DataFrame:
+    return usable.where(F.col("feed") == FORECAST_FEED)
+
+
 def newest_forecast_responses(usable: DataFrame) -> DataFrame:
     """Each parent's newest forecast, which replaces all earlier ones whatever days it lists."""
-    return latest(usable.where(F.col("feed") == FORECAST_FEED), ["parent"], RESPONSE_ORDER)
+    return latest(forecast_responses(usable), ["parent"], RESPONSE_ORDER)
+
+
+def newest_days(usable: DataFrame, *apart: str) -> DataFrame:
+    """The last entry per parent and day. Responses that differ in a column of `apart` do not compete."""
+    return latest(entries(usable, *apart), [*PARENT_DAY, *apart], ENTRY_ORDER).select(*DAY_COLUMNS, *apart)
 
 
 def past_days(usable: DataFrame) -> DataFrame:
     """One row per parent and day of past weather, from the newest response that lists it."""
-    return _days(past_responses(usable))
+    return newest_days(past_responses(usable))
 
 
 def forecast_days(usable: DataFrame) -> DataFrame:
     """One row per parent and day of its newest forecast."""
-    return _days(newest_forecast_responses(usable))
-
-
-def _days(usable: DataFrame) -> DataFrame:
-    return latest(entries(usable), PARENT_DAY, ENTRY_ORDER).select(*DAY_COLUMNS)
+    return newest_days(newest_forecast_responses(usable))
 
 
 def _daily(measure_type: str) -> Column:

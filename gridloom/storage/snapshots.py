@@ -1,6 +1,6 @@
 """Stored version histories."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.calendar import instant
 from gridloom.operators.versions import VersionRule, merge_versions
-from gridloom.storage.warehouse import Release, Warehouse
+from gridloom.storage.runs import finish, is_finished
+from gridloom.storage.warehouse import Release
 
-RUNS_PER_PASS = 31
-
-_OPEN = "open"
-_CLOSED = "closed"
+OPEN = "open"
+CLOSED = "closed"
 
 
 @dataclass(frozen=True)
@@ -27,52 +26,19 @@ class Snapshot:
     name: str
     rule: VersionRule
 
-    def merge(self, release: Release, source: DataFrame, runs: Sequence[datetime]) -> None:
-        """Merge those of the ascending runs that are newer than the last one merged.
-
-        `source` has one row per key and `run_at`.
-        """
-        runs = [run for run in runs if not is_finished(release.warehouse, self.name, run)]
-        if not runs:
-            return
-        versions = merge_versions(release.warehouse.find(self.name, [_OPEN]), of_runs(source, runs), runs, self.rule)
-        release.replace_parts(self.name, versions, F.nvl2("valid_to", F.lit(_CLOSED), F.lit(_OPEN)), [_OPEN])
-        finish(release, self.name, runs[-1])
-
-
-def finish(release: Release, mark: str, run_at: datetime) -> None:
-    """Record that the work called `mark` is done for all runs through `run_at`."""
-    release.mark(mark, run_at.isoformat())
-
-
-def last_finished(warehouse: Warehouse, mark: str) -> datetime | None:
-    text = warehouse.mark(mark)
-    return datetime.fromisoformat(text) if text else None
-
-
-def is_finished(warehouse: Warehouse, mark: str, run_at: datetime) -> bool:
-    finished = last_finished(warehouse, mark)
-    return finished is not None and run_at <= finished
-
-
-def after(rows: DataFrame, run_at: datetime | None) -> DataFrame:
-    """The rows of later runs; all rows if there is no run to go by."""
-    return rows if run_at is None else rows.where(F.col("run_at") > instant(run_at))
-
-
-def of_runs(rows: DataFrame, runs: Sequence[datetime]) -> DataFrame:
-    return rows.where(F.col("run_at").between(instant(runs[0]), instant(runs[-1])))
-
-
-def pending_runs(
-    warehouse: Warehouse, mark: str, rows: DataFrame, per_pass: int = RUNS_PER_PASS
-) -> Iterator[list[datetime]]:
-    """The distinct `run_at` that `mark` has not reached yet, in order and at most `per_pass` at a time."""
-    done = last_finished(warehouse, mark)
-    while True:
-        page = after(rows, done).select("run_at").distinct().orderBy("run_at").take(per_pass)
-        if page:
-            yield [row.run_at for row in page]
-        if len(page) < per_pass:
+    def merge(self, release: Release, spans: DataFrame, runs: Sequence[datetime]) -> None:
+        """Merge what the ascending `runs` delivered, leaving out the runs that the history already holds."""
+        pending = [run for run in runs if not is_finished(release.warehouse, self.name, run)]
+        if not pending:
             return
-        done = page[-1].run_at
+        first = instant(pending[0])
+        if len(pending) < len(runs):
+            still_valid = spans.where(F.isnull("valid_to") | (F.col("valid_to") > first))
+            spans = still_valid.withColumn("valid_from", F.greatest("valid_from", first))
+
+        if (open_versions := release.warehouse.find(self.name, [OPEN])) is not None:
+            versions = merge_versions(spans.unionByName(open_versions.withColumn("valid_to", first)), self.rule)
+        else:
+            versions = merge_versions(spans, self.rule) if len(pending) > 1 else spans
+        release.replace_parts(self.name, versions, F.nvl2("valid_to", F.lit(CLOSED), F.lit(OPEN)), [OPEN])
+        finish(release, self.name, pending[-1])

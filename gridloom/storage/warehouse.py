@@ -78,8 +78,9 @@ class Warehouse:
     def tables(self) -> list[str]:
         return sorted(self._listing["tables"])
 
-    def mark(self, name: str, default: Any = None) -> Any:
-        return self._listing["marks"].get(name, default)
+    def mark(self, name: str) -> Any:
+        """The value that a release last recorded under this name, or None."""
+        return self._listing["marks"].get(name)
 
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         """A published table, or only the named parts of it."""
@@ -97,6 +98,14 @@ class Warehouse:
         folders = [folder for label in labels for folder in entry["parts"].get(label, [])]
         return self.scan(StructType.fromJson(entry["schema"]), folders)
 
+    def has_rows(self, table: str) -> bool:
+        return bool(self._listing["tables"].get(table, {}).get("parts"))
+
+    def create_views(self) -> None:
+        """Offer every published table to `spark.sql` as a temporary view of the same name."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table)
+
     def scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*map(self.folder.path, folders))
@@ -170,6 +179,11 @@ class Release:
             written[table] = self._record(_Change(table, schema, own, () if append else None), observed[table], {})
         return written
 
+    def share(self, table: str, source: str, columns: Sequence[str]) -> None:
+        """Publish some columns of a table that this release replaced as a table of their own, in the same files."""
+        change = next(change for change in reversed(self.changes) if change.table == source)
+        self.changes.append(_Change(table, StructType([change.schema[name] for name in columns]), change.folders, None))
+
     def _put(
         self, table: str, rows: DataFrame, part: Column | None, superseded: Collection[str] | None, metrics: dict
     ) -> Written:

@@ -7,7 +7,7 @@ from gridloom.columns import BOUNDS, SERIES_DAY
 from gridloom.functions.calendar import day_of, is_late, iso_date
 from gridloom.functions.values import all_known, finite, to_gwh
 from gridloom.operators import cleaning
-from gridloom.operators.joins import look_up_as_of
+from gridloom.operators.joins import look_up_before
 from gridloom.operators.latest import earliest
 from gridloom.sources.tables import stream_table
 from gridloom.storage.monthly import MonthlyTable
@@ -93,7 +93,7 @@ def _apply_breaches(release: Release, batch: DataFrame) -> None:
     actual = F.col("actual_gwh")
     direction = F.when(actual < F.col("lower_bound"), "below").when(actual > F.col("upper_bound"), "above")
     alerts = (
-        look_up_as_of(readings, bands, SERIES_DAY, at="fetched_at", since="run_at", strictly_before=True)
+        look_up_before(readings, bands, SERIES_DAY, at="fetched_at", issued="run_at")
         .select(*_RECORD_KEY, "actual_gwh", "run_at", *BOUNDS, direction.alias("direction"))
         .where(F.col("direction").isNotNull())
     )

@@ -5,11 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.operators.unions import union_all
 from gridloom.storage.warehouse import Release, Warehouse
 
+_BEFORE_FIRST_BATCH = -1
+
 
 def drain(warehouse: Warehouse, name: str, stream: DataFrame, on_batch: Callable[[DataFrame, int], None]) -> None:
-    """Hand over whatever the stream called `name` has not seen yet, batch by batch, and stop."""
+    """Hand over whatever the stream called `name` has not seen yet, batch by batch, and stop.
+
+    `on_batch` records its progress under the mark `name`. If nothing has ever landed, it gets one empty batch, so
+    that its tables exist.
+    """
     query = (
         stream.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", warehouse.folder.path(f"streams/{name}"))
@@ -17,6 +24,8 @@ def drain(warehouse: Warehouse, name: str, stream: DataFrame, on_batch: Callable
         .start()
     )
     query.awaitTermination()
+    if warehouse.mark(name) is None:
+        on_batch(warehouse.spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
 
 
 def apply_once(warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[Release, DataFrame], None]) -> None:
@@ -24,23 +33,20 @@ def apply_once(warehouse: Warehouse, name: str, stream: DataFrame, apply: Callab
 
     After a stop between publishing and its own checkpoint, Spark delivers the batch again; it is then skipped.
     """
-    mark = f"streams.{name}"
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        if number > warehouse.mark(mark, -1):
+        applied = warehouse.mark(name)
+        if applied is None or number > applied:
             with warehouse.release() as release:
                 apply(release, batch)
-                release.mark(mark, number)
+                release.mark(name, number)
 
     drain(warehouse, name, stream, on_batch)
 
 
 def interleaved(**streams: DataFrame) -> DataFrame:
     """Several streams as one, so that they share their batches and checkpoint. `strand` takes them apart again."""
-    first, *others = (stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first
+    return union_all(stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
 
 
 def strand(batch: DataFrame, name: str) -> DataFrame:

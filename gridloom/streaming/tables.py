@@ -1,5 +1,7 @@
 """Derived tables that are kept current from the streams of typed records."""
 
+from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,19 +9,19 @@ from pyspark.sql import functions as F
 
 from gridloom.columns import GWH, MEASURES, PARENT_DAY, SERIES, SERIES_DAY
 from gridloom.forecasting import baselines
-from gridloom.functions.calendar import local_day
+from gridloom.functions.calendar import instant, local_day
 from gridloom.functions.values import finite, finite_columns, to_gwh, unique_id
 from gridloom.operators import cleaning
 from gridloom.operators.hourly import daily_peaks
 from gridloom.operators.joins import look_up
 from gridloom.operators.latest import latest
 from gridloom.operators.marts import with_weather
-from gridloom.operators.versions import change_log
+from gridloom.operators.versions import change_log, run_spans
 from gridloom.sources.current import read_loads_with_weather
 from gridloom.sources.tables import stream_table
 from gridloom.storage.monthly import MonthlyTable
+from gridloom.storage.runs import finish, of_runs, pending_runs
 from gridloom.storage.scratch import concurrently, scratch_warehouse
-from gridloom.storage.snapshots import finish, of_runs, pending_runs
 from gridloom.storage.warehouse import Release, Warehouse
 from gridloom.streaming.runner import apply_once, drain, interleaved, strand
 
@@ -67,8 +69,8 @@ def stream_snapshot_changes(
     def log_new_runs(batch: DataFrame, _number: int) -> None:
         # Progress is kept by run, not by batch, so a run that is delivered again is skipped whatever its batch.
         for runs in pending_runs(warehouse, CHANGE_LOG, batch):
-            rows = cleaning.extract_runs(of_runs(batch, runs)).select(*SERIES_DAY, "gwh", "run_at")
-            changes = change_log(warehouse.find(LAST_EXTRACT), rows, runs, SERIES_DAY, "gwh")
+            rows = cleaning.extract_rows(of_runs(batch, runs)).withColumnRenamed(GWH, "gwh").distinct()
+            changes = _changes(warehouse.find(LAST_EXTRACT), rows, runs)
             with warehouse.release() as release:
                 concurrently(
                     spark,
@@ -78,7 +80,7 @@ def stream_snapshot_changes(
                 finish(release, CHANGE_LOG, runs[-1])
 
     extracts = stream_table(spark, data_dir, "electricity_extracts", files_per_batch)
-    drain(warehouse, "snapshot_changes", extracts.select(*SERIES_DAY, "value", "run_at"), log_new_runs)
+    drain(warehouse, CHANGE_LOG, extracts.select(*SERIES_DAY, "value", "run_at"), log_new_runs)
     return warehouse.read(CHANGE_LOG)
 
 
@@ -95,6 +97,14 @@ def stream_score_weather_forecasts(
     return warehouse.read(LINE_PREDICTIONS)
 
 
+def _changes(before: DataFrame | None, rows: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+    """What the runs changed, given the rows of the run `before` them."""
+    spans, first = run_spans(rows, runs), instant(runs[0])
+    if before is not None:
+        spans = spans.unionByName(before.withColumnRenamed("run_at", "valid_from").withColumn("valid_to", first))
+    return change_log(spans, SERIES_DAY, "gwh").where(F.col("run_at") >= first)
+
+
 def _apply_history(release: Release, batch: DataFrame) -> None:
     days = batch.select(F.coalesce("loads.period", "weather.period").alias("period"))
     months = HISTORY.months_touched(release.warehouse, days)
@@ -105,7 +115,8 @@ def _apply_history(release: Release, batch: DataFrame) -> None:
 
 def _apply_peaks(release: Release, batch: DataFrame) -> None:
     months = HOURLY_READINGS.months_touched(release.warehouse, batch)
-    DAILY_PEAKS.rewrite(release, months, daily_peaks(HOURLY_READINGS.upsert(release, months, batch, SERIES_DAY)))
+    readings = HOURLY_READINGS.upsert(release, months, batch, [*SERIES_DAY, "local_day"])
+    DAILY_PEAKS.rewrite(release, months, daily_peaks(readings))
 
 
 def _apply_scores(release: Release, batch: DataFrame) -> None:
