@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridloom.columns import BOUNDS, SERIES
 from gridloom.forecasting import solvers
-from gridloom.forecasting.features import annual_wave, demand_features, dot, years_elapsed
+from gridloom.forecasting.features import annual_wave, demand_terms, dot, flattened, years_elapsed
 from gridloom.forecasting.per_series import solve_each_series
 from gridloom.functions.accuracy import banded, normal_quantile
 from gridloom.functions.calendar import instants, midnight, run_number
@@ -24,6 +24,7 @@ from gridloom.storage.warehouse import Release
 
 DEFAULT_NAME = "demand"
 DEFAULT_LEVEL = 0.95
+CONTRIBUTIONS = ("base_gwh", "weekday_gwh", "heating_gwh", "cooling_gwh", "other_weather_gwh")
 
 _METRICS = ("training_days", "baseline_mae", "fit_mae")
 _MODEL_FIELDS = (
@@ -80,12 +81,23 @@ def fitted(fits: DataFrame) -> DataFrame:
 
 
 def expected_load() -> Column:
-    """The prediction for a row that holds a model, a day and its weather.
+    """The prediction for a row that holds a model, a day and its weather."""
+    return dot(_known_features(), "coefficients")
 
-    A missing measure is taken to be as in the series' last four weeks.
-    """
-    features = F.zip_with(F.array(*_features()), "recent_features", lambda given, usual: F.coalesce(given, usual))
-    return dot(features, "coefficients")
+
+def with_contributions(rows: DataFrame) -> DataFrame:
+    """Rows that each hold a model, a day and its weather, with the `CONTRIBUTIONS` that add up to the prediction."""
+    parts, start = {}, 1
+    for name, features in zip(CONTRIBUTIONS, _terms().values(), strict=True):
+        parts[name] = dot(F.slice("features", start, len(features)), F.slice("coefficients", start, len(features)))
+        start += len(features)
+    return rows.withColumn("features", _known_features()).withColumns(parts).drop("features")
+
+
+def temperature_features() -> dict[int, Column]:
+    """The heating and cooling features, by the place of their coefficient."""
+    named = [(name, feature) for name, features in _terms().items() for feature in features]
+    return {place: feature for place, (name, feature) in enumerate(named) if name in ("heating", "cooling")}
 
 
 def with_prediction(rows: DataFrame, level: float = DEFAULT_LEVEL) -> DataFrame:
@@ -113,9 +125,19 @@ def roll_origins(
     return _with_band(solve_each_series(days, _features(), solver, f"origin date, {_TEST_FIELDS}"), level)
 
 
+def _terms() -> dict[str, list[Column]]:
+    """`demand_terms` after level, trend and season, scaled alike. The level's large scale leaves it unpenalised."""
+    base = [F.lit(1000.0), 0.03 * years_elapsed(), *(0.01 * wave for wave in annual_wave(1))]
+    return {"base": base} | demand_terms()
+
+
 def _features() -> list[Column]:
-    """Level, trend and season, scaled like `demand_features`; the level's large scale leaves it unpenalised."""
-    return [F.lit(1000.0), 0.03 * years_elapsed(), *(0.01 * wave for wave in annual_wave(1)), *demand_features()]
+    return flattened(_terms())
+
+
+def _known_features() -> Column:
+    """The row's features. One whose measure is missing is taken to be as in the series' last four weeks."""
+    return F.zip_with(F.array(*_features()), "recent_features", lambda given, usual: F.coalesce(given, usual))
 
 
 def _with_band(rows: DataFrame, level: float) -> DataFrame:

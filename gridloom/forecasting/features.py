@@ -35,23 +35,30 @@ def degrees_above(base: float) -> Column:
     return _positive_part(F.col("avg_temperature") - base)
 
 
-def demand_features() -> list[Column]:
-    """The weekday and weather terms of the demand models.
+def demand_terms() -> dict[str, list[Column]]:
+    """The weekday and weather features of the demand models, by what they stand for.
 
     Each is multiplied by the share of a typical day's use by which one unit of it may plausibly move demand. All
     coefficients are then of the order of 1, and a single ridge penalty expresses that expectation for all of them.
     """
-    terms = [
-        *((on_weekday(day), 0.02) for day in (TUESDAY, WEDNESDAY, THURSDAY, FRIDAY)),
-        *((on_weekday(day), 0.15) for day in (SATURDAY, SUNDAY)),
-        *((degrees_below(base), 0.006) for base in (10, 14, 18)),
-        *((degrees_above(base), 0.012) for base in (18, 22)),
-        (F.col("max_temperature") - F.col("min_temperature"), 0.001),
-        (F.col("precipitation_sum"), 0.0005),
-        (F.col("snowfall_sum"), 0.0005),
-        (F.col("windspeed_10m_max"), 0.001),
-    ]
-    return [term * effect for term, effect in terms]
+    return {
+        "weekday": [
+            *(0.02 * on_weekday(day) for day in (TUESDAY, WEDNESDAY, THURSDAY, FRIDAY)),
+            *(0.15 * on_weekday(day) for day in (SATURDAY, SUNDAY)),
+        ],
+        "heating": [0.006 * degrees_below(base) for base in (10, 14, 18)],
+        "cooling": [0.012 * degrees_above(base) for base in (18, 22)],
+        "other_weather": [
+            0.001 * (F.col("max_temperature") - F.col("min_temperature")),
+            0.0005 * F.col("precipitation_sum"),
+            0.0005 * F.col("snowfall_sum"),
+            0.001 * F.col("windspeed_10m_max"),
+        ],
+    }
+
+
+def flattened(terms: dict[str, list[Column]]) -> list[Column]:
+    return [feature for features in terms.values() for feature in features]
 
 
 def dot(left: Column | str, right: Column | str) -> Column:

@@ -22,7 +22,7 @@ def solve_each_series(
 ) -> DataFrame:
     """The rows that `solver` yields for each series of `days`, with the series' key and the declared `fields`.
 
-    `days` has one row per series and `period`, so the calendar bounds a series however large its parent is.
+    A series has a row per `period`, or one per run at most, so the calendar bounds it however large its parent is.
     Features are computed after the shuffle, which therefore carries only the day, the load and the weather.
     A series crosses into Python as one array, which takes a fraction of the time that its rows would.
     """

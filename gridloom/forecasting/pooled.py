@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.forecasting import solvers
-from gridloom.forecasting.features import demand_features, dot
+from gridloom.forecasting.features import demand_terms, dot, flattened
 from gridloom.forecasting.per_series import solve_each_series
 
 _SUMMARY_FIELDS = (
@@ -19,12 +19,12 @@ _SUMMARY_FIELDS = (
 
 def summarise(days: DataFrame) -> DataFrame:
     """One row of fixed size per series: its recent state and its share of the normal equations."""
-    return solve_each_series(days, demand_features(), solvers.pooled_summary, _SUMMARY_FIELDS)
+    return solve_each_series(days, _features(), solvers.pooled_summary, _SUMMARY_FIELDS)
 
 
 def learn(summaries: DataFrame) -> DataFrame:
     """The model, as one row of `coefficients`. Spark sums the equations; only their small totals are collected."""
-    side = len(demand_features()) + 1
+    side = len(_features()) + 1
     products = np.zeros(side * side)
     for cell, total in summaries.select(F.posexplode("products")).groupBy("pos").sum("col").collect():
         products[cell] = total
@@ -34,5 +34,9 @@ def learn(summaries: DataFrame) -> DataFrame:
 
 def expected_load(model: DataFrame) -> Column:
     """The prediction for a row that holds a series' summary, a day and its weather."""
-    departures = F.zip_with(F.array(*demand_features()), "typical_features", lambda given, usual: given - usual)
+    departures = F.zip_with(F.array(*_features()), "typical_features", lambda given, usual: given - usual)
     return F.col("typical_gwh") * F.exp(dot(departures, F.lit(model.first().coefficients)))
+
+
+def _features() -> list[Column]:
+    return flattened(demand_terms())

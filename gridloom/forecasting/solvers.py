@@ -40,7 +40,10 @@ def demand_model(days: np.ndarray, features: np.ndarray, loads: np.ndarray) -> I
 
 
 def model_of_each_run(days: np.ndarray, features: np.ndarray, loads: np.ndarray) -> Iterator[dict]:
-    """`demand_model` for each `run`. Two leading features number the run that brought a day and the one that ended it."""
+    """`demand_model` for each `run`, from the rows that it saw.
+
+    Two leading features number the run that brought a row and the run that replaced it.
+    """
     first, end = features[:, :2].astype(int).T
     for run in range(first.min(), end.max()):
         seen = (first <= run) & (run < end)
@@ -164,7 +167,7 @@ def _robust_fit(features: np.ndarray, loads: np.ndarray) -> dict | None:
 def _reweighted(design: np.ndarray, target: np.ndarray, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """Coefficients, residuals and effective number of parameters, starting from rough residuals."""
     for _ in range(_REWEIGHTINGS):
-        weighted = design.T / np.maximum(np.abs(residuals) / (_FULL_WEIGHT_SIGMAS * _spread(residuals)), 1) ** 2
+        weighted = design.T * np.maximum(np.abs(residuals) / (_FULL_WEIGHT_SIGMAS * _spread(residuals)), 1) ** -2
         products = weighted @ design
         coefficients = np.linalg.solve(_with_prior(products), weighted @ target)
         residuals = target - design @ coefficients

@@ -12,7 +12,7 @@ GRID_ZONE = "America/Los_Angeles"
 GRID_ZONE_NAME = "Pacific"
 LATE_AFTER_DAYS = 2
 
-_ISO_DATE = r"\A\d{4}-\d{2}-\d{2}\z"
+_ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 _SECONDS_PER_HOUR = 3600
 
 

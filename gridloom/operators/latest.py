@@ -32,7 +32,7 @@ def earliest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataF
 
 
 def newest_run_at(rows: DataFrame) -> Column:
-    """The table's greatest `run_at`, as a subquery whose value Spark can push into a Parquet scan."""
+    """The table's greatest `run_at`, as a subquery."""
     return rows.select(F.max("run_at")).scalar()
 
 

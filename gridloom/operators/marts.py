@@ -10,7 +10,8 @@ from gridloom.columns import BOUNDS, GWH, MEASURES, PARENT_DAY, SERIES_DAY, SPAN
 from gridloom.functions.calendar import instant
 from gridloom.functions.labels import STANDARD_BANDS, WeatherBands, origin_flag
 from gridloom.functions.values import all_of, to_gwh, unique_id
-from gridloom.operators.cleaning import keyed_predictions, within_days_of
+from gridloom.operators.cleaning import keyed_predictions
+from gridloom.operators.days import Days
 from gridloom.operators.joins import look_up, look_up_spans
 from gridloom.operators.unions import union_all
 from gridloom.operators.versions import landing_spans
@@ -97,5 +98,5 @@ def actuals_first(mart: DataFrame) -> DataFrame:
     """The mart without the predictions for days that already have an actual."""
     actual = F.col("upper_bound").isNull()
     actuals, predictions = mart.where(actual), mart.where(~actual)
-    ahead = predictions.join(within_days_of(actuals, predictions), list(SERIES_DAY), "left_anti")
+    ahead = predictions.join(Days.of(predictions).keep(actuals), list(SERIES_DAY), "left_anti")
     return actuals.unionByName(ahead)

@@ -1,26 +1,30 @@
 """Setting issued predictions and weather forecasts beside what happened later."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridloom.columns import MEASURES, PARENT_DAY, SERIES_DAY
+from gridloom.columns import BOUNDS, GWH, MEASURES, PARENT_DAY, SERIES_DAY
 from gridloom.functions.accuracy import Errors, banded, in_band, quantile_columns
 from gridloom.functions.calendar import lead_days
+from gridloom.functions.labels import ACTUAL, PREDICTED
 from gridloom.operators import cleaning
+from gridloom.operators.days import Days
 from gridloom.operators.joins import look_up
 from gridloom.operators.latest import newest_run_at
 from gridloom.operators.levels import by_level
 from gridloom.operators.ranking import order_statistic
+from gridloom.plans.snapshots import snapshot_final_mart
 from gridloom.sources import current
 from gridloom.sources.tables import read_table
+from gridloom.storage.warehouse import Warehouse
 
 _ERRORS = Errors("forecast", "actual_gwh")
 
 
 def forecast_versus_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set every prediction that the outside service issued beside the actual that came later."""
-    loads = current.read_loads(spark, data_dir, days_of=current.read_predicted_days(spark, data_dir))
-    outcome = {"error_gwh": F.col("forecast") - F.col("actual_gwh"), "in_band": in_band("actual_gwh")}
+    loads = current.read_loads(spark, data_dir, current.read_predicted_days(spark, data_dir))
+    outcome = _outcome()
     return (
         look_up(current.read_issued_predictions(spark, data_dir), loads, SERIES_DAY)
         .withColumnRenamed("gwh", "actual_gwh")
@@ -29,6 +33,24 @@ def forecast_versus_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mart_prediction_outcomes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Set each prediction that the mart ever showed beside the last actual that replaced it.
+
+    This is read from the mart's version history, and so judges what readers saw rather than what was delivered.
+    """
+    flag = F.col("actual_predicted_flag")
+    as_actual = F.when(flag == ACTUAL, F.struct(F.col("valid_from").alias("actual_at"), F.col(GWH).alias("actual_gwh")))
+    return (
+        snapshot_final_mart(spark, data_dir, warehouse)
+        .where(F.col(GWH).isNotNull())
+        .withColumn("last", F.max(as_actual).over(Window.partitionBy(*SERIES_DAY)))
+        .where((flag == PREDICTED) & (F.col("valid_from") < F.col("last.actual_at")))
+        .withColumnsRenamed({"valid_from": "run_at", GWH: "forecast"})
+        .select(*SERIES_DAY, "run_at", lead_days().alias("lead_days"), "forecast", *BOUNDS, "last.*")
+        .withColumns(_outcome())
+    )
+
+
 def forecast_accuracy_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score issued predictions by lead time: per sub-area, per parent and overall."""
     return by_level(
@@ -76,7 +98,7 @@ def calibrate_forecast_bands(spark: SparkSession, data_dir: str, *, percent: int
 def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by lead time how far forecast weather, the model's input, strays from the weather later observed."""
     forecasts = read_table(spark, data_dir, "weather_forecasts")
-    observed = current.read_weather(spark, data_dir, days_of=forecasts)
+    observed = current.read_weather(spark, data_dir, Days.of(forecasts))
     paired = cleaning.forecast_runs(forecasts).join(
         observed.select(*PARENT_DAY, F.struct(*MEASURES).alias("later")), list(PARENT_DAY)
     )
@@ -91,3 +113,7 @@ def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("measure", "lead_days")
         .agg(F.count("*").alias("pairs"), F.round(F.avg(error), 9).alias("bias"), errors.mae(), errors.rmse())
     )
+
+
+def _outcome() -> dict[str, Column]:
+    return {"error_gwh": F.col("forecast") - F.col("actual_gwh"), "in_band": in_band("actual_gwh")}

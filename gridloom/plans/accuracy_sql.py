@@ -1,5 +1,6 @@
 """DuckDB SQL for the comparisons of issued predictions and weather forecasts with what happened."""
 
+from gridloom.plans.snapshots_sql import MART_VERSIONS
 from gridloom.sources.current_sql import FORECAST_RUNS, ISSUED_PREDICTIONS, LOADS, SIX_MEASURES, WEATHER
 
 PREDICTIONS_WITH_ACTUALS = f"""
@@ -9,6 +10,21 @@ SELECT parent, series, ts, run_at, subba, period, lead_days, forecast, gwh AS ac
 FROM ({ISSUED_PREDICTIONS}) JOIN ({LOADS}) USING (parent, subba, period)
 """
 
+SHOWN_PREDICTIONS_WITH_ACTUALS = f"""
+WITH versions AS MATERIALIZED (
+    SELECT * FROM ({MART_VERSIONS}) WHERE electricity_value_gwh IS NOT NULL
+), actuals AS (
+    SELECT parent, subba, period, max(valid_from) AS actual_at, arg_max(electricity_value_gwh, valid_from) AS actual_gwh
+    FROM versions WHERE actual_predicted_flag = 'Actual' GROUP BY ALL
+)
+SELECT parent, subba, period, valid_from AS run_at, (period - valid_from::DATE)::INT AS lead_days,
+       electricity_value_gwh AS forecast, lower_bound, upper_bound, actual_at, actual_gwh,
+       forecast - actual_gwh AS error_gwh,
+       CASE WHEN lower_bound IS NOT NULL THEN actual_gwh BETWEEN lower_bound AND upper_bound END AS in_band
+FROM versions JOIN actuals USING (parent, subba, period)
+WHERE actual_predicted_flag = 'Predicted' AND valid_from < actual_at
+"""
+
 ACCURACY_BY_LEAD = f"""
 SELECT CASE grouping(parent, subba) WHEN 0 THEN 'series' WHEN 1 THEN 'parent' ELSE 'all' END AS level,
        parent, subba, lead_days, count(*) AS pairs, avg(e) AS mae, sqrt(avg(e * e)) AS rmse,

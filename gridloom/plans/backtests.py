@@ -6,12 +6,19 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridloom.columns import BOUNDS, SERIES, SERIES_DAY
+from gridloom.columns import BOUNDS, MEASURES, PARENT_DAY, SERIES, SERIES_DAY
 from gridloom.forecasting import demand_model, pooled
 from gridloom.forecasting.baselines import WEEK
 from gridloom.functions.accuracy import Errors
+from gridloom.functions.values import all_known
+from gridloom.operators import cleaning
+from gridloom.operators.joins import look_up
+from gridloom.operators.levels import by_level
+from gridloom.operators.marts import with_weather
 from gridloom.operators.series import calendar_days, days_earlier
+from gridloom.plans.accuracy import forecast_versus_actual
 from gridloom.sources.current import read_loads, read_training_days
+from gridloom.sources.tables import read_table
 from gridloom.storage.scratch import scratch_warehouse
 from gridloom.storage.warehouse import Warehouse
 
@@ -73,6 +80,36 @@ def rolling_origin_backtest(
     return tests.select("origin", *SERIES_DAY, "actual_gwh", "baseline_gwh", "forecast", *BOUNDS)
 
 
+def model_versus_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the main model and the outside service on the same predictions, by lead time, per parent and overall.
+
+    The model has no hindsight: it learns from what had landed by the service's first run, and predicts from the
+    weather forecast of each run.
+    """
+    first_run = read_table(spark, data_dir, "service_forecasts").select(F.min("run_at")).scalar()
+    records, weather = (
+        read_table(spark, data_dir, table).where(F.col("fetched_at") <= first_run)
+        for table in ("electricity_daily", "weather_daily")
+    )
+    known = with_weather(cleaning.loads(cleaning.current_readings(records)), cleaning.current_weather(weather))
+    models = demand_model.fitted(demand_model.fit(known.where(all_known(MEASURES))))
+
+    issued = forecast_versus_actual(spark, data_dir).withColumnRenamed("forecast", "service_forecast")
+    weather_forecasts = cleaning.forecast_runs(read_table(spark, data_dir, "weather_forecasts"))
+    cases = look_up(look_up(issued, weather_forecasts, [*PARENT_DAY, "run_at"]), models, SERIES)
+    model, service = Errors("forecast", "actual_gwh"), Errors("service_forecast", "actual_gwh")
+    return by_level(
+        demand_model.with_prediction(cases),
+        "lead_days",
+        F.count("*").alias("pairs"),
+        model.mae().alias("model_mae"),
+        service.mae().alias("service_mae"),
+        model.coverage().alias("model_coverage"),
+        F.avg(F.col("in_band").cast("double")).alias("service_coverage"),
+        keys=["parent"],
+    )
+
+
 def pooled_model_forecast(
     spark: SparkSession,
     data_dir: str,

@@ -26,7 +26,8 @@ def mart_daily_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     Outside the predicted days the mart has one row per sub-area, all with the same weather. Those days, nearly
     all, are summed before they meet the weather, and need no distinct count.
     """
-    mart = marts.labelled(current.read_union(spark, data_dir, predicted_days_only=True))
+    days = current.read_predicted_days(spark, data_dir, newest_only=True)
+    mart = marts.labelled(current.read_union(spark, data_dir, days))
     predicted_days = (
         mart.where(F.col("period").isNotNull())
         .groupBy(*PARENT_DAY, "actual_predicted_flag")
@@ -40,7 +41,7 @@ def mart_daily_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     totals = (
-        cleaning.outside_days_of(current.read_readings(spark, data_dir), current.read_predicted_days(spark, data_dir))
+        days.drop(current.read_readings(spark, data_dir))
         .groupBy(*PARENT_DAY)
         .agg(F.count("*").alias("sub_areas"), F.sum(to_gwh("value")).alias("total_gwh"))
     )
@@ -98,8 +99,8 @@ def peak_demand_days(spark: SparkSession, data_dir: str, *, top: int = 10) -> Da
 
 def week_ahead_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each parent's newest predicted use with the same weekday a week earlier, like for like."""
-    week_earlier = current.read_predicted_days(spark, data_dir).select(F.date_sub("period", 7).alias("period"))
-    loads = current.read_loads(spark, data_dir, days_of=week_earlier).withColumn("period", F.date_add("period", 7))
+    week_earlier = current.read_predicted_days(spark, data_dir, newest_only=True, earlier_by=7)
+    loads = current.read_loads(spark, data_dir, week_earlier).withColumn("period", F.date_add("period", 7))
     predictions = current.read_issued_predictions(spark, data_dir, newest_only=True)
     compared_forecast = F.sum(F.when(F.col("gwh").isNotNull(), F.col("forecast")))
     return (

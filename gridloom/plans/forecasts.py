@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom.columns import MEASURES, SERIES, SERIES_DAY, TEMPERATURES
 from gridloom.forecasting import baselines, demand_model, training
-from gridloom.forecasting.demand_model import DEFAULT_LEVEL, DEFAULT_NAME, StoredModels
+from gridloom.forecasting.demand_model import CONTRIBUTIONS, DEFAULT_LEVEL, DEFAULT_NAME, StoredModels
 from gridloom.functions.accuracy import Z_95, banded
 from gridloom.functions.values import all_known
 from gridloom.operators.joins import look_up
 from gridloom.sources import current
+from gridloom.storage import names
 from gridloom.storage.scratch import scratch_warehouse
 from gridloom.storage.warehouse import Warehouse
 
@@ -59,11 +60,52 @@ def predict_coming_days(
 
     Uses the models stored under `name`, and trains them first if the warehouse has none.
     """
-    warehouse, models = warehouse or scratch_warehouse(spark), StoredModels(name).models
-    if models not in warehouse.tables():
-        train_series_models(spark, data_dir, warehouse, name=name)
-    predictions = demand_model.predict(warehouse.read(models), current.read_forecast_days(spark, data_dir), level)
-    return warehouse.replace("predictions", predictions)
+    warehouse = warehouse or scratch_warehouse(spark)
+    models = _stored_models(data_dir, warehouse, name)
+    predictions = demand_model.predict(models, current.read_forecast_days(spark, data_dir), level)
+    return warehouse.replace(names.PREDICTIONS, predictions)
+
+
+def explain_coming_days(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, name: str = DEFAULT_NAME
+) -> DataFrame:
+    """Split each prediction into its base and what weekday, heating, cooling and other weather add to it."""
+    models = _stored_models(data_dir, warehouse or scratch_warehouse(spark), name)
+    rows = demand_model.with_contributions(_on_forecast_days(spark, data_dir, models))
+    return rows.select(*SERIES_DAY, sum(map(F.col, CONTRIBUTIONS)).alias("forecast"), *CONTRIBUTIONS)
+
+
+def weather_normalised_demand(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, name: str = DEFAULT_NAME
+) -> DataFrame:
+    """Restate each sub-area's monthly use at normal temperatures, so that a hard winter is not taken for growth.
+
+    Only training days count. Normal are the heating and cooling degrees of the series' days in the same calendar
+    month of all years; `weather_gwh` is what its model attributes to the month's departure from them.
+    """
+    models = _stored_models(data_dir, warehouse or scratch_warehouse(spark), name)
+    degrees = demand_model.temperature_features()
+    months = (
+        current.read_training_days(spark, data_dir)
+        .groupBy(*SERIES, F.trunc("period", "month").alias("month"))
+        .agg(
+            F.count("*").alias("days"),
+            F.sum("gwh").alias("total_gwh"),
+            *(F.sum(feature).alias(f"degrees_{place}") for place, feature in degrees.items()),
+        )
+    )
+    same_month = Window.partitionBy(*SERIES, F.month("month"))
+
+    def effect(place: int) -> Column:
+        total = F.col(f"degrees_{place}")
+        normal = F.col("days") * F.sum(total).over(same_month) / F.sum("days").over(same_month)
+        return F.col("coefficients")[place] * (total - normal)
+
+    return (
+        months.join(models.select(*SERIES, "coefficients"), list(SERIES))
+        .select(*SERIES, "month", "days", "total_gwh", sum(map(effect, degrees)).alias("weather_gwh"))
+        .withColumn("normalised_gwh", F.col("total_gwh") - F.col("weather_gwh"))
+    )
 
 
 def weather_scenario_forecast(spark: SparkSession, data_dir: str, *, shifts: Sequence[int] = (-5, 0, 5)) -> DataFrame:
@@ -107,6 +149,14 @@ def forecast_smoothed_week(
     return days.select(*SERIES_DAY, *_band_95(baselines.smoothed_value()))
 
 
+def _stored_models(data_dir: str, warehouse: Warehouse, name: str) -> DataFrame:
+    """The models stored under `name`, trained first if the warehouse has none."""
+    table = StoredModels(name).models
+    if table not in warehouse.tables():
+        train_series_models(warehouse.spark, data_dir, warehouse, name=name)
+    return warehouse.read(table)
+
+
 def _on_forecast_days(spark: SparkSession, data_dir: str, models: DataFrame) -> DataFrame:
     return look_up(models, current.read_forecast_days(spark, data_dir), ["parent"])
 

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom.columns import GWH, MEASURES, PARENT_DAY, SERIES, SERIES_DAY
-from gridloom.functions.calendar import GRID_ZONE_NAME, day_of, is_late, iso_date
+from gridloom.functions.calendar import GRID_ZONE_NAME, day_of, is_late, iso_date, local_day
 from gridloom.functions.labels import ACTUAL, PREDICTED, origin_flag
 from gridloom.functions.values import finite, to_gwh, varies, with_value
 from gridloom.operators import cleaning
 from gridloom.operators.checks import not_null_report, repeated_keys
+from gridloom.operators.days import Days
 from gridloom.operators.hourly import daily_sums
 from gridloom.operators.joins import look_up
 from gridloom.operators.series import calendar_days
@@ -58,9 +59,10 @@ def actual_predicted_id_conflicts(spark: SparkSession, data_dir: str) -> DataFra
 
     The history has each id once, so only its part on the predicted days is read.
     """
+    days = current.read_predicted_days(spark, data_dir, newest_only=True)
     actual, predicted = origin_flag() == ACTUAL, origin_flag() == PREDICTED
     return repeated_keys(
-        current.read_union(spark, data_dir, predicted_days_only=True).where(F.col("unique_id").isNotNull()),
+        current.read_union(spark, data_dir, days).where(F.col("unique_id").isNotNull()),
         ["parent", "unique_id"],
         F.count_if(actual).alias("actual_rows"),
         F.count_if(predicted).alias("predicted_rows"),
@@ -112,8 +114,9 @@ def restatement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_hourly_with_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check daily figures on Pacific days against the sum of their hours; more than one part in 50 is a mismatch."""
     hourly = daily_sums(current.read_hourly_readings(spark, data_dir)).withColumnRenamed("value", "hourly_mwh")
+    days = Days.of(read_table(spark, data_dir, "electricity_hourly"), local_day("period"))
     daily = (
-        current.read_readings(spark, data_dir, "timezone", days_of=current.read_hourly_days(spark, data_dir))
+        current.read_readings(spark, data_dir, "timezone", days=days)
         .where(F.col("timezone") == GRID_ZONE_NAME)
         .select(*SERIES_DAY, F.col("value").alias("daily_mwh"))
     )

@@ -21,6 +21,7 @@ from gridloom.operators.unions import union_all
 from gridloom.operators.versions import run_spans
 from gridloom.plans.snapshots import DAY_CHANGES, VALUE_CHANGES
 from gridloom.sources import landing, weather_feed
+from gridloom.sources.current import read_landing_times
 from gridloom.sources.responses import ENTRY_ORDER
 from gridloom.sources.tables import read_table
 from gridloom.storage import names
@@ -32,6 +33,7 @@ from gridloom.storage.warehouse import Release, Warehouse
 HISTORY_SNAPSHOT = Snapshot("history_snapshot", VALUE_CHANGES)
 SCAFFOLD_SNAPSHOT = Snapshot("scaffold_snapshot", DAY_CHANGES)
 MART_SNAPSHOT = Snapshot("mart_snapshot", VALUE_CHANGES)
+SNAPSHOTS = (HISTORY_SNAPSHOT, SCAFFOLD_SNAPSHOT, MART_SNAPSHOT)
 MODELS = demand_model.StoredModels()
 
 MAIN_TABLES = (
@@ -173,14 +175,8 @@ class DailyRun:
         concurrently(self.warehouse.spark, *actions)
 
 
-def landing_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `fetched_at` of every response of either feed."""
-    electricity, weather = (read_table(spark, data_dir, f"{feed}_responses") for feed in ("electricity", "weather"))
-    return electricity.select("fetched_at").union(weather.select("fetched_at"))
-
-
 def _newest_landing(spark: SparkSession, data_dir: str) -> datetime:
-    return landing_times(spark, data_dir).agg(F.max("fetched_at")).first()[0] or NO_RUN
+    return read_landing_times(spark, data_dir).agg(F.max("fetched_at")).first()[0] or NO_RUN
 
 
 def _replace_tested(release: Release, table: str, rows: DataFrame) -> DataFrame:

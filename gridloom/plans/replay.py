@@ -16,19 +16,19 @@ from gridloom.forecasting import demand_model
 from gridloom.functions.calendar import day_of
 from gridloom.functions.values import all_known, unique_id
 from gridloom.operators import marts
-from gridloom.operators.cleaning import within_days_of
+from gridloom.operators.days import Days
 from gridloom.operators.joins import look_up, look_up_spans
 from gridloom.operators.unions import union_all
 from gridloom.operators.versions import landing_spans, run_spans
-from gridloom.plans.refresh import HISTORY_SNAPSHOT, MART_SNAPSHOT, SCAFFOLD_SNAPSHOT, landing_times
+from gridloom.plans.refresh import HISTORY_SNAPSHOT, MART_SNAPSHOT, SCAFFOLD_SNAPSHOT, SNAPSHOTS
 from gridloom.sources import landing, weather_feed
+from gridloom.sources.current import read_landing_times
 from gridloom.sources.responses import ENTRY_ORDER, RESPONSE_ORDER
 from gridloom.sources.tables import read_table
 from gridloom.storage.runs import RUNS_PER_PASS, pending_runs
 from gridloom.storage.scratch import concurrently, scratch_warehouse
 from gridloom.storage.warehouse import Release, Warehouse
 
-_SNAPSHOTS = (HISTORY_SNAPSHOT, SCAFFOLD_SNAPSHOT, MART_SNAPSHOT)
 _REPORTED = ("parent", "unique_id", "period", "subba", GWH, *BOUNDS, *MEASURES, "actual_predicted_flag", *SPAN)
 
 
@@ -47,12 +47,13 @@ def replay_daily_refreshes(
             lambda: landing.land_electricity(release, read_table(spark, data_dir, "electricity_responses")),
             lambda: landing.land_weather(release, read_table(spark, data_dir, "weather_responses")),
         )
-    days = landing_times(spark, data_dir).groupBy(day_of("fetched_at")).agg(F.max("fetched_at").alias("run_at"))
+    landings = read_landing_times(spark, data_dir)
+    days = landings.groupBy(day_of("fetched_at")).agg(F.max("fetched_at").alias("run_at"))
     for runs in pending_runs(warehouse, MART_SNAPSHOT.name, days, runs_per_pass):
         with warehouse.release() as release:
             _replay(release, records, weather, runs)
 
-    histories = (warehouse.read(snapshot.name).withColumn("snapshot", F.lit(snapshot.name)) for snapshot in _SNAPSHOTS)
+    histories = (warehouse.read(snapshot.name).withColumn("snapshot", F.lit(snapshot.name)) for snapshot in SNAPSHOTS)
     return union_all(histories).select("snapshot", *_REPORTED)
 
 
@@ -90,6 +91,7 @@ def _mart(history: DataFrame, scaffold: DataFrame, runs: Sequence[datetime]) ->
     training_days = history.where(all_known([GWH, *MEASURES])).withColumnRenamed(GWH, "gwh")
     models = run_spans(demand_model.fitted(demand_model.fit_each_run(training_days, runs)), runs)
     predicted = demand_model.with_prediction(look_up_spans(scaffold, models, SERIES)).withColumnRenamed("forecast", GWH)
-    reported = within_days_of(history, scaffold).select(*SERIES_DAY, F.col("valid_from").alias("reported_at"))
+    reported = Days.of(scaffold).keep(history).select(*SERIES_DAY, F.col("valid_from").alias("reported_at"))
     ahead = look_up(predicted, reported, SERIES_DAY, "left_anti", F.col("reported_at") <= F.col("valid_from"))
-    return marts.labelled(marts.stacked(history, ahead, *SPAN))
+    mart = marts.labelled(marts.stacked(history, ahead, *SPAN))
+    return mart.select(*mart.drop(*SPAN).columns, *SPAN)

@@ -15,6 +15,7 @@ from gridloom.functions.calendar import lead_days
 from gridloom.functions.labels import origin_flag
 from gridloom.functions.values import differs, finite_columns, unique_id
 from gridloom.operators import cleaning, marts
+from gridloom.operators.days import Days
 from gridloom.operators.joins import look_up
 from gridloom.operators.latest import earliest, newest_run_at
 from gridloom.operators.versions import VersionRule, as_of, change_kind, merge_versions, run_spans
@@ -54,7 +55,7 @@ def snapshot_joined_history(spark: SparkSession, data_dir: str, warehouse: Wareh
         if len(runs) > 1:
             # Most loads just repeat the run before. Merged first, they need no weather of their own.
             loads = merge_versions(loads, VALUE_CHANGES)
-        joined = marts.with_weather_as_known(loads, cleaning.within_days_of(weather, rows), runs)
+        joined = marts.with_weather_as_known(loads, Days.of(rows).keep(weather), runs)
         return joined.select("parent", unique_id(), "period", "subba", *DESCRIPTIONS, GWH, *MEASURES, *SPAN)
 
     set_aside = {"undated": cleaning.undated(extracts)}

@@ -1,34 +1,32 @@
-"""The landed tables as most jobs want them: one clean row per key, and joined where that is the norm.
-
-Readers that take `days_of` return only the days that can match a `period` of that DataFrame.
-"""
+"""The landed tables as most jobs want them: one clean row per key, and joined where that is the norm."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.columns import MEASURES, SERIES, SERIES_DAY
-from gridloom.functions.calendar import day_of, lead_days, local_day
+from gridloom.functions.calendar import day_of, lead_days
 from gridloom.functions.values import all_known
 from gridloom.operators import cleaning, marts
+from gridloom.operators.days import ALL_DAYS, Days
 from gridloom.operators.latest import latest, newest_run
 from gridloom.sources.tables import read_table
 
 PREDICTION_KEY = ("parent", "series", "ts", "run_at")
 
 
-def read_readings(spark: SparkSession, data_dir: str, *details: str, days_of: DataFrame | None = None) -> DataFrame:
+def read_readings(spark: SparkSession, data_dir: str, *details: str, days: Days = ALL_DAYS) -> DataFrame:
     """The `value` and the `details` of the latest electricity record per series and day."""
-    return cleaning.current_readings(_read_days(spark, data_dir, "electricity_daily", days_of), *details)
+    return cleaning.current_readings(days.keep(read_table(spark, data_dir, "electricity_daily")), *details)
 
 
-def read_loads(spark: SparkSession, data_dir: str, days_of: DataFrame | None = None) -> DataFrame:
+def read_loads(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """`parent`, `subba`, `period` and `gwh` for each day whose latest record has a value."""
-    return cleaning.loads(read_readings(spark, data_dir, days_of=days_of))
+    return cleaning.loads(read_readings(spark, data_dir, days=days))
 
 
-def read_weather(spark: SparkSession, data_dir: str, days_of: DataFrame | None = None) -> DataFrame:
+def read_weather(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """The latest past weather per parent and day."""
-    return cleaning.current_weather(_read_days(spark, data_dir, "weather_daily", days_of))
+    return cleaning.current_weather(days.keep(read_table(spark, data_dir, "weather_daily")))
 
 
 def read_loads_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +48,6 @@ def read_hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest(read_table(spark, data_dir, "electricity_hourly"), SERIES_DAY)
 
 
-def read_hourly_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The local day of every hourly record, as a cheap argument for `days_of`."""
-    return read_table(spark, data_dir, "electricity_hourly").select(local_day("period").alias("period"))
-
-
 def read_forecast_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of each parent's newest weather forecast."""
     return cleaning.forecast_days(read_table(spark, data_dir, "weather_forecasts"))
@@ -62,26 +55,24 @@ def read_forecast_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_service_forecasts(spark: SparkSession, data_dir: str, newest_only: bool = False) -> DataFrame:
     """The outside service's predictions without their repeats: those of all runs, or of the newest."""
-    delivered = read_table(spark, data_dir, "service_forecasts")
-    return (newest_run(delivered) if newest_only else delivered).dropDuplicates(list(PREDICTION_KEY))
+    return _read_delivered(spark, data_dir, newest_only).dropDuplicates(list(PREDICTION_KEY))
 
 
 def read_issued_predictions(spark: SparkSession, data_dir: str, newest_only: bool = False) -> DataFrame:
     """The service's predictions that have a figure, with their series, day and `lead_days`."""
     predictions = cleaning.keyed_predictions(read_service_forecasts(spark, data_dir, newest_only))
-    issued = predictions.where(F.col("forecast").isNotNull())
-    return issued.withColumn("lead_days", lead_days())
+    return predictions.where(F.col("forecast").isNotNull()).withColumn("lead_days", lead_days())
 
 
-def read_predicted_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day of every row that the service delivered, as a cheap argument for `days_of`."""
-    return read_table(spark, data_dir, "service_forecasts").select(day_of("ts").alias("period"))
+def read_predicted_days(spark: SparkSession, data_dir: str, newest_only: bool = False, earlier_by: int = 0) -> Days:
+    """The days that the service predicted, or those a number of days before them."""
+    return Days.of(_read_delivered(spark, data_dir, newest_only), F.date_sub(day_of("ts"), earlier_by))
 
 
-def read_history(spark: SparkSession, data_dir: str, *details: str, days_of: DataFrame | None = None) -> DataFrame:
+def read_history(spark: SparkSession, data_dir: str, *details: str, days: Days = ALL_DAYS) -> DataFrame:
     """The joined history: each latest record in GWh, with its `details`, beside that day's weather."""
-    readings = read_readings(spark, data_dir, *details, days_of=days_of)
-    return marts.joined_history(readings, read_weather(spark, data_dir, days_of))
+    readings = read_readings(spark, data_dir, *details, days=days)
+    return marts.joined_history(readings, read_weather(spark, data_dir, days))
 
 
 def read_scaffold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,16 +85,20 @@ def read_matched_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.predictions_on_scaffold(newest, read_scaffold(spark, data_dir))
 
 
-def read_union(spark: SparkSession, data_dir: str, predicted_days_only: bool = False) -> DataFrame:
-    """The distinct rows of the joined history and the service's newest predictions together.
+def read_union(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
+    """The distinct rows of the joined history on the `days` and of all the service's newest predictions together."""
+    shared_days = read_predicted_days(spark, data_dir, newest_only=True) if days == ALL_DAYS else days
+    rivals = read_history(spark, data_dir, days=shared_days)
+    predicted = marts.without_repeats(read_matched_predictions(spark, data_dir), rivals)
+    return marts.stacked(read_history(spark, data_dir, days=days), predicted)
+
 
-    With `predicted_days_only`, the history is cut to the range of `read_predicted_days`.
-    """
-    recent = read_history(spark, data_dir, days_of=read_predicted_days(spark, data_dir))
-    predicted = marts.without_repeats(read_matched_predictions(spark, data_dir), recent)
-    return marts.stacked(recent if predicted_days_only else read_history(spark, data_dir), predicted)
+def read_landing_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `fetched_at` of every response of either feed."""
+    electricity, weather = (read_table(spark, data_dir, f"{feed}_responses") for feed in ("electricity", "weather"))
+    return electricity.select("fetched_at").union(weather.select("fetched_at"))
 
 
-def _read_days(spark: SparkSession, data_dir: str, table: str, days_of: DataFrame | None) -> DataFrame:
-    records = read_table(spark, data_dir, table)
-    return records if days_of is None else cleaning.within_days_of(records, days_of)
+def _read_delivered(spark: SparkSession, data_dir: str, newest_only: bool) -> DataFrame:
+    delivered = read_table(spark, data_dir, "service_forecasts")
+    return newest_run(delivered) if newest_only else delivered

@@ -1,12 +1,14 @@
 """Sorting landed responses into usable data and quarantine tables, parsing each body once."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.operators.checks import CheckFailed
 from gridloom.sources import electricity_feed, weather_feed
 from gridloom.sources.responses import RESPONSE_ORDER, is_ok
-from gridloom.storage.warehouse import Release, Written
+from gridloom.storage.warehouse import Release
 
 ELECTRICITY_RECORDS = "raw_electricity_records"
 WEATHER_ARRAYS = "raw_weather_arrays"
@@ -23,7 +25,8 @@ def land_electricity(
 ) -> DataFrame:
     """Write the usable records and both quarantines, in place of the stored ones unless `append` is set.
 
-    Returns the usable records just written. With `strict`, anything unusable raises `CheckFailed`.
+    Returns the usable records just written. `CheckFailed` is raised if failed calls would replace stored records by
+    none at all, and with `strict` if anything is unusable.
     """
     destination = (
         F.when(~is_ok(), REJECTED_ELECTRICITY_RESPONSES)
@@ -36,7 +39,7 @@ def land_electricity(
         REJECTED_ELECTRICITY_RESPONSES: REJECTED_RESPONSE_COLUMNS,
     }
     records = electricity_feed.judge_records(electricity_feed.judge_responses(responses))
-    return _usable(release.split(records, destination, tables, append), ELECTRICITY_RECORDS, strict)
+    return _sort_out(release, records, destination, tables, append, strict)
 
 
 def land_weather(
@@ -54,11 +57,18 @@ def land_weather(
         rejected: REJECTED_RESPONSE_COLUMNS,
     }
     destination = F.when(is_ok(), usable).otherwise(rejected)
-    return _usable(release.split(weather_feed.judge_responses(responses), destination, tables, append), usable, strict)
+    return _sort_out(release, weather_feed.judge_responses(responses), destination, tables, append, strict)
 
 
-def _usable(written: dict[str, Written], usable: str, strict: bool) -> DataFrame:
-    for table, rows in written.items():
-        if strict and table != usable and rows.count:
-            raise CheckFailed(f"a strict load found {rows.count} rows for {table}", rows.rows)
+def _sort_out(
+    release: Release, rows: DataFrame, destination: Column, tables: dict[str, Sequence[str]], append: bool, strict: bool
+) -> DataFrame:
+    """Write the `tables`, of which the first takes the usable rows and the others are quarantines."""
+    usable, *quarantines = tables
+    written = release.split(rows, destination, tables, append)
+    for quarantine in quarantines:
+        if strict and (rejected := written[quarantine]).count:
+            raise CheckFailed(f"a strict load found {rejected.count} rows for {quarantine}", rejected.rows)
+    if not append and not written[usable].count and release.warehouse.has_rows(usable):
+        raise CheckFailed(f"nothing usable has landed to replace {usable}")
     return written[usable].rows

@@ -24,11 +24,6 @@ class Folder:
         matches = self._matches(pattern)
         return matches[-1].getPath().getName() if len(matches) else None
 
-    def file_size(self, name: str) -> int | None:
-        """The size in bytes, or None for a folder."""
-        status = self._files.getFileStatus(self._locate(name))
-        return status.getLen() if status.isFile() else None
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
         try:

@@ -7,6 +7,7 @@ from gridloom.columns import BOUNDS, SERIES_DAY
 from gridloom.functions.calendar import day_of, is_late, iso_date
 from gridloom.functions.values import all_known, finite, to_gwh
 from gridloom.operators import cleaning
+from gridloom.operators.days import Days
 from gridloom.operators.joins import look_up_before
 from gridloom.operators.latest import earliest
 from gridloom.sources.tables import stream_table
@@ -84,12 +85,13 @@ def _apply_breaches(release: Release, batch: DataFrame) -> None:
     days = batch.select(F.coalesce("readings.period", "bands.period").alias("period"))
     months = BREACHES.months_touched(warehouse, days)
     issued = earliest(WATCHED_BANDS.stored_with(warehouse, months, strand(batch, "bands")), _BAND_KEY, _BAND_ORDER)
-    unseen, bands = concurrently(
+    landed, bands = concurrently(
         warehouse.spark,
-        lambda: WATCHED_READINGS.add_unseen(release, months, strand(batch, "readings"), _RECORD_KEY),
+        # A landed file spans few months, so readings are filed away as they come, without a shuffle.
+        lambda: release.append(WATCHED_READINGS.name, strand(batch, "readings"), WATCHED_READINGS.month()).rows,
         lambda: WATCHED_BANDS.rewrite(release, months, issued),
     )
-    readings = cleaning.within_days_of(WATCHED_READINGS.stored_with(warehouse, months, unseen), bands)
+    readings = Days.of(bands).keep(WATCHED_READINGS.stored_with(warehouse, months, landed)).distinct()
     actual = F.col("actual_gwh")
     direction = F.when(actual < F.col("lower_bound"), "below").when(actual > F.col("upper_bound"), "above")
     alerts = (

@@ -12,12 +12,12 @@ from gridloom.sources.tables import SCHEMAS
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """The result of DuckDB SQL over those landed tables that the folder has."""
+    """The result of DuckDB SQL over those landed tables that have files."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            if files := sorted(path.glob("*.parquet")) if path.is_dir() else [path]:
+                connection.read_parquet(list(map(str, files))).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
