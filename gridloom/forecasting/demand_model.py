@@ -2,17 +2,18 @@
 
 Faulty days (zeros, spikes, sign errors) get next to no weight, one lasting shift in level is allowed for, and a
 ridge penalty keeps a series of a few weeks from extrapolating wildly.
+
+A *case* is a row that holds a model, a day and that day's weather.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.columns import BOUNDS, SERIES
+from gridloom.columns import BOUNDS
 from gridloom.forecasting import solvers
 from gridloom.forecasting.features import annual_wave, demand_terms, dot, flattened, years_elapsed
 from gridloom.forecasting.per_series import solve_each_series
@@ -20,13 +21,15 @@ from gridloom.functions.accuracy import banded, normal_quantile
 from gridloom.functions.calendar import instants, midnight, run_number
 from gridloom.functions.values import quoted
 from gridloom.operators.joins import look_up
-from gridloom.storage.warehouse import Release
 
-DEFAULT_NAME = "demand"
 DEFAULT_LEVEL = 0.95
 CONTRIBUTIONS = ("base_gwh", "weekday_gwh", "heating_gwh", "cooling_gwh", "other_weather_gwh")
 
-_METRICS = ("training_days", "baseline_mae", "fit_mae")
+# How far off a forecast of the mid temperature typically is, in °C. `weather_forecast_error` measures this.
+_TEMPERATURE_ERROR_AT_FIRST = 0.6
+_TEMPERATURE_ERROR_PER_DAY = 0.35
+_TEMPERATURE_ERROR_AT_MOST = 5.0
+
 _MODEL_FIELDS = (
     "training_days bigint, reason string, baseline_mae double, fit_mae double,"
     " coefficients array<double>, recent_features array<double>, sigma double"
@@ -34,36 +37,6 @@ _MODEL_FIELDS = (
 _TEST_FIELDS = "period date, fit_days bigint, actual_gwh double, baseline_gwh double, forecast double, sigma double"
 
 
-@dataclass(frozen=True)
-class StoredModels:
-    """The three tables kept under one model name."""
-
-    name: str = DEFAULT_NAME
-
-    @property
-    def models(self) -> str:
-        return f"{self.name}_models"
-
-    @property
-    def metrics(self) -> str:
-        return f"{self.name}_metrics"
-
-    @property
-    def skipped(self) -> str:
-        return f"{self.name}_skipped"
-
-    def replace(self, release: Release, fits: DataFrame, sub_areas: DataFrame) -> None:
-        """Store the result of `fit`. Sub-areas that it never saw are listed among the skipped."""
-        reason = F.when(F.col("training_days") == 0, "no_training_days").otherwise(F.col("reason"))
-        outcomes = sub_areas.join(fits, list(SERIES), "left").fillna(0, ["training_days"]).withColumn("reason", reason)
-        release.split(
-            outcomes,
-            F.nvl2("reason", F.lit(self.skipped), F.lit(self.models)),
-            {self.models: fitted(fits).columns, self.skipped: (*SERIES, "training_days", "reason")},
-        )
-        release.share(self.metrics, self.models, [*SERIES, *_METRICS])
-
-
 def fit(days: DataFrame) -> DataFrame:
     """One row per series of the training days: its model, or the `reason` why it has none."""
     return solve_each_series(days, _features(), solvers.demand_model, _MODEL_FIELDS)
@@ -80,37 +53,51 @@ def fitted(fits: DataFrame) -> DataFrame:
     return fits.where(F.col("reason").isNull()).drop("reason")
 
 
+def predict(models: DataFrame, forecast_days: DataFrame, level: float = DEFAULT_LEVEL) -> DataFrame:
+    """A forecast table: each model's prediction and band for each forecast day of its parent."""
+    rows = with_prediction(look_up(models, with_lead_days(forecast_days, "parent"), ["parent"]), level)
+    return rows.select("parent", quoted("subba").alias("series"), midnight("period").alias("ts"), "forecast", *BOUNDS)
+
+
+def with_lead_days(forecast_days: DataFrame, *forecast: str) -> DataFrame:
+    """The days with `lead_days`, counted from the first of the weather forecast that the named columns identify."""
+    first_day = F.min("period").over(Window.partitionBy(*forecast))
+    return forecast_days.withColumn("lead_days", F.datediff("period", first_day))
+
+
 def expected_load() -> Column:
-    """The prediction for a row that holds a model, a day and its weather."""
+    """The prediction for a case."""
     return dot(_known_features(), "coefficients")
 
 
-def with_contributions(rows: DataFrame) -> DataFrame:
-    """Rows that each hold a model, a day and its weather, with the `CONTRIBUTIONS` that add up to the prediction."""
+def with_prediction(cases: DataFrame, level: float = DEFAULT_LEVEL) -> DataFrame:
+    """Cases whose weather was forecast `lead_days` ahead, with the `forecast` and its band.
+
+    The band allows for the model's own error and for that of the forecast temperature. Where there is no
+    temperature, the series' whole variation stands in for the latter.
+    """
+    growing = _TEMPERATURE_ERROR_AT_FIRST + _TEMPERATURE_ERROR_PER_DAY * F.greatest("lead_days", F.lit(0))
+    error = F.least(growing, F.lit(_TEMPERATURE_ERROR_AT_MOST))
+    warmer, colder = (_temperature_effect(F.col("avg_temperature") + shift) for shift in (error, -error))
+    sigma = F.hypot("sigma", F.coalesce((warmer - colder) / 2, "baseline_mae"))
+    return _with_band(cases.withColumns({"forecast": expected_load(), "sigma": sigma}), level)
+
+
+def with_contributions(cases: DataFrame) -> DataFrame:
+    """The cases with the `CONTRIBUTIONS` that add up to their prediction."""
     parts, start = {}, 1
     for name, features in zip(CONTRIBUTIONS, _terms().values(), strict=True):
         parts[name] = dot(F.slice("features", start, len(features)), F.slice("coefficients", start, len(features)))
         start += len(features)
-    return rows.withColumn("features", _known_features()).withColumns(parts).drop("features")
+    return cases.withColumn("features", _known_features()).withColumns(parts).drop("features")
 
 
-def temperature_features() -> dict[int, Column]:
+def temperature_features(temperature: Column | str = "avg_temperature") -> dict[int, Column]:
     """The heating and cooling features, by the place of their coefficient."""
-    named = [(name, feature) for name, features in _terms().items() for feature in features]
+    named = [(name, feature) for name, features in _terms(temperature).items() for feature in features]
     return {place: feature for place, (name, feature) in enumerate(named) if name in ("heating", "cooling")}
 
 
-def with_prediction(rows: DataFrame, level: float = DEFAULT_LEVEL) -> DataFrame:
-    """Rows that each hold a model, a day and its weather, with the `forecast` and its band."""
-    return _with_band(rows.withColumn("forecast", expected_load()), level)
-
-
-def predict(models: DataFrame, forecast_days: DataFrame, level: float = DEFAULT_LEVEL) -> DataFrame:
-    """A forecast table: each model's prediction and band for each forecast day of its parent."""
-    rows = with_prediction(look_up(models, forecast_days, ["parent"]), level)
-    return rows.select("parent", quoted("subba").alias("series"), midnight("period").alias("ts"), "forecast", *BOUNDS)
-
-
 def hold_out_last(days: DataFrame, count: int, level: float = DEFAULT_LEVEL) -> DataFrame:
     """Each series' last `count` training days, beside what a model of its earlier days predicts for them."""
     tests = solve_each_series(days, _features(), partial(solvers.hold_out_last, count=count), _TEST_FIELDS)
@@ -125,10 +112,10 @@ def roll_origins(
     return _with_band(solve_each_series(days, _features(), solver, f"origin date, {_TEST_FIELDS}"), level)
 
 
-def _terms() -> dict[str, list[Column]]:
+def _terms(temperature: Column | str = "avg_temperature") -> dict[str, list[Column]]:
     """`demand_terms` after level, trend and season, scaled alike. The level's large scale leaves it unpenalised."""
     base = [F.lit(1000.0), 0.03 * years_elapsed(), *(0.01 * wave for wave in annual_wave(1))]
-    return {"base": base} | demand_terms()
+    return {"base": base} | demand_terms(temperature)
 
 
 def _features() -> list[Column]:
@@ -136,10 +123,14 @@ def _features() -> list[Column]:
 
 
 def _known_features() -> Column:
-    """The row's features. One whose measure is missing is taken to be as in the series' last four weeks."""
+    """A case's features. One whose measure is missing is taken to be as in the series' last four weeks."""
     return F.zip_with(F.array(*_features()), "recent_features", lambda given, usual: F.coalesce(given, usual))
 
 
+def _temperature_effect(temperature: Column) -> Column:
+    return sum(F.col("coefficients")[place] * feature for place, feature in temperature_features(temperature).items())
+
+
 def _with_band(rows: DataFrame, level: float) -> DataFrame:
     band = banded(F.col("forecast"), normal_quantile(level) * F.col("sigma"))
     return rows.select(*rows.drop("forecast", "sigma").columns, *band)

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridloom.columns import HISTORY_START
+from gridloom.functions.values import as_column
 
 DAYS_PER_YEAR = 365.25
 MONDAY, TUESDAY, WEDNESDAY, THURSDAY, FRIDAY, SATURDAY, SUNDAY = range(7)
@@ -25,17 +26,17 @@ def annual_wave(cycles: int) -> list[Column]:
     return [F.sin(angle), F.cos(angle)]
 
 
-def degrees_below(base: float) -> Column:
-    """Heating degrees: how far the mid temperature lies under `base`."""
-    return _positive_part(base - F.col("avg_temperature"))
+def degrees_below(base: float, temperature: Column | str = "avg_temperature") -> Column:
+    """Heating degrees: how far the temperature lies under `base`."""
+    return _positive_part(base - as_column(temperature))
 
 
-def degrees_above(base: float) -> Column:
-    """Cooling degrees: how far the mid temperature lies over `base`."""
-    return _positive_part(F.col("avg_temperature") - base)
+def degrees_above(base: float, temperature: Column | str = "avg_temperature") -> Column:
+    """Cooling degrees: how far the temperature lies over `base`."""
+    return _positive_part(as_column(temperature) - base)
 
 
-def demand_terms() -> dict[str, list[Column]]:
+def demand_terms(temperature: Column | str = "avg_temperature") -> dict[str, list[Column]]:
     """The weekday and weather features of the demand models, by what they stand for.
 
     Each is multiplied by the share of a typical day's use by which one unit of it may plausibly move demand. All
@@ -46,8 +47,8 @@ def demand_terms() -> dict[str, list[Column]]:
             *(0.02 * on_weekday(day) for day in (TUESDAY, WEDNESDAY, THURSDAY, FRIDAY)),
             *(0.15 * on_weekday(day) for day in (SATURDAY, SUNDAY)),
         ],
-        "heating": [0.006 * degrees_below(base) for base in (10, 14, 18)],
-        "cooling": [0.012 * degrees_above(base) for base in (18, 22)],
+        "heating": [0.006 * degrees_below(base, temperature) for base in (10, 14, 18)],
+        "cooling": [0.012 * degrees_above(base, temperature) for base in (18, 22)],
         "other_weather": [
             0.001 * (F.col("max_temperature") - F.col("min_temperature")),
             0.0005 * F.col("precipitation_sum"),

@@ -20,6 +20,7 @@ def newest_per_parent(rows: DataFrame, cap: int) -> DataFrame:
 
     Counts per day tell which days reach the cap at all, and how many rows precede each. Only those days are
     sorted, each on its own and first in salted slices, since a single day of a large parent can be huge.
+    `rows` is read twice.
     """
     newest_first = Window.partitionBy("parent").orderBy(F.desc("period"))
     days = (

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from gridloom.columns import HISTORY_START, SERIES_DAY
 from gridloom.functions.calendar import GRID_ZONE, GRID_ZONE_NAME
+from gridloom.operators.cleaning import current_readings
 from gridloom.operators.hourly import daily_sums
 from gridloom.operators.ranking import newest_per_parent
 from gridloom.sources import electricity_feed, landing, weather_feed
-from gridloom.sources.current import read_hourly_readings, read_readings
+from gridloom.sources.current import read_hourly_readings
 from gridloom.sources.responses import is_ok
 from gridloom.sources.tables import read_table
-from gridloom.storage.scratch import scratch_warehouse
+from gridloom.storage import names
+from gridloom.storage.scratch import checkpointed, scratch_warehouse
 from gridloom.storage.warehouse import Warehouse
 
 
@@ -35,7 +37,7 @@ def load_past_weather_feed(
     with (warehouse or scratch_warehouse(spark)).release() as release:
         responses = read_table(spark, data_dir, "weather_responses")
         usable = landing.land_weather(release, responses, feed=weather_feed.PAST_FEED, strict=strict)
-        return release.replace("raw_past_weather", weather_feed.past_days(usable)).rows
+        return release.replace(names.RAW_PAST_WEATHER, weather_feed.past_days(usable)).rows
 
 
 def load_forecast_weather_feed(
@@ -45,7 +47,7 @@ def load_forecast_weather_feed(
     with (warehouse or scratch_warehouse(spark)).release() as release:
         responses = read_table(spark, data_dir, "weather_responses")
         usable = landing.land_weather(release, responses, feed=weather_feed.FORECAST_FEED, strict=strict)
-        return release.replace("raw_forecast_weather", weather_feed.forecast_days(usable)).rows
+        return release.replace(names.RAW_FORECAST_WEATHER, weather_feed.forecast_days(usable)).rows
 
 
 def audit_electricity_responses(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -85,8 +87,10 @@ def newest_capped_extract(
 
     The feed silently drops what exceeds its cap; `dropped_rows` says how much that is for each parent.
     """
-    asked_for = (F.col("timezone") == timezone) & F.col("period").between(start, end)
-    readings = read_readings(spark, data_dir, "timezone").where(asked_for).select(*SERIES_DAY, "value")
+    records = read_table(spark, data_dir, "electricity_daily")
+    flagged = records.withColumn("in_zone", (F.col("timezone") == timezone).cast("int"))
+    asked_for = (F.col("in_zone") == 1) & F.col("period").between(start, end)
+    readings = checkpointed(current_readings(flagged, "in_zone").where(asked_for).drop("in_zone"))
     return newest_per_parent(readings, cap).select(*SERIES_DAY, "value", "row_rank", "dropped_rows")
 
 

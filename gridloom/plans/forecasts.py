@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gridloom.columns import MEASURES, SERIES, SERIES_DAY, TEMPERATURES
 from gridloom.forecasting import baselines, demand_model, training
-from gridloom.forecasting.demand_model import CONTRIBUTIONS, DEFAULT_LEVEL, DEFAULT_NAME, StoredModels
+from gridloom.forecasting.demand_model import CONTRIBUTIONS, DEFAULT_LEVEL
+from gridloom.forecasting.stored import DEFAULT_NAME, StoredModels
 from gridloom.functions.accuracy import Z_95, banded
 from gridloom.functions.values import all_known
 from gridloom.operators.joins import look_up

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridloom.columns import SERIES, SERIES_DAY
 from gridloom.forecasting import demand_model, training
+from gridloom.forecasting.stored import StoredModels
 from gridloom.functions.calendar import day_of, instant
 from gridloom.operators import marts
 from gridloom.operators.checks import CheckFailed
@@ -34,7 +35,7 @@ HISTORY_SNAPSHOT = Snapshot("history_snapshot", VALUE_CHANGES)
 SCAFFOLD_SNAPSHOT = Snapshot("scaffold_snapshot", DAY_CHANGES)
 MART_SNAPSHOT = Snapshot("mart_snapshot", VALUE_CHANGES)
 SNAPSHOTS = (HISTORY_SNAPSHOT, SCAFFOLD_SNAPSHOT, MART_SNAPSHOT)
-MODELS = demand_model.StoredModels()
+MODELS = StoredModels()
 
 MAIN_TABLES = (
     names.RAW_ELECTRICITY,

@@ -90,7 +90,8 @@ def _mart(history: DataFrame, scaffold: DataFrame, runs: Sequence[datetime]) ->
     """The labelled actuals, and each run's predictions for the days that had no actual yet."""
     training_days = history.where(all_known([GWH, *MEASURES])).withColumnRenamed(GWH, "gwh")
     models = run_spans(demand_model.fitted(demand_model.fit_each_run(training_days, runs)), runs)
-    predicted = demand_model.with_prediction(look_up_spans(scaffold, models, SERIES)).withColumnRenamed("forecast", GWH)
+    cases = look_up_spans(demand_model.with_lead_days(scaffold, *SERIES, "valid_from"), models, SERIES)
+    predicted = demand_model.with_prediction(cases).withColumnRenamed("forecast", GWH)
     reported = Days.of(scaffold).keep(history).select(*SERIES_DAY, F.col("valid_from").alias("reported_at"))
     ahead = look_up(predicted, reported, SERIES_DAY, "left_anti", F.col("reported_at") <= F.col("valid_from"))
     mart = marts.labelled(marts.stacked(history, ahead, *SPAN))

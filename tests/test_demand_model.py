@@ -7,11 +7,12 @@ import pandas as pd
 import pytest
 
 from gridloom.columns import BOUNDS, MEASURES, SERIES, SERIES_DAY
-from gridloom.forecasting.demand_model import CONTRIBUTIONS, StoredModels
+from gridloom.forecasting.demand_model import CONTRIBUTIONS
+from gridloom.forecasting.stored import StoredModels
 from gridloom.plans import accuracy_sql, backtests, forecasts, forecasts_sql
 from gridloom.sources import current_sql
 from tests.compare import assert_same_rows, frame, sql_frame
-from tests.landed import land, reading, weather
+from tests.landed import RUNS, land, reading, weather
 
 KEY = list(SERIES)
 KNOWN_DAYS = [date(2022, 12, 16) + timedelta(days) for days in range(731)]
@@ -184,9 +185,10 @@ class TestAccuracyOnTheSample:
         tests = frame(backtests.pooled_model_forecast(spark, sample_dir))
         assert relative_error(tests, "forecast") <= 0.8 * relative_error(tests, "baseline_gwh")
 
-    def test_the_model_beats_the_outside_service(self, spark, sample_dir):
+    def test_the_model_beats_the_outside_service_and_its_bands_hold_at_every_lead(self, spark, sample_dir):
         overall = frame(backtests.model_versus_service(spark, sample_dir)).query("level == 'all'")
         assert (overall.model_mae < overall.service_mae).all()
+        assert overall.model_coverage.between(0.9, 0.99).all()
 
     def test_colder_weather_raises_the_use_of_series_that_heat(self, spark, sample_dir):
         heating = f"""
@@ -214,11 +216,18 @@ class TestKnownDemand:
 
     def test_predictions_come_from_the_stored_models_at_any_level(self, spark, tmp_path, warehouse):
         forecasts.train_series_models(spark, land_known_demand(tmp_path / "past", Z1=lambda loads, _: loads), warehouse)
-        only_forecasts = land(tmp_path / "coming", weather_forecasts=[weather(COLD_MONDAY, 0.0)])
+        only_forecasts = land(tmp_path / "coming", weather_forecasts=[weather(MILD_SATURDAY, 20.0)])
         for level, sigmas in {0.5: 0.674, 0.95: 1.96}.items():
             (row,) = forecasts.predict_coming_days(spark, only_forecasts, warehouse, level=level).collect()
             assert row.upper_bound - row.forecast == pytest.approx(0.5 * sigmas, rel=0.15)
 
+    def test_bands_widen_with_the_lead_and_most_without_a_temperature(self, spark, tmp_path):
+        coming = [weather(COLD_MONDAY + timedelta(lead), 0.0, run_at=RUNS[1]) for lead in range(4)]
+        coming[-1]["avg_temperature"] = None
+        land_known_demand(tmp_path, Z1=lambda loads, _: loads)
+        bands = frame(forecasts.predict_coming_days(spark, land(tmp_path, weather_forecasts=coming))).sort_values("ts")
+        assert list(np.diff(bands.upper_bound - bands.lower_bound) > 0) == [True] * 3
+
     def test_contributions_name_the_causes_and_add_up_to_the_prediction(self, spark, tmp_path, warehouse):
         data_dir = land_known_demand(tmp_path, Z1=lambda loads, _: loads)
         parts = frame(forecasts.explain_coming_days(spark, data_dir, warehouse)).sort_values("period")
