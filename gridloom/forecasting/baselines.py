@@ -9,10 +9,9 @@ from gridloom.columns import MEASURES, SERIES
 from gridloom.forecasting import solvers
 from gridloom.forecasting.features import SUNDAY, TUESDAY, annual_wave, dot, on_weekday, years_elapsed
 from gridloom.forecasting.per_series import solve_each_series
+from gridloom.functions.calendar import WEEK
 from gridloom.functions.values import varies
 
-WEEK = 7
-
 
 def fit_means(loads: DataFrame) -> DataFrame:
     """The `mean` and sample deviation `sigma` of each series with at least two loads."""

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.columns import SERIES
 from gridloom.forecasting import solvers
 from gridloom.forecasting.features import demand_terms, dot, flattened
 from gridloom.forecasting.per_series import solve_each_series
@@ -32,10 +33,11 @@ def learn(summaries: DataFrame) -> DataFrame:
     return summaries.sparkSession.range(1, numPartitions=1).select(F.lit(coefficients).alias("coefficients"))
 
 
-def expected_load(model: DataFrame) -> Column:
-    """The prediction for a row that holds a series' summary, a day and its weather."""
+def predict(model: DataFrame, summaries: DataFrame, days: DataFrame) -> DataFrame:
+    """The days of the summarised series, each with its summary and the `forecast` for its weekday and weather."""
     departures = F.zip_with(F.array(*_features()), "typical_features", lambda given, usual: given - usual)
-    return F.col("typical_gwh") * F.exp(dot(departures, F.lit(model.first().coefficients)))
+    forecast = F.col("typical_gwh") * F.exp(dot(departures, F.lit(model.first().coefficients)))
+    return days.join(summaries, list(SERIES)).withColumn("forecast", forecast)
 
 
 def _features() -> list[Column]:

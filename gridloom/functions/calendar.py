@@ -11,6 +11,7 @@ from gridloom.functions.values import as_column
 GRID_ZONE = "America/Los_Angeles"
 GRID_ZONE_NAME = "Pacific"
 LATE_AFTER_DAYS = 2
+WEEK = 7
 
 _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 _SECONDS_PER_HOUR = 3600
@@ -26,6 +27,11 @@ def day_of(moment: Column | str) -> Column:
     return as_column(moment).cast("date")
 
 
+def month_of(day: Column | str) -> Column:
+    """The first day of the month, as `month`."""
+    return F.trunc(day, "month").alias("month")
+
+
 def midnight(day: Column | str) -> Column:
     return as_column(day).cast("timestamp_ntz")
 

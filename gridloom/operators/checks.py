@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.columns import SERIES, SERIES_DAY
+from gridloom.functions.calendar import iso_date
+
 _PARENTS_IN_MESSAGE = 10
 
 
@@ -24,6 +27,38 @@ def not_null_report(rows: DataFrame, column: str) -> DataFrame:
     return counts.withColumn("passed", F.col("failing_rows") == 0)
 
 
+def readable_period_report(records: DataFrame) -> DataFrame:
+    """Per parent: its distinct keys, those whose period is null or no date, and whether there are none.
+
+    A series' readable days are told apart as the bits of one number per 64 days, so far fewer rows are shuffled.
+    """
+    day_bits = F.bit_or(F.expr("shiftleft(1L, day & 63)"))
+    blocks = (
+        records.withColumn("day", F.unix_date(iso_date("period")))
+        .withColumns({"block": F.shiftright("day", 6), "text": F.when(F.isnull("day"), F.col("period"))})
+        .groupBy(*SERIES, "block", "text")
+        .agg(F.coalesce(F.bit_count(day_bits), F.lit(1)).alias("keys"))
+    )
+    counts = blocks.groupBy("parent").agg(
+        F.sum("keys").alias("tested_rows"),
+        F.count_if(F.isnull("block") & F.isnull("text")).alias("null_periods"),
+        F.count("text").alias("unreadable_periods"),
+    )
+    return counts.withColumn("passed", F.col("null_periods") + F.col("unreadable_periods") == 0)
+
+
+def extract_report(extracts: DataFrame) -> DataFrame:
+    """Per parent and run: its rows, those without a readable day, its repeated keys, and whether it may go live."""
+    keys = extracts.groupBy(*SERIES_DAY, "run_at").count().withColumn("dated", iso_date("period").isNotNull())
+    dated, count = F.col("dated"), F.col("count")
+    checks = keys.groupBy("parent", "run_at").agg(
+        F.sum(count).alias("row_count"),
+        F.sum(F.when(dated, 0).otherwise(count)).alias("bad_periods"),
+        F.count_if(dated & (count > 1)).alias("duplicate_keys"),
+    )
+    return checks.withColumn("published", F.col("bad_periods") + F.col("duplicate_keys") == 0)
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str], *details: Column) -> DataFrame:
     """The keys that have more than one row, with `row_count` and any further aggregates."""
     return rows.groupBy(*key).agg(F.count("*").alias("row_count"), *details).where(F.col("row_count") > 1)

@@ -1,6 +1,7 @@
 """Cutting a long history down to the few days that a job needs."""
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,10 @@ class Days:
         found = days.select(F.col("day").cast("string")).take(_MOST_LISTED + 1)
         return cls(tuple(sorted(row.day for row in found)) if len(found) <= _MOST_LISTED else None)
 
+    @classmethod
+    def starting(cls, first: date, count: int) -> "Days":
+        return cls(tuple(str(first + timedelta(ahead)) for ahead in range(count)))
+
     def keep(self, records: DataFrame) -> DataFrame:
         """The records whose `period`, a date or its text, is one of the days."""
         return records.where(self._match(records))

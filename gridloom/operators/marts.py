@@ -50,6 +50,11 @@ def in_gwh(readings: DataFrame) -> DataFrame:
     return readings.select("*", to_gwh("value").alias(GWH), unique_id()).drop("value")
 
 
+def days_with_load(history: DataFrame) -> DataFrame:
+    """The rows of a joined history that have a figure, as `gwh`: the form that reports and models take."""
+    return history.where(F.col(GWH).isNotNull()).withColumnRenamed(GWH, "gwh")
+
+
 def scaffold(sub_areas: DataFrame, forecast_days: DataFrame) -> DataFrame:
     """Every sub-area with each of its parent's few forecast days: the rows that are to be predicted."""
     return look_up(sub_areas, forecast_days, ["parent"]).select(*PARENT_DAY, *MEASURES, "subba", unique_id())

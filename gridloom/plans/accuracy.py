@@ -1,36 +1,22 @@
 """Setting issued predictions and weather forecasts beside what happened later."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.columns import BOUNDS, GWH, MEASURES, PARENT_DAY, SERIES_DAY
-from gridloom.functions.accuracy import Errors, banded, in_band, quantile_columns
-from gridloom.functions.calendar import lead_days
-from gridloom.functions.labels import ACTUAL, PREDICTED
 from gridloom.operators import cleaning
 from gridloom.operators.days import Days
-from gridloom.operators.joins import look_up
 from gridloom.operators.latest import newest_run_at
-from gridloom.operators.levels import by_level
-from gridloom.operators.ranking import order_statistic
 from gridloom.plans.snapshots import snapshot_final_mart
+from gridloom.reports import outcomes
 from gridloom.sources import current
 from gridloom.sources.tables import read_table
 from gridloom.storage.warehouse import Warehouse
 
-_ERRORS = Errors("forecast", "actual_gwh")
-
 
 def forecast_versus_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set every prediction that the outside service issued beside the actual that came later."""
     loads = current.read_loads(spark, data_dir, current.read_predicted_days(spark, data_dir))
-    outcome = _outcome()
-    return (
-        look_up(current.read_issued_predictions(spark, data_dir), loads, SERIES_DAY)
-        .withColumnRenamed("gwh", "actual_gwh")
-        .withColumns(outcome)
-        .select(*current.PREDICTION_KEY, "subba", "period", "lead_days", "forecast", "actual_gwh", *outcome)
-    )
+    return outcomes.paired(current.read_issued_predictions(spark, data_dir), loads)
 
 
 def mart_prediction_outcomes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -38,82 +24,28 @@ def mart_prediction_outcomes(spark: SparkSession, data_dir: str, warehouse: Ware
 
     This is read from the mart's version history, and so judges what readers saw rather than what was delivered.
     """
-    flag = F.col("actual_predicted_flag")
-    as_actual = F.when(flag == ACTUAL, F.struct(F.col("valid_from").alias("actual_at"), F.col(GWH).alias("actual_gwh")))
-    return (
-        snapshot_final_mart(spark, data_dir, warehouse)
-        .where(F.col(GWH).isNotNull())
-        .withColumn("last", F.max(as_actual).over(Window.partitionBy(*SERIES_DAY)))
-        .where((flag == PREDICTED) & (F.col("valid_from") < F.col("last.actual_at")))
-        .withColumnsRenamed({"valid_from": "run_at", GWH: "forecast"})
-        .select(*SERIES_DAY, "run_at", lead_days().alias("lead_days"), "forecast", *BOUNDS, "last.*")
-        .withColumns(_outcome())
-    )
+    return outcomes.paired_versions(snapshot_final_mart(spark, data_dir, warehouse))
 
 
 def forecast_accuracy_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score issued predictions by lead time: per sub-area, per parent and overall."""
-    return by_level(
-        forecast_versus_actual(spark, data_dir),
-        "lead_days",
-        F.count("*").alias("pairs"),
-        _ERRORS.mae(),
-        _ERRORS.rmse(),
-        _ERRORS.mape(),
-        _ERRORS.smape(),
-        F.avg(F.col("in_band").cast("double")).alias("coverage"),
-    )
+    return outcomes.accuracy_by_lead(forecast_versus_actual(spark, data_dir))
 
 
 def approx_forecast_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the typical and the worst relative errors of issued predictions by lead time."""
-    pairs = forecast_versus_actual(spark, data_dir).where(F.col("actual_gwh") != 0)
-    return pairs.groupBy("lead_days").agg(F.count("*").alias("pairs"), *quantile_columns(_ERRORS.relative, 50, 90, 99))
+    return outcomes.error_quantiles(forecast_versus_actual(spark, data_dir))
 
 
 def calibrate_forecast_bands(spark: SparkSession, data_dir: str, *, percent: int = 95) -> DataFrame:
-    """Give the newest predictions conformal bands, taken from their parent's earlier errors at the same lead.
-
-    Of n earlier relative errors, the margin is the k-th smallest, k being `percent` of n + 1, rounded up. With
-    too few errors there is no k-th, and the band is null.
-    """
-
-    def place(scores: Column) -> Column:
-        return F.ceil(percent * (scores + 1) / 100)
-
-    group = ("parent", "lead_days")
+    """Replace the newest predictions' nominal bands by conformal ones, taken from the errors of earlier runs."""
     earlier = F.col("run_at") < newest_run_at(read_table(spark, data_dir, "service_forecasts"))
-    scores = (
-        forecast_versus_actual(spark, data_dir)
-        .where(earlier & (F.col("forecast") != 0))
-        .select(*group, F.abs(F.try_divide("error_gwh", "forecast")).alias("score"))
-    )
-    margins = order_statistic(scores, group, "score", percent / 100, place).toDF(*group, "scores", "margin")
     newest = current.read_issued_predictions(spark, data_dir, newest_only=True)
-    forecast, *bounds = banded(F.col("forecast"), F.col("margin") * F.abs("forecast"))
-    calibrated = look_up(newest, margins, group, "left").fillna(0, ["scores"])
-    return calibrated.select("parent", "series", "ts", "lead_days", forecast, "scores", "margin", *bounds)
+    return outcomes.with_conformal_bands(newest, forecast_versus_actual(spark, data_dir).where(earlier), percent)
 
 
 def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by lead time how far forecast weather, the model's input, strays from the weather later observed."""
     forecasts = read_table(spark, data_dir, "weather_forecasts")
     observed = current.read_weather(spark, data_dir, Days.of(forecasts))
-    paired = cleaning.forecast_runs(forecasts).join(
-        observed.select(*PARENT_DAY, F.struct(*MEASURES).alias("later")), list(PARENT_DAY)
-    )
-    by_measure = [
-        F.struct(F.lit(name).alias("measure"), F.col(name).alias("expected"), F.col("later")[name].alias("observed"))
-        for name in MEASURES
-    ]
-    error, errors = F.col("expected") - F.col("observed"), Errors("expected", "observed")
-    return (
-        paired.select(lead_days().alias("lead_days"), F.inline(F.array(*by_measure)))
-        .where(error.isNotNull())
-        .groupBy("measure", "lead_days")
-        .agg(F.count("*").alias("pairs"), F.round(F.avg(error), 9).alias("bias"), errors.mae(), errors.rmse())
-    )
-
-
-def _outcome() -> dict[str, Column]:
-    return {"error_gwh": F.col("forecast") - F.col("actual_gwh"), "in_band": in_band("actual_gwh")}
+    return outcomes.weather_errors(cleaning.forecast_runs(forecasts), observed)

@@ -1,21 +1,18 @@
 """Testing models on days that they were not fitted to."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.columns import BOUNDS, MEASURES, PARENT_DAY, SERIES, SERIES_DAY
-from gridloom.forecasting import demand_model, pooled
-from gridloom.forecasting.baselines import WEEK
-from gridloom.functions.accuracy import Errors
+from gridloom.columns import BOUNDS, MEASURES, SERIES_DAY
+from gridloom.forecasting import demand_model, evaluation, pooled
+from gridloom.functions.calendar import WEEK
 from gridloom.functions.values import all_known
 from gridloom.operators import cleaning
-from gridloom.operators.joins import look_up
-from gridloom.operators.levels import by_level
+from gridloom.operators.days import Days
 from gridloom.operators.marts import with_weather
-from gridloom.operators.series import calendar_days, days_earlier
 from gridloom.plans.accuracy import forecast_versus_actual
 from gridloom.sources.current import read_loads, read_training_days
 from gridloom.sources.tables import read_table
@@ -27,48 +24,15 @@ SEASON_ORIGINS = (date(2024, 3, 1), date(2024, 6, 1), date(2024, 9, 1), date(202
 
 
 def seasonal_naive_backtest(spark: SparkSession, data_dir: str, *, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
-    """Score "same day last week" on each sub-area's last weeks, as the yardstick for any model.
-
-    `mase` sets the error against that of the same rule on the earlier days (Hyndman and Koehler, 2006).
-    """
-    last_day = F.max("period").over(calendar_days(Window.unboundedPreceding, Window.unboundedFollowing))
-    pairs = read_loads(spark, data_dir).withColumns(
-        {"naive": days_earlier("gwh", WEEK), "held_out": F.datediff(last_day, "period") < holdout_days}
-    )
-    held_out, naive = F.col("held_out"), F.col("naive")
-    tested, earlier = Errors("tested", "gwh"), Errors("earlier", "gwh")
-    return (
-        pairs.withColumns({"tested": F.when(held_out, naive), "earlier": F.when(~held_out, naive)})
-        .groupBy(*SERIES)
-        .agg(
-            F.count("tested").alias("pairs"),
-            tested.mae(),
-            tested.mse(),
-            tested.rmse(),
-            tested.mape(),
-            tested.smape(),
-            F.try_divide(tested.mae(), earlier.mae()).alias("mase"),
-        )
-        .where(F.col("pairs") > 0)
-    )
+    """Score "same day last week" on each sub-area's last weeks, as the yardstick for any model."""
+    return evaluation.seasonal_naive_metrics(read_loads(spark, data_dir), holdout_days)
 
 
 def evaluate_models_holdout(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, holdout_days: int = HOLDOUT_DAYS
 ) -> DataFrame:
     """Publish the main model's accuracy on each sub-area's last training days, held out from its fit."""
-    errors = Errors("forecast", "actual_gwh")
-    metrics = (
-        demand_model.hold_out_last(read_training_days(spark, data_dir), holdout_days)
-        .groupBy(*SERIES, "fit_days")
-        .agg(
-            Errors("baseline_gwh", "actual_gwh").mae().alias("baseline_mae"),
-            errors.mae(),
-            errors.rmse(),
-            F.coalesce(errors.smape(), F.lit(0.0)).alias("smape"),
-            errors.coverage(),
-        )
-    )
+    metrics = evaluation.holdout_metrics(read_training_days(spark, data_dir), holdout_days)
     return (warehouse or scratch_warehouse(spark)).replace("holdout_metrics", metrics)
 
 
@@ -93,21 +57,8 @@ def model_versus_service(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     known = with_weather(cleaning.loads(cleaning.current_readings(records)), cleaning.current_weather(weather))
     models = demand_model.fitted(demand_model.fit(known.where(all_known(MEASURES))))
-
-    issued = forecast_versus_actual(spark, data_dir).withColumnRenamed("forecast", "service_forecast")
-    weather_forecasts = cleaning.forecast_runs(read_table(spark, data_dir, "weather_forecasts"))
-    cases = look_up(look_up(issued, weather_forecasts, [*PARENT_DAY, "run_at"]), models, SERIES)
-    model, service = Errors("forecast", "actual_gwh"), Errors("service_forecast", "actual_gwh")
-    return by_level(
-        demand_model.with_prediction(cases),
-        "lead_days",
-        F.count("*").alias("pairs"),
-        model.mae().alias("model_mae"),
-        service.mae().alias("service_mae"),
-        model.coverage().alias("model_coverage"),
-        F.avg(F.col("in_band").cast("double")).alias("service_coverage"),
-        keys=["parent"],
-    )
+    forecast_runs = cleaning.forecast_runs(read_table(spark, data_dir, "weather_forecasts"))
+    return evaluation.against_service(models, forecast_versus_actual(spark, data_dir), forecast_runs)
 
 
 def pooled_model_forecast(
@@ -120,10 +71,9 @@ def pooled_model_forecast(
     horizon_days: int = WEEK,
 ) -> DataFrame:
     """Learn and store one model from all sub-areas' days before `origin`, and test it on the days from then on."""
-    days, day = read_training_days(spark, data_dir), F.col("period")
+    earlier = read_training_days(spark, data_dir).where(F.col("period") < origin)
     with (warehouse or scratch_warehouse(spark)).release() as release:
-        summaries = release.replace(f"{name}_series", pooled.summarise(days.where(day < origin))).rows
+        summaries = release.replace(f"{name}_series", pooled.summarise(earlier)).rows
         model = release.replace(f"{name}_model", pooled.learn(summaries)).rows
-    tests = days.where(day.between(origin, origin + timedelta(horizon_days - 1))).join(summaries, list(SERIES))
-    forecast = pooled.expected_load(model).alias("forecast")
-    return tests.select(*SERIES_DAY, "history_days", F.col("gwh").alias("actual_gwh"), "baseline_gwh", forecast)
+    tests = pooled.predict(model, summaries, read_training_days(spark, data_dir, Days.starting(origin, horizon_days)))
+    return tests.select(*SERIES_DAY, "history_days", F.col("gwh").alias("actual_gwh"), "baseline_gwh", "forecast")

@@ -1,155 +1,51 @@
 """Figures for the dashboard: totals, peaks and trends of demand."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from gridloom.columns import GWH, PARENT_DAY, SERIES, SERIES_DAY
-from gridloom.functions.accuracy import quantile_columns
-from gridloom.functions.labels import ACTUAL, STANDARD_BANDS
-from gridloom.functions.values import finite, to_gwh
-from gridloom.operators import cleaning, marts
-from gridloom.operators.joins import look_up
-from gridloom.operators.levels import by_level
-from gridloom.operators.series import calendar_days, days_earlier
+from pyspark.sql import DataFrame, SparkSession
+
+from gridloom.functions.calendar import WEEK
+from gridloom.operators.marts import labelled
 from gridloom.operators.unions import union_all
+from gridloom.reports import demand, feeds
 from gridloom.sources import current
 from gridloom.sources.tables import read_table
-from gridloom.storage.scratch import checkpointed
-
-# Theta sketches that keep 2^14 hashes count exactly up to that many, and have a standard error of 0.8% beyond.
-_SKETCH_LOG_SIZE = 14
 
 
 def mart_daily_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each parent's actual and predicted use per day, with band and weather: the dashboard's main chart.
-
-    Outside the predicted days the mart has one row per sub-area, all with the same weather. Those days, nearly
-    all, are summed before they meet the weather, and need no distinct count.
-    """
-    days = current.read_predicted_days(spark, data_dir, newest_only=True)
-    mart = marts.labelled(current.read_union(spark, data_dir, days))
-    predicted_days = (
-        mart.where(F.col("period").isNotNull())
-        .groupBy(*PARENT_DAY, "actual_predicted_flag")
-        .agg(
-            F.count_distinct("subba").alias("sub_areas"),
-            F.sum(GWH).alias("total_gwh"),
-            F.sum("lower_bound").alias("lower_gwh"),
-            F.sum("upper_bound").alias("upper_gwh"),
-            F.avg("avg_temperature").alias("avg_temperature"),
-            F.max("is_extreme_weather_day").alias("is_extreme_weather_day"),
-        )
-    )
-    totals = (
-        days.drop(current.read_readings(spark, data_dir))
-        .groupBy(*PARENT_DAY)
-        .agg(F.count("*").alias("sub_areas"), F.sum(to_gwh("value")).alias("total_gwh"))
-    )
-    other_days = marts.with_weather(totals, current.read_weather(spark, data_dir)).select(
-        "*", F.lit(ACTUAL).alias("actual_predicted_flag"), STANDARD_BANDS.extreme_flag()
-    )
-    return union_all([predicted_days, other_days]).select(*predicted_days.columns)
+    """Total each parent's actual and predicted use per day, with band and weather: the dashboard's main chart."""
+    predicted_days = current.read_predicted_days(spark, data_dir, newest_only=True)
+    mart = labelled(current.read_union(spark, data_dir, predicted_days))
+    other_days = predicted_days.drop(current.read_readings(spark, data_dir))
+    weather = current.read_weather(spark, data_dir)
+    return union_all([demand.timeline(mart), demand.timeline_of_actuals(other_days, weather)])
 
 
 def monthly_demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total use by month for sub-areas, parents and the grid, with the share of the level above and the year before."""
-    # Every level and every share starts from these totals, which would otherwise each go back to the daily records.
-    series_months = checkpointed(
-        current.read_loads(spark, data_dir)
-        .groupBy(*SERIES, F.trunc("period", "month").alias("month"))
-        .agg(F.count("*").alias("load_days"), F.sum("gwh").alias("total_gwh"))
-    )
-    sums = [F.sum(name).alias(name) for name in ("load_days", "total_gwh")]
-    parent_months = series_months.groupBy("parent", "month").agg(*sums)
-    grid_months = parent_months.groupBy("month").agg(*sums)
-
-    def with_share(level: str, totals: DataFrame, above: DataFrame, on: list[str]) -> DataFrame:
-        shared = look_up(totals, above.select(*on, F.col("total_gwh").alias("above_gwh")), on)
-        return shared.withColumns({"level": F.lit(level), "share": F.try_divide("total_gwh", "above_gwh")})
-
-    levels = [
-        with_share("series", series_months, parent_months, ["parent", "month"]),
-        with_share("parent", parent_months, grid_months, ["month"]),
-        grid_months.withColumn("level", F.lit("all")),
-    ]
-    by_month = Window.partitionBy(*SERIES).orderBy(F.year("month") * 12 + F.month("month"))
-    year_before = F.max("total_gwh").over(by_month.rangeBetween(-12, -12)).alias("prior_year_gwh")
-    return union_all(levels).select("level", *SERIES, "month", "load_days", "total_gwh", "share", year_before)
+    return demand.monthly_rollup(current.read_loads(spark, data_dir))
 
 
 def peak_demand_days(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
     """Find each parent's days of highest use in each year, with their temperature and largest sub-area."""
-    loads = current.read_loads(spark, data_dir)
-    days = loads.groupBy(*PARENT_DAY).agg(
-        F.sum("gwh").alias("total_gwh"),
-        F.count("*").alias("sub_areas"),
-        F.min(F.struct(-F.col("gwh"), "subba")).subba.alias("top_subba"),
-    )
-    # Totals are compared to the kWh, so that the order in which they were summed cannot decide a tie.
-    highest_first = Window.partitionBy("parent", "year").orderBy(F.round("total_gwh", 6).desc(), "period")
-    peaks = (
-        days.withColumn("year", F.year("period"))
-        .withColumn("day_rank", F.row_number().over(highest_first))
-        .where(F.col("day_rank") <= top)
-    )
-    return marts.with_weather(peaks, current.read_weather(spark, data_dir)).select(
-        "parent", "year", "day_rank", "period", "total_gwh", "sub_areas", "top_subba", "avg_temperature"
-    )
+    return demand.peak_days(current.read_loads(spark, data_dir), current.read_weather(spark, data_dir), top)
 
 
 def week_ahead_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each parent's newest predicted use with the same weekday a week earlier, like for like."""
-    week_earlier = current.read_predicted_days(spark, data_dir, newest_only=True, earlier_by=7)
-    loads = current.read_loads(spark, data_dir, week_earlier).withColumn("period", F.date_add("period", 7))
+    week_earlier = current.read_predicted_days(spark, data_dir, newest_only=True, earlier_by=WEEK)
     predictions = current.read_issued_predictions(spark, data_dir, newest_only=True)
-    compared_forecast = F.sum(F.when(F.col("gwh").isNotNull(), F.col("forecast")))
-    return (
-        look_up(predictions, loads, SERIES_DAY, "left")
-        .groupBy(*PARENT_DAY)
-        .agg(
-            F.count("*").alias("predictions"),
-            F.sum("forecast").alias("forecast_gwh"),
-            F.count("gwh").alias("compared"),
-            F.sum("gwh").alias("week_before_gwh"),
-            F.try_divide(compared_forecast, F.sum("gwh")).alias("week_ratio"),
-        )
-    )
+    return demand.week_on_week(predictions, current.read_loads(spark, data_dir, week_earlier))
 
 
 def rolling_load_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each day's use its moving averages and its values a week and 52 weeks earlier."""
-    return current.read_loads(spark, data_dir).withColumns(
-        {
-            "week_before_gwh": days_earlier("gwh", 7),
-            "year_before_gwh": days_earlier("gwh", 364),
-            "mean_7d": F.avg("gwh").over(calendar_days(-6, 0)),
-            "mean_28d": F.avg("gwh").over(calendar_days(-27, 0)),
-            "days_28d": F.count("*").over(calendar_days(-27, 0)).cast("int"),
-        }
-    )
+    """Give each day's use its moving averages and its values a week and 52 weeks earlier. Missing days are skipped."""
+    return demand.rolling_trends(current.read_loads(spark, data_dir))
 
 
 def approx_load_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of daily sub-area use per year, for each parent and for the whole grid."""
-    loads = current.read_loads(spark, data_dir).withColumn("year", F.year("period"))
-    figures = [F.count("*").alias("loads"), *quantile_columns("gwh", 5, 50, 95, 99)]
-    return by_level(loads, "year", *figures, keys=["parent"])
+    return demand.yearly_quantiles(current.read_loads(spark, data_dir))
 
 
 def approx_reporting_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many sub-areas and daily keys the feed covered per month, per year and in all.
-
-    Only sketches are shuffled: one pair per task and month, which are then merged into the longer spans.
-    """
-    keys = {"series": SERIES, "day_keys": SERIES_DAY}
-    records = cleaning.dated(read_table(spark, data_dir, "electricity_daily")).where(finite("value").isNotNull())
-    months = records.groupBy(F.trunc("period", "month").alias("month")).agg(
-        F.count("*").alias("row_count"),
-        *(F.theta_sketch_agg(F.xxhash64(*key), _SKETCH_LOG_SIZE).alias(name) for name, key in keys.items()),
-    )
-    month = F.col("month").cast("string")
-    spans = months.withColumn("span", F.explode(F.array(month.substr(1, 7), month.substr(1, 4), F.lit("all"))))
-    return spans.groupBy("span").agg(
-        F.sum("row_count").alias("row_count"),
-        *(F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_LOG_SIZE)).alias(name) for name in keys),
-    )
+    """Estimate how many sub-areas and daily keys the feed covered per month, per year and in all."""
+    return feeds.coverage(read_table(spark, data_dir, "electricity_daily"))

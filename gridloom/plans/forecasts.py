@@ -2,15 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.columns import MEASURES, SERIES, SERIES_DAY, TEMPERATURES
-from gridloom.forecasting import baselines, demand_model, training
+from gridloom.columns import SERIES, SERIES_DAY
+from gridloom.forecasting import baselines, demand_model, sensitivity, training
 from gridloom.forecasting.demand_model import CONTRIBUTIONS, DEFAULT_LEVEL
 from gridloom.forecasting.stored import DEFAULT_NAME, StoredModels
 from gridloom.functions.accuracy import Z_95, banded
-from gridloom.functions.values import all_known
 from gridloom.operators.joins import look_up
 from gridloom.sources import current
 from gridloom.storage import names
@@ -81,44 +80,16 @@ def weather_normalised_demand(
 ) -> DataFrame:
     """Restate each sub-area's monthly use at normal temperatures, so that a hard winter is not taken for growth.
 
-    Only training days count. Normal are the heating and cooling degrees of the series' days in the same calendar
-    month of all years; `weather_gwh` is what its model attributes to the month's departure from them.
+    Only the days that have a load and all six measures count.
     """
     models = _stored_models(data_dir, warehouse or scratch_warehouse(spark), name)
-    degrees = demand_model.temperature_features()
-    months = (
-        current.read_training_days(spark, data_dir)
-        .groupBy(*SERIES, F.trunc("period", "month").alias("month"))
-        .agg(
-            F.count("*").alias("days"),
-            F.sum("gwh").alias("total_gwh"),
-            *(F.sum(feature).alias(f"degrees_{place}") for place, feature in degrees.items()),
-        )
-    )
-    same_month = Window.partitionBy(*SERIES, F.month("month"))
-
-    def effect(place: int) -> Column:
-        total = F.col(f"degrees_{place}")
-        normal = F.col("days") * F.sum(total).over(same_month) / F.sum("days").over(same_month)
-        return F.col("coefficients")[place] * (total - normal)
-
-    return (
-        months.join(models.select(*SERIES, "coefficients"), list(SERIES))
-        .select(*SERIES, "month", "days", "total_gwh", sum(map(effect, degrees)).alias("weather_gwh"))
-        .withColumn("normalised_gwh", F.col("total_gwh") - F.col("weather_gwh"))
-    )
+    return sensitivity.normalised_months(current.read_training_days(spark, data_dir), models)
 
 
 def weather_scenario_forecast(spark: SparkSession, data_dir: str, *, shifts: Sequence[int] = (-5, 0, 5)) -> DataFrame:
     """Predict the forecast days with all temperatures shifted by some degrees, to show how far demand could swing."""
     models = demand_model.fitted(demand_model.fit(current.read_training_days(spark, data_dir)))
-    days = current.read_forecast_days(spark, data_dir).where(all_known(MEASURES))
-    return (
-        look_up(models, days, ["parent"])
-        .withColumn("shift", F.explode(F.lit(list(shifts))))
-        .withColumns({name: F.col(name) + F.col("shift") for name in TEMPERATURES})
-        .select(*SERIES_DAY, "shift", "avg_temperature", demand_model.expected_load().alias("forecast"))
-    )
+    return sensitivity.scenarios(models, current.read_forecast_days(spark, data_dir), shifts)
 
 
 def forecast_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

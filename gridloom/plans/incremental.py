@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom.columns import GWH, MEASURES, SERIES_DAY
-from gridloom.functions.calendar import instant, iso_date
+from gridloom.functions.calendar import instant
 from gridloom.functions.values import any_of, differs, finite, to_gwh
 from gridloom.operators import cleaning
+from gridloom.operators.checks import extract_report
 from gridloom.operators.joins import look_up
 from gridloom.operators.marts import with_weather
 from gridloom.sources.tables import read_table
@@ -86,7 +87,7 @@ def publish_checked_extracts(spark: SparkSession, data_dir: str, warehouse: Ware
     pending = after(read_table(spark, data_dir, "electricity_extracts"), last_finished(warehouse, PUBLISHED_EXTRACTS))
     with warehouse.release() as release:
         staged = release.stage(PUBLISHED_EXTRACTS, pending, last_run=F.max("run_at").cast("string"))
-        checks = release.append(EXTRACT_CHECKS, _check_extracts(staged.rows)).rows
+        checks = release.append(EXTRACT_CHECKS, extract_report(staged.rows)).rows
         going_live = checks.where("published").groupBy("parent").agg(F.max("run_at").alias("run_at"))
         live = look_up(staged.rows, going_live, ["parent", "run_at"], "left_semi")
         if (published := warehouse.find(PUBLISHED_EXTRACTS)) is not None:
@@ -136,14 +137,3 @@ def _changed_rows(stored: DataFrame, newer_loads: DataFrame, weather: DataFrame)
     )
     rows = with_weather(both.withColumn(GWH, F.nvl2(new, new[GWH], old[GWH])), weather)
     return rows.select(*_HISTORY_COLUMNS, change.alias("change")).where(F.col("change").isNotNull())
-
-
-def _check_extracts(extracts: DataFrame) -> DataFrame:
-    keys = extracts.groupBy(*SERIES_DAY, "run_at").count().withColumn("dated", iso_date("period").isNotNull())
-    dated, count = F.col("dated"), F.col("count")
-    checks = keys.groupBy("parent", "run_at").agg(
-        F.sum(count).alias("row_count"),
-        F.sum(F.when(dated, 0).otherwise(count)).alias("bad_periods"),
-        F.count_if(dated & (count > 1)).alias("duplicate_keys"),
-    )
-    return checks.withColumn("published", F.col("bad_periods") + F.col("duplicate_keys") == 0)

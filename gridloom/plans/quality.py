@@ -3,33 +3,24 @@
 Pass a report that has a `passed` column to `gridloom.operators.checks.require_passed` to stop on its failures.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.columns import GWH, MEASURES, PARENT_DAY, SERIES, SERIES_DAY
-from gridloom.functions.calendar import GRID_ZONE_NAME, day_of, is_late, iso_date, local_day
-from gridloom.functions.labels import ACTUAL, PREDICTED, origin_flag
-from gridloom.functions.values import finite, to_gwh, varies, with_value
-from gridloom.operators import cleaning
-from gridloom.operators.checks import not_null_report, repeated_keys
+from gridloom.columns import PARENT_DAY, SERIES_DAY
+from gridloom.functions.calendar import GRID_ZONE_NAME, local_day
+from gridloom.operators.checks import not_null_report, readable_period_report
 from gridloom.operators.days import Days
 from gridloom.operators.hourly import daily_sums
 from gridloom.operators.joins import look_up
-from gridloom.operators.series import calendar_days
 from gridloom.operators.unions import union_all
+from gridloom.reports import faults, feeds
 from gridloom.sources import current
 from gridloom.sources.tables import read_table
 
 
 def check_history_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test, per parent, that every key of the history has a readable day, before snapshots and training go on."""
-    keys = read_table(spark, data_dir, "electricity_daily").select(*SERIES_DAY).distinct()
-    counts = keys.groupBy("parent").agg(
-        F.count("*").alias("tested_rows"),
-        F.count_if(F.isnull("period")).alias("null_periods"),
-        (F.count("period") - F.count(iso_date("period"))).alias("unreadable_periods"),
-    )
-    return counts.withColumn("passed", F.col("null_periods") + F.col("unreadable_periods") == 0)
+    return readable_period_report(read_table(spark, data_dir, "electricity_daily"))
 
 
 def check_union_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,18 +29,18 @@ def check_union_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys that a raw table holds more than once, telling mere copies (one landing) from restatements."""
-
-    def report(name: str, rows: DataFrame, key: tuple[str, ...], landed: str) -> DataFrame:
-        repeated = repeated_keys(rows, key, F.count_distinct(landed).alias("landings"))
-        return repeated.withColumns({"table_name": F.lit(name), "period": F.col("period").cast("string")})
+    """List the keys that a raw table holds more than once, and that would multiply rows in a join.
 
-    forecasts = read_table(spark, data_dir, "weather_forecasts")
-    newest_runs = forecasts.groupBy("parent").agg(F.max("run_at").alias("run_at"))
+    Of the weather forecasts, only each parent's newest run is looked at.
+    """
+    electricity, weather, forecasts = (
+        read_table(spark, data_dir, table) for table in ("electricity_daily", "weather_daily", "weather_forecasts")
+    )
+    newest = look_up(forecasts, forecasts.groupBy("parent").agg(F.max("run_at").alias("run_at")), ["parent", "run_at"])
     reports = [
-        report("electricity_daily", read_table(spark, data_dir, "electricity_daily"), SERIES_DAY, "fetched_at"),
-        report("weather_daily", read_table(spark, data_dir, "weather_daily"), PARENT_DAY, "fetched_at"),
-        report("weather_forecasts", look_up(forecasts, newest_runs, ["parent", "run_at"]), PARENT_DAY, "run_at"),
+        feeds.repeated_landings("electricity_daily", electricity, SERIES_DAY, "fetched_at"),
+        feeds.repeated_landings("weather_daily", weather, PARENT_DAY, "fetched_at"),
+        feeds.repeated_landings("weather_forecasts", newest, PARENT_DAY, "run_at"),
     ]
     return union_all(reports).select("table_name", *SERIES_DAY, "row_count", "landings")
 
@@ -59,145 +50,37 @@ def actual_predicted_id_conflicts(spark: SparkSession, data_dir: str) -> DataFra
 
     The history has each id once, so only its part on the predicted days is read.
     """
-    days = current.read_predicted_days(spark, data_dir, newest_only=True)
-    actual, predicted = origin_flag() == ACTUAL, origin_flag() == PREDICTED
-    return repeated_keys(
-        current.read_union(spark, data_dir, days).where(F.col("unique_id").isNotNull()),
-        ["parent", "unique_id"],
-        F.count_if(actual).alias("actual_rows"),
-        F.count_if(predicted).alias("predicted_rows"),
-        F.max(F.when(actual, F.col(GWH))).alias("actual_gwh"),
-        F.max(F.when(predicted, F.col(GWH))).alias("predicted_gwh"),
-    ).drop("row_count")
+    predicted_days = current.read_predicted_days(spark, data_dir, newest_only=True)
+    return feeds.repeated_ids(current.read_union(spark, data_dir, predicted_days))
 
 
 def sub_area_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sub-areas with their current name, the number of names they have had and the days they span."""
-    names = (
-        read_table(spark, data_dir, "electricity_daily")
-        .withColumn("day", iso_date("period"))
-        .groupBy(*SERIES, "subba_name")
-        .agg(F.max("fetched_at").alias("last_seen"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    )
-    sighting = F.when(F.col("subba_name").isNotNull(), F.struct("last_seen", "subba_name"))
-    return names.groupBy(*SERIES).agg(
-        F.max(sighting).subba_name.alias("subba_name"),
-        F.count("subba_name").alias("name_count"),
-        F.min("first_day").alias("first_day"),
-        F.max("last_day").alias("last_day"),
-    )
+    return feeds.directory(read_table(spark, data_dir, "electricity_daily"))
 
 
 def restatement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per parent and month how many daily figures came late or were restated, and by how much."""
-    value = finite("value")
-    keys = (
-        cleaning.dated(read_table(spark, data_dir, "electricity_daily"))
-        .groupBy(*SERIES_DAY)
-        .agg(
-            is_late("period", F.min("fetched_at")).alias("late"),
-            # Some value differs from the one before it exactly when they are not all the same.
-            (varies(value) | varies(value.isNull())).alias("restated"),
-            F.abs(F.max_by(value, "fetched_at") - F.min_by(value, "fetched_at")).alias("revision"),
-            F.datediff(day_of(F.max("fetched_at")), "period").alias("settle_days"),
-        )
-    )
-    return keys.groupBy("parent", F.trunc("period", "month").alias("month")).agg(
-        F.count("*").alias("keys"),
-        F.count_if("late").alias("late_keys"),
-        F.count_if("restated").alias("restated_keys"),
-        F.coalesce(F.sum(to_gwh("revision")), F.lit(0.0)).alias("revision_gwh"),
-        F.max("settle_days").alias("max_settle_days"),
-    )
+    return feeds.restatements(read_table(spark, data_dir, "electricity_daily"))
 
 
 def reconcile_hourly_with_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check daily figures on Pacific days against the sum of their hours; more than one part in 50 is a mismatch."""
-    hourly = daily_sums(current.read_hourly_readings(spark, data_dir)).withColumnRenamed("value", "hourly_mwh")
+    """Check the daily figures that are cut on Pacific days against the sum of their hours, to within 2%."""
     days = Days.of(read_table(spark, data_dir, "electricity_hourly"), local_day("period"))
-    daily = (
-        current.read_readings(spark, data_dir, "timezone", days=days)
-        .where(F.col("timezone") == GRID_ZONE_NAME)
-        .select(*SERIES_DAY, F.col("value").alias("daily_mwh"))
-    )
-    verdict = (
-        F.when(F.isnull("daily_mwh"), "no_daily")
-        .when(~F.col("complete"), "incomplete")
-        .when(50 * F.abs(F.col("hourly_mwh") - F.col("daily_mwh")) > F.abs("daily_mwh"), "mismatch")
-        .otherwise("ok")
-    )
-    paired = hourly.join(daily, list(SERIES_DAY), "left")
-    return paired.select(*SERIES_DAY, "hourly_mwh", "daily_mwh", verdict.alias("verdict"))
+    readings = current.read_readings(spark, data_dir, "timezone", days=days).where(F.col("timezone") == GRID_ZONE_NAME)
+    return feeds.reconciled(daily_sums(current.read_hourly_readings(spark, data_dir)), readings)
 
 
 def load_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stretches of days without a load inside each series; `null_days` of them did have a record."""
-    by_day = Window.partitionBy(*SERIES).orderBy("period")
-    return (
-        current.read_readings(spark, data_dir)
-        .withColumn("record", F.row_number().over(by_day))
-        .where(F.col("value").isNotNull())
-        .withColumns({"day_before": F.lag("period").over(by_day), "record_before": F.lag("record").over(by_day)})
-        .select(
-            *SERIES,
-            F.date_add("day_before", 1).alias("first_day"),
-            F.date_sub("period", 1).alias("last_day"),
-            (F.datediff("period", "day_before") - 1).alias("days"),
-            (F.col("record") - F.col("record_before") - 1).alias("null_days"),
-        )
-        .where(F.col("days") > 0)
-    )
+    """List the stretches of days without a load inside each series, which a daily model has to bridge."""
+    return faults.load_gaps(current.read_readings(spark, data_dir))
 
 
 def fill_weather_gaps(spark: SparkSession, data_dir: str, *, longest_hole: int = 7) -> DataFrame:
     """Interpolate the short holes in each measure of past weather, so that those days are not lost to training."""
-    earlier = Window.partitionBy("parent").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
-
-    def hole_before(measure: str) -> Column:
-        known_on = F.last(F.when(F.col(measure).isNotNull(), F.col("period")), ignorenulls=True).over(earlier)
-        return F.struct(
-            F.lit(measure).alias("measure"),
-            F.last(measure, ignorenulls=True).over(earlier).alias("left"),
-            F.col(measure).alias("right"),
-            (F.datediff("period", known_on) - 1).alias("hole_days"),
-        )
-
-    left, right, length, step = F.col("left"), F.col("right"), F.col("hole_days"), F.col("step")
-    return (
-        current.read_weather(spark, data_dir)
-        .select(*PARENT_DAY, F.array(*map(hole_before, MEASURES)).alias("holes"))
-        .select(*PARENT_DAY, F.inline_outer("holes"))
-        .where(right.isNotNull() & length.between(1, longest_hole))
-        .withColumn("step", F.explode(F.sequence(F.lit(1), length)))
-        .select(
-            "parent",
-            F.date_add("period", step - length - 1).alias("period"),
-            "measure",
-            F.round(left + (right - left) * step / (length + 1), 6).alias("value"),
-            "hole_days",
-        )
-    )
+    return faults.interpolated_weather(current.read_weather(spark, data_dir), longest_hole)
 
 
 def load_outlier_days(spark: SparkSession, data_dir: str, *, reach_days: int = 7, factor: float = 2.0) -> DataFrame:
-    """Flag loads far from the median of the days around them: zeros, sign errors and spikes.
-
-    A load is judged only if more than half of the days in its window have one, and their median is positive.
-    """
-
-    def median(ordered: Column) -> Column:
-        count = F.size(ordered)
-        return (ordered[F.shiftright(count - 1, 1)] + ordered[F.shiftright(count, 1)]) / 2
-
-    gwh, middle = F.col("gwh"), F.col("median_gwh")
-    return (
-        current.read_loads(spark, data_dir)
-        .withColumn("around", F.collect_list("gwh").over(calendar_days(-reach_days, reach_days)))
-        .where(F.size("around") > reach_days)
-        # The median lies between the extremes, so this spares nearly all windows the sort.
-        .where((gwh > factor * F.array_min("around")) | (gwh < F.array_max("around") / factor))
-        .withColumns({"median_gwh": with_value(F.sort_array("around"), median), "window_days": F.size("around")})
-        .withColumn("kind", F.when(gwh > factor * middle, "high").when(gwh < middle / factor, "low"))
-        .where((middle > 0) & F.col("kind").isNotNull())
-        .drop("around")
-    )
+    """Flag loads far from the median of the days around them: zeros, sign errors and spikes."""
+    return faults.outliers(current.read_loads(spark, data_dir), reach_days, factor)

@@ -88,7 +88,7 @@ def _scaffold(records: DataFrame, weather: DataFrame, runs: Sequence[datetime])
 
 def _mart(history: DataFrame, scaffold: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     """The labelled actuals, and each run's predictions for the days that had no actual yet."""
-    training_days = history.where(all_known([GWH, *MEASURES])).withColumnRenamed(GWH, "gwh")
+    training_days = marts.days_with_load(history).where(all_known(MEASURES))
     models = run_spans(demand_model.fitted(demand_model.fit_each_run(training_days, runs)), runs)
     cases = look_up_spans(demand_model.with_lead_days(scaffold, *SERIES, "valid_from"), models, SERIES)
     predicted = demand_model.with_prediction(cases).withColumnRenamed("forecast", GWH)

@@ -1,17 +1,11 @@
 """How demand responds to weather and to the seasons."""
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.columns import MEASURES, PARENT_DAY, SERIES
-from gridloom.forecasting import shapes, solvers
-from gridloom.forecasting.features import SATURDAY, SUNDAY, degrees_above, degrees_below, on_weekday
-from gridloom.forecasting.per_series import solve_each_series
-from gridloom.functions.labels import STANDARD_BANDS
-from gridloom.functions.values import varies
-from gridloom.operators.joins import look_up
+from gridloom.columns import SERIES
+from gridloom.forecasting import sensitivity, shapes
+from gridloom.reports import weather
 from gridloom.sources.current import read_loads, read_loads_with_weather, read_weather
 from gridloom.storage.scratch import scratch_warehouse
 from gridloom.storage.warehouse import Warehouse
@@ -19,108 +13,29 @@ from gridloom.storage.warehouse import Warehouse
 
 def demand_by_weather_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each sub-area's use across the mart's temperature and wind categories."""
-    categories = (
-        read_loads_with_weather(spark, data_dir)
-        .groupBy(*SERIES, STANDARD_BANDS.temperature_category(), STANDARD_BANDS.wind_category())
-        .agg(
-            F.count("*").alias("days"),
-            F.avg("gwh").alias("mean_gwh"),
-            F.max("gwh").alias("max_gwh"),
-            F.sum("gwh").alias("total_gwh"),
-        )
-    )
-    series = Window.partitionBy(*SERIES)
-    series_mean = F.sum("total_gwh").over(series) / F.sum("days").over(series)
-    return categories.withColumn("relative_load", F.try_divide("mean_gwh", series_mean)).drop("total_gwh")
+    return weather.use_by_category(read_loads_with_weather(spark, data_dir))
 
 
 def extreme_weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each sub-area's use on extreme-weather days against its ordinary days of the same month."""
-    extreme_days = _extreme_days(spark, data_dir).select(*PARENT_DAY, F.lit(True).alias("extreme"))
-    extreme, gwh = F.col("extreme").isNotNull(), F.col("gwh")
-    months = (
-        look_up(read_loads(spark, data_dir), extreme_days, PARENT_DAY, "left")
-        .groupBy(*SERIES, F.trunc("period", "month"))
-        .agg(
-            F.count_if(extreme).alias("days"),
-            F.sum(F.when(extreme, gwh)).alias("extreme_gwh"),
-            F.avg(F.when(~extreme, gwh)).alias("baseline"),
-        )
-        .where((F.col("days") > 0) & F.col("baseline").isNotNull())
-    )
-    means = months.groupBy(*SERIES).agg(
-        F.sum("days").alias("extreme_days"),
-        (F.sum("extreme_gwh") / F.sum("days")).alias("extreme_mean_gwh"),
-        (F.sum(F.col("baseline") * F.col("days")) / F.sum("days")).alias("baseline_mean_gwh"),
-    )
-    return means.withColumn("load_ratio", F.try_divide("extreme_mean_gwh", "baseline_mean_gwh"))
+    return weather.extreme_day_impact(read_loads(spark, data_dir), read_weather(spark, data_dir))
 
 
 def extreme_weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each parent's unbroken spells of extreme-weather days, with the electricity used in each."""
-    totals = read_loads(spark, data_dir).groupBy(*PARENT_DAY).agg(F.sum("gwh").alias("gwh"))
-    # Along consecutive days, the date and the row number rise together, so their difference names the spell.
-    spell = F.date_sub("period", F.row_number().over(Window.partitionBy("parent").orderBy("period")))
-    return (
-        _extreme_days(spark, data_dir)
-        .join(totals, list(PARENT_DAY), "left")
-        .withColumn("spell", spell)
-        .groupBy("parent", "spell")
-        .agg(
-            F.min("period").alias("first_day"),
-            F.max("period").alias("last_day"),
-            F.count("*").cast("int").alias("days"),
-            F.max("windspeed_10m_max").alias("max_wind"),
-            F.sum("precipitation_sum").alias("total_precipitation"),
-            F.sum("gwh").alias("total_gwh"),
-        )
-        .drop("spell")
-    )
+    return weather.extreme_spells(read_loads(spark, data_dir), read_weather(spark, data_dir))
 
 
 def weather_load_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how strongly each of the six weather measures moves with each sub-area's use."""
-
-    def relation(measure: str) -> Column:
-        load = F.when(F.col(measure).isNotNull(), F.col("gwh"))
-        telling = (F.count(measure) >= 3) & varies(load) & varies(measure)
-        covariance = F.when(telling, F.covar_pop(load, measure))
-        return F.struct(
-            F.lit(measure).alias("measure"),
-            F.count(measure).alias("days"),
-            F.try_divide(covariance, F.sqrt(F.var_pop(load) * F.var_pop(measure))).alias("correlation"),
-            F.try_divide(covariance, F.var_pop(measure)).alias("slope"),
-        )
-
-    return (
-        read_loads_with_weather(spark, data_dir)
-        # A series has one row per day, and six sets of partial moments would be far wider than the rows themselves.
-        .repartition(*SERIES)
-        .groupBy(*SERIES)
-        .agg(F.array(*map(relation, MEASURES)).alias("relations"))
-        .select(*SERIES, F.inline_outer("relations"))
-        .where(F.col("days") > 0)
-    )
+    return weather.correlations(read_loads_with_weather(spark, data_dir))
 
 
 def fit_robust_degree_days(
     spark: SparkSession, data_dir: str, *, base_temperature: float = 18.0, knee_share: float = 0.02
 ) -> DataFrame:
     """Fit each sub-area's GWh per heating and cooling degree under Huber's loss, which spikes and zeros hardly move."""
-    terms = {
-        "base": F.lit(1.0),
-        "heating": degrees_below(base_temperature),
-        "cooling": degrees_above(base_temperature),
-        "weekend": on_weekday(SATURDAY, SUNDAY),
-    }
-    fits = solve_each_series(
-        read_loads_with_weather(spark, data_dir).where(F.col("avg_temperature").isNotNull()),
-        list(terms.values()),
-        partial(solvers.huber, knee_share=knee_share),
-        "days bigint, coefficients array<double>, loss double",
-    )
-    coefficients = [F.col("coefficients")[place].alias(name) for place, name in enumerate(terms)]
-    return fits.select(*SERIES, "days", *coefficients, "loss")
+    return sensitivity.fit_degree_days(read_loads_with_weather(spark, data_dir), base_temperature, knee_share)
 
 
 def cluster_load_shapes(
@@ -133,7 +48,3 @@ def cluster_load_shapes(
     return shapes.cluster(stored.rows, stored.count, clusters).select(
         *SERIES, january.alias("january_ratio"), july.alias("july_ratio"), "cluster", "distance"
     )
-
-
-def _extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_weather(spark, data_dir).where(STANDARD_BANDS.is_extreme())

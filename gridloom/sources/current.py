@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.columns import MEASURES, SERIES, SERIES_DAY
+from gridloom.columns import MEASURES, PREDICTION_KEY, SERIES, SERIES_DAY
 from gridloom.functions.calendar import day_of, lead_days
 from gridloom.functions.values import all_known
 from gridloom.operators import cleaning, marts
@@ -11,8 +11,6 @@ from gridloom.operators.days import ALL_DAYS, Days
 from gridloom.operators.latest import latest, newest_run
 from gridloom.sources.tables import read_table
 
-PREDICTION_KEY = ("parent", "series", "ts", "run_at")
-
 
 def read_readings(spark: SparkSession, data_dir: str, *details: str, days: Days = ALL_DAYS) -> DataFrame:
     """The `value` and the `details` of the latest electricity record per series and day."""
@@ -29,13 +27,13 @@ def read_weather(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> D
     return cleaning.current_weather(days.keep(read_table(spark, data_dir, "weather_daily")))
 
 
-def read_loads_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.with_weather(read_loads(spark, data_dir), read_weather(spark, data_dir))
+def read_loads_with_weather(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
+    return marts.with_weather(read_loads(spark, data_dir, days), read_weather(spark, data_dir, days))
 
 
-def read_training_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_training_days(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """The days that have a load and all six measures."""
-    return read_loads_with_weather(spark, data_dir).where(all_known(MEASURES))
+    return read_loads_with_weather(spark, data_dir, days).where(all_known(MEASURES))
 
 
 def read_sub_areas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,11 @@ from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone far from UTC, since no result may depend on the zone."""
-    session = local_session(4, "4g", **{"spark.sql.session.timeZone": "Pacific/Auckland"})
+    catalog = str(tmp_path_factory.mktemp("catalog"))
+    own_settings = {"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.warehouse.dir": catalog}
+    session = local_session(4, "4g", **own_settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -5,9 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from gridloom.columns import SERIES
 from gridloom.operators.joins import look_up
-from gridloom.plans import accuracy, dashboard, quality
+from gridloom.operators.marts import days_with_load
+from gridloom.plans import accuracy, dashboard, quality, weather_effects
+from gridloom.reports import demand, weather
 from gridloom.sources import current
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -54,6 +58,22 @@ def test_all_windows_of_a_series_share_one_shuffle_and_one_sort(spark, sample_di
     assert (plan.count("Exchange"), plan.count(" Sort ")) == (2, 1)
 
 
+@pytest.mark.parametrize(
+    ("report", "job"),
+    [
+        (demand.rolling_trends, dashboard.rolling_load_trends),
+        (weather.use_by_category, weather_effects.demand_by_weather_category),
+        (weather.correlations, weather_effects.weather_load_correlation),
+    ],
+)
+def test_reports_on_a_history_bucketed_by_series_need_no_shuffle(spark, sample_dir, tmp_path, plan_of, report, job):
+    table, buckets = f"history_for_{report.__name__}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    current.read_history(spark, sample_dir).write.bucketBy(buckets, *SERIES).saveAsTable(table, path=str(tmp_path))
+    result = report(days_with_load(spark.table(table)))
+    assert "Exchange" not in plan_of(result)
+    assert_same_rows(result, job(spark, sample_dir))
+
+
 def test_a_parent_with_a_third_of_the_rows_is_joined_in_several_tasks(spark, settings, plan_of):
     settings(
         {
