@@ -64,19 +64,19 @@ def fit_smoothing(loads: DataFrame, level_gain: float, weekday_gain: float) -> D
 
     def step(before: Column, day: Column) -> Column:
         error = day.gwh - before.level - before.offsets[day.weekday]
-        offsets = F.transform(
-            before.offsets,
-            lambda offset, weekday: F.when(weekday == day.weekday, offset + weekday_gain * error).otherwise(offset),
-        )
-        return state(before.level + level_gain * error, offsets, before.squares + error * error)
+        offsets = [
+            before.offsets[weekday] + F.when(day.weekday == weekday, weekday_gain * error).otherwise(0.0)
+            for weekday in range(WEEK)
+        ]
+        return state(before.level + level_gain * error, F.array(*offsets), before.squares + error**2)
 
-    day = F.struct("period", F.weekday("period").alias("weekday"), "gwh")
     first_week = F.aggregate(F.slice("days", 1, WEEK), F.lit(0.0), lambda total, entry: total + entry.gwh) / WEEK
     start = state(first_week, F.array_repeat(F.lit(0.0), WEEK), F.lit(0.0))
     return (
         loads.repartition(*SERIES)
+        .withColumn("day", F.struct("period", F.weekday("period").alias("weekday"), "gwh"))
         .groupBy(*SERIES)
-        .agg(F.sort_array(F.collect_list(day)).alias("days"), F.max("period").alias("last_day"))
+        .agg(F.sort_array(F.collect_list("day")).alias("days"), F.max("period").alias("last_day"))
         .where(F.size("days") >= 2 * WEEK)
         .select(*SERIES, "last_day", F.size("days").alias("loads"), F.inline(F.array(F.aggregate("days", start, step))))
         .select(*SERIES, "last_day", "level", "offsets", F.sqrt(F.col("squares") / F.col("loads")).alias("sigma"))

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.columns import BOUNDS
+from gridloom.columns import BOUNDS, SERIES
 from gridloom.forecasting import solvers
 from gridloom.forecasting.features import annual_wave, demand_terms, dot, flattened, years_elapsed
 from gridloom.forecasting.per_series import solve_each_series
@@ -31,7 +31,7 @@ _TEMPERATURE_ERROR_PER_DAY = 0.35
 _TEMPERATURE_ERROR_AT_MOST = 5.0
 
 _MODEL_FIELDS = (
-    "training_days bigint, reason string, baseline_mae double, fit_mae double,"
+    "training_days bigint, reason string, baseline_mae double, fit_mae double, shift_day date, shift_gwh double,"
     " coefficients array<double>, recent_features array<double>, sigma double"
 )
 _TEST_FIELDS = "period date, fit_days bigint, actual_gwh double, baseline_gwh double, forecast double, sigma double"
@@ -53,6 +53,13 @@ def fitted(fits: DataFrame) -> DataFrame:
     return fits.where(F.col("reason").isNull()).drop("reason")
 
 
+def level_shifts(models: DataFrame) -> DataFrame:
+    """The steps that the fits found: their `first_day`, their size, and its `share` of recent use without the step."""
+    unshifted = dot("recent_features", "coefficients") - F.col("shift_gwh")
+    share = F.try_divide("shift_gwh", F.abs(unshifted)).alias("share")
+    return models.dropna(subset="shift_day").select(*SERIES, F.col("shift_day").alias("first_day"), "shift_gwh", share)
+
+
 def predict(models: DataFrame, forecast_days: DataFrame, level: float = DEFAULT_LEVEL) -> DataFrame:
     """A forecast table: each model's prediction and band for each forecast day of its parent."""
     rows = with_prediction(look_up(models, with_lead_days(forecast_days, "parent"), ["parent"]), level)

@@ -35,7 +35,7 @@ def demand_model(days: np.ndarray, features: np.ndarray, loads: np.ndarray) -> I
     """One row: the series' robust model with its in-sample error, or the `reason` why it has none."""
     row = {"training_days": len(loads), "reason": why_unfit(loads)}
     if row["reason"] is None:
-        row |= _robust_fit(features, loads) or {"reason": "fit_failed"}
+        row |= _robust_fit(days, features, loads) or {"reason": "fit_failed"}
     yield row
 
 
@@ -129,7 +129,9 @@ def solve_pooled(products: np.ndarray) -> np.ndarray:
 
 
 def _out_of_sample(days: np.ndarray, features: np.ndarray, loads: np.ndarray, start: int, end: int) -> Iterator[dict]:
-    if start == end or why_unfit(loads[:start]) or not (model := _robust_fit(features[:start], loads[:start])):
+    if start == end or why_unfit(loads[:start]):
+        return
+    if (model := _robust_fit(days[:start], features[:start], loads[:start])) is None:
         return
     shared = {"fit_days": start, "baseline_gwh": loads[:start][-RECENT_DAYS:].mean(), "sigma": model["sigma"]}
     forecasts = features[start:end] @ model["coefficients"]
@@ -137,7 +139,7 @@ def _out_of_sample(days: np.ndarray, features: np.ndarray, loads: np.ndarray, st
         yield shared | {"period": day, "actual_gwh": load, "forecast": forecast}
 
 
-def _robust_fit(features: np.ndarray, loads: np.ndarray) -> dict | None:
+def _robust_fit(days: np.ndarray, features: np.ndarray, loads: np.ndarray) -> dict | None:
     """Ridge regression that discounts faulty days and allows for one shift in level; None if the numbers overflow.
 
     The shift is a column that is 1 on the days before it, so the other coefficients describe the present level.
@@ -161,7 +163,9 @@ def _robust_fit(features: np.ndarray, loads: np.ndarray) -> dict | None:
             }
     except (FloatingPointError, np.linalg.LinAlgError):
         return None
-    return model if all(np.isfinite(value).all() for value in model.values()) else None
+    if not all(np.isfinite(value).all() for value in model.values()):
+        return None
+    return model | ({"shift_day": days[shift].item(), "shift_gwh": -size * coefficients[-1]} if shift else {})
 
 
 def _reweighted(design: np.ndarray, target: np.ndarray, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:

@@ -48,10 +48,8 @@ def instants(moments: Sequence[datetime]) -> Column:
 
 def first_run_since(moment: Column | str, runs: Sequence[datetime]) -> Column:
     """The first of the ascending `runs` at or after a moment: the run that first sees what landed then."""
-    first = F.when(as_column(moment) <= instant(runs[0]), instant(runs[0]))
-    for run in map(instant, runs[1:]):
-        first = first.when(as_column(moment) <= run, run)
-    return first
+    moment, first = as_column(moment), instant(runs[0])
+    return F.when(moment <= first, first).otherwise(F.get(F.filter(instants(runs), lambda run: moment <= run), 0))
 
 
 def run_number(run_at: Column | str, runs: Sequence[datetime]) -> Column:

@@ -31,18 +31,18 @@ class Days:
     def starting(cls, first: date, count: int) -> "Days":
         return cls(tuple(str(first + timedelta(ahead)) for ahead in range(count)))
 
-    def keep(self, records: DataFrame) -> DataFrame:
-        """The records whose `period`, a date or its text, is one of the days."""
-        return records.where(self._match(records))
+    def keep(self, rows: DataFrame, day: str = "period") -> DataFrame:
+        """The rows whose `day`, a date or its text, is one of the days."""
+        return rows.where(self._match(rows, day))
 
-    def drop(self, records: DataFrame) -> DataFrame:
-        return records.where(~self._match(records))
+    def drop(self, rows: DataFrame, day: str = "period") -> DataFrame:
+        return rows.where(~self._match(rows, day))
 
-    def _match(self, records: DataFrame) -> Column:
+    def _match(self, rows: DataFrame, day: str) -> Column:
         if self.listed is None:
             return F.lit(True)
-        stored_as = records.schema["period"].dataType.simpleString()
-        return F.col("period").isin([F.expr(f"cast('{day}' AS {stored_as})") for day in self.listed])
+        stored_as = rows.schema[day].dataType.simpleString()
+        return F.col(day).isin([F.expr(f"cast('{listed}' AS {stored_as})") for listed in self.listed])
 
 
 ALL_DAYS = Days()

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.values import all_of
 
+# Parquet bytes per shuffle partition up to which a lookup is hashed. They take up to forty times as much in memory.
+_MOST_BYTES_TO_HASH = 4 * 2**20
+
 
 def look_up(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", where: Column | None = None
@@ -26,6 +29,17 @@ def look_up(
     return rows.join(lookup.withColumnsRenamed(renamed), all_of(conditions), how).drop(*renamed.values())
 
 
+def never_broadcast(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup with few rows per key to be shuffled, although its files may look small enough to broadcast.
+
+    Its partitions are even. If they are small they are hashed, which spares the other side a sort; if not, both
+    sides are sorted, which can spill.
+    """
+    estimated_bytes = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    partitions = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lookup.hint("shuffle_hash" if estimated_bytes <= partitions * _MOST_BYTES_TO_HASH else "merge")
+
+
 def look_up_before(rows: DataFrame, revisions: DataFrame, on: Sequence[str], *, at: str, issued: str) -> DataFrame:
     """Join each row to its key's last revision that was `issued` strictly before the row's `at`.
 

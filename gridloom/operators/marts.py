@@ -12,7 +12,7 @@ from gridloom.functions.labels import STANDARD_BANDS, WeatherBands, origin_flag
 from gridloom.functions.values import all_of, to_gwh, unique_id
 from gridloom.operators.cleaning import keyed_predictions
 from gridloom.operators.days import Days
-from gridloom.operators.joins import look_up, look_up_spans
+from gridloom.operators.joins import look_up, look_up_spans, never_broadcast
 from gridloom.operators.unions import union_all
 from gridloom.operators.versions import landing_spans
 
@@ -23,10 +23,9 @@ UNION_COLUMNS = ("parent", "period", GWH, "subba", *MEASURES, *BOUNDS, "unique_i
 def with_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
     """Each row with its parent's weather on its day, or with null measures.
 
-    Weather grows with the data and compresses so well that its file size would tempt Spark to broadcast it. It has
-    one row per key, so its partitions are even, and hashing them spares the larger side a sort.
+    Weather grows with the data, and compresses so well that ten megabytes of it hold millions of rows.
     """
-    return look_up(rows, weather.select(*PARENT_DAY, *MEASURES).hint("shuffle_hash"), PARENT_DAY, "left")
+    return look_up(rows, never_broadcast(weather.select(*PARENT_DAY, *MEASURES)), PARENT_DAY, "left")
 
 
 def with_weather_as_known(
@@ -37,7 +36,7 @@ def with_weather_as_known(
     blanks = landed.where(F.col("fetched_at") > instant(runs[0])).select(*PARENT_DAY)
     records = union_all([landed, blanks.withColumn("fetched_at", instant(datetime.min))])
     weather = landing_spans(records, runs, PARENT_DAY, order).select(*PARENT_DAY, *MEASURES, *SPAN)
-    return look_up_spans(spans, weather, PARENT_DAY, "left")
+    return look_up_spans(spans, never_broadcast(weather), PARENT_DAY, "left")
 
 
 def joined_history(readings: DataFrame, weather: DataFrame) -> DataFrame:

@@ -45,13 +45,19 @@ def landing_spans(
 
 
 def merge_versions(spans: DataFrame, rule: VersionRule) -> DataFrame:
-    """The spans that open a version, each lengthened over those that merely continue it."""
+    """The spans that open a version, each lengthened over those that merely continue it.
+
+    A key that one run delivers twice has no single history, and makes the query fail.
+    """
     in_time = _in_time(rule.key)
     end_before = F.lag("valid_to").over(in_time)
+    repeated = F.lag("valid_from").over(in_time) == F.col("valid_from")
+    refusal = F.raise_error(F.concat(F.lit("a run has several rows for the key "), F.struct(*rule.key).cast("string")))
     appears = differs(end_before, "valid_from") if rule.close_vanished else end_before.isNull()
     changes = any_of(differs(name, F.lag(name).over(in_time)) for name in rule.compared)
     last_end = F.last("valid_to").over(in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    marked = spans.withColumns({"opens": appears | changes, "end_before": end_before, "last_end": last_end})
+    opens = F.when(repeated, refusal).otherwise(appears | changes)
+    marked = spans.withColumns({"opens": opens, "end_before": end_before, "last_end": last_end})
 
     if rule.close_vanished:
         valid_to = F.coalesce(F.lead("end_before").over(in_time), "last_end")

@@ -86,6 +86,19 @@ def weather_normalised_demand(
     return sensitivity.normalised_months(current.read_training_days(spark, data_dir), models)
 
 
+def load_level_shifts(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    name: str = DEFAULT_NAME,
+    least_share: float = 0.05,
+) -> DataFrame:
+    """List the sub-areas whose use took a lasting step that weather does not explain, as after a change of boundary."""
+    shifts = demand_model.level_shifts(_stored_models(data_dir, warehouse or scratch_warehouse(spark), name))
+    return shifts.where(F.abs("share") >= least_share)
+
+
 def weather_scenario_forecast(spark: SparkSession, data_dir: str, *, shifts: Sequence[int] = (-5, 0, 5)) -> DataFrame:
     """Predict the forecast days with all temperatures shifted by some degrees, to show how far demand could swing."""
     models = demand_model.fitted(demand_model.fit(current.read_training_days(spark, data_dir)))

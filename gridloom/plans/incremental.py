@@ -13,15 +13,15 @@ from gridloom.operators.checks import extract_report
 from gridloom.operators.joins import look_up
 from gridloom.operators.marts import with_weather
 from gridloom.sources.tables import read_table
-from gridloom.storage.monthly import MonthlyTable
+from gridloom.storage.dated import DatedTable
 from gridloom.storage.runs import after, finish, last_finished
 from gridloom.storage.scratch import scratch_warehouse
 from gridloom.storage.warehouse import Warehouse
 
 DEFAULT_CUTOFF = datetime(2024, 12, 1)
 
-READINGS = MonthlyTable("electricity_readings")
-HISTORY = MonthlyTable("incremental_history")
+READINGS = DatedTable("electricity_readings")
+HISTORY = DatedTable("incremental_history")
 HISTORY_CHANGES = "incremental_history_changes"
 PUBLISHED_EXTRACTS = "published_extracts"
 EXTRACT_CHECKS = "extract_checks"
@@ -66,11 +66,11 @@ def refresh_history_incrementally(
             HISTORY.append(release, with_weather(_in_gwh(earlier_records), cleaning.current_weather(earlier_weather)))
 
     landed_days = cleaning.dated(newer_records).select("period").union(newer_weather.select("period"))
-    months = HISTORY.months_touched(warehouse, landed_days)
-    weather_now = cleaning.current_weather(weather.where(HISTORY.month().isin([int(month) for month in months])))
+    months = HISTORY.parts_touched(warehouse, landed_days)
+    weather_now = cleaning.current_weather(weather.where(HISTORY.part().isin([int(month) for month in months])))
     changes = _changed_rows(warehouse.read(HISTORY.name, months), _in_gwh(newer_records), weather_now)
     with warehouse.release() as release:
-        logged = release.append(HISTORY_CHANGES, changes, months=F.collect_set(HISTORY.month()))
+        logged = release.append(HISTORY_CHANGES, changes, months=F.collect_set(HISTORY.part()))
         changed_months = [str(month) for month in logged.metrics["months"]]
         untouched = warehouse.read(HISTORY.name, changed_months).join(logged.rows, list(SERIES_DAY), "left_anti")
         HISTORY.rewrite(release, changed_months, untouched.unionByName(logged.rows.drop("change")))
@@ -107,7 +107,7 @@ def publish_checked_extracts(spark: SparkSession, data_dir: str, warehouse: Ware
 def _merge_readings(warehouse: Warehouse, records: DataFrame) -> None:
     readings = cleaning.dated(records).withColumn("value", finite("value"))
     incoming = readings.select(*_READING_COLUMNS, F.col("fetched_at").alias("first_fetched_at"))
-    months = READINGS.months_touched(warehouse, incoming)
+    months = READINGS.parts_touched(warehouse, incoming)
     with warehouse.release() as release:
         READINGS.upsert(release, months, incoming, SERIES_DAY, first_fetched_at=F.min("first_fetched_at"))
 

@@ -36,8 +36,9 @@ def build_joined_history(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 
 def build_forecast_scaffold(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Publish every forecast day for every sub-area, as the input for prediction."""
-    return (warehouse or scratch_warehouse(spark)).replace(names.SCAFFOLD, current.read_scaffold(spark, data_dir))
+    """Publish every forecast day for every sub-area, as the input for prediction. Each file is in order of day."""
+    scaffold = current.read_scaffold(spark, data_dir).sortWithinPartitions("period")
+    return (warehouse or scratch_warehouse(spark)).replace(names.SCAFFOLD, scaffold)
 
 
 def join_forecasts_to_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,9 +180,8 @@ def _newest_landing(spark: SparkSession, data_dir: str) -> datetime:
     return read_landing_times(spark, data_dir).agg(F.max("fetched_at")).first()[0] or NO_RUN
 
 
-def _replace_tested(release: Release, table: str, rows: DataFrame) -> DataFrame:
+def _replace_tested(release: Release, table: str, rows: DataFrame) -> None:
     """Write a table and test its period for nulls in the same pass. A failure ends the run before it is published."""
     written = release.replace(table, rows, undated=F.count_if(F.isnull("period")))
     if undated := written.metrics["undated"]:
         raise CheckFailed(f"{undated} rows of {table} have no period", written.rows.where(F.isnull("period")))
-    return written.rows

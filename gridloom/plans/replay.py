@@ -25,7 +25,7 @@ from gridloom.sources import landing, weather_feed
 from gridloom.sources.current import read_landing_times
 from gridloom.sources.responses import ENTRY_ORDER, RESPONSE_ORDER
 from gridloom.sources.tables import read_table
-from gridloom.storage.runs import RUNS_PER_PASS, pending_runs
+from gridloom.storage.runs import pending_runs
 from gridloom.storage.scratch import concurrently, scratch_warehouse
 from gridloom.storage.warehouse import Release, Warehouse
 
@@ -33,12 +33,12 @@ _REPORTED = ("parent", "unique_id", "period", "subba", GWH, *BOUNDS, *MEASURES,
 
 
 def replay_daily_refreshes(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, runs_per_pass: int = RUNS_PER_PASS
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, runs_per_pass: int = 31
 ) -> DataFrame:
     """Replay the daily job for each day on which responses landed, and return the versions of all three histories.
 
     A day's run takes place at its last landing. The histories end up as if `daily_refresh` had run on each of
-    those days, and days that they already hold are skipped.
+    those days, and days that they already hold are skipped. Progress is published every `runs_per_pass` days.
     """
     warehouse = warehouse or scratch_warehouse(spark)
     with warehouse.release() as release:

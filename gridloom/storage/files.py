@@ -31,8 +31,8 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a file appear whole, by renaming a finished draft. Raises `FileExistsError` if the name is taken."""
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a file appear whole, by renaming a finished draft. Returns False if the name is taken."""
         target = self._locate(name)
         draft = self._hadoop_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
@@ -40,8 +40,10 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(self.path(name))
+        created = not self._files.exists(target) and self._files.rename(draft, target)
+        if not self._files.exists(target):
+            raise OSError(f"could not create {self.path(name)}")
+        return created
 
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))

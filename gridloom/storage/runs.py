@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from gridloom.functions.calendar import instant
 from gridloom.storage.warehouse import Release, Warehouse
 
-RUNS_PER_PASS = 31
+# The runs of one pass become literals in its plan. Any further ones wait for the next pass.
+RUNS_PER_PASS = 500
 
 # Stands in for the last run where there has been none. It precedes every real one.
 NO_RUN = datetime(1900, 1, 1)

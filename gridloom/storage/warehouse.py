@@ -113,29 +113,32 @@ class Warehouse:
     @contextmanager
     def release(self) -> Iterator["Release"]:
         """Publish all that the block writes when it ends. If it raises, readers see none of it."""
-        release = Release(self)
+        release, at_start = Release(self), self._listing
         yield release
-        self._publish(release.changes, release.marks)
+        while not self._publish(release, at_start):
+            log.info("another job took the next listing; publishing after it")
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Publish one table in place of its earlier rows, and return it as stored."""
         with self.release() as release:
             return release.replace(table, rows).rows
 
-    def _publish(self, changes: Sequence[_Change], marks: Mapping[str, Any]) -> None:
-        seen = self._listing
+    def _publish(self, release: "Release", at_start: dict) -> bool:
+        """Create the next listing. Returns False if another job was quicker."""
         self.refresh()
-        touched = [("tables", change.table) for change in changes] + [("marks", name) for name in marks]
+        newest = self._listing
+        touched = [("tables", change.table) for change in release.changes] + [("marks", name) for name in release.marks]
         for kind, name in touched:
-            if seen[kind].get(name) != self._listing[kind].get(name):
+            if at_start[kind].get(name) != newest[kind].get(name):
                 raise PublishConflict(f"{name!r} was published by another job in the meantime")
 
-        tables = dict(self._listing["tables"])
-        for change in changes:
+        tables = dict(newest["tables"])
+        for change in release.changes:
             tables[change.table] = change.applied_to(tables.get(change.table))
-        listing = {"number": self._listing["number"] + 1, "tables": tables, "marks": self._listing["marks"] | marks}
-        self.folder.create_text(f"releases/{listing['number']:012d}.json", json.dumps(listing))
-        self._listing = listing
+        listing = {"number": newest["number"] + 1, "tables": tables, "marks": newest["marks"] | release.marks}
+        if created := self.folder.create_text(f"releases/{listing['number']:012d}.json", json.dumps(listing)):
+            self._listing = listing
+        return created
 
 
 class Release:

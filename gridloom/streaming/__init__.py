@@ -1,5 +1,5 @@
 """Streaming jobs: each picks up the files that landed since its last run, updates its tables and stops.
 
 Records can be restated months later, so there is no watermark. The state of a stream is a stored table split by
-month, of which a batch reads and rewrites only the months it touches.
+date, of which a batch reads and rewrites only the parts that it touches.
 """

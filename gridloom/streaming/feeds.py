@@ -8,13 +8,13 @@ from gridloom.functions.calendar import day_of
 from gridloom.sources import landing, weather_feed
 from gridloom.sources.responses import ENTRY_ORDER
 from gridloom.sources.tables import stream_table
-from gridloom.storage.monthly import MonthlyTable
+from gridloom.storage.dated import DatedTable
 from gridloom.storage.scratch import concurrently, scratch_warehouse
 from gridloom.storage.warehouse import Release, Warehouse
 from gridloom.streaming.runner import apply_once
 
-ELECTRICITY = MonthlyTable("live_electricity")
-PAST_WEATHER = MonthlyTable("live_past_weather")
+ELECTRICITY = DatedTable("live_electricity")
+PAST_WEATHER = DatedTable("live_past_weather")
 FORECAST_WEATHER = "live_forecast_weather"
 FORECAST_RESPONSES = "live_forecast_responses"
 
@@ -45,7 +45,7 @@ def stream_weather_feed(
 
 def _apply_electricity(release: Release, responses: DataFrame) -> None:
     records = landing.land_electricity(release, responses, append=True).withColumn("period", day_of("period"))
-    months = ELECTRICITY.months_touched(release.warehouse, records)
+    months = ELECTRICITY.parts_touched(release.warehouse, records)
     ELECTRICITY.upsert(release, months, records, SERIES_DAY, ENTRY_ORDER)
 
 
@@ -54,7 +54,7 @@ def _apply_weather(release: Release, responses: DataFrame) -> None:
 
     def upsert_past_days() -> None:
         entries = weather_feed.entries(weather_feed.past_responses(usable))
-        PAST_WEATHER.upsert(release, PAST_WEATHER.months_touched(warehouse, entries), entries, PARENT_DAY, ENTRY_ORDER)
+        PAST_WEATHER.upsert(release, PAST_WEATHER.parts_touched(warehouse, entries), entries, PARENT_DAY, ENTRY_ORDER)
 
     def replace_forecasts() -> None:
         # The winning responses are kept as well as their days: one that lists no day must still beat older ones.

@@ -11,16 +11,16 @@ from gridloom.operators.days import Days
 from gridloom.operators.joins import look_up_before
 from gridloom.operators.latest import earliest
 from gridloom.sources.tables import stream_table
-from gridloom.storage.monthly import MonthlyTable
+from gridloom.storage.dated import DatedTable
 from gridloom.storage.scratch import concurrently, scratch_warehouse
 from gridloom.storage.warehouse import Release, Warehouse
 from gridloom.streaming.runner import apply_once, interleaved, strand
 
-SEEN_RECORDS = MonthlyTable("freshness_records", day="landing_day")
-FRESHNESS = MonthlyTable("feed_freshness", day="landing_day")
-WATCHED_READINGS = MonthlyTable("breach_readings")
-WATCHED_BANDS = MonthlyTable("breach_bands")
-BREACHES = MonthlyTable("band_breaches")
+SEEN_RECORDS = DatedTable("freshness_records", day="landing_day")
+FRESHNESS = DatedTable("feed_freshness", day="landing_day")
+WATCHED_READINGS = DatedTable("breach_readings")
+WATCHED_BANDS = DatedTable("breach_bands")
+BREACHES = DatedTable("band_breaches")
 
 _RECORD_KEY = (*SERIES_DAY, "fetched_at")
 _BAND_KEY = (*SERIES_DAY, "run_at")
@@ -58,7 +58,7 @@ def stream_band_breaches(
 
 
 def _apply_freshness(release: Release, batch: DataFrame) -> None:
-    months = SEEN_RECORDS.months_touched(release.warehouse, batch)
+    months = SEEN_RECORDS.parts_touched(release.warehouse, batch)
     unseen = SEEN_RECORDS.add_unseen(release, months, batch, _RECORD_KEY).withColumn("day", iso_date("period"))
     counted = {
         "records": F.lit(True),
@@ -83,12 +83,12 @@ def _apply_freshness(release: Release, batch: DataFrame) -> None:
 def _apply_breaches(release: Release, batch: DataFrame) -> None:
     warehouse = release.warehouse
     days = batch.select(F.coalesce("readings.period", "bands.period").alias("period"))
-    months = BREACHES.months_touched(warehouse, days)
+    months = BREACHES.parts_touched(warehouse, days)
     issued = earliest(WATCHED_BANDS.stored_with(warehouse, months, strand(batch, "bands")), _BAND_KEY, _BAND_ORDER)
     landed, bands = concurrently(
         warehouse.spark,
         # A landed file spans few months, so readings are filed away as they come, without a shuffle.
-        lambda: release.append(WATCHED_READINGS.name, strand(batch, "readings"), WATCHED_READINGS.month()).rows,
+        lambda: release.append(WATCHED_READINGS.name, strand(batch, "readings"), WATCHED_READINGS.part()).rows,
         lambda: WATCHED_BANDS.rewrite(release, months, issued),
     )
     readings = Days.of(bands).keep(WATCHED_READINGS.stored_with(warehouse, months, landed)).distinct()

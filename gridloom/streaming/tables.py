@@ -19,17 +19,17 @@ from gridloom.operators.marts import with_weather
 from gridloom.operators.versions import change_log, run_spans
 from gridloom.sources.current import read_loads_with_weather
 from gridloom.sources.tables import stream_table
-from gridloom.storage.monthly import MonthlyTable
+from gridloom.storage.dated import DatedTable
 from gridloom.storage.runs import finish, of_runs, pending_runs
 from gridloom.storage.scratch import concurrently, scratch_warehouse
 from gridloom.storage.warehouse import Release, Warehouse
 from gridloom.streaming.runner import apply_once, drain, interleaved, strand
 
-HISTORY = MonthlyTable("live_history")
-HISTORY_WEATHER = MonthlyTable("live_history_weather")
-HOURLY_READINGS = MonthlyTable("live_hourly_readings", day="local_day")
-DAILY_PEAKS = MonthlyTable("live_daily_peaks")
-SCORED_FORECASTS = MonthlyTable("scored_weather_forecasts")
+HISTORY = DatedTable("live_history")
+HISTORY_WEATHER = DatedTable("live_history_weather")
+HOURLY_READINGS = DatedTable("live_hourly_readings", day="local_day", part_per_day=True)
+DAILY_PEAKS = DatedTable("live_daily_peaks", part_per_day=True)
+SCORED_FORECASTS = DatedTable("scored_weather_forecasts")
 LINES = "temperature_line_models"
 LINE_PREDICTIONS = "temperature_line_predictions"
 CHANGE_LOG = "extract_change_log"
@@ -107,20 +107,20 @@ def _changes(before: DataFrame | None, rows: DataFrame, runs: Sequence[datetime]
 
 def _apply_history(release: Release, batch: DataFrame) -> None:
     days = batch.select(F.coalesce("loads.period", "weather.period").alias("period"))
-    months = HISTORY.months_touched(release.warehouse, days)
+    months = HISTORY.parts_touched(release.warehouse, days)
     weather = HISTORY_WEATHER.upsert(release, months, strand(batch, "weather"), PARENT_DAY)
     loads = latest(HISTORY.stored_with(release.warehouse, months, strand(batch, "loads")), SERIES_DAY)
     HISTORY.rewrite(release, months, with_weather(loads, weather))
 
 
 def _apply_peaks(release: Release, batch: DataFrame) -> None:
-    months = HOURLY_READINGS.months_touched(release.warehouse, batch)
-    readings = HOURLY_READINGS.upsert(release, months, batch, [*SERIES_DAY, "local_day"])
-    DAILY_PEAKS.rewrite(release, months, daily_peaks(readings))
+    days = HOURLY_READINGS.parts_touched(release.warehouse, batch)
+    readings = HOURLY_READINGS.upsert(release, days, batch, [*SERIES_DAY, "local_day"])
+    DAILY_PEAKS.rewrite(release, days, daily_peaks(readings))
 
 
 def _apply_scores(release: Release, batch: DataFrame) -> None:
-    months = SCORED_FORECASTS.months_touched(release.warehouse, batch)
+    months = SCORED_FORECASTS.parts_touched(release.warehouse, batch)
     unseen = SCORED_FORECASTS.add_unseen(release, months, batch, [*PARENT_DAY, "run_at"])
     rows = look_up(release.warehouse.read(LINES), unseen, ["parent"])
     release.append(LINE_PREDICTIONS, rows.select(*SERIES, "run_at", "period", baselines.line_value().alias("forecast")))

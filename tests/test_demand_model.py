@@ -214,6 +214,12 @@ class TestKnownDemand:
         expected = [true_gwh(COLD_MONDAY, 0), true_gwh(MILD_SATURDAY, 20)] * 3
         np.testing.assert_allclose(predictions.forecast, expected, rtol=0.01)
 
+    def test_a_step_is_reported_with_its_day_and_size_but_a_cold_month_is_not(self, spark, tmp_path):
+        series = {"steady": lambda loads, _: loads, "stepped": lambda loads, day: loads + 30 * (day >= 600)}
+        (shift,) = forecasts.load_level_shifts(spark, land_known_demand(tmp_path, **series)).collect()
+        assert (shift.subba, shift.first_day) == ("stepped", KNOWN_DAYS[600])
+        assert shift.shift_gwh == pytest.approx(30, rel=0.02)
+
     def test_predictions_come_from_the_stored_models_at_any_level(self, spark, tmp_path, warehouse):
         forecasts.train_series_models(spark, land_known_demand(tmp_path / "past", Z1=lambda loads, _: loads), warehouse)
         only_forecasts = land(tmp_path / "coming", weather_forecasts=[weather(MILD_SATURDAY, 20.0)])

@@ -43,8 +43,10 @@ def test_loads_are_read_without_the_long_texts(spark, sample_dir, plan_of):
     assert schemas == {"period:string,subba:string,parent:string,value:double,fetched_at:timestamp_ntz"}
 
 
-def test_weather_is_never_broadcast(spark, sample_dir, plan_of):
-    assert "Broadcast" not in plan_of(current.read_history(spark, sample_dir))
+@pytest.mark.parametrize(("room", "join"), [(2**20, "ShuffledHashJoin"), (2**10, "SortMergeJoin")])
+def test_weather_is_never_broadcast_and_hashed_only_if_it_fits(spark, sample_dir, plan_of, monkeypatch, room, join):
+    monkeypatch.setattr("gridloom.operators.joins._MOST_BYTES_TO_HASH", room)
+    assert set(re.findall(r"\w+Join", plan_of(current.read_history(spark, sample_dir)))) == {join}
 
 
 def test_scoring_forecasts_reads_only_the_days_that_they_cover(spark, sample_dir, plan_of):

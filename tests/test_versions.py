@@ -3,6 +3,7 @@
 from random import Random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from gridloom.operators.versions import VersionRule, as_of, run_spans
 from gridloom.plans import snapshots, snapshots_sql
@@ -60,6 +61,13 @@ def test_merged_runs_are_skipped_and_closed_versions_never_rewritten(spark, ware
     assert set(closed_files) < set(history.inputFiles())
 
 
+def test_a_run_with_a_repeated_key_is_refused(spark, warehouse, delivered):
+    source = spark.createDataFrame([*delivered, delivered[-1]], SOURCE)
+    with pytest.raises(PySparkException, match="several rows for the key"):
+        merge(warehouse, Snapshot("history", VersionRule(("key",), ("value",))), source, RUNS)
+    assert warehouse.tables() == []
+
+
 def test_the_history_as_of_a_run_is_that_run(spark, warehouse, delivered):
     snapshot, source = Snapshot("history", VersionRule(("key",), ("value",))), spark.createDataFrame(delivered, SOURCE)
     states = as_of(merge(warehouse, snapshot, source, RUNS), RUNS).withColumnRenamed("as_of", "run_at")

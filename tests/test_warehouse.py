@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gridloom.storage.monthly import MonthlyTable
+from gridloom.storage.dated import DatedTable
 from gridloom.storage.scratch import scratch_warehouse, shared_folder
 from gridloom.storage.warehouse import PublishConflict, Warehouse
 
@@ -56,6 +56,19 @@ def test_jobs_may_overlap_unless_they_publish_the_same_table(spark, warehouse):
     assert ids(warehouse.read("a")) == [0, 1, 2]
 
 
+def test_a_job_that_loses_the_race_for_a_listing_takes_the_next(spark, warehouse, monkeypatch):
+    create_text = warehouse.folder.create_text
+
+    def overtaken(name, text):
+        monkeypatch.undo()
+        reopened(warehouse).replace("quicker", spark.range(1))
+        return create_text(name, text)
+
+    monkeypatch.setattr(warehouse.folder, "create_text", overtaken)
+    warehouse.replace("slower", spark.range(1))
+    assert reopened(warehouse).tables() == ["quicker", "slower"]
+
+
 def test_an_empty_table_keeps_its_columns_and_a_missing_one_is_an_error(spark, warehouse):
     warehouse.replace("a", spark.range(0))
     assert (warehouse.read("a").columns, warehouse.read("a").count(), warehouse.has_rows("a")) == (["id"], 0, False)
@@ -72,13 +85,13 @@ def test_published_tables_can_be_queried_in_sql(spark, warehouse):
 
 
 def test_an_upsert_rewrites_only_the_months_it_touches(spark, warehouse):
-    table = MonthlyTable("readings")
+    table = DatedTable("readings")
     january, february = date(2024, 1, 31), date(2024, 2, 1)
 
     def upsert(*rows):
         incoming = spark.createDataFrame(rows, "period date, value double, fetched_at int")
         with warehouse.release() as release:
-            table.upsert(release, table.months_touched(warehouse, incoming), incoming, ["period"])
+            table.upsert(release, table.parts_touched(warehouse, incoming), incoming, ["period"])
         return set(warehouse.read(table.name).inputFiles())
 
     first = upsert((january, 1.0, 1), (february, 2.0, 2))
