@@ -28,6 +28,7 @@ from gridloom.session import local_session
 from gridloom.storage.warehouse import Warehouse
 from gridloom.streaming import feeds as live_feeds
 from gridloom.streaming import monitors
+from gridloom.streaming import refresh as live_refresh
 from gridloom.streaming import tables as live_tables
 
 log = logging.getLogger(__name__)
@@ -35,7 +36,7 @@ log = logging.getLogger(__name__)
 _JOB_MODULES = (
     *(refresh, replay, feeds, marts, incremental, snapshots, quality),
     *(forecasts, backtests, accuracy, dashboard, weather_effects),
-    *(live_feeds, live_tables, monitors),
+    *(live_refresh, live_feeds, live_tables, monitors),
 )
 _FROM_TEXT = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 

@@ -12,6 +12,7 @@ from gridloom.operators.hourly import daily_sums
 from gridloom.operators.ranking import newest_per_parent
 from gridloom.sources import electricity_feed, landing, weather_feed
 from gridloom.sources.current import read_hourly_readings
+from gridloom.sources.landing import Landing
 from gridloom.sources.responses import is_ok
 from gridloom.sources.tables import read_table
 from gridloom.storage import names
@@ -27,7 +28,7 @@ def load_electricity_feed(
     Unusable responses and records go to quarantine tables; with `strict`, any of them stops the load instead.
     """
     with (warehouse or scratch_warehouse(spark)).release() as release:
-        return landing.land_electricity(release, read_table(spark, data_dir, "electricity_responses"), strict=strict)
+        return Landing(release, strict=strict).electricity(read_table(spark, data_dir, "electricity_responses"))
 
 
 def load_past_weather_feed(
@@ -35,8 +36,8 @@ def load_past_weather_feed(
 ) -> DataFrame:
     """Replace the raw past-weather table, taking each day from the newest usable response that lists it."""
     with (warehouse or scratch_warehouse(spark)).release() as release:
-        responses = read_table(spark, data_dir, "weather_responses")
-        usable = landing.land_weather(release, responses, feed=weather_feed.PAST_FEED, strict=strict)
+        responses = weather_feed.past_responses(read_table(spark, data_dir, "weather_responses"))
+        usable = Landing(release, "past_", strict=strict).weather(responses)
         return release.replace(names.RAW_PAST_WEATHER, weather_feed.past_days(usable)).rows
 
 
@@ -45,8 +46,8 @@ def load_forecast_weather_feed(
 ) -> DataFrame:
     """Replace the raw forecast-weather table with the days of each parent's newest usable forecast."""
     with (warehouse or scratch_warehouse(spark)).release() as release:
-        responses = read_table(spark, data_dir, "weather_responses")
-        usable = landing.land_weather(release, responses, feed=weather_feed.FORECAST_FEED, strict=strict)
+        responses = weather_feed.forecast_responses(read_table(spark, data_dir, "weather_responses"))
+        usable = Landing(release, "forecast_", strict=strict).weather(responses)
         return release.replace(names.RAW_FORECAST_WEATHER, weather_feed.forecast_days(usable)).rows
 
 

@@ -86,7 +86,7 @@ def publish_checked_extracts(spark: SparkSession, data_dir: str, warehouse: Ware
     warehouse = warehouse or scratch_warehouse(spark)
     pending = after(read_table(spark, data_dir, "electricity_extracts"), last_finished(warehouse, PUBLISHED_EXTRACTS))
     with warehouse.release() as release:
-        staged = release.stage(PUBLISHED_EXTRACTS, pending, last_run=F.max("run_at").cast("string"))
+        staged = release.stage("staged_extracts", pending, last_run=F.max("run_at").cast("string"))
         checks = release.append(EXTRACT_CHECKS, extract_report(staged.rows)).rows
         going_live = checks.where("published").groupBy("parent").agg(F.max("run_at").alias("run_at"))
         live = look_up(staged.rows, going_live, ["parent", "run_at"], "left_semi")

@@ -4,9 +4,11 @@ Each step reads published tables and publishes its own in one release, together
 finished this run. A restarted run therefore goes on at its first unfinished step, and a repeated one does nothing.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +23,19 @@ from gridloom.operators.latest import latest
 from gridloom.operators.unions import union_all
 from gridloom.operators.versions import run_spans
 from gridloom.plans.snapshots import DAY_CHANGES, VALUE_CHANGES
-from gridloom.sources import landing, weather_feed
-from gridloom.sources.current import read_landing_times
+from gridloom.sources import weather_feed
+from gridloom.sources.current import read_newest_landing
+from gridloom.sources.landing import Landing
 from gridloom.sources.responses import ENTRY_ORDER
 from gridloom.sources.tables import read_table
 from gridloom.storage import names
-from gridloom.storage.runs import NO_RUN, finish, is_finished
+from gridloom.storage.runs import finish, is_finished
 from gridloom.storage.scratch import concurrently, scratch_warehouse
 from gridloom.storage.snapshots import Snapshot
 from gridloom.storage.warehouse import Release, Warehouse
 
+log = logging.getLogger(__name__)
+
 HISTORY_SNAPSHOT = Snapshot("history_snapshot", VALUE_CHANGES)
 SCAFFOLD_SNAPSHOT = Snapshot("scaffold_snapshot", DAY_CHANGES)
 MART_SNAPSHOT = Snapshot("mart_snapshot", VALUE_CHANGES)
@@ -59,7 +64,7 @@ def daily_refresh(
     By default the run is that of the newest response.
     """
     warehouse = warehouse or scratch_warehouse(spark)
-    DailyRun(warehouse, data_dir, run_at or _newest_landing(spark, data_dir)).execute()
+    DailyRun(warehouse, data_dir, run_at or read_newest_landing(spark, data_dir)).execute()
     return warehouse.read(names.FINAL_MART)
 
 
@@ -71,14 +76,27 @@ def daily_refresh_resume(
     Each attempt opens the warehouse anew, so all it knows of the earlier ones is what they published.
     """
     warehouse = warehouse or scratch_warehouse(spark)
-    run_at = _newest_landing(spark, data_dir)
-    for last_step in (stop_after, None, None):
-        DailyRun(Warehouse(spark, warehouse.folder.root), data_dir, run_at).execute(last_step)
+    run_at = read_newest_landing(spark, data_dir)
+
+    def attempt() -> DailyRun:
+        return DailyRun(Warehouse(spark, warehouse.folder.root), data_dir, run_at)
+
+    attempt().execute(last_step=stop_after)
+    attempt().execute()
+    attempt().execute()
     warehouse.refresh()
     tables = (warehouse.read(table).select(F.lit(table).alias("table_name"), "parent") for table in MAIN_TABLES)
     return union_all(tables).groupBy("table_name", "parent").agg(F.count("*").alias("row_count"))
 
 
+class RawTables(NamedTuple):
+    """The tables in which a run finds the feeds' newest row for each key."""
+
+    electricity: str = names.RAW_ELECTRICITY
+    past_weather: str = names.RAW_PAST_WEATHER
+    forecast_weather: str = names.RAW_FORECAST_WEATHER
+
+
 @dataclass(frozen=True)
 class DailyRun:
     """One run of the daily job. It sees the responses fetched at or before `run_at`."""
@@ -86,6 +104,7 @@ class DailyRun:
     warehouse: Warehouse
     data_dir: str
     run_at: datetime
+    raw: RawTables = RawTables()
 
     def steps(self) -> dict[str, Callable[[Release], None]]:
         return {
@@ -98,41 +117,41 @@ class DailyRun:
             "snapshot_mart": self._snapshot_mart,
         }
 
-    def execute(self, last_step: str | None = None) -> list[str]:
-        """Run the unfinished steps in order, through `last_step` if one is given. Returns the names of those run."""
-        steps, done = self.steps(), []
-        if last_step is not None and last_step not in steps:
-            raise ValueError(f"the steps are {', '.join(steps)}; there is no {last_step!r}")
-        for name, step in steps.items():
-            mark = f"daily_refresh.{name}"
-            if not is_finished(self.warehouse, mark, self.run_at):
-                with self.warehouse.release() as release:
-                    step(release)
-                    finish(release, mark, self.run_at)
-                done.append(name)
-            if name == last_step:
-                break
-        return done
+    def execute(self, first_step: str = "load_feeds", last_step: str = "snapshot_mart") -> list[str]:
+        """Run those of the steps from the first through the last that are unfinished, and return their names."""
+        steps = self.steps()
+        order = list(steps)
+        for name in (first_step, last_step):
+            if name not in steps:
+                raise ValueError(f"the steps are {', '.join(order)}; there is no {name!r}")
+        chosen = order[order.index(first_step) : order.index(last_step) + 1]
+        unfinished = [name for name in chosen if not is_finished(self.warehouse, _mark_of(name), self.run_at)]
+        for name in unfinished:
+            log.info("run of %s: %s", self.run_at, name)
+            with self.warehouse.release() as release:
+                steps[name](release)
+                finish(release, _mark_of(name), self.run_at)
+        return unfinished
 
     def _load_feeds(self, release: Release) -> None:
         def load_electricity() -> None:
-            records = landing.land_electricity(release, self._responses("electricity_responses"))
+            records = Landing(release).electricity(self._responses("electricity_responses"))
             dated = records.withColumn("period", day_of("period"))
-            release.replace(names.RAW_ELECTRICITY, latest(dated, SERIES_DAY, ENTRY_ORDER))
+            release.replace(self.raw.electricity, latest(dated, SERIES_DAY, ENTRY_ORDER))
 
         def load_weather() -> None:
-            usable = landing.land_weather(release, self._responses("weather_responses"))
+            usable = Landing(release).weather(self._responses("weather_responses"))
             self._together(
-                lambda: release.replace(names.RAW_PAST_WEATHER, weather_feed.past_days(usable)),
-                lambda: release.replace(names.RAW_FORECAST_WEATHER, weather_feed.forecast_days(usable)),
+                lambda: release.replace(self.raw.past_weather, weather_feed.past_days(usable)),
+                lambda: release.replace(self.raw.forecast_weather, weather_feed.forecast_days(usable)),
             )
 
         self._together(load_electricity, load_weather)
 
     def _build_inputs(self, release: Release) -> None:
         read = self.warehouse.read
-        history = marts.joined_history(read(names.RAW_ELECTRICITY), read(names.RAW_PAST_WEATHER))
-        scaffold = marts.scaffold(self._sub_areas(), read(names.RAW_FORECAST_WEATHER))
+        history = marts.joined_history(read(self.raw.electricity), read(self.raw.past_weather))
+        scaffold = marts.scaffold(self._sub_areas(), read(self.raw.forecast_weather))
         self._together(
             lambda: _replace_tested(release, names.JOINED_HISTORY, history.select(*marts.HISTORY_COLUMNS)),
             lambda: _replace_tested(release, names.SCAFFOLD, scaffold),
@@ -150,7 +169,7 @@ class DailyRun:
 
     def _predict(self, release: Release) -> None:
         read = self.warehouse.read
-        release.replace(names.PREDICTIONS, demand_model.predict(read(MODELS.models), read(names.RAW_FORECAST_WEATHER)))
+        release.replace(names.PREDICTIONS, demand_model.predict(read(MODELS.models), read(self.raw.forecast_weather)))
 
     def _build_mart(self, release: Release) -> None:
         read = self.warehouse.read
@@ -166,7 +185,7 @@ class DailyRun:
         return landed.where(F.col("fetched_at") <= instant(self.run_at))
 
     def _sub_areas(self) -> DataFrame:
-        return self.warehouse.read(names.RAW_ELECTRICITY).select(*SERIES).distinct()
+        return self.warehouse.read(self.raw.electricity).select(*SERIES).distinct()
 
     def _snapshot(self, release: Release, snapshot: Snapshot, rows: DataFrame) -> None:
         runs = [self.run_at]
@@ -176,8 +195,8 @@ class DailyRun:
         concurrently(self.warehouse.spark, *actions)
 
 
-def _newest_landing(spark: SparkSession, data_dir: str) -> datetime:
-    return read_landing_times(spark, data_dir).agg(F.max("fetched_at")).first()[0] or NO_RUN
+def _mark_of(step: str) -> str:
+    return f"daily_refresh.{step}"
 
 
 def _replace_tested(release: Release, table: str, rows: DataFrame) -> None:

@@ -21,8 +21,9 @@ from gridloom.operators.joins import look_up, look_up_spans
 from gridloom.operators.unions import union_all
 from gridloom.operators.versions import landing_spans, run_spans
 from gridloom.plans.refresh import HISTORY_SNAPSHOT, MART_SNAPSHOT, SCAFFOLD_SNAPSHOT, SNAPSHOTS
-from gridloom.sources import landing, weather_feed
+from gridloom.sources import weather_feed
 from gridloom.sources.current import read_landing_times
+from gridloom.sources.landing import Landing
 from gridloom.sources.responses import ENTRY_ORDER, RESPONSE_ORDER
 from gridloom.sources.tables import read_table
 from gridloom.storage.runs import pending_runs
@@ -44,8 +45,8 @@ def replay_daily_refreshes(
     with warehouse.release() as release:
         records, weather = concurrently(
             spark,
-            lambda: landing.land_electricity(release, read_table(spark, data_dir, "electricity_responses")),
-            lambda: landing.land_weather(release, read_table(spark, data_dir, "weather_responses")),
+            lambda: Landing(release).electricity(read_table(spark, data_dir, "electricity_responses")),
+            lambda: Landing(release).weather(read_table(spark, data_dir, "weather_responses")),
         )
     landings = read_landing_times(spark, data_dir)
     days = landings.groupBy(day_of("fetched_at")).agg(F.max("fetched_at").alias("run_at"))

@@ -1,10 +1,12 @@
 """The landed tables as most jobs want them: one clean row per key, and joined where that is the norm."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.columns import MEASURES, PREDICTION_KEY, SERIES, SERIES_DAY
-from gridloom.functions.calendar import day_of, lead_days
+from gridloom.functions.calendar import NO_RUN, day_of, lead_days
 from gridloom.functions.values import all_known
 from gridloom.operators import cleaning, marts
 from gridloom.operators.days import ALL_DAYS, Days
@@ -97,6 +99,10 @@ def read_landing_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return electricity.select("fetched_at").union(weather.select("fetched_at"))
 
 
+def read_newest_landing(spark: SparkSession, data_dir: str) -> datetime:
+    return read_landing_times(spark, data_dir).agg(F.max("fetched_at")).first()[0] or NO_RUN
+
+
 def _read_delivered(spark: SparkSession, data_dir: str, newest_only: bool) -> DataFrame:
     delivered = read_table(spark, data_dir, "service_forecasts")
     return newest_run(delivered) if newest_only else delivered

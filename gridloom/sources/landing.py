@@ -1,6 +1,7 @@
 """Sorting landed responses into usable data and quarantine tables, parsing each body once."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from gridloom.sources import electricity_feed, weather_feed
 from gridloom.sources.responses import RESPONSE_ORDER, is_ok
 from gridloom.storage.warehouse import Release
 
-ELECTRICITY_RECORDS = "raw_electricity_records"
-WEATHER_ARRAYS = "raw_weather_arrays"
+ELECTRICITY_RECORDS = "electricity_records"
+WEATHER_ARRAYS = "weather_arrays"
 REJECTED_RECORDS = "rejected_electricity_records"
 REJECTED_ELECTRICITY_RESPONSES = "rejected_electricity_responses"
 REJECTED_WEATHER_RESPONSES = "rejected_weather_responses"
@@ -20,55 +21,51 @@ REJECTED_RECORD_COLUMNS = ("response_id", "position", "reason", "period", "subba
 REJECTED_RESPONSE_COLUMNS = ("response_id", "fetched_at", "parent", "status_code", "verdict", "body")
 
 
-def land_electricity(
-    release: Release, responses: DataFrame, *, append: bool = False, strict: bool = False
-) -> DataFrame:
-    """Write the usable records and both quarantines, in place of the stored ones unless `append` is set.
+@dataclass(frozen=True)
+class Landing:
+    """Writes responses to tables whose names start with `prefix`, in place of the stored rows unless `append` is set.
 
-    Returns the usable records just written. `CheckFailed` is raised if failed calls would replace stored records by
-    none at all, and with `strict` if anything is unusable.
+    `CheckFailed` is raised if failed calls would replace usable rows by none at all, and with `strict` if anything
+    is unusable.
     """
-    destination = (
-        F.when(~is_ok(), REJECTED_ELECTRICITY_RESPONSES)
-        .when(F.col("reason").isNotNull(), REJECTED_RECORDS)
-        .otherwise(ELECTRICITY_RECORDS)
-    )
-    tables = {
-        ELECTRICITY_RECORDS: ("response_id", "position", *electricity_feed.RECORD_COLUMNS, "fetched_at"),
-        REJECTED_RECORDS: REJECTED_RECORD_COLUMNS,
-        REJECTED_ELECTRICITY_RESPONSES: REJECTED_RESPONSE_COLUMNS,
-    }
-    records = electricity_feed.judge_records(electricity_feed.judge_responses(responses))
-    return _sort_out(release, records, destination, tables, append, strict)
 
+    release: Release
+    prefix: str = ""
+    append: bool = False
+    strict: bool = False
 
-def land_weather(
-    release: Release, responses: DataFrame, *, feed: str | None = None, append: bool = False, strict: bool = False
-) -> DataFrame:
-    """Like `land_electricity`, with one row of typed arrays per usable response.
-
-    If only one `feed` is loaded, the tables carry its name, so that they do not replace those of the other feed.
-    """
-    usable, rejected = WEATHER_ARRAYS, REJECTED_WEATHER_RESPONSES
-    if feed is not None:
-        usable, rejected, responses = f"{usable}_{feed}", f"{rejected}_{feed}", responses.where(F.col("feed") == feed)
-    tables = {
-        usable: ("feed", "parent", "latitude", "longitude", *RESPONSE_ORDER, "daily"),
-        rejected: REJECTED_RESPONSE_COLUMNS,
-    }
-    destination = F.when(is_ok(), usable).otherwise(rejected)
-    return _sort_out(release, weather_feed.judge_responses(responses), destination, tables, append, strict)
+    def electricity(self, responses: DataFrame) -> DataFrame:
+        """Write the usable records, which are returned, and the quarantines of responses and of records."""
+        tables = {
+            ELECTRICITY_RECORDS: ("response_id", "position", *electricity_feed.RECORD_COLUMNS, "fetched_at"),
+            REJECTED_RECORDS: REJECTED_RECORD_COLUMNS,
+            REJECTED_ELECTRICITY_RESPONSES: REJECTED_RESPONSE_COLUMNS,
+        }
+        destination = (
+            F.when(~is_ok(), REJECTED_ELECTRICITY_RESPONSES)
+            .when(F.col("reason").isNotNull(), REJECTED_RECORDS)
+            .otherwise(ELECTRICITY_RECORDS)
+        )
+        records = electricity_feed.judge_records(electricity_feed.judge_responses(responses))
+        return self._sort_out(records, destination, tables)
 
+    def weather(self, responses: DataFrame) -> DataFrame:
+        """Write the usable responses with their typed arrays, which are returned, and the quarantine of the rest."""
+        tables = {
+            WEATHER_ARRAYS: ("feed", "parent", "latitude", "longitude", *RESPONSE_ORDER, "daily"),
+            REJECTED_WEATHER_RESPONSES: REJECTED_RESPONSE_COLUMNS,
+        }
+        destination = F.when(is_ok(), WEATHER_ARRAYS).otherwise(REJECTED_WEATHER_RESPONSES)
+        return self._sort_out(weather_feed.judge_responses(responses), destination, tables)
 
-def _sort_out(
-    release: Release, rows: DataFrame, destination: Column, tables: dict[str, Sequence[str]], append: bool, strict: bool
-) -> DataFrame:
-    """Write the `tables`, of which the first takes the usable rows and the others are quarantines."""
-    usable, *quarantines = tables
-    written = release.split(rows, destination, tables, append)
-    for quarantine in quarantines:
-        if strict and (rejected := written[quarantine]).count:
-            raise CheckFailed(f"a strict load found {rejected.count} rows for {quarantine}", rejected.rows)
-    if not append and not written[usable].count and release.warehouse.has_rows(usable):
-        raise CheckFailed(f"nothing usable has landed to replace {usable}")
-    return written[usable].rows
+    def _sort_out(self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]]) -> DataFrame:
+        """Write the `tables`, of which the first takes the usable rows and the others are quarantines."""
+        named = {self.prefix + table: columns for table, columns in tables.items()}
+        written = self.release.split(rows, F.concat(F.lit(self.prefix), destination), named, self.append)
+        usable, *quarantines = named
+        for quarantine in quarantines:
+            if self.strict and (rejected := written[quarantine]).count:
+                raise CheckFailed(f"a strict load found {rejected.count} rows for {quarantine}", rejected.rows)
+        if not self.append and not written[usable].count and self.release.warehouse.has_rows(usable):
+            raise CheckFailed(f"nothing usable has landed to replace {usable}")
+        return written[usable].rows

@@ -57,12 +57,12 @@ def entries(usable: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def past_responses(usable: DataFrame) -> DataFrame:
-    return usable.where(F.col("feed") == PAST_FEED)
+def past_responses(responses: DataFrame) -> DataFrame:
+    return responses.where(F.col("feed") == PAST_FEED)
 
 
-def forecast_responses(usable: DataFrame) -> DataFrame:
-    return usable.where(F.col("feed") == FORECAST_FEED)
+def forecast_responses(responses: DataFrame) -> DataFrame:
+    return responses.where(F.col("feed") == FORECAST_FEED)
 
 
 def newest_forecast_responses(usable: DataFrame) -> DataFrame:

@@ -6,15 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.calendar import instant
+from gridloom.functions.calendar import NO_RUN, instant
 from gridloom.storage.warehouse import Release, Warehouse
 
 # The runs of one pass become literals in its plan. Any further ones wait for the next pass.
 RUNS_PER_PASS = 500
 
-# Stands in for the last run where there has been none. It precedes every real one.
-NO_RUN = datetime(1900, 1, 1)
-
 
 def finish(release: Release, mark: str, run_at: datetime) -> None:
     """Record that the work called `mark` is done for all runs through `run_at`."""

@@ -106,6 +106,20 @@ class Warehouse:
         for table in self.tables():
             self.read(table).createOrReplaceTempView(table)
 
+    def unused_folders(self) -> list[str]:
+        """The written folders that no published table uses, for a retention job to expire once they are old enough.
+
+        A young one may belong to a release that is still under way, or to a reader of an earlier one.
+        """
+        parts = (folders for entry in self._listing["tables"].values() for folders in entry["parts"].values())
+        in_use = {folder.partition(f"/{_PART}=")[0] for folders in parts for folder in folders}
+        written = (
+            f"tables/{table}/{write}"
+            for table in self.folder.names("tables/*")
+            for write in self.folder.names(f"tables/{table}/*")
+        )
+        return [self.folder.path(folder) for folder in written if folder not in in_use]
+
     def scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*map(self.folder.path, folders))
@@ -166,7 +180,7 @@ class Release:
 
     def stage(self, name: str, rows: DataFrame, **metrics: Column) -> Written:
         """Put rows on disk to check or reuse them, without ever publishing them."""
-        folders, observed = self._write(f"staging/{name}", rows, None, metrics)
+        folders, observed = self._write(name, rows, None, metrics)
         return Written(self.warehouse.scan(rows.schema, folders.values()), observed["rows"], observed)
 
     def split(
@@ -174,7 +188,7 @@ class Release:
     ) -> dict[str, Written]:
         """Send each row to the table that `destination` names, all in one pass. `tables` gives their columns."""
         counts = {table: F.count_if(F.col(_PART) == table) for table in tables}
-        folders, observed = self._write(f"tables/{next(iter(tables))}", rows, destination, counts)
+        folders, observed = self._write(next(iter(tables)), rows, destination, counts)
         written = {}
         for table, columns in tables.items():
             schema = StructType([rows.schema[name] for name in columns])
@@ -190,7 +204,7 @@ class Release:
     def _put(
         self, table: str, rows: DataFrame, part: Column | None, superseded: Collection[str] | None, metrics: dict
     ) -> Written:
-        folders, observed = self._write(f"tables/{table}", rows, part, metrics)
+        folders, observed = self._write(table, rows, part, metrics)
         return self._record(_Change(table, rows.schema, folders, superseded), observed["rows"], observed)
 
     def _record(self, change: _Change, count: int, metrics: dict) -> Written:
@@ -198,9 +212,9 @@ class Release:
         log.info("wrote %d rows for %s", count, change.table)
         return Written(self.warehouse.scan(change.schema, change.folders.values()), count, metrics)
 
-    def _write(self, under: str, rows: DataFrame, part: Column | None, metrics: dict) -> tuple[dict[str, str], dict]:
+    def _write(self, table: str, rows: DataFrame, part: Column | None, metrics: dict) -> tuple[dict[str, str], dict]:
         """Write to a new folder. Returns the folder of each part that got rows, and the observed metrics."""
-        folder = f"{under}/{uuid.uuid4().hex}"
+        folder = f"tables/{table}/{uuid.uuid4().hex}"
         target = self.warehouse.folder.path(folder)
         observation = Observation()
         aggregates = [F.count("*").alias("rows"), *(metric.alias(name) for name, metric in metrics.items())]

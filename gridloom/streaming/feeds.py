@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from gridloom.columns import PARENT_DAY, SERIES_DAY
 from gridloom.functions.calendar import day_of
-from gridloom.sources import landing, weather_feed
+from gridloom.sources import weather_feed
+from gridloom.sources.landing import Landing
 from gridloom.sources.responses import ENTRY_ORDER
 from gridloom.sources.tables import stream_table
 from gridloom.storage.dated import DatedTable
@@ -13,6 +14,7 @@ from gridloom.storage.scratch import concurrently, scratch_warehouse
 from gridloom.storage.warehouse import Release, Warehouse
 from gridloom.streaming.runner import apply_once
 
+PREFIX = "live_"
 ELECTRICITY = DatedTable("live_electricity")
 PAST_WEATHER = DatedTable("live_past_weather")
 FORECAST_WEATHER = "live_forecast_weather"
@@ -44,13 +46,13 @@ def stream_weather_feed(
 
 
 def _apply_electricity(release: Release, responses: DataFrame) -> None:
-    records = landing.land_electricity(release, responses, append=True).withColumn("period", day_of("period"))
+    records = Landing(release, PREFIX, append=True).electricity(responses).withColumn("period", day_of("period"))
     months = ELECTRICITY.parts_touched(release.warehouse, records)
     ELECTRICITY.upsert(release, months, records, SERIES_DAY, ENTRY_ORDER)
 
 
 def _apply_weather(release: Release, responses: DataFrame) -> None:
-    warehouse, usable = release.warehouse, landing.land_weather(release, responses, append=True)
+    warehouse, usable = release.warehouse, Landing(release, PREFIX, append=True).weather(responses)
 
     def upsert_past_days() -> None:
         entries = weather_feed.entries(weather_feed.past_responses(usable))

@@ -13,8 +13,10 @@ from gridloom.storage import names
 from gridloom.storage.scratch import scratch_warehouse
 from gridloom.storage.warehouse import Warehouse
 from gridloom.streaming.feeds_sql import NEWEST_ELECTRICITY
+from gridloom.streaming.refresh import stream_daily_refresh
 from tests.compare import assert_same_rows, frame, run_sql, sql_frame
-from tests.landed import RUNS
+from tests.landed import RUNS, land
+from tests.odd_tables import odd_tables
 
 ODD_RUNS = RUNS[:4]
 ACTUALS = f"""
@@ -54,7 +56,8 @@ def test_a_run_that_stops_after_every_step_ends_like_one_that_never_did(spark, o
     unbroken = scratch_warehouse(spark)
     steps = DailyRun(unbroken, odd_dir, RUNS[1]).execute()
     for step in steps:
-        assert DailyRun(Warehouse(spark, warehouse.folder.root), odd_dir, RUNS[1]).execute(step) == [step]
+        restarted = DailyRun(Warehouse(spark, warehouse.folder.root), odd_dir, RUNS[1])
+        assert restarted.execute(last_step=step) == [step]
     warehouse.refresh()
     assert DailyRun(warehouse, odd_dir, RUNS[1]).execute() == []
     for table in MAIN_TABLES:
@@ -63,7 +66,7 @@ def test_a_run_that_stops_after_every_step_ends_like_one_that_never_did(spark, o
 
 def test_a_failed_period_test_stops_the_run_before_the_mart_is_published(spark, odd_dir, warehouse):
     run = DailyRun(warehouse, odd_dir, RUNS[0])
-    run.execute("predict")
+    run.execute(last_step="predict")
     strays = warehouse.read(names.PREDICTIONS).withColumn("series", F.lit("unknown"))
     warehouse.replace(names.PREDICTIONS, strays)
     with pytest.raises(CheckFailed, match="have no period"):
@@ -74,7 +77,7 @@ def test_a_failed_period_test_stops_the_run_before_the_mart_is_published(spark,
 
 def test_an_unknown_step_is_refused(odd_dir, warehouse):
     with pytest.raises(ValueError, match="there is no 'bake'"):
-        DailyRun(warehouse, odd_dir, RUNS[0]).execute("bake")
+        DailyRun(warehouse, odd_dir, RUNS[0]).execute(last_step="bake")
 
 
 @pytest.mark.parametrize("runs_per_pass", [3, 31])
@@ -88,7 +91,16 @@ def test_a_replay_gives_the_histories_of_running_day_by_day(spark, odd_dir, ware
 
 def test_a_replay_takes_over_from_a_daily_run_that_stopped(spark, odd_dir, warehouse, day_by_day):
     daily_refresh(spark, odd_dir, warehouse, run_at=ODD_RUNS[0])
-    DailyRun(warehouse, odd_dir, ODD_RUNS[1]).execute("snapshot_inputs")
+    DailyRun(warehouse, odd_dir, ODD_RUNS[1]).execute(last_step="snapshot_inputs")
     replay_daily_refreshes(spark, odd_dir, warehouse)
     for snapshot in SNAPSHOTS:
         assert_same_rows(warehouse.read(snapshot.name), day_by_day.read(snapshot.name))
+
+
+def test_picking_up_only_new_responses_gives_the_tables_of_full_reloads(spark, tmp_path, warehouse, day_by_day):
+    responses = {name: rows for name, rows in odd_tables().items() if name.endswith("_responses")}
+    for run_at in ODD_RUNS:
+        new = {name: [row for row in rows if row["fetched_at"] == run_at] for name, rows in responses.items()}
+        stream_daily_refresh(spark, land(tmp_path, **new), warehouse)
+    for table in (names.FINAL_MART, *(snapshot.name for snapshot in SNAPSHOTS)):
+        assert_same_rows(warehouse.read(table), day_by_day.read(table))

@@ -68,7 +68,7 @@ def test_a_stream_can_start_before_anything_has_landed_and_keeps_its_quarantines
         rows = feeds.stream_electricity_feed(spark, land(tmp_path, electricity_responses=responses), warehouse)
     assert [row.response_id for row in rows.collect()] == [3]
     for table, expected in {landing.REJECTED_RECORDS: [1, 3], landing.REJECTED_ELECTRICITY_RESPONSES: [2, 4]}.items():
-        assert sorted(row.response_id for row in warehouse.read(table).collect()) == expected
+        assert sorted(row.response_id for row in warehouse.read(feeds.PREFIX + table).collect()) == expected
 
 
 def test_a_forecast_without_days_still_beats_an_older_one_that_lands_later(spark, tmp_path, warehouse):

@@ -1,6 +1,8 @@
 """All-or-nothing publishing."""
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -84,6 +86,16 @@ def test_published_tables_can_be_queried_in_sql(spark, warehouse):
     assert spark.sql("SELECT * FROM narrow WHERE twice > 2").collect() == [(4,)]
 
 
+def test_replaced_and_staged_folders_are_listed_as_unused(spark, warehouse):
+    replaced = warehouse.replace("a", spark.range(1))
+    with warehouse.release() as release:
+        staged = release.stage("draft", spark.range(1)).rows
+        release.replace("a", staged)
+        release.append("b", spark.range(2), F.col("id"))
+    folders = {str(Path(urlparse(rows.inputFiles()[0]).path).parent) for rows in (replaced, staged)}
+    assert set(warehouse.unused_folders()) == folders
+
+
 def test_an_upsert_rewrites_only_the_months_it_touches(spark, warehouse):
     table = DatedTable("readings")
     january, february = date(2024, 1, 31), date(2024, 2, 1)
