@@ -12,10 +12,12 @@ from gridloom.forecasting.features import dot
 
 MONTHS = 12
 
+# Rounding makes equal shapes equal whatever the size of their series and the order in which they were summed.
 _DECIMALS = 12
 _SHAPES_PER_PARTITION = 250_000
 _SEEDS = range(10)
-_MAX_ITERATIONS = 500
+_MAX_ITERATIONS = 100
+_TOLERANCE = 1e-6
 
 
 def yearly_shapes(loads: DataFrame) -> DataFrame:
@@ -43,14 +45,19 @@ def cluster(shapes: DataFrame, shape_count: int, clusters: int) -> DataFrame:
     points = shapes.withColumn("features", array_to_vector("shape"))
     laid_out = points.repartition(math.ceil(shape_count / _SHAPES_PER_PARTITION), *SERIES).sortWithinPartitions(*SERIES)
     for seed in _SEEDS:
-        model = KMeans(k=wanted, seed=seed, initSteps=clusters, maxIter=_MAX_ITERATIONS, tol=1e-12).fit(laid_out)
-        if min(model.summary.clusterSizes) > 0:
+        model = KMeans(k=wanted, seed=seed, initSteps=clusters, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(laid_out)
+        assigned = model.transform(points)
+        if len(centres := _centres(assigned)) == wanted:
             break
     else:
         raise RuntimeError(f"k-means left one of {wanted} clusters empty under every seed")
 
-    centres = F.array(*(F.lit(centre) for centre in model.clusterCenters()))
-    offset = F.zip_with("shape", centres[F.col("prediction")], lambda entry, centre: entry - centre)
-    return model.transform(points).select(
-        *shapes.columns, (F.col("prediction") + 1).alias("cluster"), F.sqrt(dot(offset, offset)).alias("distance")
-    )
+    offset = F.zip_with("shape", F.lit(centres)[F.col("prediction")], lambda entry, centre: entry - centre)
+    distance = F.sqrt(dot(offset, offset))
+    return assigned.select(*shapes.columns, (F.col("prediction") + 1).alias("cluster"), distance.alias("distance"))
+
+
+def _centres(assigned: DataFrame) -> list[list[float]]:
+    """The mean of each cluster that has members. The model's own centres lag one step behind its assignment."""
+    mean = F.array(*(F.round(F.avg(F.col("shape")[month]), _DECIMALS) for month in range(MONTHS)))
+    return [centre for _, centre in sorted(assigned.groupBy("prediction").agg(mean).collect())]

@@ -12,15 +12,22 @@ import numpy as np
 MIN_TRAINING_DAYS = 28
 RECENT_DAYS = 28
 
+# Noise is measured as a share of a series' median load. The typical one sets the weight of the ridge penalty.
 _TYPICAL_NOISE = 0.025
 _NOISE_FLOOR = 1e-4
 _MAD_TO_SIGMA = 1.4826
+
+# A residual beyond the first limit loses weight in the fit; beyond the second it no longer widens the band.
 _FULL_WEIGHT_SIGMAS = 2.5
 _CLIP_SIGMAS = 4
 _REWEIGHTINGS = 5
+_BAND_DAYS = 365
+
+# A shift in level needs this many days on either side, and must cut the squared error by this many variances.
 _SHIFT_MIN_DAYS = 7
 _SHIFT_MIN_GAIN = 50
-_BAND_DAYS = 365
+
+# A Huber fit ends once its loss is within this share of the least possible.
 _HUBER_GAP = 2e-4
 _HUBER_MAX_STEPS = 20_000
 

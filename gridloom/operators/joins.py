@@ -29,7 +29,7 @@ def look_up(
     return rows.join(lookup.withColumnsRenamed(renamed), all_of(conditions), how).drop(*renamed.values())
 
 
-def never_broadcast(lookup: DataFrame) -> DataFrame:
+def shuffled(lookup: DataFrame) -> DataFrame:
     """Mark a lookup with few rows per key to be shuffled, although its files may look small enough to broadcast.
 
     Its partitions are even. If they are small they are hashed, which spares the other side a sort; if not, both

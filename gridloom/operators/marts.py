@@ -12,7 +12,7 @@ from gridloom.functions.labels import STANDARD_BANDS, WeatherBands, origin_flag
 from gridloom.functions.values import all_of, to_gwh, unique_id
 from gridloom.operators.cleaning import keyed_predictions
 from gridloom.operators.days import Days
-from gridloom.operators.joins import look_up, look_up_spans, never_broadcast
+from gridloom.operators.joins import look_up, look_up_spans, shuffled
 from gridloom.operators.unions import union_all
 from gridloom.operators.versions import landing_spans
 
@@ -25,7 +25,7 @@ def with_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
 
     Weather grows with the data, and compresses so well that ten megabytes of it hold millions of rows.
     """
-    return look_up(rows, never_broadcast(weather.select(*PARENT_DAY, *MEASURES)), PARENT_DAY, "left")
+    return look_up(rows, shuffled(weather.select(*PARENT_DAY, *MEASURES)), PARENT_DAY, "left")
 
 
 def with_weather_as_known(
@@ -36,7 +36,7 @@ def with_weather_as_known(
     blanks = landed.where(F.col("fetched_at") > instant(runs[0])).select(*PARENT_DAY)
     records = union_all([landed, blanks.withColumn("fetched_at", instant(datetime.min))])
     weather = landing_spans(records, runs, PARENT_DAY, order).select(*PARENT_DAY, *MEASURES, *SPAN)
-    return look_up_spans(spans, never_broadcast(weather), PARENT_DAY, "left")
+    return look_up_spans(spans, shuffled(weather), PARENT_DAY, "left")
 
 
 def joined_history(readings: DataFrame, weather: DataFrame) -> DataFrame:

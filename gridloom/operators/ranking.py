@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.columns import PARENT_DAY
-from gridloom.operators.joins import look_up, never_broadcast
+from gridloom.operators.joins import look_up, shuffled
 
 _SALTS = 256
 _SKETCH_ACCURACY = 10_000
@@ -39,7 +39,7 @@ def newest_per_parent(rows: DataFrame, cap: int) -> DataFrame:
         return candidates.withColumn("row_rank", F.col("rows_before") + place).where(F.col("row_rank") <= cap)
 
     salt = F.pmod(F.xxhash64("subba"), F.lit(_SALTS))
-    finalists = within_cap(look_up(rows, never_broadcast(days), PARENT_DAY), salt)
+    finalists = within_cap(look_up(rows, shuffled(days), PARENT_DAY), salt)
     return within_cap(finalists).withColumn("row_rank", F.col("row_rank").cast("int")).drop("rows_before")
 
 

@@ -89,6 +89,7 @@ def newest_capped_extract(
     The feed silently drops what exceeds its cap; `dropped_rows` says how much that is for each parent.
     """
     records = read_table(spark, data_dir, "electricity_daily")
+    # The zone counts as of the latest record. Carried there as a number, it keeps that step on its fast path.
     flagged = records.withColumn("in_zone", (F.col("timezone") == timezone).cast("int"))
     asked_for = (F.col("in_zone") == 1) & F.col("period").between(start, end)
     readings = checkpointed(current_readings(flagged, "in_zone").where(asked_for).drop("in_zone"))

@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridloom.columns import GWH, MEASURES, SERIES_DAY
+from gridloom.columns import DESCRIPTIONS, GWH, MEASURES, SERIES_DAY
 from gridloom.functions.calendar import instant
 from gridloom.functions.values import any_of, differs, finite, to_gwh
 from gridloom.operators import cleaning
 from gridloom.operators.checks import extract_report
+from gridloom.operators.days import Days
 from gridloom.operators.joins import look_up
 from gridloom.operators.marts import with_weather
 from gridloom.sources.tables import read_table
@@ -26,7 +27,7 @@ HISTORY_CHANGES = "incremental_history_changes"
 PUBLISHED_EXTRACTS = "published_extracts"
 EXTRACT_CHECKS = "extract_checks"
 
-_READING_COLUMNS = (*SERIES_DAY, "subba_name", "parent_name", "timezone", "value", "value_units", "fetched_at")
+_READING_COLUMNS = (*SERIES_DAY, *DESCRIPTIONS, "value", "value_units", "fetched_at")
 _HISTORY_COLUMNS = (*SERIES_DAY, GWH, *MEASURES)
 
 
@@ -66,9 +67,9 @@ def refresh_history_incrementally(
             HISTORY.append(release, with_weather(_in_gwh(earlier_records), cleaning.current_weather(earlier_weather)))
 
     landed_days = cleaning.dated(newer_records).select("period").union(newer_weather.select("period"))
-    months = HISTORY.parts_touched(warehouse, landed_days)
-    weather_now = cleaning.current_weather(weather.where(HISTORY.part().isin([int(month) for month in months])))
-    changes = _changed_rows(warehouse.read(HISTORY.name, months), _in_gwh(newer_records), weather_now)
+    days, months = Days.of(landed_days), HISTORY.parts_touched(warehouse, landed_days)
+    stored = days.keep(warehouse.read(HISTORY.name, months))
+    changes = _changed_rows(stored, _in_gwh(newer_records), cleaning.current_weather(days.keep(weather)))
     with warehouse.release() as release:
         logged = release.append(HISTORY_CHANGES, changes, months=F.collect_set(HISTORY.part()))
         changed_months = [str(month) for month in logged.metrics["months"]]
@@ -81,7 +82,8 @@ def publish_checked_extracts(spark: SparkSession, data_dir: str, warehouse: Ware
     """Stage and check the new extracts, and publish each parent's newest one that passes.
 
     A parent whose extract has unreadable days or repeated keys keeps its last good one, and holds up no other.
-    Returns the outcome of every check so far, with the run that readers saw after it.
+    Runs must land whole, since each is checked once. Returns the outcome of every check so far, with the run that
+    readers saw after it.
     """
     warehouse = warehouse or scratch_warehouse(spark)
     pending = after(read_table(spark, data_dir, "electricity_extracts"), last_finished(warehouse, PUBLISHED_EXTRACTS))

@@ -7,7 +7,7 @@ from gridloom.columns import MEASURES, PARENT_DAY, SERIES
 from gridloom.functions.calendar import month_of
 from gridloom.functions.labels import STANDARD_BANDS, WeatherBands
 from gridloom.functions.values import varies
-from gridloom.operators.joins import look_up, never_broadcast
+from gridloom.operators.joins import look_up, shuffled
 
 _FEWEST_DAYS_TO_CORRELATE = 3
 
@@ -57,7 +57,7 @@ def extreme_spells(loads: DataFrame, weather: DataFrame, bands: WeatherBands = S
     spell = F.date_sub("period", F.row_number().over(Window.partitionBy("parent").orderBy("period")))
     return (
         weather.where(bands.is_extreme())
-        .join(never_broadcast(totals), list(PARENT_DAY), "left")
+        .join(shuffled(totals), list(PARENT_DAY), "left")
         .withColumn("spell", spell)
         .groupBy("parent", "spell")
         .agg(

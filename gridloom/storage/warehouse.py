@@ -17,6 +17,7 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -224,4 +225,4 @@ class Release:
             return ({_UNSPLIT: folder} if observed["rows"] else {}), observed
         rows.withColumn(_PART, part).observe(observation, *aggregates).write.parquet(target, partitionBy=_PART)
         names = self.warehouse.folder.names(f"{folder}/{_PART}=*")
-        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}, observation.get
+        return {unquote(name.removeprefix(f"{_PART}=")): f"{folder}/{name}" for name in names}, observation.get

@@ -32,14 +32,15 @@ def apply_once(warehouse: Warehouse, name: str, stream: DataFrame, apply: Callab
     """Drain a stream, publishing each batch's tables together with its number.
 
     After a stop between publishing and its own checkpoint, Spark delivers the batch again; it is then skipped.
+    A stream that has lost its checkpoint numbers its batches anew, and is told apart by its id.
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        applied = warehouse.mark(name)
-        if applied is None or number > applied:
+        identity = [warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number]
+        if warehouse.mark(name) != identity:
             with warehouse.release() as release:
                 apply(release, batch)
-                release.mark(name, number)
+                release.mark(name, identity)
 
     drain(warehouse, name, stream, on_batch)
 

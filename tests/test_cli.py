@@ -1,15 +1,23 @@
 """The command line, and every job on tables in which nothing has landed."""
 
+from pathlib import Path
+
 import pytest
 
 from gridloom.cli import jobs, main
+from gridloom.columns import MEASURES
 from gridloom.storage import names
 from tests.landed import DAY, RUNS, land, reading
 
+RESULTS = Path(__file__).parents[1] / "docs" / "results.md"
+
 
 @pytest.mark.parametrize("name", jobs())
-def test_every_job_returns_no_rows_if_nothing_has_landed(spark, empty_dir, name):
-    assert jobs()[name](spark, empty_dir).collect() == []
+def test_before_anything_has_landed_a_job_returns_just_its_documented_columns(spark, empty_dir, name):
+    result = jobs()[name](spark, empty_dir)
+    (entry,) = (line for line in RESULTS.read_text().splitlines() if line.startswith(f"| `{name}` "))
+    assert entry.replace("*measures*", ", ".join(MEASURES)).endswith(f"| {', '.join(result.columns)} |")
+    assert result.collect() == []
 
 
 def test_the_help_says_what_each_job_does(capsys):

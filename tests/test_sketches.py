@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from gridloom.operators.ranking import order_statistic
 from gridloom.plans import accuracy, accuracy_sql, dashboard
+from gridloom.reports.feeds import coverage
 from gridloom.sources import current_sql
-from tests.compare import frame, sql_frame
+from gridloom.sources.tables import read_table
+from tests.compare import assert_same_rows, frame, sql_frame
 
 
 def assert_near_in_rank(row, values, percents, error):
@@ -55,6 +57,12 @@ def test_distinct_counts(spark, data_dir):
     assert ((result - expected).abs() <= np.maximum(0.05 * expected, 2)).all(axis=None)
 
 
+def test_repeating_and_reordering_records_changes_no_estimate(spark, sample_dir):
+    records = read_table(spark, sample_dir, "electricity_daily")
+    once, twice = (coverage(rows).drop("row_count") for rows in (records, records.union(records).repartition(5)))
+    assert_same_rows(twice, once)
+
+
 @pytest.mark.parametrize("percent", [5, 50, 95])
 def test_the_order_statistic_is_exact_in_large_and_small_groups(spark, percent):
     random = np.random.default_rng(percent)

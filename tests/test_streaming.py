@@ -1,5 +1,7 @@
 """Streams end with the same tables whatever the order of arrival, the batches and the stops on the way."""
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -71,6 +73,13 @@ def test_a_stream_can_start_before_anything_has_landed_and_keeps_its_quarantines
         assert sorted(row.response_id for row in warehouse.read(feeds.PREFIX + table).collect()) == expected
 
 
+def test_a_stream_that_lost_its_checkpoint_skips_nothing(spark, tmp_path, warehouse):
+    monitors.stream_feed_freshness(spark, land(tmp_path, electricity_daily=[reading()]), warehouse)
+    restored = shutil.copytree(warehouse.folder.root, tmp_path / "restored", ignore=shutil.ignore_patterns("streams"))
+    data_dir = land(tmp_path, electricity_daily=[reading(subba="Z2")])
+    assert monitors.stream_feed_freshness(spark, data_dir, Warehouse(spark, str(restored))).first().records == 2
+
+
 def test_a_forecast_without_days_still_beats_an_older_one_that_lands_later(spark, tmp_path, warehouse):
     newer = response(1, daily_body(), feed="forecast", fetched_at=RUNS[1])
     older = response(2, daily_body(weather()), feed="forecast")

@@ -86,6 +86,13 @@ def test_published_tables_can_be_queried_in_sql(spark, warehouse):
     assert spark.sql("SELECT * FROM narrow WHERE twice > 2").collect() == [(4,)]
 
 
+def test_one_pass_fills_several_tables_whatever_their_names(spark, warehouse):
+    tables = dict.fromkeys(["even", "odd=50%", "none"], ["id"])
+    with warehouse.release() as release:
+        release.split(spark.range(4), F.when(F.col("id") % 2 == 0, "even").otherwise("odd=50%"), tables)
+    assert [ids(warehouse.read(table)) for table in tables] == [[0, 2], [1, 3], []]
+
+
 def test_replaced_and_staged_folders_are_listed_as_unused(spark, warehouse):
     replaced = warehouse.replace("a", spark.range(1))
     with warehouse.release() as release:
