@@ -91,7 +91,9 @@ def publish_checked_extracts(spark: SparkSession, data_dir: str, warehouse: Ware
         staged = release.stage("staged_extracts", pending, last_run=F.max("run_at").cast("string"))
         checks = release.append(EXTRACT_CHECKS, extract_report(staged.rows)).rows
         going_live = checks.where("published").groupBy("parent").agg(F.max("run_at").alias("run_at"))
-        live = look_up(staged.rows, going_live, ["parent", "run_at"], "left_semi")
+        # Only failing extracts have copies, but these must not pile up in one task of the join that removes them.
+        candidates = staged.rows.where(F.col("run_at") >= going_live.select(F.min("run_at")).scalar()).distinct()
+        live = look_up(candidates, going_live, ["parent", "run_at"], "left_semi")
         if (published := warehouse.find(PUBLISHED_EXTRACTS)) is not None:
             live = live.unionByName(look_up(published, going_live.select("parent"), ["parent"], "left_anti"))
         if staged.count:

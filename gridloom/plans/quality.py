@@ -3,7 +3,7 @@
 Pass a report that has a `passed` column to `gridloom.operators.checks.require_passed` to stop on its failures.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom.columns import PARENT_DAY, SERIES_DAY
@@ -11,7 +11,6 @@ from gridloom.functions.calendar import GRID_ZONE_NAME, local_day
 from gridloom.operators.checks import not_null_report, readable_period_report
 from gridloom.operators.days import Days
 from gridloom.operators.hourly import daily_sums
-from gridloom.operators.joins import look_up
 from gridloom.operators.unions import union_all
 from gridloom.reports import faults, feeds
 from gridloom.sources import current
@@ -36,11 +35,12 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     electricity, weather, forecasts = (
         read_table(spark, data_dir, table) for table in ("electricity_daily", "weather_daily", "weather_forecasts")
     )
-    newest = look_up(forecasts, forecasts.groupBy("parent").agg(F.max("run_at").alias("run_at")), ["parent", "run_at"])
+    runs = feeds.landings(forecasts, PARENT_DAY, "run_at")
+    newest = runs.withColumn("newest", F.max("landed").over(Window.partitionBy("parent"))).where("landed = newest")
     reports = [
-        feeds.repeated_landings("electricity_daily", electricity, SERIES_DAY, "fetched_at"),
-        feeds.repeated_landings("weather_daily", weather, PARENT_DAY, "fetched_at"),
-        feeds.repeated_landings("weather_forecasts", newest, PARENT_DAY, "run_at"),
+        feeds.repeated_landings("electricity_daily", feeds.landings(electricity, SERIES_DAY, "fetched_at")),
+        feeds.repeated_landings("weather_daily", feeds.landings(weather, PARENT_DAY, "fetched_at")),
+        feeds.repeated_landings("weather_forecasts", newest.drop("newest")),
     ]
     return union_all(reports).select("table_name", *SERIES_DAY, "row_count", "landings")
 

@@ -140,7 +140,7 @@ def _displaced(predictions: DataFrame, counted: DataFrame) -> DataFrame:
     """The predictions in whose place their run counted another figure."""
     rivals = counted.where(lead_days() >= predictions.select(F.min(lead_days())).scalar())
     winners = rivals.select(*_RUN_KEY, F.struct(*_PRECEDENCE).alias("winner"))
-    return look_up(predictions, winners, _RUN_KEY, "left_semi", differs(F.struct(*_PRECEDENCE), "winner")).distinct()
+    return look_up(predictions.distinct(), winners, _RUN_KEY, "left_semi", differs(F.struct(*_PRECEDENCE), "winner"))
 
 
 def _catch_up(

@@ -9,7 +9,6 @@ from gridloom.columns import GWH, SERIES, SERIES_DAY
 from gridloom.functions.calendar import day_of, is_late, iso_date, month_of
 from gridloom.functions.labels import ACTUAL, PREDICTED, origin_flag
 from gridloom.functions.values import finite, to_gwh, varies
-from gridloom.operators.checks import repeated_keys
 from gridloom.operators.cleaning import dated
 
 # A daily figure may differ from the sum of its hours by one part in this many.
@@ -58,23 +57,35 @@ def coverage(records: DataFrame) -> DataFrame:
     )
 
 
-def repeated_landings(table: str, rows: DataFrame, key: Sequence[str], landed: str) -> DataFrame:
-    """The keys that a table holds more than once. One `landings` means mere copies, more mean restatements."""
-    repeated = repeated_keys(rows, key, F.count_distinct(landed).alias("landings"))
-    return repeated.withColumns({"table_name": F.lit(table), "period": F.col("period").cast("string")})
+def landings(rows: DataFrame, key: Sequence[str], landed: str) -> DataFrame:
+    """One row per key and time at which it `landed`, with the number of its `copies`."""
+    return rows.groupBy(*key, F.col(landed).alias("landed")).agg(F.count("*").alias("copies"))
+
+
+def repeated_landings(table: str, key_landings: DataFrame) -> DataFrame:
+    """The keys that a table holds more than once. One of `landings` means mere copies, more mean restatements."""
+    return (
+        key_landings.groupBy(*key_landings.drop("landed", "copies").columns)
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("landings"))
+        .where(F.col("row_count") > 1)
+        .withColumns({"table_name": F.lit(table), "period": F.col("period").cast("string")})
+    )
 
 
 def repeated_ids(union: DataFrame) -> DataFrame:
     """The ids that the union holds more than once, with the number and the greatest of their figures by origin."""
     actual, predicted = origin_flag() == ACTUAL, origin_flag() == PREDICTED
-    return repeated_keys(
-        union.where(F.col("unique_id").isNotNull()),
-        ["parent", "unique_id"],
-        F.count_if(actual).alias("actual_rows"),
-        F.count_if(predicted).alias("predicted_rows"),
-        F.max(F.when(actual, F.col(GWH))).alias("actual_gwh"),
-        F.max(F.when(predicted, F.col(GWH))).alias("predicted_gwh"),
-    ).drop("row_count")
+    return (
+        union.where(F.col("unique_id").isNotNull())
+        .groupBy("parent", "unique_id")
+        .agg(
+            F.count_if(actual).alias("actual_rows"),
+            F.count_if(predicted).alias("predicted_rows"),
+            F.max(F.when(actual, F.col(GWH))).alias("actual_gwh"),
+            F.max(F.when(predicted, F.col(GWH))).alias("predicted_gwh"),
+        )
+        .where(F.col("actual_rows") + F.col("predicted_rows") > 1)
+    )
 
 
 def restatements(records: DataFrame) -> DataFrame:
