@@ -14,7 +14,7 @@ MONTHS = 12
 
 # Rounding makes equal shapes equal whatever the size of their series and the order in which they were summed.
 _DECIMALS = 12
-_SHAPES_PER_PARTITION = 250_000
+_SHAPES_PER_PARTITION = 50_000
 _SEEDS = range(10)
 _MAX_ITERATIONS = 100
 _TOLERANCE = 1e-6

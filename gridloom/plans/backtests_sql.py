@@ -1,6 +1,12 @@
-"""DuckDB SQL for the backtest that needs no fitted model."""
+"""DuckDB SQL for those parts of the backtests that need no fitted model."""
 
-from gridloom.sources.current_sql import LOADS
+from gridloom.sources.current_sql import LOADS, SIX_MEASURES, history
+
+_BY_FIRST_RUN = "fetched_at <= (SELECT min(run_at) FROM service_forecasts)"
+
+DAYS_KNOWN_AT_FIRST_RUN = f"""
+SELECT parent, subba, electricity_value_gwh AS gwh, {SIX_MEASURES} FROM ({history(_BY_FIRST_RUN)})
+"""
 
 SEASONAL_NAIVE_ERRORS = f"""
 WITH loads AS (

@@ -1,7 +1,7 @@
-"""DuckDB SQL for the dashboard's exact figures."""
+"""DuckDB SQL for the dashboard's figures."""
 
 from gridloom.plans.marts_sql import FINAL_MART
-from gridloom.sources.current_sql import ISSUED_PREDICTIONS, LOADS, WEATHER
+from gridloom.sources.current_sql import DATED_RECORDS, ISSUED_PREDICTIONS, LOADS, WEATHER
 
 DAILY_TIMELINE = f"""
 SELECT parent, period, actual_predicted_flag, count(DISTINCT subba) AS sub_areas,
@@ -62,3 +62,13 @@ FROM means m
 LEFT JOIN loads w ON w.parent = m.parent AND w.subba = m.subba AND w.period = m.period - 7
 LEFT JOIN loads y ON y.parent = m.parent AND y.subba = m.subba AND y.period = m.period - 364
 """
+
+EXACT_COVERAGE = f"""
+SELECT span, count(*) AS row_count, count(DISTINCT (parent, subba)) AS series,
+       count(DISTINCT (parent, subba, period)) AS day_keys
+FROM (
+    SELECT *, unnest([strftime(period, '%Y-%m'), strftime(period, '%Y'), 'all']) AS span
+    FROM ({DATED_RECORDS}) WHERE value IS NOT NULL
+)
+GROUP BY span
+"""

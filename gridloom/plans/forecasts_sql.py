@@ -53,3 +53,8 @@ SELECT parent, subba, period, days, intercept + slope * avg_temperature AS forec
        forecast - 1.96 * sigma AS lower_bound, forecast + 1.96 * sigma AS upper_bound
 FROM ({TEMPERATURE_LINES}) JOIN ({FORECAST_DAYS}) USING (parent)
 """
+
+HEATING_SERIES = f"""
+SELECT parent, subba FROM ({TRAINING_DAYS}) WHERE avg_temperature < 10
+GROUP BY ALL HAVING count(*) >= 28 AND corr(gwh, avg_temperature) < -0.5
+"""

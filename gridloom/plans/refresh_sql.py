@@ -1,9 +1,14 @@
-"""DuckDB SQL for the number of rows that one daily run stores."""
+"""DuckDB SQL for what one daily run stores, apart from the figures of its predictions."""
 
 from gridloom.plans.feeds_sql import FORECAST_WEATHER, PAST_WEATHER
-from gridloom.sources.current_sql import each_measure
+from gridloom.sources.current_sql import SIX_MEASURES, each_measure
 from gridloom.streaming.feeds_sql import NEWEST_ELECTRICITY
 
+ACTUALS = f"""
+SELECT parent, subba, period, value / 1000 AS electricity_value_gwh, {SIX_MEASURES}
+FROM ({NEWEST_ELECTRICITY}) LEFT JOIN ({PAST_WEATHER}) USING (parent, period)
+"""
+
 STORED_ROW_COUNTS = f"""
 WITH actuals AS MATERIALIZED ({NEWEST_ELECTRICITY}),
 past AS MATERIALIZED ({PAST_WEATHER}),

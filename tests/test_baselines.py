@@ -66,10 +66,10 @@ def huber_loss(residuals, knee):
 
 def test_degree_day_fits_reach_the_least_loss(spark, data_dir):
     fits = frame(weather_effects.fit_robust_degree_days(spark, data_dir)).set_index(list(SERIES))
-    usable = f"SELECT * FROM ({current_sql.LOADS_WITH_WEATHER}) WHERE avg_temperature IS NOT NULL"
+    usable = sql_frame(data_dir, current_sql.LOADS_WITH_WEATHER).dropna(subset="avg_temperature")
     series = {
         key: days
-        for key, days in each_series(data_dir, usable)
+        for key, days in usable.groupby(list(SERIES))
         if len(days) >= 28 and days.gwh.nunique() > 1 and days.gwh.median() > 0
     }
     assert fits.days.to_dict() == {key: len(days) for key, days in series.items()}
@@ -87,7 +87,8 @@ def test_degree_day_fits_reach_the_least_loss(spark, data_dir):
 
 
 def test_every_shape_lies_nearest_to_the_centre_of_its_own_cluster(spark, data_dir):
-    loads = sql_frame(data_dir, f"SELECT *, month(period) AS month FROM ({current_sql.LOADS})")
+    loads = sql_frame(data_dir, current_sql.LOADS)
+    loads["month"] = [day.month for day in loads.period]
     means = loads.pivot_table("gwh", list(SERIES), "month").dropna()
     shapes = means.div(means.mean(axis=1), axis=0)[means.mean(axis=1) > 0]
 

@@ -9,7 +9,7 @@ import pytest
 from gridloom.columns import BOUNDS, MEASURES, SERIES, SERIES_DAY
 from gridloom.forecasting.demand_model import CONTRIBUTIONS
 from gridloom.forecasting.stored import StoredModels
-from gridloom.plans import accuracy_sql, backtests, forecasts, forecasts_sql
+from gridloom.plans import accuracy_sql, backtests, backtests_sql, forecasts, forecasts_sql
 from gridloom.sources import current_sql
 from tests.compare import assert_same_rows, frame, sql_frame
 from tests.landed import RUNS, land, reading, weather
@@ -144,12 +144,7 @@ def test_scenarios_shift_every_forecast_day_that_has_all_measures(spark, data_di
 
 
 def test_model_and_service_are_scored_on_the_same_predictions(spark, data_dir):
-    by_first_run = "fetched_at <= (SELECT min(run_at) FROM service_forecasts)"
-    known = f"""
-    SELECT parent, subba, value AS gwh, {current_sql.SIX_MEASURES}
-    FROM ({current_sql.readings(by_first_run)}) JOIN ({current_sql.weather(by_first_run)}) USING (parent, period)
-    """
-    fitted = fittable(sql_frame(data_dir, known).dropna())[KEY].drop_duplicates()
+    fitted = fittable(sql_frame(data_dir, backtests_sql.DAYS_KNOWN_AT_FIRST_RUN).dropna())[KEY].drop_duplicates()
     issued = sql_frame(data_dir, accuracy_sql.PREDICTIONS_WITH_ACTUALS).merge(fitted)
     errors = issued.merge(sql_frame(data_dir, current_sql.FORECAST_RUNS)).groupby("lead_days", as_index=False).error_gwh
     scores = frame(backtests.model_versus_service(spark, data_dir)).query("level == 'all'")
@@ -191,11 +186,8 @@ class TestAccuracyOnTheSample:
         assert overall.model_coverage.between(0.9, 0.99).all()
 
     def test_colder_weather_raises_the_use_of_series_that_heat(self, spark, sample_dir):
-        heating = f"""
-        SELECT parent, subba FROM ({current_sql.TRAINING_DAYS}) WHERE avg_temperature < 10
-        GROUP BY ALL HAVING count(*) >= 28 AND corr(gwh, avg_temperature) < -0.5
-        """
-        scenarios = frame(forecasts.weather_scenario_forecast(spark, sample_dir)).merge(sql_frame(sample_dir, heating))
+        heating = sql_frame(sample_dir, forecasts_sql.HEATING_SERIES)
+        scenarios = frame(forecasts.weather_scenario_forecast(spark, sample_dir)).merge(heating)
         cold = scenarios[scenarios.avg_temperature - scenarios["shift"] < 5]
         by_shift = cold.pivot(index=list(SERIES_DAY), columns="shift", values="forecast")
         assert (by_shift[-5] > by_shift[5]).mean() >= 0.8

@@ -5,24 +5,18 @@ from pyspark.sql import functions as F
 
 from gridloom.columns import BOUNDS, GWH, MEASURES, SERIES, SERIES_DAY
 from gridloom.operators.checks import CheckFailed
-from gridloom.plans import feeds_sql
+from gridloom.plans import feeds_sql, refresh_sql
 from gridloom.plans.refresh import MAIN_TABLES, MART_SNAPSHOT, MODELS, SNAPSHOTS, DailyRun, daily_refresh
 from gridloom.plans.replay import replay_daily_refreshes
-from gridloom.sources.current_sql import SIX_MEASURES
 from gridloom.storage import names
 from gridloom.storage.scratch import scratch_warehouse
 from gridloom.storage.warehouse import Warehouse
-from gridloom.streaming.feeds_sql import NEWEST_ELECTRICITY
 from gridloom.streaming.refresh import stream_daily_refresh
 from tests.compare import assert_same_rows, frame, run_sql, sql_frame
 from tests.landed import RUNS, land
 from tests.odd_tables import odd_tables
 
 ODD_RUNS = RUNS[:4]
-ACTUALS = f"""
-SELECT parent, subba, period, value / 1000 AS {GWH}, {SIX_MEASURES}
-FROM ({NEWEST_ELECTRICITY}) LEFT JOIN ({feeds_sql.PAST_WEATHER}) USING (parent, period)
-"""
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +30,7 @@ def day_by_day(spark, odd_dir):
 
 def test_the_mart_holds_all_actuals_and_a_prediction_for_each_fitted_day(spark, data_dir, warehouse):
     mart = daily_refresh(spark, data_dir, warehouse)
-    actuals = run_sql(data_dir, ACTUALS)
+    actuals = run_sql(data_dir, refresh_sql.ACTUALS)
     assert_same_rows(mart.where("actual_predicted_flag = 'Actual'").select(*actuals.column_names), actuals)
 
     loads = actuals.to_pandas().dropna().sort_values("period").groupby(list(SERIES))[GWH]

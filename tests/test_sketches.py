@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridloom.operators.ranking import order_statistic
-from gridloom.plans import accuracy, accuracy_sql, dashboard
+from gridloom.plans import accuracy, accuracy_sql, dashboard, dashboard_sql
 from gridloom.reports.feeds import coverage
 from gridloom.sources import current_sql
 from gridloom.sources.tables import read_table
@@ -23,7 +23,8 @@ def assert_near_in_rank(row, values, percents, error):
 
 
 def test_load_quantiles(spark, data_dir):
-    loads = sql_frame(data_dir, f"SELECT *, year(period) AS year FROM ({current_sql.LOADS})")
+    loads = sql_frame(data_dir, current_sql.LOADS)
+    loads["year"] = [day.year for day in loads.period]
     groups = {("parent", *key): rows.gwh for key, rows in loads.groupby(["parent", "year"])}
     groups |= {("all", None, year): rows.gwh for year, rows in loads.groupby("year")}
     result = {row[:3]: row for row in dashboard.approx_load_quantiles(spark, data_dir).collect()}
@@ -42,16 +43,7 @@ def test_error_quantiles(spark, data_dir):
 
 
 def test_distinct_counts(spark, data_dir):
-    exact = f"""
-    SELECT span, count(*) AS row_count, count(DISTINCT (parent, subba)) AS series,
-           count(DISTINCT (parent, subba, period)) AS day_keys
-    FROM (
-        SELECT *, unnest([strftime(period, '%Y-%m'), strftime(period, '%Y'), 'all']) AS span
-        FROM ({current_sql.DATED_RECORDS}) WHERE value IS NOT NULL
-    )
-    GROUP BY span
-    """
-    expected = sql_frame(data_dir, exact).set_index("span").sort_index()
+    expected = sql_frame(data_dir, dashboard_sql.EXACT_COVERAGE).set_index("span").sort_index()
     result = frame(dashboard.approx_reporting_series(spark, data_dir)).set_index("span").sort_index()
     pd.testing.assert_series_equal(result.row_count, expected.row_count)
     assert ((result - expected).abs() <= np.maximum(0.05 * expected, 2)).all(axis=None)
