@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.calendar import first_run_since, instants, run_after
 from gridloom.functions.values import any_of, differs
+from gridloom.operators.days import Days
 from gridloom.operators.latest import latest
 
 
@@ -66,6 +67,18 @@ def merge_versions(spans: DataFrame, rule: VersionRule) -> DataFrame:
     return marked.where("opens").withColumn("valid_to", valid_to).select(*spans.columns)
 
 
+def changed_days(before: DataFrame, after: DataFrame, rule: VersionRule) -> Days:
+    """The days on which two states of a table differ in their keys or compared columns, found without moving rows.
+
+    The 64-bit hashes of the rows that both states hold cancel out, so a day is left with a digest only if it changed.
+    """
+    # Hashing skips nulls, so their places are hashed as well.
+    digest = F.xxhash64(*rule.key, *rule.compared, *map(F.isnull, rule.compared)).alias("digest")
+    old, new = (rows.select("period", digest, F.lit(sign).alias("growth")) for rows, sign in ((before, -1), (after, 1)))
+    days = old.union(new).groupBy("period").agg(F.bit_xor("digest").alias("digest"), F.sum("growth").alias("growth"))
+    return Days.of(days.where("digest != 0 OR growth != 0"))
+
+
 def in_force(moment: Column) -> Column:
     """Whether the row's span holds at that moment."""
     return (F.col("valid_from") <= moment) & (F.isnull("valid_to") | (moment < F.col("valid_to")))

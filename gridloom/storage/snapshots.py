@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.calendar import instant
-from gridloom.operators.versions import VersionRule, merge_versions
+from gridloom.operators.days import ALL_DAYS
+from gridloom.operators.versions import VersionRule, changed_days, merge_versions
 from gridloom.storage.runs import finish, is_finished
 from gridloom.storage.warehouse import Release
 
@@ -20,7 +21,7 @@ CLOSED = "closed"
 class Snapshot:
     """A version history in two parts: open versions, which each merge rewrites, and closed ones, which it adds to.
 
-    The mark of the same name holds the last run merged.
+    Its key includes `period`. The mark of the same name holds the last run merged.
     """
 
     name: str
@@ -31,14 +32,19 @@ class Snapshot:
         pending = [run for run in runs if not is_finished(release.warehouse, self.name, run)]
         if not pending:
             return
-        first = instant(pending[0])
         if len(pending) < len(runs):
+            first = instant(pending[0])
             still_valid = spans.where(F.isnull("valid_to") | (F.col("valid_to") > first))
             spans = still_valid.withColumn("valid_from", F.greatest("valid_from", first))
 
-        if (open_versions := release.warehouse.find(self.name, [OPEN])) is not None:
-            versions = merge_versions(spans.unionByName(open_versions.withColumn("valid_to", first)), self.rule)
-        else:
-            versions = merge_versions(spans, self.rule) if len(pending) > 1 else spans
+        versions = self._merged(release.warehouse.find(self.name, [OPEN]), spans, pending)
         release.replace_parts(self.name, versions, F.nvl2("valid_to", F.lit(CLOSED), F.lit(OPEN)), [OPEN])
         finish(release, self.name, pending[-1])
+
+    def _merged(self, open_versions: DataFrame | None, spans: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+        if open_versions is None:
+            return merge_versions(spans, self.rule) if len(runs) > 1 else spans
+        # A daily run delivers years of history and changes a few weeks. The other days need no shuffle.
+        days = changed_days(open_versions, spans, self.rule) if len(runs) == 1 else ALL_DAYS
+        until_now = open_versions.withColumn("valid_to", instant(runs[0]))
+        return merge_versions(days.keep(spans.unionByName(until_now)), self.rule).unionByName(days.drop(open_versions))

@@ -1,11 +1,12 @@
 """Stored version histories, against a merge that goes run by run in plain Python."""
 
+from datetime import timedelta
 from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
 
-from gridloom.operators.versions import VersionRule, as_of, run_spans
+from gridloom.operators.versions import VersionRule, as_of, changed_days, run_spans
 from gridloom.plans import snapshots, snapshots_sql
 from gridloom.storage.runs import of_runs, pending_runs
 from gridloom.storage.snapshots import CLOSED, Snapshot
@@ -13,13 +14,15 @@ from tests.compare import assert_same_rows, run_sql
 from tests.landed import DAY, RUNS, land, prediction, reading
 from tests.odd_tables import odd_tables
 
-SOURCE = "key int, value double, note int, run_at timestamp_ntz"
+SOURCE = "period date, value double, note int, run_at timestamp_ntz"
+HISTORY = Snapshot("history", VersionRule(("period",), ("value",)))
 
 
 @pytest.fixture(scope="module")
 def delivered():
     random = Random(1)
-    rows = [(key, random.choice([None, 1.0, 1.0, 2.0]), random.randrange(99), run) for run in RUNS for key in range(30)]
+    days = [DAY - timedelta(age) for age in range(30)]
+    rows = [(day, random.choice([None, 1.0, 1.0, 2.0]), random.randrange(99), run) for run in RUNS for day in days]
     return [row for row in rows if random.random() < 0.8]
 
 
@@ -43,7 +46,7 @@ def merge(warehouse, snapshot, source, runs):
 @pytest.mark.parametrize("close_vanished", [True, False])
 @pytest.mark.parametrize("per_pass", [1, 5, 14])
 def test_the_history_is_the_same_however_runs_are_grouped(spark, warehouse, delivered, per_pass, close_vanished):
-    snapshot = Snapshot("history", VersionRule(("key",), ("value",), close_vanished))
+    snapshot = Snapshot("history", VersionRule(("period",), ("value",), close_vanished))
     source = spark.createDataFrame(delivered, SOURCE)
     for runs in pending_runs(warehouse, snapshot.name, source, per_pass):
         merge(warehouse, snapshot, source, runs)
@@ -52,26 +55,42 @@ def test_the_history_is_the_same_however_runs_are_grouped(spark, warehouse, deli
 
 
 def test_merged_runs_are_skipped_and_closed_versions_never_rewritten(spark, warehouse, delivered):
-    snapshot, source = Snapshot("history", VersionRule(("key",), ("value",))), spark.createDataFrame(delivered, SOURCE)
-    files = merge(warehouse, snapshot, source, RUNS[:6]).inputFiles()
-    closed_files = warehouse.read(snapshot.name, [CLOSED]).inputFiles()
-    assert set(merge(warehouse, snapshot, source, RUNS[2:4]).inputFiles()) == set(files)
-    history = merge(warehouse, snapshot, source, RUNS[3:])
+    source = spark.createDataFrame(delivered, SOURCE)
+    files = merge(warehouse, HISTORY, source, RUNS[:6]).inputFiles()
+    closed_files = warehouse.read(HISTORY.name, [CLOSED]).inputFiles()
+    assert set(merge(warehouse, HISTORY, source, RUNS[2:4]).inputFiles()) == set(files)
+    history = merge(warehouse, HISTORY, source, RUNS[3:])
     assert set(map(tuple, history.collect())) == merged_run_by_run(delivered, close_vanished=True)
     assert set(closed_files) < set(history.inputFiles())
 
 
+def test_only_the_days_that_differ_count_as_changed(spark):
+    before = [("a", 1.0, None, 0), ("b", 2.0, None, 0)]
+    cases = {
+        "2024-01-01": [("b", 2.0, None, 0), ("a", 1.0, None, 9)],
+        "2024-01-02": [("a", 2.0, None, 0), ("b", 1.0, None, 0)],
+        "2024-01-03": [("a", None, 1.0, 0), before[1]],
+        "2024-01-04": [("c", 1.0, None, 0), before[1]],
+        "2024-01-05": before * 3,
+        "2024-01-06": [],
+    }
+    schema = "period string, subba string, x double, y double, note int"
+    old = spark.createDataFrame([(day, *row) for day in cases for row in before], schema)
+    new = spark.createDataFrame([(day, *row) for day, rows in cases.items() for row in rows], schema)
+    assert changed_days(old, new, VersionRule(("period", "subba"), ("x", "y"))).listed == tuple(cases)[1:]
+
+
 def test_a_run_with_a_repeated_key_is_refused(spark, warehouse, delivered):
     source = spark.createDataFrame([*delivered, delivered[-1]], SOURCE)
     with pytest.raises(PySparkException, match="several rows for the key"):
-        merge(warehouse, Snapshot("history", VersionRule(("key",), ("value",))), source, RUNS)
+        merge(warehouse, HISTORY, source, RUNS)
     assert warehouse.tables() == []
 
 
 def test_the_history_as_of_a_run_is_that_run(spark, warehouse, delivered):
-    snapshot, source = Snapshot("history", VersionRule(("key",), ("value",))), spark.createDataFrame(delivered, SOURCE)
-    states = as_of(merge(warehouse, snapshot, source, RUNS), RUNS).withColumnRenamed("as_of", "run_at")
-    assert_same_rows(states.select("key", "value", "run_at"), source.drop("note"))
+    source = spark.createDataFrame(delivered, SOURCE)
+    states = as_of(merge(warehouse, HISTORY, source, RUNS), RUNS).withColumnRenamed("as_of", "run_at")
+    assert_same_rows(states.select("period", "value", "run_at"), source.drop("note"))
 
 
 @pytest.mark.parametrize(
