@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.columns import MEASURES
+from gridloom.storage.files import Folder
 
 _RECORD = (
     "period string, subba string, subba_name string, parent string, parent_name string, timezone string,"
@@ -39,5 +40,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream refuses a plain path to a single file, but takes a pattern that matches a file or a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    landed, table = Folder(spark, data_dir), f"{name}.parquet"
+    # A file stream refuses a plain path to a single file, but takes a pattern that matches it.
+    return reader.parquet(landed.path("{" + table + "}" if landed.is_file(table) else table))

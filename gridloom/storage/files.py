@@ -24,6 +24,9 @@ class Folder:
         matches = self._matches(pattern)
         return matches[-1].getPath().getName() if len(matches) else None
 
+    def is_file(self, name: str) -> bool:
+        return self._files.isFile(self._locate(name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
         try:
