@@ -67,4 +67,5 @@ def quoted(code: Column | str) -> Column:
 
 
 def unquoted(series: Column | str) -> Column:
-    return F.replace(series, F.lit('"'))
+    """The sub-area code in a forecast table's series, which may be text or a variant."""
+    return F.replace(as_column(series).cast("string"), F.lit('"'))

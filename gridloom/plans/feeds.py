@@ -21,14 +21,20 @@ from gridloom.storage.warehouse import Warehouse
 
 
 def load_electricity_feed(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    start: date = HISTORY_START,
+    strict: bool = False,
 ) -> DataFrame:
     """Replace the raw table of electricity records with those of all usable responses, repeats included.
 
-    Unusable responses and records go to quarantine tables; with `strict`, any of them stops the load instead.
+    A record's day must lie from `start` through the day of its fetch. Unusable responses and records go to
+    quarantine tables; with `strict`, any of them stops the load instead.
     """
     with (warehouse or scratch_warehouse(spark)).release() as release:
-        return Landing(release, strict=strict).electricity(read_table(spark, data_dir, "electricity_responses"))
+        return Landing(release, strict=strict).electricity(read_table(spark, data_dir, "electricity_responses"), start)
 
 
 def load_past_weather_feed(
@@ -42,13 +48,21 @@ def load_past_weather_feed(
 
 
 def load_forecast_weather_feed(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    horizon_days: int | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Replace the raw forecast-weather table with the days of each parent's newest usable forecast."""
+    """Replace the raw forecast-weather table with the days of each parent's newest usable forecast.
+
+    All of its days are loaded unless `horizon_days` is given.
+    """
     with (warehouse or scratch_warehouse(spark)).release() as release:
         responses = weather_feed.forecast_responses(read_table(spark, data_dir, "weather_responses"))
         usable = Landing(release, "forecast_", strict=strict).weather(responses)
-        return release.replace(names.RAW_FORECAST_WEATHER, weather_feed.forecast_days(usable)).rows
+        return release.replace(names.RAW_FORECAST_WEATHER, weather_feed.forecast_days(usable, horizon_days)).rows
 
 
 def audit_electricity_responses(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.columns import HISTORY_START
 from gridloom.operators.checks import CheckFailed
 from gridloom.sources import electricity_feed, weather_feed
 from gridloom.sources.responses import RESPONSE_ORDER, is_ok
@@ -34,7 +36,7 @@ class Landing:
     append: bool = False
     strict: bool = False
 
-    def electricity(self, responses: DataFrame) -> DataFrame:
+    def electricity(self, responses: DataFrame, start: date = HISTORY_START) -> DataFrame:
         """Write the usable records, which are returned, and the quarantines of responses and of records."""
         tables = {
             ELECTRICITY_RECORDS: ("response_id", "position", *electricity_feed.RECORD_COLUMNS, "fetched_at"),
@@ -46,7 +48,7 @@ class Landing:
             .when(F.col("reason").isNotNull(), REJECTED_RECORDS)
             .otherwise(ELECTRICITY_RECORDS)
         )
-        records = electricity_feed.judge_records(electricity_feed.judge_responses(responses))
+        records = electricity_feed.judge_records(electricity_feed.judge_responses(responses), start)
         return self._sort_out(records, destination, tables)
 
     def weather(self, responses: DataFrame) -> DataFrame:

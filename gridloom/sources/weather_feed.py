@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.columns import MEASURES, PARENT_DAY
-from gridloom.functions.calendar import iso_date
+from gridloom.functions.calendar import iso_date, lead_days
 from gridloom.functions.documents import json_object
 from gridloom.functions.values import all_of, any_of, finite, with_value
 from gridloom.operators.latest import latest
@@ -80,9 +80,10 @@ def past_days(usable: DataFrame) -> DataFrame:
     return newest_days(past_responses(usable))
 
 
-def forecast_days(usable: DataFrame) -> DataFrame:
-    """One row per parent and day of its newest forecast."""
-    return newest_days(newest_forecast_responses(usable))
+def forecast_days(usable: DataFrame, horizon_days: int | None = None) -> DataFrame:
+    """One row per parent and day of its newest forecast; with a horizon, only that many days from its fetch on."""
+    days = newest_days(newest_forecast_responses(usable).withColumn("run_at", F.col("fetched_at")), "run_at")
+    return (days if horizon_days is None else days.where(lead_days().between(0, horizon_days - 1))).drop("run_at")
 
 
 def _daily(measure_type: str) -> Column:

@@ -121,6 +121,19 @@ def test_past_days_add_up_but_a_forecast_replaces_the_last(spark, tmp_path, ware
     assert by_response(warehouse.read(table), "response_id", "period", "avg_temperature") == expected
 
 
+def test_the_first_day_and_the_horizon_can_be_chosen(spark, tmp_path):
+    days = [RUNS[0].date() + timedelta(lead) for lead in (-1, 0, 1, 2)]
+    data_dir = land(
+        tmp_path,
+        electricity_responses=[response(1, records_body(*map(record, days)))],
+        weather_responses=[response(1, daily_body(*map(weather, days)), feed="forecast")],
+    )
+    records = feeds.load_electricity_feed(spark, data_dir, start=days[1])
+    forecast = feeds.load_forecast_weather_feed(spark, data_dir, horizon_days=2)
+    assert [row.period for row in records.collect()] == [str(days[1])]
+    assert sorted(row.period for row in forecast.collect()) == days[1:3]
+
+
 def test_the_cap_cuts_through_a_day_and_counts_what_it_drops(spark, tmp_path):
     rows = [reading(DAY - timedelta(age), subba=subba) for age in range(4) for subba in "cab"]
     rows += [reading(parent="small"), reading(NEXT_DAY, timezone="Eastern")]

@@ -64,6 +64,7 @@ def test_an_id_needs_both_of_its_parts(assert_maps):
 
 def test_all_double_quotes_leave_a_series(assert_maps):
     assert_maps("series string", unquoted("series"), {'"Z1"': "Z1", "Z1": "Z1", '"Z"1 "': "Z1 "})
+    assert_maps("series string", unquoted(F.parse_json("series")), {'"Z1"': "Z1", "101": "101"})
 
 
 def test_local_days_follow_the_clock_changes(assert_maps):
