@@ -97,8 +97,6 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif kind in _FROM_TEXT:
-        several = get_origin(annotation) is Sequence
-        shown = " ".join(map(str, parameter.default)) if several else parameter.default
-        command.add_argument(
-            flag, type=_FROM_TEXT[kind], nargs="+" if several else None, default=parameter.default, help=f"({shown})"
-        )
+        nargs = "+" if get_origin(annotation) is Sequence else None
+        note = f"default: {' '.join(map(str, parameter.default)) if nargs else parameter.default}"
+        command.add_argument(flag, type=_FROM_TEXT[kind], nargs=nargs, default=parameter.default, help=note)

@@ -90,6 +90,13 @@ def with_prediction(cases: DataFrame, level: float = DEFAULT_LEVEL) -> DataFrame
     return _with_band(cases.withColumns({"forecast": expected_load(), "sigma": sigma}), level)
 
 
+def with_estimate(cases: DataFrame, level: float = DEFAULT_LEVEL) -> DataFrame:
+    """Past cases, whose weather was observed, with the `forecast` at the level of their time and its band."""
+    shift_to_come = F.when(F.col("period") < F.col("shift_day"), F.col("shift_gwh")).otherwise(0.0)
+    sigma = F.nvl2("avg_temperature", "sigma", F.hypot("sigma", "baseline_mae"))
+    return _with_band(cases.withColumns({"forecast": expected_load() - shift_to_come, "sigma": sigma}), level)
+
+
 def with_contributions(cases: DataFrame) -> DataFrame:
     """The cases with the `CONTRIBUTIONS` that add up to their prediction."""
     parts, start = {}, 1

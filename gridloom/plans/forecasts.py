@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.columns import SERIES, SERIES_DAY
+from gridloom.columns import BOUNDS, SERIES, SERIES_DAY
 from gridloom.forecasting import baselines, demand_model, sensitivity, training
 from gridloom.forecasting.demand_model import CONTRIBUTIONS, DEFAULT_LEVEL
 from gridloom.forecasting.stored import DEFAULT_NAME, StoredModels
 from gridloom.functions.accuracy import Z_95, banded
 from gridloom.operators.joins import look_up
+from gridloom.operators.marts import with_weather
+from gridloom.reports import faults
 from gridloom.sources import current
 from gridloom.storage import names
 from gridloom.storage.scratch import scratch_warehouse
@@ -86,6 +88,16 @@ def weather_normalised_demand(
     return sensitivity.normalised_months(current.read_training_days(spark, data_dir), models)
 
 
+def estimate_missing_loads(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, name: str = DEFAULT_NAME
+) -> DataFrame:
+    """Estimate the use on each missing day inside a fitted series, so that outages of the feed do not lower totals."""
+    models = _stored_models(data_dir, warehouse or scratch_warehouse(spark), name)
+    missing = faults.missing_days(current.read_readings(spark, data_dir))
+    cases = look_up(with_weather(missing, current.read_weather(spark, data_dir)), models, SERIES)
+    return demand_model.with_estimate(cases).select(*SERIES_DAY, F.col("forecast").alias("estimate_gwh"), *BOUNDS)
+
+
 def load_level_shifts(
     spark: SparkSession,
     data_dir: str,

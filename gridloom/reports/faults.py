@@ -26,6 +26,12 @@ def load_gaps(readings: DataFrame) -> DataFrame:
     )
 
 
+def missing_days(readings: DataFrame) -> DataFrame:
+    """One row per series and day of its `load_gaps`."""
+    gaps = load_gaps(readings).withColumn("step", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
+    return gaps.select(*SERIES, F.date_add("first_day", "step").alias("period"))
+
+
 def interpolated_weather(weather: DataFrame, longest_hole: int) -> DataFrame:
     """One row per parent, measure and day of a short hole, with the `value` on the line between the hole's edges."""
     earlier = Window.partitionBy("parent").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)

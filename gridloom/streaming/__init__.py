@@ -2,4 +2,7 @@
 
 Records can be restated months later, so there is no watermark. The state of a stream is a stored table split by
 date, of which a batch reads and rewrites only the parts that it touches.
+
+All waiting files make one batch, unless `files_per_batch` sets a limit. Give every call the same `warehouse`: it holds
+the stream's checkpoint as well as its tables.
 """

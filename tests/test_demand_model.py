@@ -9,7 +9,7 @@ import pytest
 from gridloom.columns import BOUNDS, MEASURES, SERIES, SERIES_DAY
 from gridloom.forecasting.demand_model import CONTRIBUTIONS
 from gridloom.forecasting.stored import StoredModels
-from gridloom.plans import accuracy_sql, backtests, backtests_sql, forecasts, forecasts_sql
+from gridloom.plans import accuracy_sql, backtests, backtests_sql, forecasts, forecasts_sql, quality_sql
 from gridloom.sources import current_sql
 from tests.compare import assert_same_rows, frame, sql_frame
 from tests.landed import RUNS, land, reading, weather
@@ -143,6 +143,13 @@ def test_scenarios_shift_every_forecast_day_that_has_all_measures(spark, data_di
     assert np.isfinite(both.forecast).all()
 
 
+def test_every_missing_day_of_a_fitted_series_gets_a_finite_estimate(spark, data_dir, fitted_days):
+    gaps = sql_frame(data_dir, quality_sql.LOAD_GAPS).merge(fitted_days[KEY].drop_duplicates())
+    estimates = frame(forecasts.estimate_missing_loads(spark, data_dir))
+    assert estimates.groupby(KEY).period.nunique().to_dict() == gaps.groupby(KEY).days.sum().to_dict()
+    assert np.isfinite(estimates[["estimate_gwh", *BOUNDS]]).all(axis=None)
+
+
 def test_model_and_service_are_scored_on_the_same_predictions(spark, data_dir):
     fitted = fittable(sql_frame(data_dir, backtests_sql.DAYS_KNOWN_AT_FIRST_RUN).dropna())[KEY].drop_duplicates()
     issued = sql_frame(data_dir, accuracy_sql.PREDICTIONS_WITH_ACTUALS).merge(fitted)
@@ -212,6 +219,19 @@ class TestKnownDemand:
         assert (shift.subba, shift.first_day) == ("stepped", KNOWN_DAYS[600])
         assert shift.shift_gwh == pytest.approx(30, rel=0.02)
 
+    def test_missing_days_are_estimated_at_the_level_of_their_time(self, spark, tmp_path):
+        def stepped(loads, day):
+            return loads + 30 * (day >= 600)
+
+        data_dir = land_known_demand(
+            tmp_path, whole=stepped, holed=lambda loads, day: np.where(day % 9 == 4, np.nan, stepped(loads, day))
+        )
+        truth = sql_frame(data_dir, current_sql.LOADS).query("subba == 'whole'")
+        both = frame(forecasts.estimate_missing_loads(spark, data_dir)).merge(truth, on="period")
+        assert sorted(both.period) == KNOWN_DAYS[4::9]
+        np.testing.assert_allclose(both.estimate_gwh, both.gwh, rtol=0.03)
+        assert both.gwh.between(both.lower_bound, both.upper_bound).mean() >= 0.85
+
     def test_predictions_come_from_the_stored_models_at_any_level(self, spark, tmp_path, warehouse):
         forecasts.train_series_models(spark, land_known_demand(tmp_path / "past", Z1=lambda loads, _: loads), warehouse)
         only_forecasts = land(tmp_path / "coming", weather_forecasts=[weather(MILD_SATURDAY, 20.0)])
