@@ -17,7 +17,7 @@ from gridloom.sources.responses import is_ok
 from gridloom.sources.tables import read_table
 from gridloom.storage import names
 from gridloom.storage.scratch import checkpointed, scratch_warehouse
-from gridloom.storage.warehouse import Warehouse
+from gridloom.storage.warehouse import Warehouse, gathered
 
 
 def load_electricity_feed(
@@ -86,7 +86,7 @@ def quarantine_electricity_records(spark: SparkSession, data_dir: str, warehouse
     judged = electricity_feed.judge_responses(read_table(spark, data_dir, "electricity_responses"))
     rejected = electricity_feed.judge_records(judged).where(F.col("reason").isNotNull())
     warehouse = warehouse or scratch_warehouse(spark)
-    return warehouse.replace(landing.REJECTED_RECORDS, rejected.select(*landing.REJECTED_RECORD_COLUMNS))
+    return warehouse.replace(landing.REJECTED_RECORDS, gathered(rejected.select(*landing.REJECTED_RECORD_COLUMNS)))
 
 
 def newest_capped_extract(
@@ -119,5 +119,5 @@ def _keep_rejected(warehouse: Warehouse, quarantine: str, audit: DataFrame) -> D
     """Stage the audit, so that the bodies are parsed once, and publish the responses that are not ok."""
     with warehouse.release() as release:
         staged = release.stage("response_audit", audit).rows
-        release.replace(quarantine, staged.where(~is_ok()).select(*landing.REJECTED_RESPONSE_COLUMNS))
+        release.replace(quarantine, gathered(staged.where(~is_ok()).select(*landing.REJECTED_RESPONSE_COLUMNS)))
     return staged

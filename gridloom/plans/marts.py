@@ -14,7 +14,7 @@ from gridloom.sources import current
 from gridloom.sources.tables import read_table
 from gridloom.storage import names
 from gridloom.storage.scratch import checkpointed, concurrently, scratch_warehouse
-from gridloom.storage.warehouse import Warehouse
+from gridloom.storage.warehouse import Warehouse, gathered
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ def build_joined_history(spark: SparkSession, data_dir: str, warehouse: Warehous
         written, _ = concurrently(
             spark,
             lambda: release.replace(names.JOINED_HISTORY, history),
-            lambda: release.replace("undated_electricity_records", undated),
+            lambda: release.replace("undated_electricity_records", gathered(undated)),
         )
     return written.rows
 

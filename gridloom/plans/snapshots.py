@@ -23,7 +23,7 @@ from gridloom.sources.tables import read_table
 from gridloom.storage.runs import of_runs, pending_runs
 from gridloom.storage.scratch import concurrently, scratch_warehouse
 from gridloom.storage.snapshots import Snapshot
-from gridloom.storage.warehouse import Warehouse
+from gridloom.storage.warehouse import Warehouse, gathered
 
 # Within a parent, `unique_id` stands for the day and the sub-area, which are cheaper to sort by than its text.
 VALUE_CHANGES = VersionRule(SERIES_DAY, compared=(GWH,))
@@ -157,7 +157,7 @@ def _catch_up(
     for runs in pending_runs(warehouse, snapshot.name, delivered):
         with warehouse.release() as release:
             asides = [
-                partial(release.append, f"{snapshot.name}_{kind}", of_runs(rows, runs))
+                partial(release.append, f"{snapshot.name}_{kind}", gathered(of_runs(rows, runs)))
                 for kind, rows in (set_aside or {}).items()
             ]
             concurrently(warehouse.spark, partial(snapshot.merge, release, spans(runs), runs), *asides)

@@ -38,8 +38,8 @@ class DatedTable:
     def rewrite(self, release: Release, parts: Sequence[str], rows: DataFrame) -> DataFrame:
         """Put the rows in place of the given parts, and return them as stored."""
         # Rebalancing gathers a small part into one file and spreads a large one over many tasks.
-        gathered = rows.withColumn("label", self.part()).hint("rebalance", "label").drop("label")
-        return release.replace_parts(self.name, gathered, self.part(), parts).rows
+        balanced = rows.withColumn("label", self.part()).hint("rebalance", "label").drop("label")
+        return release.replace_parts(self.name, balanced, self.part(), parts).rows
 
     def append(self, release: Release, rows: DataFrame) -> DataFrame:
         return self.rewrite(release, [], rows)

@@ -31,6 +31,11 @@ _PART = "part"
 _UNSPLIT = ""
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """The rows in as few partitions as their size needs. What a sharp filter leaves would be a tiny file per split."""
+    return rows.hint("rebalance")
+
+
 class PublishConflict(Exception):
     """Another job published the same table or mark while this one was working on it."""
 

@@ -13,10 +13,13 @@ from tests.compare import assert_same_rows, run_sql
 from tests.landed import DAY, land, prediction, reading, weather
 
 
-def test_records_without_a_readable_day_are_quarantined(spark, tmp_path, warehouse):
-    data_dir = land(tmp_path, electricity_daily=[reading(), reading(None), reading("2023-7-4")])
+def test_records_without_a_readable_day_are_quarantined_in_few_files(spark, tmp_path, warehouse):
+    for period in (DAY, None, "2023-7-4"):
+        data_dir = land(tmp_path, electricity_daily=[reading(period)])
     assert [row.period for row in marts.build_joined_history(spark, data_dir, warehouse).collect()] == [DAY]
-    assert {row.period for row in warehouse.read("undated_electricity_records").collect()} == {None, "2023-7-4"}
+    quarantine = warehouse.read("undated_electricity_records")
+    assert {row.period for row in quarantine.collect()} == {None, "2023-7-4"}
+    assert len(quarantine.inputFiles()) == 1
 
 
 def test_the_union_and_its_test_are_published_with_the_mart(spark, odd_dir, warehouse):
