@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.functions.values import with_value
 from gridloom.llm.arrays import cut_bytes, cut_lists, flat_bytes, offsets_of, portions
-from gridloom.llm.documents import IDENTITY, identity, let, whole_text
+from gridloom.llm.documents import IDENTITY, identity, whole_text
 from gridloom.llm.vocabulary import Vocabulary, character_classes, piece_offsets
 
 _PORTION = 1 << 21
@@ -73,7 +74,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, chunk_chars: int = 1 << 1
     stitched = encode_stitched(F.array_join("chunks.body", ""), "chunks.stride", "chunks.sizes")
     long = (
         docs.where(is_long)
-        .select(*identity(), F.inline(let(bodies, chunks)))
+        .select(*identity(), F.inline(with_value(bodies, chunks)))
         .groupBy(*IDENTITY, "place", "body", "ahead")
         .agg(F.count("*").cast("int").alias("repeats"))
         .withColumn("sizes", piece_sizes(F.concat("body", "ahead")))

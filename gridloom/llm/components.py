@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.llm.staging import Store
+from gridloom.operators.joins import look_up
 
 
 def smallest_reachable(links: DataFrame, store: Store) -> DataFrame:
@@ -23,13 +24,14 @@ def _lowest_roots(links: DataFrame, name: str) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    joined = links.join(_lowest_roots(links, "root"), "root", "left")
+    joined = look_up(links, _lowest_roots(links, "root"), ["root"], "left")
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_lowest_roots(links, "node"), "node").select(moved.alias("node"), F.col("lowest").alias("root"))
+    joined = look_up(links, _lowest_roots(links, "node"), ["node"])
+    return joined.select(moved.alias("node"), F.col("lowest").alias("root"))
 
 
 def _all_stars(links: DataFrame) -> bool:

@@ -5,9 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.functions.values import with_value
 from gridloom.llm import spans
-from gridloom.llm.documents import IDENTITY, identity, let, whole_text, with_findings
+from gridloom.llm.documents import IDENTITY, identity, whole_text, with_findings
 from gridloom.llm.staging import stored, working_tables
+from gridloom.operators.joins import look_up
 
 _BLANKS = " \t\r\v\f"
 
@@ -28,14 +30,14 @@ def remove_repeated_lines(docs: DataFrame, *, gram: int = 2, window: int = 2) ->
     """
     if min(gram, window) < 1:
         raise ValueError("gram and window must be at least 1")
-    winnowed = let(_hashed_lines(), lambda lines: _winnow(lines, gram, window))
+    winnowed = with_value(_hashed_lines(), lambda lines: _winnow(lines, gram, window))
     with working_tables(docs.sparkSession) as store:
         positions = store(docs.where("doc_id IS NOT NULL").select(*identity(), F.inline(winnowed)))
-        matched = positions.join(positions.groupBy("fingerprint").count().where("count > 1"), "fingerprint")
+        matched = look_up(positions, positions.groupBy("fingerprint").count().where("count > 1"), ["fingerprint"])
         runs = store(matched.select(*IDENTITY, F.inline(_extensions(F.col("around"), gram + window - 1))))
         place = F.struct(*IDENTITY, "start")
         firsts = runs.groupBy("run").agg(F.min(place).alias("first"))
-        findings = stored(spans.merged(runs.join(firsts, "run").where(place > F.col("first"))))
+        findings = stored(spans.merged(look_up(runs, firsts, ["run"]).where(place > F.col("first"))))
 
     def cleaned(found: Column) -> dict[str, Column]:
         def remaining(lines: Column) -> Column:
@@ -44,7 +46,7 @@ def remove_repeated_lines(docs: DataFrame, *, gram: int = 2, window: int = 2) ->
             return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
         return {
-            "text": F.when(found.isNull(), F.col("text")).otherwise(let(_lines(), remaining)),
+            "text": F.when(found.isNull(), F.col("text")).otherwise(with_value(_lines(), remaining)),
             "n_lines": F.when(whole_text() == "", 0).otherwise(F.size(_lines())).cast("long"),
             "removed": F.coalesce(found.spans, F.array()),
         }
@@ -85,7 +87,7 @@ def _winnow(lines: Column, gram: int, window: int) -> Column:
     def chosen(hashes: Column) -> Column:
         return F.transform(F.array_distinct(_sliding(hashes, window, minimum)), lambda place: position(hashes, place))
 
-    return let(_sliding(lines, gram, lambda seen, _: F.xxhash64(seen["hash"])), chosen)
+    return with_value(_sliding(lines, gram, lambda seen, _: F.xxhash64(seen["hash"])), chosen)
 
 
 def _extensions(around: Column, size: int) -> Column:

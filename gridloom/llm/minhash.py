@@ -23,6 +23,7 @@ from gridloom.llm.arrays import cut_lists, flat_bytes, offsets_of, portions, run
 from gridloom.llm.components import smallest_reachable
 from gridloom.llm.documents import IDENTITY, identity, spare_name, whole_text, with_findings
 from gridloom.llm.staging import Store, stored, working_tables
+from gridloom.operators.joins import look_up
 
 _PORTION_BYTES = 1 << 21
 _SLICE_SHINGLES = 1 << 20
@@ -48,7 +49,7 @@ def near_duplicates(
     with working_tables(docs.sparkSession) as store:
         sketches = store(texts.mapInArrow(sketch, _SKETCH))
         linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        copies = linkable.join(linkable.groupBy("set_hash").agg(F.min("doc_id").alias("root")), "set_hash")
+        copies = look_up(linkable, linkable.groupBy("set_hash").agg(F.min("doc_id").alias("root")), ["set_hash"])
         stars = store(_stars(copies.where("doc_id = root")))
         links = _confirmed_links(stars, texts, store, words, percent, slice_size)
         roots = smallest_reachable(links.union(copies.select("doc_id", "root")), store)
@@ -133,10 +134,10 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int, bands: int, band_size
 
 def _stars(sketches: DataFrame) -> DataFrame:
     """The candidate edges from each `centre` to the members of its buckets, itself included."""
-    entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
+    entries = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     centres = entries.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("members"))
-    edges = entries.join(centres.where("members > 1"), "bucket").select("centre", "doc_id").distinct()
-    return edges.join(sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), "doc_id")
+    edges = look_up(entries, centres.where("members > 1"), ["bucket"])
+    return edges.groupBy("centre", "doc_id").agg(F.max("n_shingles").alias("n_shingles"))
 
 
 def _slice_counts(members: DataFrame, slice_size: int, name: str) -> DataFrame:
@@ -168,8 +169,9 @@ def _confirmed_links(
 
     is_centre = F.col("doc_id") == F.col("centre")
     places = F.when(is_centre, _every_slice("slices")).otherwise(F.array(_own_slice("doc_id", "slices")))
-    sliced = stars.join(_slice_counts(stars, slice_size, "slices"), "centre").withColumn("slice", F.explode(places))
-    with_texts = sliced.select("centre", "slice", "slices", "doc_id").join(texts.select("doc_id", "text"), "doc_id")
+    counted = look_up(stars, _slice_counts(stars, slice_size, "slices"), ["centre"])
+    sliced = counted.select("centre", "slices", "doc_id", F.explode(places).alias("slice"))
+    with_texts = sliced.join(texts.select("doc_id", "text"), "doc_id")
     confirmed = store(with_texts.groupBy("centre", "slice").applyInArrow(confirm, _CONFIRMED))
     links, split = confirmed.select("node", "root"), confirmed.where(F.size("shingles") > 0)
     if split.where("root != centre").isEmpty():
@@ -182,11 +184,11 @@ def _still_linkable(members: DataFrame, percent: int) -> DataFrame:
 
     This count, which needs no pairs, dismisses the many documents that merely quote one passage.
     """
-    unsettled = members.join(members.where("root != centre").select("centre").distinct(), "centre")
-    unsettled = unsettled.where("node != centre")
+    open_stars = members.where("root != centre").select("centre").distinct()
+    unsettled = look_up(members.where("node != centre"), open_stars, ["centre"])
     shingles = unsettled.select("centre", "node", "root", F.explode("shingles").alias("shingle"))
     spread = shingles.groupBy("centre", "shingle").agg((F.min("root") != F.max("root")).alias("shared"))
-    shared = shingles.join(spread.where("shared"), ["centre", "shingle"]).groupBy("centre", "node").count()
+    shared = look_up(shingles, spread.where("shared"), ["centre", "shingle"]).groupBy("centre", "node").count()
     sized = unsettled.withColumn("n_shingles", F.size("shingles").cast("long")).join(shared, ["centre", "node"])
     return sized.where(100 * F.col("count") >= percent * F.col("n_shingles")).drop("count")
 
@@ -201,7 +203,7 @@ def _links_across_slices(members: DataFrame, percent: int, slice_size: int) -> D
         return pa.table({"node": before, "root": after}).filter(before != after)
 
     batches = _slice_counts(members.where("root != centre"), slice_size, "batches")
-    counted = members.join(batches.join(_slice_counts(members, slice_size, "slices"), "centre"), "centre")
+    counted = look_up(members, batches.join(_slice_counts(members, slice_size, "slices"), "centre"), ["centre"])
     probes = counted.where("root != centre").select(
         "*", _own_slice("node", "batches").alias("batch"), F.explode(_every_slice("slices")).alias("slice")
     )

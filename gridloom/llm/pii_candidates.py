@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.llm.documents import IDENTITY, identity, let, whole_text
+from gridloom.functions.values import with_value
+from gridloom.llm.documents import IDENTITY, identity, whole_text
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -164,7 +165,7 @@ def _matches(text: Column, number: int) -> Column:
 
     def located(found: Column) -> Column:
         gaps = F.split(text, generator.pattern)
-        each = let(gaps, lambda gaps: F.transform(found, lambda match, place: described(gaps, match, place)))
+        each = with_value(gaps, lambda gaps: F.transform(found, lambda match, place: described(gaps, match, place)))
         return F.when(F.size(found) > 0, each).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), located)
+    return with_value(F.regexp_extract_all(text, F.lit(generator.pattern), 0), located)

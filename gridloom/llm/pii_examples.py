@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.llm.documents import let, whole_text
+from gridloom.functions.values import with_value
+from gridloom.llm.documents import whole_text
 from gridloom.llm.pii_candidates import luhn_sum
 
 # What the marks in a format stand for. A final ! is a Luhn check digit and a final ? is a wrong one.
@@ -64,7 +65,7 @@ def planted_examples(docs: DataFrame, count: int = 8000) -> DataFrame:
 
 
 def _pick(options: Column, salt: Column) -> Column:
-    return let(options, lambda known: known[F.pmod(F.xxhash64("doc_id", salt), F.size(known)).cast("int")])
+    return with_value(options, lambda known: known[F.pmod(F.xxhash64("doc_id", salt), F.size(known)).cast("int")])
 
 
 def _filled(shape: Column) -> Column:
@@ -77,4 +78,4 @@ def _filled(shape: Column) -> Column:
         digit = F.pmod(wrong - luhn_sum(F.concat(F.regexp_replace(value, r"\D", ""), F.lit("0"))), F.lit(10))
         return F.regexp_replace(value, F.lit("[!?]$"), digit.cast("string"))
 
-    return let(F.array_join(F.transform(F.split(shape, ""), character), ""), checked)
+    return with_value(F.array_join(F.transform(F.split(shape, ""), character), ""), checked)

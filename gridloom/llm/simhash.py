@@ -7,8 +7,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.llm.documents import let, whole_text
+from gridloom.functions.values import with_value
+from gridloom.llm.documents import whole_text
 from gridloom.llm.staging import stored
+from gridloom.operators.joins import look_up
 
 BITS = 64
 
@@ -36,7 +38,7 @@ def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",), *, max_repe
     words = F.split(F.lower(whole_text()), r"[^\p{L}\p{N}]+")
     inner = [f"key_{place}" for place in range(len(keys))]
     ballots = (
-        docs.select(*keys, F.xxhash64(whole_text()), let(F.sort_array(F.transform(words, term)), voters))
+        docs.select(*keys, F.xxhash64(whole_text()), with_value(F.sort_array(F.transform(words, term)), voters))
         .toDF(*inner, "text_hash", "terms")
         .select(*inner, "text_hash", F.explode_outer("terms").alias("term"))
         .withColumns({"bits": F.xxhash64("term"), "weight": F.col("term").bitwiseAND(_MAX_WEIGHT)})
@@ -110,10 +112,10 @@ def _finer_masks(mask: Column, radius: int) -> Column:
     bits = F.expr(f"transform(sequence(0, {BITS - 1}), place -> shiftleft(1L, place))")
     blocks = F.sequence(F.lit(0), F.lit(radius))
     lacking = F.filter(bits, lambda bit: mask.bitwiseAND(bit) == 0)
-    return let(lacking, lambda free: F.transform(blocks, lambda block: with_block(free, block)))
+    return with_value(lacking, lambda free: F.transform(blocks, lambda block: with_block(free, block)))
 
 
 def _shared_buckets(entries: DataFrame) -> DataFrame:
     """The entries that are not alone in their bucket, with its `key` and `count`."""
     keyed = entries.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    return stored(keyed.join(keyed.groupBy("mask", "key").count().where("count > 1"), ["mask", "key"]))
+    return stored(look_up(keyed, keyed.groupBy("mask", "key").count().where("count > 1"), ["mask", "key"]))

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.llm.documents import IDENTITY, let
+from gridloom.functions.values import with_value
+from gridloom.llm.documents import IDENTITY
 
 SPANS = "array<struct<start:int,end:int>>"
 
@@ -38,4 +39,4 @@ def spliced(text: Column, spans: Column, filler: Callable[[Column], Column] = la
         rest = F.substr(data, resumes_at(F.size(cuts)) + 1)
         return F.concat(F.array_join(F.transform(cuts, through), ""), rest.cast("string"))
 
-    return let(text.cast("binary"), lambda data: let(spans, lambda cuts: splice(data, cuts)))
+    return with_value(text.cast("binary"), lambda data: with_value(spans, lambda cuts: splice(data, cuts)))
