@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.operators.joins import shuffled
+
 IDENTITY = ("doc_id", "text_hash")
 
 
@@ -31,9 +33,9 @@ def with_findings(
     """Every row of `docs` with `columns(finding)`.
 
     `findings` has at most one row per `IDENTITY` and `more_keys`, in which null equals null. A finding is that row
-    as a struct, or null for a document that has none.
+    as a struct, or null for a document that has none. Findings grow with the corpus, so they are never broadcast.
     """
     key, found = spare_name(docs, "key"), spare_name(docs, "found")
     keyed = findings.select(F.struct(*IDENTITY, *more_keys).alias(key), F.struct("*").alias(found))
-    joined = docs.withColumn(key, F.struct(*identity(), *more_keys)).join(keyed, key, "left")
+    joined = docs.withColumn(key, F.struct(*identity(), *more_keys)).join(shuffled(keyed), key, "left")
     return joined.withColumns(columns(F.col(found))).drop(key, found)

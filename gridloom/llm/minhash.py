@@ -23,7 +23,7 @@ from gridloom.llm.arrays import cut_lists, flat_bytes, offsets_of, portions, run
 from gridloom.llm.components import smallest_reachable
 from gridloom.llm.documents import IDENTITY, identity, spare_name, whole_text, with_findings
 from gridloom.llm.staging import Store, stored, working_tables
-from gridloom.operators.joins import look_up
+from gridloom.operators.joins import look_up, shuffled
 
 _PORTION_BYTES = 1 << 21
 _SLICE_SHINGLES = 1 << 20
@@ -68,7 +68,7 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     verdicts = near_duplicates(docs.select("doc_id", "text"), **options)
     place = spare_name(docs, "place")
     firsts = (
-        docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "semi")
+        docs.join(shuffled(verdicts.where("kept").select("doc_id")), "doc_id", "semi")
         .withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
         .where(F.col(place) == 1)
     )
@@ -171,7 +171,7 @@ def _confirmed_links(
     places = F.when(is_centre, _every_slice("slices")).otherwise(F.array(_own_slice("doc_id", "slices")))
     counted = look_up(stars, _slice_counts(stars, slice_size, "slices"), ["centre"])
     sliced = counted.select("centre", "slices", "doc_id", F.explode(places).alias("slice"))
-    with_texts = sliced.join(texts.select("doc_id", "text"), "doc_id")
+    with_texts = texts.select("doc_id", "text").join(shuffled(sliced), "doc_id")
     confirmed = store(with_texts.groupBy("centre", "slice").applyInArrow(confirm, _CONFIRMED))
     links, split = confirmed.select("node", "root"), confirmed.where(F.size("shingles") > 0)
     if split.where("root != centre").isEmpty():
