@@ -1,5 +1,7 @@
 """Strict reading of JSON documents held in a text column."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,20 +9,25 @@ from gridloom.functions.values import with_value
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
+# A key that no document can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 
 def json_object(text: Column | str, fields: str) -> Column:
     """The declared `fields` of a document, or null unless it is exactly one JSON object that fits their types.
 
     On its own, `from_json` returns the first part of a cut-off document and ignores whatever follows a whole one.
-    Reading the text inside an envelope shows both: the envelope's last field is reached only if the text ends
-    where its object does. A field declared as `string` accepts any JSON value.
+    So the text is read as the first of two elements of an array. The second, a seal, is in its place only if the text
+    ends where its object does. A field declared as `string` accepts any JSON value.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"documents":['), text, F.lit('],"sealed":true}')),
-        f"documents array<struct<{fields}>>, sealed boolean, fault string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}')),
+        f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, fault string",
         _STRICT_JSON,
     )
-    return with_value(
-        envelope,
-        lambda read: F.when(read.fault.isNull() & read.sealed & (F.size(read.documents) == 1), read.documents[0]),
-    )
+
+    def content(read: Column) -> Column:
+        sealed = read.fault.isNull() & F.get(read[_SEAL], 1)[_SEAL]
+        return F.when(sealed, read[_SEAL][0].dropFields(_SEAL))
+
+    return with_value(envelope, content)

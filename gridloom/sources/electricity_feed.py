@@ -15,7 +15,7 @@ from gridloom.sources.responses import OK, call_succeeded, is_ok, spread, with_c
 RECORD_KEYS = ("period", "subba", "subba-name", "parent", "parent-name", "timezone", "value", "value-units")
 RECORD_COLUMNS = tuple(key.replace("-", "_") for key in RECORD_KEYS)
 
-_RECORD = "struct<" + ", ".join(f"`{key}` string" for key in RECORD_KEYS) + ">"
+_FIELDS = ", ".join(f"`{key}` string" for key in RECORD_KEYS)
 _DECIMAL_TEXT = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
@@ -65,6 +65,13 @@ def judge_records(judged_responses: DataFrame, start: date = HISTORY_START) -> D
 
 def _records(body: Column) -> Column:
     """The array of records. One element that is no object fails the typed read; only then is the body read again."""
-    typed = json_object(body, f"response struct<data array<{_RECORD}>>").response.data
-    mixed = json_object(body, "response struct<data array<variant>>").response.data
-    return F.coalesce(typed, F.transform(mixed, lambda element: F.try_variant_get(element, "$", _RECORD)))
+
+    def data(text: Column, element: str) -> Column:
+        return json_object(text, f"response struct<data array<{element}>>").response.data
+
+    def record(element: Column, without_escapes: Column) -> Column:
+        # Read as text, a string that spells an object looks like one. Without its escapes it has no quotes left.
+        return F.when(without_escapes.contains('"'), json_object(element, _FIELDS))
+
+    one_by_one = F.zip_with(data(body, "string"), data(F.regexp_replace(body, r"\\.", "_"), "string"), record)
+    return F.coalesce(data(body, f"struct<{_FIELDS}>"), one_by_one)

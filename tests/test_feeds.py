@@ -1,5 +1,6 @@
 """Judging and loading JSON responses. The broken bodies are made up for these tests."""
 
+import json
 import logging
 from datetime import timedelta
 
@@ -13,6 +14,9 @@ from tests.landed import DAY, RUNS, daily_body, land, reading, record, records_b
 
 NEXT_DAY = DAY + timedelta(1)
 
+# Endings by which a body could break out of an array that it is read in.
+ESCAPES = ('],"x":[1', '],"sealed":true} <html>', ',{}],"x":[1', ",{}]}")
+
 
 def by_response(rows, *columns):
     return [tuple(row) for row in rows.orderBy("response_id").select(*columns).collect()]
@@ -25,6 +29,8 @@ def test_electricity_verdicts(spark, tmp_path, warehouse):
         f"\n {good}\n": ("ok", 2),
         records_body(): ("ok", 0),
         records_body(None, 7, "text", [], record()): ("ok", 5),
+        records_body(7, record(), {"x": 1, "y": 2}).replace('"y"', '"x"'): ("ok", 3),
+        **{good + tail: ("malformed", None) for tail in ESCAPES},
         **dict.fromkeys([None, "", " ", "null", "7", f"[{good}]", "<html>", "{'response': 1}"], ("malformed", None)),
         **dict.fromkeys([good[:-1], good[:-40], good + "}", good + good, f"{good},{good}"], ("malformed", None)),
         **dict.fromkeys(["{}", '{"response": 1}', '{"response": {"data": null}}'], ("no_data", None)),
@@ -49,7 +55,7 @@ def test_weather_verdicts(spark, tmp_path):
     cases = {
         **dict.fromkeys([body(), body(snowfall_sum=[None, 2]), body(extra=[1])], ("ok", 2)),
         daily_body(): ("ok", 0),
-        **dict.fromkeys([body()[:-1], f"[{body()}]"], ("malformed", None)),
+        **dict.fromkeys([body()[:-1], f"[{body()}]", *(body() + tail for tail in ESCAPES)], ("malformed", None)),
         **dict.fromkeys(["{}", '{"daily": null}', '{"daily": []}', '{"daily": "{}"}'], ("no_daily", None)),
         **dict.fromkeys(['{"daily": {}}', body(time=None), body(snowfall_sum="[1, 2]")], ("missing_array", None)),
         **dict.fromkeys([body(snowfall_sum=[1]), body(time=["soon"])], ("uneven_arrays", None)),
@@ -64,6 +70,7 @@ def test_each_record_is_either_loaded_or_quarantined(spark, tmp_path, warehouse)
     loaded = [(record(value="12.5"), 12.5), (record(value=-3, subba=101), -3.0), (record(value="NaN"), None)]
     rejected = [
         (None, "bad_period"),
+        (json.dumps(record()), "bad_period"),
         (record("2023-02-30", subba=None), "bad_period"),
         (record(value="", subba=None), "no_subba"),
         *((record(value=value, parent="Q"), "bad_value") for value in ("", "12,345", " 1", "1d", "Infinity", False)),
