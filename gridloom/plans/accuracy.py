@@ -10,6 +10,7 @@ from gridloom.plans.snapshots import snapshot_final_mart
 from gridloom.reports import outcomes
 from gridloom.sources import current
 from gridloom.sources.tables import read_table
+from gridloom.storage.scratch import checkpointed
 from gridloom.storage.warehouse import Warehouse
 
 
@@ -22,9 +23,11 @@ def forecast_versus_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_prediction_outcomes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Set each prediction that the mart ever showed beside the last actual that replaced it.
 
-    This is read from the mart's version history, and so judges what readers saw rather than what was delivered.
+    The predictions are read from the mart's version history, so this judges what readers saw rather than what was
+    delivered. The actuals are those of the extracts.
     """
-    return outcomes.paired_versions(snapshot_final_mart(spark, data_dir, warehouse))
+    extracts = cleaning.extract_rows(read_table(spark, data_dir, "electricity_extracts"))
+    return outcomes.paired_versions(snapshot_final_mart(spark, data_dir, warehouse), extracts)
 
 
 def forecast_accuracy_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +44,9 @@ def calibrate_forecast_bands(spark: SparkSession, data_dir: str, *, percent: int
     """Replace the newest predictions' nominal bands by conformal ones, taken from the errors of earlier runs."""
     earlier = F.col("run_at") < newest_run_at(read_table(spark, data_dir, "service_forecasts"))
     newest = current.read_issued_predictions(spark, data_dir, newest_only=True)
-    return outcomes.with_conformal_bands(newest, forecast_versus_actual(spark, data_dir).where(earlier), percent)
+    pairs = forecast_versus_actual(spark, data_dir).where(earlier)
+    errors = checkpointed(pairs.select("parent", "lead_days", "forecast", "error_gwh"))
+    return outcomes.with_conformal_bands(newest, errors, percent)
 
 
 def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """DuckDB SQL for the comparisons of issued predictions and weather forecasts with what happened."""
 
 from gridloom.plans.snapshots_sql import MART_VERSIONS
-from gridloom.sources.current_sql import FORECAST_RUNS, ISSUED_PREDICTIONS, LOADS, SIX_MEASURES, WEATHER
+from gridloom.sources.current_sql import EXTRACT_RUNS, FORECAST_RUNS, ISSUED_PREDICTIONS, LOADS, SIX_MEASURES, WEATHER
 
 PREDICTIONS_WITH_ACTUALS = f"""
 SELECT parent, series, ts, run_at, subba, period, lead_days, forecast, gwh AS actual_gwh, forecast - gwh AS error_gwh,
@@ -11,18 +11,19 @@ FROM ({ISSUED_PREDICTIONS}) JOIN ({LOADS}) USING (parent, subba, period)
 """
 
 SHOWN_PREDICTIONS_WITH_ACTUALS = f"""
-WITH versions AS MATERIALIZED (
-    SELECT * FROM ({MART_VERSIONS}) WHERE electricity_value_gwh IS NOT NULL
+WITH extracts AS MATERIALIZED ({EXTRACT_RUNS}), shown AS (
+    SELECT parent, subba, period, valid_from AS run_at, electricity_value_gwh AS forecast, lower_bound, upper_bound
+    FROM ({MART_VERSIONS})
 ), actuals AS (
-    SELECT parent, subba, period, max(valid_from) AS actual_at, arg_max(electricity_value_gwh, valid_from) AS actual_gwh
-    FROM versions WHERE actual_predicted_flag = 'Actual' GROUP BY ALL
+    SELECT parent, subba, period, run_at AS actual_at, electricity_value_gwh AS actual_gwh
+    FROM extracts QUALIFY run_at = max(run_at) OVER (PARTITION BY parent, subba, period)
 )
-SELECT parent, subba, period, valid_from AS run_at, (period - valid_from::DATE)::INT AS lead_days,
-       electricity_value_gwh AS forecast, lower_bound, upper_bound, actual_at, actual_gwh,
-       forecast - actual_gwh AS error_gwh,
-       CASE WHEN lower_bound IS NOT NULL THEN actual_gwh BETWEEN lower_bound AND upper_bound END AS in_band
-FROM versions JOIN actuals USING (parent, subba, period)
-WHERE actual_predicted_flag = 'Predicted' AND valid_from < actual_at
+SELECT parent, subba, period, run_at, (period - run_at::DATE)::INT AS lead_days, forecast, lower_bound, upper_bound,
+       actual_at, actual_gwh, forecast - actual_gwh AS error_gwh,
+       CASE WHEN lower_bound IS NOT NULL AND upper_bound IS NOT NULL
+            THEN actual_gwh BETWEEN lower_bound AND upper_bound END AS in_band
+FROM shown ANTI JOIN extracts USING (parent, subba, period, run_at) JOIN actuals USING (parent, subba, period)
+WHERE run_at < actual_at AND forecast IS NOT NULL AND actual_gwh IS NOT NULL
 """
 
 ACCURACY_BY_LEAD = f"""

@@ -1,13 +1,13 @@
 """Issued predictions and weather forecasts beside what happened later."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.columns import BOUNDS, GWH, MEASURES, PARENT_DAY, PREDICTION_KEY, SERIES_DAY
 from gridloom.functions.accuracy import Errors, banded, in_band, quantile_columns
 from gridloom.functions.calendar import lead_days
-from gridloom.functions.labels import ACTUAL, PREDICTED
 from gridloom.operators.joins import look_up
+from gridloom.operators.latest import latest
 from gridloom.operators.levels import by_level
 from gridloom.operators.ranking import order_statistic
 
@@ -20,18 +20,20 @@ def paired(predictions: DataFrame, loads: DataFrame) -> DataFrame:
     return pairs.select(*PREDICTION_KEY, "subba", "period", "lead_days", "forecast", "actual_gwh", *_outcome())
 
 
-def paired_versions(mart_versions: DataFrame) -> DataFrame:
-    """Pairs from the mart's history: each predicted version with the last actual that came after it."""
-    flag = F.col("actual_predicted_flag")
-    as_actual = F.when(flag == ACTUAL, F.struct(F.col("valid_from").alias("actual_at"), F.col(GWH).alias("actual_gwh")))
-    return (
-        mart_versions.where(F.col(GWH).isNotNull())
-        .withColumn("last", F.max(as_actual).over(Window.partitionBy(*SERIES_DAY)))
-        .where((flag == PREDICTED) & (F.col("valid_from") < F.col("last.actual_at")))
-        .withColumnsRenamed({"valid_from": "run_at", GWH: "forecast"})
-        .select(*SERIES_DAY, "run_at", lead_days().alias("lead_days"), "forecast", *BOUNDS, "last.*")
-        .select("*", *_outcome())
-    )
+def paired_versions(mart_versions: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Pairs from the mart's history: each predicted version with the figure of the last extract that lists its day.
+
+    A version is a prediction if the run that opened it delivered no actual. Its flag cannot tell, as it reads
+    'Actual' without an upper bound. There is no pair if the last extract came earlier or has no figure.
+    """
+    delivered = extracts.select(*SERIES_DAY, "run_at", GWH)
+    actuals = latest(delivered, SERIES_DAY, ["run_at"]).toDF(*SERIES_DAY, "actual_at", "actual_gwh").dropna()
+    shown = mart_versions.dropna(subset=GWH).withColumnsRenamed({"valid_from": "run_at", GWH: "forecast"})
+    predicted = look_up(shown, delivered.drop(GWH).distinct(), [*SERIES_DAY, "run_at"], "left_anti")
+    pairs = look_up(predicted, actuals, SERIES_DAY, where=F.col("run_at") < F.col("actual_at"))
+    return pairs.select(
+        *SERIES_DAY, "run_at", lead_days().alias("lead_days"), "forecast", *BOUNDS, "actual_at", "actual_gwh"
+    ).select("*", *_outcome())
 
 
 def accuracy_by_lead(pairs: DataFrame) -> DataFrame:
