@@ -12,6 +12,8 @@ from gridloom.llm.staging import stored, working_tables
 
 LEAST_LANGUAGE_SCORE = 0.5
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the documents that are more likely than not in one of the languages of `lang`, and sets `lang` to it.
@@ -19,6 +21,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Null texts and texts without a letter go. If no row has a label, nothing can be learnt and all others stay.
     Repeated rows and null ids are judged like any others.
     """
+    _use_small_batches(spark)
     model = language.fit(docs)
     if not model.trees:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -38,6 +41,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one row of each group of copies and near copies, by smallest id. Texts without words and null ids stay."""
+    _use_small_batches(spark)
     return minhash.drop_near_duplicates(docs)
 
 
@@ -49,10 +53,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row, repeats included: `doc_id`, `token_ids`, `n_tokens`, and a digest of what they decode to.
 
-    A null or empty text has no tokens.
+    A null or empty text has no tokens. The ids are decoded as stored, so a task needs one Python worker, not two.
     """
+    _use_small_batches(spark)
     vocabulary = jobs.read_vocabulary()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.decode(stored(bpe.encode(docs, vocabulary)), vocabulary).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -79,6 +84,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stored(last(spark, docs, sf_dir))
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size. The operators work on 2 MB at a time, so more only takes memory."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """Sets the other columns aside in `row`, where no result of an operator can replace them."""
     return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
