@@ -1,6 +1,6 @@
 """The main model: one robust regression per series on trend, season, weekday, degree days and other weather.
 
-Faulty days (zeros, spikes, sign errors) get next to no weight, one lasting shift in level is allowed for, and a
+Faulty days (zeros, spikes, sign errors) get next to no weight, lasting shifts in level are allowed for, and a
 ridge penalty keeps a series of a few weeks from extrapolating wildly.
 
 A *case* is a row that holds a model, a day and that day's weather.
@@ -9,11 +9,12 @@ A *case* is a row that holds a model, a day and that day's weather.
 from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.columns import BOUNDS, SERIES
+from gridloom.columns import BOUNDS, MEASURES, SERIES
 from gridloom.forecasting import solvers
 from gridloom.forecasting.features import annual_wave, demand_terms, dot, flattened, years_elapsed
 from gridloom.forecasting.per_series import solve_each_series
@@ -23,29 +24,46 @@ from gridloom.functions.values import quoted
 from gridloom.operators.joins import look_up
 
 DEFAULT_LEVEL = 0.95
+HOLDOUT_DAYS = 28
 CONTRIBUTIONS = ("base_gwh", "weekday_gwh", "heating_gwh", "cooling_gwh", "other_weather_gwh")
 
-# How far off a forecast of the mid temperature typically is, in °C. `weather_forecast_error` measures this.
-_TEMPERATURE_ERROR_AT_FIRST = 0.6
-_TEMPERATURE_ERROR_PER_DAY = 0.35
-_TEMPERATURE_ERROR_AT_MOST = 5.0
-
 _MODEL_FIELDS = (
-    "training_days bigint, reason string, baseline_mae double, fit_mae double, shift_day date, shift_gwh double,"
-    " coefficients array<double>, recent_features array<double>, sigma double"
+    "training_days bigint, reason string, baseline_mae double, fit_mae double, converged boolean,"
+    " shifts array<struct<first_day date, shift_gwh double>>, coefficients array<double>,"
+    " recent_features array<double>, mean_features array<double>, sigma double,"
+    " holdout struct<fit_days bigint, holdout_from date, baseline_mae double, mae double, rmse double, coverage double>"
 )
 _TEST_FIELDS = "period date, fit_days bigint, actual_gwh double, baseline_gwh double, forecast double, sigma double"
 
 
-def fit(days: DataFrame) -> DataFrame:
-    """One row per series of the training days: its model, or the `reason` why it has none."""
-    return solve_each_series(days, _features(), solvers.demand_model, _MODEL_FIELDS)
+class TemperatureError(NamedTuple):
+    """How far off a forecast of the mid temperature typically is, in °C.
+
+    The defaults are a rule of thumb. `weather_forecast_error` measures the figures of a particular feed.
+    """
+
+    same_day: float = 1.0
+    per_day_ahead: float = 0.25
+    at_most: float = 5.0
+
 
+USUAL_ERROR = TemperatureError()
+
+
+def fit(days: DataFrame, tested: bool = False) -> DataFrame:
+    """One row per series of the training days: its model, or the `reason` why it has none.
+
+    If `tested`, `holdout` has the errors on its last four weeks of a model that was fitted without them.
+    """
+    solver = partial(solvers.demand_model, holdout=HOLDOUT_DAYS if tested else 0)
+    return solve_each_series(days, _features(), solver, _MODEL_FIELDS)
 
-def fit_each_run(spans: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+
+def fit_each_run(spans: DataFrame, runs: Sequence[datetime], tested: bool = False) -> DataFrame:
     """Like `fit`, with a row for each `run_at`, from the spans of training days that were valid at that run."""
     first, end = run_number("valid_from", runs), F.coalesce(run_number("valid_to", runs), F.lit(len(runs) + 1))
-    fits = solve_each_series(spans, [first, end, *_features()], solvers.model_of_each_run, f"run int, {_MODEL_FIELDS}")
+    solver = partial(solvers.model_of_each_run, holdout=HOLDOUT_DAYS if tested else 0)
+    fits = solve_each_series(spans, [first, end, *_features()], solver, f"run int, {_MODEL_FIELDS}")
     return fits.withColumn("run_at", F.element_at(instants(runs), F.col("run"))).drop("run")
 
 
@@ -54,47 +72,55 @@ def fitted(fits: DataFrame) -> DataFrame:
 
 
 def level_shifts(models: DataFrame) -> DataFrame:
-    """The steps that the fits found: their `first_day`, their size, and its `share` of recent use without the step."""
-    unshifted = dot("recent_features", "coefficients") - F.col("shift_gwh")
+    """The steps that the fits found: `first_day`, size, and its `share` of recent use without it or any later step."""
+    unshifted = dot("recent_features", "coefficients") - _shifts_after(F.date_sub("first_day", 1))
     share = F.try_divide("shift_gwh", F.abs(unshifted)).alias("share")
-    return models.dropna(subset="shift_day").select(*SERIES, F.col("shift_day").alias("first_day"), "shift_gwh", share)
+    return models.select("*", F.inline("shifts")).select(*SERIES, "first_day", "shift_gwh", share)
 
 
-def predict(models: DataFrame, forecast_days: DataFrame, level: float = DEFAULT_LEVEL) -> DataFrame:
+def predict(
+    models: DataFrame, forecast_days: DataFrame, level: float = DEFAULT_LEVEL, error: TemperatureError = USUAL_ERROR
+) -> DataFrame:
     """A forecast table: each model's prediction and band for each forecast day of its parent."""
-    rows = with_prediction(look_up(models, with_lead_days(forecast_days, "parent"), ["parent"]), level)
+    rows = with_prediction(look_up(models, forecast_days, ["parent"]), level, error)
     return rows.select("parent", quoted("subba").alias("series"), midnight("period").alias("ts"), "forecast", *BOUNDS)
 
 
-def with_lead_days(forecast_days: DataFrame, *forecast: str) -> DataFrame:
-    """The days with `lead_days`, counted from the first of the weather forecast that the named columns identify."""
-    first_day = F.min("period").over(Window.partitionBy(*forecast))
-    return forecast_days.withColumn("lead_days", F.datediff("period", first_day))
-
-
 def expected_load() -> Column:
     """The prediction for a case."""
     return dot(_known_features(), "coefficients")
 
 
-def with_prediction(cases: DataFrame, level: float = DEFAULT_LEVEL) -> DataFrame:
+def with_prediction(cases: DataFrame, level: float = DEFAULT_LEVEL, error: TemperatureError = USUAL_ERROR) -> DataFrame:
     """Cases whose weather was forecast `lead_days` ahead, with the `forecast` and its band.
 
     The band allows for the model's own error and for that of the forecast temperature. Where there is no
     temperature, the series' whole variation stands in for the latter.
     """
-    growing = _TEMPERATURE_ERROR_AT_FIRST + _TEMPERATURE_ERROR_PER_DAY * F.greatest("lead_days", F.lit(0))
-    error = F.least(growing, F.lit(_TEMPERATURE_ERROR_AT_MOST))
-    warmer, colder = (_temperature_effect(F.col("avg_temperature") + shift) for shift in (error, -error))
+    degrees = F.least(error.same_day + error.per_day_ahead * F.greatest("lead_days", F.lit(0)), F.lit(error.at_most))
+    warmer, colder = (_temperature_effect(F.col("avg_temperature") + shift) for shift in (degrees, -degrees))
     sigma = F.hypot("sigma", F.coalesce((warmer - colder) / 2, "baseline_mae"))
     return _with_band(cases.withColumns({"forecast": expected_load(), "sigma": sigma}), level)
 
 
 def with_estimate(cases: DataFrame, level: float = DEFAULT_LEVEL) -> DataFrame:
-    """Past cases, whose weather was observed, with the `forecast` at the level of their time and its band."""
-    shift_to_come = F.when(F.col("period") < F.col("shift_day"), F.col("shift_gwh")).otherwise(0.0)
-    sigma = F.nvl2("avg_temperature", "sigma", F.hypot("sigma", "baseline_mae"))
-    return _with_band(cases.withColumns({"forecast": expected_load() - shift_to_come, "sigma": sigma}), level)
+    """Past cases with the `forecast` at the level of their time, and its band.
+
+    A measure that was not observed takes its `normal` for the time of year, and the band then allows for the normal
+    `temperature_spread`. Without a normal either, the day counts as an average one, and its band is the widest.
+    """
+    spread = F.nvl2("avg_temperature", F.lit(0.0), F.col("normal.temperature_spread"))
+    cases = cases.withColumns({"spread": spread} | {name: F.coalesce(name, f"normal.{name}") for name in MEASURES})
+    # Three temperatures with weights 1/6, 2/3 and 1/6 stand in for a normal distribution.
+    colder, usual, warmer = (
+        _temperature_effect(F.col("avg_temperature") + side * 3**0.5 * F.col("spread")) for side in (-1, 0, 1)
+    )
+    cases = cases.withColumns({"colder": colder - usual, "warmer": warmer - usual})
+    mean = (F.col("colder") + F.col("warmer")) / 6
+    deviation = F.sqrt((F.col("colder") ** 2 + F.col("warmer") ** 2) / 6 - mean**2)
+    load = dot(_known_features("mean_features"), "coefficients") + F.coalesce(mean, F.lit(0.0))
+    sigma = F.hypot("sigma", F.coalesce(deviation, "baseline_mae"))
+    return _with_band(cases.withColumns({"forecast": load - _shifts_after(F.col("period")), "sigma": sigma}), level)
 
 
 def with_contributions(cases: DataFrame) -> DataFrame:
@@ -136,9 +162,14 @@ def _features() -> list[Column]:
     return flattened(_terms())
 
 
-def _known_features() -> Column:
-    """A case's features. One whose measure is missing is taken to be as in the series' last four weeks."""
-    return F.zip_with(F.array(*_features()), "recent_features", lambda given, usual: F.coalesce(given, usual))
+def _known_features(fallback: str = "recent_features") -> Column:
+    """A case's features. By default, one whose measure is missing is as in the series' last four weeks."""
+    return F.zip_with(F.array(*_features()), fallback, lambda given, usual: F.coalesce(given, usual))
+
+
+def _shifts_after(day: Column) -> Column:
+    later = F.filter("shifts", lambda shift: shift.first_day > day)
+    return F.aggregate(later, F.lit(0.0), lambda total, shift: total + shift.shift_gwh)
 
 
 def _temperature_effect(temperature: Column) -> Column:

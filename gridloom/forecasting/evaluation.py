@@ -49,7 +49,9 @@ def holdout_metrics(training_days: DataFrame, holdout_days: int) -> DataFrame:
     )
 
 
-def against_service(models: DataFrame, service_pairs: DataFrame, forecast_runs: DataFrame) -> DataFrame:
+def against_service(
+    models: DataFrame, service_pairs: DataFrame, forecast_runs: DataFrame, error: demand_model.TemperatureError
+) -> DataFrame:
     """Errors and coverage of the models and of the service on the service's own predictions, by `lead_days`.
 
     The models get the weather forecast of the run that issued the prediction.
@@ -57,7 +59,7 @@ def against_service(models: DataFrame, service_pairs: DataFrame, forecast_runs:
     issued = service_pairs.withColumnRenamed("forecast", "service_forecast")
     cases = look_up(look_up(issued, forecast_runs, [*PARENT_DAY, "run_at"]), models, SERIES)
     return by_level(
-        demand_model.with_prediction(cases),
+        demand_model.with_prediction(cases, error=error),
         "lead_days",
         F.count("*").alias("pairs"),
         _MODEL.mae().alias("model_mae"),

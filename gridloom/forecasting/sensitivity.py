@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.columns import MEASURES, SERIES, SERIES_DAY, TEMPERATURES
@@ -13,6 +13,7 @@ from gridloom.forecasting.per_series import solve_each_series
 from gridloom.functions.calendar import month_of
 from gridloom.functions.values import all_known
 from gridloom.operators.joins import look_up
+from gridloom.operators.marts import with_weather
 
 
 def scenarios(models: DataFrame, forecast_days: DataFrame, shifts: Sequence[int]) -> DataFrame:
@@ -25,28 +26,44 @@ def scenarios(models: DataFrame, forecast_days: DataFrame, shifts: Sequence[int]
     )
 
 
-def normalised_months(training_days: DataFrame, models: DataFrame) -> DataFrame:
-    """Each fitted series' monthly use, and what it would have been at normal temperatures.
+def with_normals(rows: DataFrame, weather: DataFrame, day: str = "period") -> DataFrame:
+    """The rows with `normal`: their parent's weather in their calendar month, over all years on record.
 
-    Normal are the heating and cooling degrees of the series' days in the same calendar month of all years.
-    `weather_gwh` is what its model attributes to the month's departure from them.
+    It holds the mean of each measure and of the heating and cooling `degrees`, and the `temperature_spread`.
     """
-    degrees = demand_model.temperature_features()
-    months = training_days.groupBy(*SERIES, month_of("period")).agg(
-        F.count("*").alias("days"),
-        F.sum("gwh").alias("total_gwh"),
-        *(F.sum(feature).alias(f"degrees_{place}") for place, feature in degrees.items()),
+    normal = F.struct(
+        *(F.avg(name).alias(name) for name in MEASURES),
+        F.stddev("avg_temperature").alias("temperature_spread"),
+        F.array(*map(F.avg, demand_model.temperature_features().values())).alias("degrees"),
     )
-    same_month = Window.partitionBy(*SERIES, F.month("month"))
+    normals = weather.groupBy("parent", F.month("period").alias("season")).agg(normal.alias("normal"))
+    return look_up(rows.withColumn("season", F.month(day)), normals, ["parent", "season"], "left").drop("season")
 
-    def effect(place: int) -> Column:
-        total = F.col(f"degrees_{place}")
-        normal = F.col("days") * F.sum(total).over(same_month) / F.sum("days").over(same_month)
-        return F.col("coefficients")[place] * (total - normal)
 
+def normalised_months(loads: DataFrame, weather: DataFrame, models: DataFrame) -> DataFrame:
+    """Each fitted series' monthly use, and what it would have been at normal temperatures.
+
+    Every load counts. `weather_gwh` is what the model attributes to the departure from normal heating and cooling
+    degrees on those days that have a temperature.
+    """
+    degrees = demand_model.temperature_features()
+    months = (
+        with_weather(loads, weather)
+        .groupBy(*SERIES, month_of("period"))
+        .agg(
+            F.count("*").alias("days"),
+            F.sum("gwh").alias("total_gwh"),
+            F.count("avg_temperature").alias("measured_days"),
+            F.array(*map(F.sum, degrees.values())).alias("degrees"),
+        )
+    )
+    effect = sum(
+        F.col("coefficients")[place] * (F.col("degrees")[own] - F.col("measured_days") * F.col("normal.degrees")[own])
+        for own, place in enumerate(degrees)
+    )
     return (
-        months.join(models.select(*SERIES, "coefficients"), list(SERIES))
-        .select(*SERIES, "month", "days", "total_gwh", sum(map(effect, degrees)).alias("weather_gwh"))
+        with_normals(months.join(models.select(*SERIES, "coefficients"), list(SERIES)), weather, "month")
+        .select(*SERIES, "month", "days", "total_gwh", F.coalesce(effect, F.lit(0.0)).alias("weather_gwh"))
         .withColumn("normalised_gwh", F.col("total_gwh") - F.col("weather_gwh"))
     )
 

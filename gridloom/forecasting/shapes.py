@@ -1,5 +1,6 @@
 """Yearly load shapes, and groups of similar ones."""
 
+import logging
 import math
 
 from pyspark.ml.clustering import KMeans
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from gridloom.columns import SERIES
 from gridloom.forecasting.features import dot
 
+log = logging.getLogger(__name__)
+
 MONTHS = 12
 
 # Rounding makes equal shapes equal whatever the size of their series and the order in which they were summed.
@@ -51,6 +54,8 @@ def cluster(shapes: DataFrame, shape_count: int, clusters: int) -> DataFrame:
             break
     else:
         raise RuntimeError(f"k-means left one of {wanted} clusters empty under every seed")
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        log.warning("k-means had not converged after %d iterations", _MAX_ITERATIONS)
 
     offset = F.zip_with("shape", F.lit(centres)[F.col("prediction")], lambda entry, centre: entry - centre)
     distance = F.sqrt(dot(offset, offset))

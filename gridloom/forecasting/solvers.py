@@ -4,8 +4,10 @@ A solver takes one series' `days`, `features` (a row per day) and `loads` in dat
 This module is sent to the executors with the job, and so imports nothing from the rest of the package.
 """
 
+import warnings
 from collections.abc import Iterator, Sequence
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,16 +18,23 @@ RECENT_DAYS = 28
 _TYPICAL_NOISE = 0.025
 _NOISE_FLOOR = 1e-4
 _MAD_TO_SIGMA = 1.4826
+_SIGMAS_FOR_95 = 1.959964
 
 # A residual beyond the first limit loses weight in the fit; beyond the second it no longer widens the band.
 _FULL_WEIGHT_SIGMAS = 2.5
 _CLIP_SIGMAS = 4
-_REWEIGHTINGS = 5
-_BAND_DAYS = 365
+_BAND_HALF_LIFE_DAYS = 180
+
+# The noise is measured anew in the first reweightings. With it fixed, each further one lowers the loss, and the fit
+# has converged once no day's figure moves by this share of the noise.
+_RESCALINGS = 5
+_SETTLED_SIGMAS = 0.05
+_MAX_REWEIGHTINGS = 200
 
 # A shift in level needs this many days on either side, and must cut the squared error by this many variances.
 _SHIFT_MIN_DAYS = 7
 _SHIFT_MIN_GAIN = 50
+_NOISE_LAG_DAYS = 14
 
 # A Huber fit ends once its loss is within this share of the least possible.
 _HUBER_GAP = 2e-4
@@ -38,15 +47,19 @@ def why_unfit(loads: np.ndarray) -> str | None:
     return "constant" if loads.min() == loads.max() else None
 
 
-def demand_model(days: np.ndarray, features: np.ndarray, loads: np.ndarray) -> Iterator[dict]:
-    """One row: the series' robust model with its in-sample error, or the `reason` why it has none."""
+def demand_model(days: np.ndarray, features: np.ndarray, loads: np.ndarray, holdout: int = 0) -> Iterator[dict]:
+    """One row: the series' robust model with its in-sample error, or the `reason` why it has none.
+
+    It also tells how well a model of the earlier days predicts the last `holdout` days, if there can be one.
+    """
     row = {"training_days": len(loads), "reason": why_unfit(loads)}
     if row["reason"] is None:
         row |= _robust_fit(days, features, loads) or {"reason": "fit_failed"}
+        row["holdout"] = _scores(list(hold_out_last(days, features, loads, holdout)))
     yield row
 
 
-def model_of_each_run(days: np.ndarray, features: np.ndarray, loads: np.ndarray) -> Iterator[dict]:
+def model_of_each_run(days: np.ndarray, features: np.ndarray, loads: np.ndarray, holdout: int = 0) -> Iterator[dict]:
     """`demand_model` for each `run`, from the rows that it saw.
 
     Two leading features number the run that brought a row and the run that replaced it.
@@ -54,7 +67,7 @@ def model_of_each_run(days: np.ndarray, features: np.ndarray, loads: np.ndarray)
     first, end = features[:, :2].astype(int).T
     for run in range(first.min(), end.max()):
         seen = (first <= run) & (run < end)
-        yield from (row | {"run": run} for row in demand_model(days[seen], features[seen, 2:], loads[seen]))
+        yield from (row | {"run": run} for row in demand_model(days[seen], features[seen, 2:], loads[seen], holdout))
 
 
 def hold_out_last(days: np.ndarray, features: np.ndarray, loads: np.ndarray, count: int) -> Iterator[dict]:
@@ -107,6 +120,8 @@ def huber(days: np.ndarray, features: np.ndarray, loads: np.ndarray, knee_share:
         dual /= max(1, np.abs(dual).max())
         if np.isclose(np.mean(dual * (residuals - dual / 2)), loss, rtol=_HUBER_GAP, atol=0):
             break
+    else:
+        warnings.warn(f"a Huber fit of {len(loads)} days has not converged", RuntimeWarning, stacklevel=1)
     yield {"days": len(loads), "coefficients": coefficients * knee, "loss": loss * knee**2}
 
 
@@ -146,55 +161,131 @@ def _out_of_sample(days: np.ndarray, features: np.ndarray, loads: np.ndarray, st
         yield shared | {"period": day, "actual_gwh": load, "forecast": forecast}
 
 
+def _scores(tests: list[dict]) -> dict | None:
+    if not tests:
+        return None
+    first = tests[0]
+    actual, forecast = (np.array([test[name] for test in tests]) for name in ("actual_gwh", "forecast"))
+    errors = np.abs(actual - forecast)
+    return {
+        "fit_days": first["fit_days"],
+        "holdout_from": first["period"],
+        "baseline_mae": np.abs(actual - first["baseline_gwh"]).mean(),
+        "mae": errors.mean(),
+        "rmse": max(np.hypot.reduce(errors) / np.sqrt(len(errors)), errors.mean()),
+        "coverage": np.mean(errors <= _SIGMAS_FOR_95 * first["sigma"]),
+    }
+
+
+class _Fit(NamedTuple):
+    """A regression with a column for each of the `shifts` that is 1 on that many first days."""
+
+    shifts: list[int]
+    design: np.ndarray
+    coefficients: np.ndarray
+    residuals: np.ndarray
+    freedom: float
+    converged: bool
+
+    @property
+    def steps(self) -> np.ndarray:
+        """By how much the level rises at each shift."""
+        return -self.coefficients[len(self.coefficients) - len(self.shifts) :]
+
+
 def _robust_fit(days: np.ndarray, features: np.ndarray, loads: np.ndarray) -> dict | None:
-    """Ridge regression that discounts faulty days and allows for one shift in level; None if the numbers overflow.
+    """Ridge regression that discounts faulty days and allows for shifts in level; None if the numbers overflow.
 
-    The shift is a column that is 1 on the days before it, so the other coefficients describe the present level.
+    The coefficients describe the present level.
     """
     try:
         with np.errstate(over="raise", invalid="raise"):
             size = np.median(np.abs(loads[loads != 0]))
-            target = loads / size
-            coefficients, residuals, freedom = _reweighted(features, target, target - np.median(target))
-            if shift := _level_shift(features, residuals):
-                before = np.arange(len(loads)) < shift
-                levelled = residuals - np.where(before, np.median(residuals[:shift]), np.median(residuals[shift:]))
-                coefficients, residuals, freedom = _reweighted(np.column_stack([features, before]), target, levelled)
-            out_of_sample_growth = (len(loads) + freedom) / (len(loads) - freedom)
+            fit = _with_all_shifts(features, loads / size)
+            recency = 0.5 ** ((days[-1] - days).astype(float) / _BAND_HALF_LIFE_DAYS)
+            out_of_sample_growth = (len(loads) + fit.freedom) / (len(loads) - fit.freedom)
+            variance = np.average(_clipped(fit.residuals) ** 2, weights=recency) * out_of_sample_growth
             model = {
-                "coefficients": size * coefficients[: features.shape[1]],
+                "coefficients": size * fit.coefficients[: features.shape[1]],
                 "recent_features": features[-RECENT_DAYS:].mean(axis=0),
-                "sigma": size * np.sqrt(np.mean(_clipped(residuals)[-_BAND_DAYS:] ** 2) * out_of_sample_growth),
+                "mean_features": features.mean(axis=0),
+                "sigma": size * np.sqrt(variance),
                 "baseline_mae": np.abs(loads - loads.mean()).mean(),
-                "fit_mae": size * np.abs(residuals).mean(),
+                "fit_mae": size * np.abs(fit.residuals).mean(),
             }
+            steps = zip(days[fit.shifts].tolist(), size * fit.steps, strict=True)
     except (FloatingPointError, np.linalg.LinAlgError):
         return None
     if not all(np.isfinite(value).all() for value in model.values()):
         return None
-    return model | ({"shift_day": days[shift].item(), "shift_gwh": -size * coefficients[-1]} if shift else {})
+    return model | {"converged": fit.converged, "shifts": [{"first_day": day, "shift_gwh": gwh} for day, gwh in steps]}
+
+
+def _with_all_shifts(features: np.ndarray, target: np.ndarray) -> _Fit:
+    """Adds shifts until no further one stands out from the noise, then drops those that the others made needless."""
+    fit = _reweighted(features, [], target, target - np.median(target))
+    while shift := _next_shift(fit):
+        shifts = sorted([*fit.shifts, shift])
+        levelled = np.concatenate([stretch - np.median(stretch) for stretch in np.split(fit.residuals, shifts)])
+        fit = _reweighted(features, shifts, target, levelled)
+        shifts, residuals = _best_days(fit)
+        if shifts != fit.shifts:
+            fit = _reweighted(features, shifts, target, residuals)
+    while fit.shifts:
+        gains = fit.steps**2 / np.linalg.inv(_with_prior(fit.design.T @ fit.design)).diagonal()[-len(fit.shifts) :]
+        if gains.min() > _least_gain(fit.residuals):
+            break
+        fit = _reweighted(features, np.delete(fit.shifts, gains.argmin()).tolist(), target, fit.residuals)
+    return fit
 
 
-def _reweighted(design: np.ndarray, target: np.ndarray, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Coefficients, residuals and effective number of parameters, starting from rough residuals."""
-    for _ in range(_REWEIGHTINGS):
-        weighted = design.T * np.maximum(np.abs(residuals) / (_FULL_WEIGHT_SIGMAS * _spread(residuals)), 1) ** -2
+def _reweighted(features: np.ndarray, shifts: list[int], target: np.ndarray, residuals: np.ndarray) -> _Fit:
+    """The fit with these shifts, starting from rough residuals."""
+    design = np.column_stack([features, np.arange(len(target))[:, None] < shifts])
+    for step in range(_MAX_REWEIGHTINGS):
+        if step < _RESCALINGS:
+            noise = _spread(residuals)
+        weighted = design.T * np.maximum(np.abs(residuals) / (_FULL_WEIGHT_SIGMAS * noise), 1) ** -2
         products = weighted @ design
         coefficients = np.linalg.solve(_with_prior(products), weighted @ target)
-        residuals = target - design @ coefficients
-    return coefficients, residuals, np.trace(np.linalg.solve(_with_prior(products), products))
+        before, residuals = residuals, target - design @ coefficients
+        if converged := bool(np.abs(residuals - before).max() < _SETTLED_SIGMAS * noise):
+            break
+    freedom = np.trace(np.linalg.solve(_with_prior(products), products))
+    return _Fit(shifts, design, coefficients, residuals, freedom, converged)
 
 
-def _level_shift(design: np.ndarray, residuals: np.ndarray) -> int | None:
-    """The number of days before the step that would cut the squared error most, if it stands out from noise."""
+def _next_shift(fit: _Fit) -> int | None:
+    """The number of days before the further step that would cut the squared error most, if it stands out."""
+    design = fit.design
     inverse = np.linalg.inv(_with_prior(design.T @ design))
-    errors = _clipped(residuals)
+    errors = _clipped(fit.residuals)
     errors = errors - design @ (inverse @ (design.T @ errors))
-    lengths = np.arange(_SHIFT_MIN_DAYS, len(errors) - _SHIFT_MIN_DAYS + 1)
-    overlaps = design.cumsum(axis=0)[lengths - 1]
+    lengths = np.arange(1, len(errors) + 1)
+    overlaps = design.cumsum(axis=0)
     unexplained = lengths - np.sum(overlaps @ inverse * overlaps, axis=1)
-    gains = errors.cumsum()[lengths - 1] ** 2 / np.maximum(unexplained, 1)
-    return int(lengths[gains.argmax()]) if gains.max() > _SHIFT_MIN_GAIN * _spread(residuals) ** 2 else None
+    has_room = np.abs(lengths[:, None] - [0, *fit.shifts, len(errors)]).min(axis=1) >= _SHIFT_MIN_DAYS
+    gains = has_room * errors.cumsum() ** 2 / np.maximum(unexplained, 1)
+    return int(lengths[gains.argmax()]) if gains.max() > _least_gain(fit.residuals) else None
+
+
+def _best_days(fit: _Fit) -> tuple[list[int], np.ndarray]:
+    """Each shift moved to where it leaves the least absolute error between its neighbours, and the residuals then."""
+    edges, residuals, place = [0, *fit.shifts, len(fit.residuals)], fit.residuals, np.arange(len(fit.residuals))
+    for number, step in enumerate(fit.steps, 1):
+        if_after = residuals - step * (place < edges[number])
+        costs = np.append(0, np.cumsum(np.abs(if_after + step) - np.abs(if_after)))
+        low, high = edges[number - 1] + _SHIFT_MIN_DAYS, edges[number + 1] - _SHIFT_MIN_DAYS
+        if abs(step) > _CLIP_SIGMAS * _spread(residuals):
+            edges[number] = low + int(costs[low : high + 1].argmin())
+            residuals = if_after + step * (place < edges[number])
+    return edges[1:-1], residuals
+
+
+def _least_gain(residuals: np.ndarray) -> float:
+    """Steps that are not in the fit yet widen its residuals, but hardly their changes over two weeks."""
+    changes = residuals[_NOISE_LAG_DAYS:] - residuals[:-_NOISE_LAG_DAYS]
+    return _SHIFT_MIN_GAIN * min(_spread(residuals) ** 2, _spread(changes) ** 2 / 2)
 
 
 def _with_prior(products: np.ndarray) -> np.ndarray:

@@ -1,41 +1,71 @@
 """Fitted models as named tables of a warehouse."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.columns import SERIES
-from gridloom.storage.warehouse import Release
+from gridloom.functions.calendar import day_of
+from gridloom.operators.unions import in_place_of
+from gridloom.storage import names
+from gridloom.storage.warehouse import Release, gathered
 
 DEFAULT_NAME = "demand"
 
+_METRICS = (*SERIES, "training_days", "baseline_mae", "fit_mae", "sigma", "converged", "holdout")
+
 
 @dataclass(frozen=True)
 class StoredModels:
-    """The three tables kept under one model name: the models, their errors and the series that have none."""
+    """The tables kept under one model name: the models, their errors, the series that have none, and a log.
+
+    `prefix` tells what the models were trained on, so that those of one source never stand in for another's.
+    Where a `scope` is given, stored rows that do not meet this condition stay.
+    """
 
     name: str = DEFAULT_NAME
+    prefix: str = names.TYPED
 
     @property
     def models(self) -> str:
-        return f"{self.name}_models"
+        return f"{self.prefix}{self.name}_models"
 
     @property
     def metrics(self) -> str:
-        return f"{self.name}_metrics"
+        return f"{self.prefix}{self.name}_metrics"
 
     @property
     def skipped(self) -> str:
-        return f"{self.name}_skipped"
+        return f"{self.prefix}{self.name}_skipped"
 
-    def replace(self, release: Release, fits: DataFrame, sub_areas: DataFrame) -> None:
-        """Store the result of `demand_model.fit`. Sub-areas that it never saw are listed among the skipped."""
+    @property
+    def training_log(self) -> str:
+        return f"{self.prefix}{self.name}_training_log"
+
+    def replace(
+        self, release: Release, fits: DataFrame, sub_areas: DataFrame, scope: Column | None = None
+    ) -> DataFrame:
+        """Store the result of `demand_model.fit` and return its models. Sub-areas that it never saw are skipped."""
         reason = F.when(F.col("training_days") == 0, "no_training_days").otherwise(F.col("reason"))
         outcomes = sub_areas.join(fits, list(SERIES), "left").fillna(0, ["training_days"]).withColumn("reason", reason)
-        release.split(
+        if scope is not None:
+            for table in (self.models, self.skipped):
+                outcomes = in_place_of(scope, release.warehouse.find(table), outcomes)
+        written = release.split(
             outcomes,
             F.nvl2("reason", F.lit(self.skipped), F.lit(self.models)),
             {self.models: fits.drop("reason").columns, self.skipped: (*SERIES, "training_days", "reason")},
         )
-        release.share(self.metrics, self.models, [*SERIES, "training_days", "baseline_mae", "fit_mae", "sigma"])
+        release.share(self.metrics, self.models, _METRICS)
+        return written[self.models].rows.where(F.lit(True) if scope is None else scope)
+
+    def log(self, release: Release, fits: DataFrame, runs: Sequence[datetime], scope: Column | None = None) -> None:
+        """Enter the held-out accuracy of fits with a `run_at` in the log, in place of any entries for those days."""
+        days = [str(run.date()) for run in runs]
+        entries = fits.where("holdout IS NOT NULL").select(day_of("run_at").alias("run_date"), *SERIES, "holdout.*")
+        if scope is not None:
+            entries = in_place_of(scope, release.warehouse.find(self.training_log, days), entries)
+        release.replace_parts(self.training_log, gathered(entries), F.col("run_date").cast("string"), days)

@@ -1,5 +1,7 @@
 """Data tests, and the errors with which they stop a job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +59,14 @@ def extract_report(extracts: DataFrame) -> DataFrame:
     return checks.withColumn("published", F.col("bad_periods") + F.col("duplicate_keys") == 0)
 
 
+def require_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows, unless a key is repeated: then `CheckFailed` is raised with all such keys."""
+    repeated = rows.groupBy(*key).count().where("count > 1")
+    if example := repeated.select(*key).first():
+        raise CheckFailed(f"there are several rows for the key {tuple(example)}", repeated)
+    return rows
+
+
 def require_passed(report: DataFrame, test: str) -> None:
     """Turn a per-parent report into a stop signal: raise `CheckFailed` with the rows of all failing parents."""
     failures = report.where(~F.col("passed"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.columns import BOUNDS, GWH, MEASURES, PARENT_DAY, SERIES_DAY
-from gridloom.functions.calendar import day_of, iso_date
+from gridloom.functions.calendar import day_of, iso_date, lead_days
 from gridloom.functions.values import finite, finite_columns, to_gwh, unquoted
 from gridloom.operators.latest import latest
 
@@ -47,14 +47,14 @@ def forecast_runs(forecasts: DataFrame) -> DataFrame:
 
 
 def forecast_days(forecasts: DataFrame) -> DataFrame:
-    """The days of each parent's own newest weather forecast."""
+    """The days of each parent's own newest weather forecast, with `lead_days` counted from the day of its run."""
     newest_of_parent = F.col("run_at") == F.max("run_at").over(Window.partitionBy("parent"))
     return (
         latest(forecasts, PARENT_DAY, ["run_at"])
         .withColumn("is_newest", newest_of_parent)
         .where("is_newest")
         .withColumns(finite_columns(MEASURES))
-        .select(*PARENT_DAY, *MEASURES)
+        .select(*PARENT_DAY, *MEASURES, lead_days().alias("lead_days"))
     )
 
 

@@ -6,8 +6,6 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MOST_LISTED = 400
-
 
 @dataclass(frozen=True)
 class Days:
@@ -22,10 +20,9 @@ class Days:
 
     @classmethod
     def of(cls, rows: DataFrame, day: Column | str = "period") -> "Days":
-        """The days of the rows, or all days if there are too many to be worth a filter."""
+        """The days of the rows. The calendar bounds their number."""
         days = rows.select(day).toDF("day").dropna().distinct()
-        found = days.select(F.col("day").cast("string")).take(_MOST_LISTED + 1)
-        return cls(tuple(sorted(row.day for row in found)) if len(found) <= _MOST_LISTED else None)
+        return cls(tuple(sorted(row.day for row in days.select(F.col("day").cast("string")).collect())))
 
     @classmethod
     def starting(cls, first: date, count: int) -> "Days":
@@ -39,10 +36,11 @@ class Days:
         return rows.where(~self._match(rows, day))
 
     def _match(self, rows: DataFrame, day: str) -> Column:
-        if self.listed is None:
-            return F.lit(True)
+        if not self.listed:
+            return F.lit(self.listed is None)
         stored_as = rows.schema[day].dataType.simpleString()
-        return F.col(day).isin([F.expr(f"cast('{listed}' AS {stored_as})") for listed in self.listed])
+        values = ", ".join(f"cast('{listed}' AS {stored_as})" for listed in self.listed)
+        return F.expr(f"{day} IN ({values})")
 
 
 ALL_DAYS = Days()

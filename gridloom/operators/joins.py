@@ -9,6 +9,7 @@ from gridloom.functions.values import all_of
 
 # Parquet bytes per shuffle partition up to which a lookup is hashed. They take up to forty times as much in memory.
 _MOST_BYTES_TO_HASH = 4 * 2**20
+_SALTS = 256
 
 
 def look_up(
@@ -29,6 +30,17 @@ def look_up(
     return rows.join(lookup.withColumnsRenamed(renamed), all_of(conditions), how).drop(*renamed.values())
 
 
+def fan_out(series: DataFrame, of_parents: DataFrame, where: Column | None = None) -> DataFrame:
+    """Join each series to the many rows of its parent.
+
+    Adaptive execution goes by a join's input, which is small here while the output is not. So a parent's series are
+    salted, and its rows are copied to those salts that it uses.
+    """
+    salted = series.withColumn("salt", F.pmod(F.xxhash64("subba"), F.lit(_SALTS)))
+    copies = look_up(of_parents, salted.select("parent", "salt").distinct(), ["parent"])
+    return look_up(salted, copies, ["parent", "salt"], where=where).drop("salt")
+
+
 def shuffled(lookup: DataFrame) -> DataFrame:
     """Mark a lookup with few rows per key to be shuffled, although its files may look small enough to broadcast.
 

@@ -59,11 +59,15 @@ def scaffold(sub_areas: DataFrame, forecast_days: DataFrame) -> DataFrame:
     return look_up(sub_areas, forecast_days, ["parent"]).select(*PARENT_DAY, *MEASURES, "subba", unique_id())
 
 
-def predictions_on_scaffold(predictions: DataFrame, scaffold_rows: DataFrame) -> DataFrame:
-    """Each prediction with its scaffold row. Without one, its day, sub-area, weather and id are null."""
+def predictions_on_scaffold(predictions: DataFrame, scaffold_rows: DataFrame, own: bool = False) -> DataFrame:
+    """Each prediction with its scaffold row. Without one, its day, sub-area, weather and id are null.
+
+    The library's `own` series have exactly one pair of quotes around them, so any others belong to the code.
+    """
     matched = F.col("unique_id").isNotNull()
     return (
         keyed_predictions(predictions)
+        .withColumn("subba", F.substring("series", 2, F.length("series") - 2) if own else F.col("subba"))
         .join(scaffold_rows, list(SERIES_DAY), "left")
         .withColumns({name: F.when(matched, F.col(name)) for name in ("period", "subba")})
         .withColumnRenamed("forecast", GWH)

@@ -3,9 +3,14 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def in_place_of(scope: Column, stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """A stored table, if there is one, with the rows in place of those that meet a condition."""
+    return rows if stored is None else union_all([rows, stored.where(~scope)])

@@ -1,13 +1,14 @@
 """Testing models on days that they were not fitted to."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.columns import BOUNDS, MEASURES, SERIES_DAY
-from gridloom.forecasting import demand_model, evaluation, pooled
+from gridloom.forecasting import demand_model, evaluation, pooled, totals
+from gridloom.forecasting.demand_model import HOLDOUT_DAYS, USUAL_ERROR, TemperatureError
 from gridloom.functions.calendar import WEEK
 from gridloom.functions.values import all_known
 from gridloom.operators import cleaning
@@ -16,10 +17,9 @@ from gridloom.operators.marts import with_weather
 from gridloom.plans.accuracy import forecast_versus_actual
 from gridloom.sources.current import read_loads, read_training_days
 from gridloom.sources.tables import read_table
-from gridloom.storage.scratch import scratch_warehouse
+from gridloom.storage.scratch import checkpointed, scratch_warehouse
 from gridloom.storage.warehouse import Warehouse
 
-HOLDOUT_DAYS = 28
 SEASON_ORIGINS = (date(2024, 3, 1), date(2024, 6, 1), date(2024, 9, 1), date(2024, 12, 1))
 
 
@@ -44,11 +44,24 @@ def rolling_origin_backtest(
     return tests.select("origin", *SERIES_DAY, "actual_gwh", "baseline_gwh", "forecast", *BOUNDS)
 
 
-def model_versus_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_parent_totals(spark: SparkSession, data_dir: str, *, origin: date = date(2024, 11, 18)) -> DataFrame:
+    """Predict the days from `origin` on for each sub-area and, adding these up, for each parent with a band of its own.
+
+    How far the errors of a parent's sub-areas go together is measured on the four weeks before the origin.
+    """
+    rehearsal = origin - timedelta(HOLDOUT_DAYS)
+    days = read_training_days(spark, data_dir)
+    tests = checkpointed(demand_model.roll_origins(days, [rehearsal, origin], (date.max - rehearsal).days))
+    return totals.with_parent_totals(tests.where(F.col("origin") == origin), tests.where(F.col("period") < origin))
+
+
+def model_versus_service(
+    spark: SparkSession, data_dir: str, *, temperature_error: Sequence[float] = USUAL_ERROR
+) -> DataFrame:
     """Score the main model and the outside service on the same predictions, by lead time, per parent and overall.
 
     The model has no hindsight: it learns from what had landed by the service's first run, and predicts from the
-    weather forecast of each run.
+    weather forecast of each run. `temperature_error` is as for `predict_coming_days`.
     """
     first_run = read_table(spark, data_dir, "service_forecasts").select(F.min("run_at")).scalar()
     records, weather = (
@@ -58,7 +71,8 @@ def model_versus_service(spark: SparkSession, data_dir: str) -> DataFrame:
     known = with_weather(cleaning.loads(cleaning.current_readings(records)), cleaning.current_weather(weather))
     models = demand_model.fitted(demand_model.fit(known.where(all_known(MEASURES))))
     forecast_runs = cleaning.forecast_runs(read_table(spark, data_dir, "weather_forecasts"))
-    return evaluation.against_service(models, forecast_versus_actual(spark, data_dir), forecast_runs)
+    pairs = forecast_versus_actual(spark, data_dir)
+    return evaluation.against_service(models, pairs, forecast_runs, TemperatureError(*temperature_error))
 
 
 def pooled_model_forecast(

@@ -62,7 +62,8 @@ def load_forecast_weather_feed(
     with (warehouse or scratch_warehouse(spark)).release() as release:
         responses = weather_feed.forecast_responses(read_table(spark, data_dir, "weather_responses"))
         usable = Landing(release, "forecast_", strict=strict).weather(responses)
-        return release.replace(names.RAW_FORECAST_WEATHER, weather_feed.forecast_days(usable, horizon_days)).rows
+        stored = release.replace(names.RAW_FORECAST_WEATHER, weather_feed.forecast_days(usable, horizon_days))
+    return stored.rows.select(*weather_feed.DAY_COLUMNS)
 
 
 def audit_electricity_responses(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridloom.columns import BOUNDS, SERIES, SERIES_DAY
 from gridloom.forecasting import baselines, demand_model, sensitivity, training
-from gridloom.forecasting.demand_model import CONTRIBUTIONS, DEFAULT_LEVEL
+from gridloom.forecasting.demand_model import CONTRIBUTIONS, DEFAULT_LEVEL, USUAL_ERROR, TemperatureError
 from gridloom.forecasting.stored import DEFAULT_NAME, StoredModels
 from gridloom.functions.accuracy import Z_95, banded
 from gridloom.operators.joins import look_up
@@ -18,6 +18,8 @@ from gridloom.storage import names
 from gridloom.storage.scratch import scratch_warehouse
 from gridloom.storage.warehouse import Warehouse
 
+PREDICTIONS = names.TYPED + names.PREDICTIONS
+
 
 def training_view(spark: SparkSession, data_dir: str, *, name: str = "training_view") -> DataFrame:
     """Offer time, target, series and the six weather regressors as a named view of the session."""
@@ -39,9 +41,12 @@ def screen_unfit_series(spark: SparkSession, data_dir: str, warehouse: Warehouse
 def train_series_models(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, name: str = DEFAULT_NAME
 ) -> DataFrame:
-    """Fit one weather-driven model per sub-area and store them under `name`, skipping series that cannot be fitted."""
+    """Fit one weather-driven model per sub-area and store them under `name`, skipping series that cannot be fitted.
+
+    The stored metrics also hold each model's error and band coverage on four held-out weeks.
+    """
     warehouse, stored = warehouse or scratch_warehouse(spark), StoredModels(name)
-    fits = demand_model.fit(training.training_days(training_view(spark, data_dir)))
+    fits = demand_model.fit(training.training_days(training_view(spark, data_dir)), tested=True)
     with warehouse.release() as release:
         stored.replace(release, fits, current.read_sub_areas(spark, data_dir))
     fitted = warehouse.read(stored.metrics).withColumn("status", F.lit("fitted"))
@@ -57,15 +62,18 @@ def predict_coming_days(
     *,
     name: str = DEFAULT_NAME,
     level: float = DEFAULT_LEVEL,
+    temperature_error: Sequence[float] = USUAL_ERROR,
 ) -> DataFrame:
     """Publish each fitted sub-area's predicted use, with a band, for its parent's forecast days.
 
-    Uses the models stored under `name`, and trains them first if the warehouse has none.
+    Uses the models stored under `name`, and trains them first if the warehouse has none. `temperature_error` is the
+    error of forecast temperatures in °C: on the day of the run, per day ahead, and at most.
     """
     warehouse = warehouse or scratch_warehouse(spark)
     models = _stored_models(data_dir, warehouse, name)
-    predictions = demand_model.predict(models, current.read_forecast_days(spark, data_dir), level)
-    return warehouse.replace(names.PREDICTIONS, predictions)
+    coming = current.read_forecast_days(spark, data_dir)
+    predictions = demand_model.predict(models, coming, level, TemperatureError(*temperature_error))
+    return warehouse.replace(PREDICTIONS, predictions)
 
 
 def explain_coming_days(
@@ -82,10 +90,11 @@ def weather_normalised_demand(
 ) -> DataFrame:
     """Restate each sub-area's monthly use at normal temperatures, so that a hard winter is not taken for growth.
 
-    Only the days that have a load and all six measures count.
+    Every load counts, and those with a temperature are adjusted. Normal is the parent's weather over all its years.
     """
     models = _stored_models(data_dir, warehouse or scratch_warehouse(spark), name)
-    return sensitivity.normalised_months(current.read_training_days(spark, data_dir), models)
+    loads, weather = current.read_loads(spark, data_dir), current.read_weather(spark, data_dir)
+    return sensitivity.normalised_months(loads, weather, models)
 
 
 def estimate_missing_loads(
@@ -94,7 +103,8 @@ def estimate_missing_loads(
     """Estimate the use on each missing day inside a fitted series, so that outages of the feed do not lower totals."""
     models = _stored_models(data_dir, warehouse or scratch_warehouse(spark), name)
     missing = faults.missing_days(current.read_readings(spark, data_dir))
-    cases = look_up(with_weather(missing, current.read_weather(spark, data_dir)), models, SERIES)
+    weather = current.read_weather(spark, data_dir)
+    cases = look_up(sensitivity.with_normals(with_weather(missing, weather), weather), models, SERIES)
     return demand_model.with_estimate(cases).select(*SERIES_DAY, F.col("forecast").alias("estimate_gwh"), *BOUNDS)
 
 
@@ -106,7 +116,7 @@ def load_level_shifts(
     name: str = DEFAULT_NAME,
     least_share: float = 0.05,
 ) -> DataFrame:
-    """List the sub-areas whose use took a lasting step that weather does not explain, as after a change of boundary."""
+    """List every lasting step in a sub-area's use that weather does not explain, as after a change of boundary."""
     shifts = demand_model.level_shifts(_stored_models(data_dir, warehouse or scratch_warehouse(spark), name))
     return shifts.where(F.abs("share") >= least_share)
 

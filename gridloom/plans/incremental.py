@@ -2,22 +2,23 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom.columns import DESCRIPTIONS, GWH, MEASURES, SERIES_DAY
-from gridloom.functions.calendar import instant
+from gridloom.functions.calendar import day_of, instant, midnight
 from gridloom.functions.values import any_of, differs, finite, to_gwh
 from gridloom.operators import cleaning
 from gridloom.operators.checks import extract_report
 from gridloom.operators.days import Days
 from gridloom.operators.joins import look_up
+from gridloom.operators.latest import latest
 from gridloom.operators.marts import with_weather
 from gridloom.sources.tables import read_table
 from gridloom.storage.dated import DatedTable
-from gridloom.storage.runs import after, finish, last_finished
+from gridloom.storage.runs import Tally
 from gridloom.storage.scratch import scratch_warehouse
-from gridloom.storage.warehouse import Warehouse
+from gridloom.storage.warehouse import Release, Warehouse
 
 DEFAULT_CUTOFF = datetime(2024, 12, 1)
 
@@ -27,6 +28,7 @@ HISTORY_CHANGES = "incremental_history_changes"
 PUBLISHED_EXTRACTS = "published_extracts"
 EXTRACT_CHECKS = "extract_checks"
 
+_EXTRACT = ("parent", "run_at")
 _READING_COLUMNS = (*SERIES_DAY, *DESCRIPTIONS, "value", "value_units", "fetched_at")
 _HISTORY_COLUMNS = (*SERIES_DAY, GWH, *MEASURES)
 
@@ -34,15 +36,15 @@ _HISTORY_COLUMNS = (*SERIES_DAY, GWH, *MEASURES)
 def upsert_electricity_readings(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, since: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Merge the readings that landed from `since` on into the stored table, the newest landing winning.
+    """Merge the readings that have landed since the last call into the stored table, the newest landing winning.
 
-    A warehouse that lacks the table first gets it from the earlier records. `action` tells what the merge did.
+    A warehouse that lacks the table first gets it from the records fetched before `since`. `action` tells what the
+    records from `since` on did to each key. It cuts no input: skipped calls and late files are caught up with.
     """
-    warehouse = warehouse or scratch_warehouse(spark)
-    earlier, newer = _split_by_landing(read_table(spark, data_dir, "electricity_daily"), since)
+    warehouse, records = warehouse or scratch_warehouse(spark), read_table(spark, data_dir, "electricity_daily")
     if READINGS.name not in warehouse.tables():
-        _merge_readings(warehouse, earlier)
-    _merge_readings(warehouse, newer)
+        _merge_readings(warehouse, _fetched_before(records, since))
+    _merge_readings(warehouse, records)
     action = (
         F.when(F.col("first_fetched_at") >= instant(since), "inserted")
         .when(F.col("fetched_at") >= instant(since), "updated")
@@ -54,51 +56,40 @@ def upsert_electricity_readings(
 def refresh_history_incrementally(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, since: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Bring the stored history up to date with load and weather that landed from `since` on; returns what changed.
+    """Bring the stored history up to date with the load and weather landed since the last call; returns what changed.
 
-    A warehouse that lacks the history first gets it from the earlier records.
+    A warehouse that lacks the history first gets it from the records fetched before `since`.
     """
     warehouse = warehouse or scratch_warehouse(spark)
-    weather = read_table(spark, data_dir, "weather_daily")
-    earlier_records, newer_records = _split_by_landing(read_table(spark, data_dir, "electricity_daily"), since)
-    earlier_weather, newer_weather = _split_by_landing(weather, since)
+    records, weather = (read_table(spark, data_dir, table) for table in ("electricity_daily", "weather_daily"))
     if HISTORY.name not in warehouse.tables():
-        with warehouse.release() as release:
-            HISTORY.append(release, with_weather(_in_gwh(earlier_records), cleaning.current_weather(earlier_weather)))
+        _start_history(warehouse, _fetched_before(records, since), _fetched_before(weather, since))
 
-    landed_days = cleaning.dated(newer_records).select("period").union(newer_weather.select("period"))
-    days, months = Days.of(landed_days), HISTORY.parts_touched(warehouse, landed_days)
-    stored = days.keep(warehouse.read(HISTORY.name, months))
-    changes = _changed_rows(stored, _in_gwh(newer_records), cleaning.current_weather(days.keep(weather)))
     with warehouse.release() as release:
-        logged = release.append(HISTORY_CHANGES, changes, months=F.collect_set(HISTORY.part()))
-        changed_months = [str(month) for month in logged.metrics["months"]]
-        untouched = warehouse.read(HISTORY.name, changed_months).join(logged.rows, list(SERIES_DAY), "left_anti")
-        HISTORY.rewrite(release, changed_months, untouched.unionByName(logged.rows.drop("change")))
-    return logged.rows
+        newer_records, newer_weather = _unseen_for_history(release, records, weather)
+        days = Days.of(cleaning.dated(newer_records).select("period").union(newer_weather.select("period")))
+        present_weather = cleaning.current_weather(days.keep(weather))
+        changes = _changed_rows(HISTORY.stored_on(warehouse, days), _in_gwh(newer_records), present_weather)
+        logged = release.append(HISTORY_CHANGES, changes).rows
+        changed_days = Days.of(logged)
+        untouched = HISTORY.stored_on(warehouse, changed_days).join(logged, list(SERIES_DAY), "left_anti")
+        HISTORY.rewrite(release, changed_days, untouched.unionByName(logged.drop("change")))
+    return logged
 
 
 def publish_checked_extracts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stage and check the new extracts, and publish each parent's newest one that passes.
 
     A parent whose extract has unreadable days or repeated keys keeps its last good one, and holds up no other.
-    Runs must land whole, since each is checked once. Returns the outcome of every check so far, with the run that
-    readers saw after it.
+    A run is checked again if more of it lands. Returns the outcome of every check so far, with the run that readers
+    saw after it.
     """
-    warehouse = warehouse or scratch_warehouse(spark)
-    pending = after(read_table(spark, data_dir, "electricity_extracts"), last_finished(warehouse, PUBLISHED_EXTRACTS))
-    with warehouse.release() as release:
-        staged = release.stage("staged_extracts", pending, last_run=F.max("run_at").cast("string"))
-        checks = release.append(EXTRACT_CHECKS, extract_report(staged.rows)).rows
-        going_live = checks.where("published").groupBy("parent").agg(F.max("run_at").alias("run_at"))
-        # Only failing extracts have copies, but these must not pile up in one task of the join that removes them.
-        candidates = staged.rows.where(F.col("run_at") >= going_live.select(F.min("run_at")).scalar()).distinct()
-        live = look_up(candidates, going_live, ["parent", "run_at"], "left_semi")
-        if (published := warehouse.find(PUBLISHED_EXTRACTS)) is not None:
-            live = live.unionByName(look_up(published, going_live.select("parent"), ["parent"], "left_anti"))
-        if staged.count:
-            release.replace(PUBLISHED_EXTRACTS, live)
-            finish(release, PUBLISHED_EXTRACTS, datetime.fromisoformat(staged.metrics["last_run"]))
+    warehouse, extracts = warehouse or scratch_warehouse(spark), read_table(spark, data_dir, "electricity_extracts")
+    tally, earlier = Tally(PUBLISHED_EXTRACTS, extracts, F.col("run_at")), warehouse.find(EXTRACT_CHECKS)
+    if earlier is None or tally.first_unseen(warehouse):
+        with warehouse.release() as release:
+            _check_and_publish(release, extracts, tally.from_first_unseen(warehouse), earlier)
+            tally.record(release)
 
     so_far = Window.partitionBy("parent").orderBy("run_at")
     last_passed = {
@@ -108,17 +99,54 @@ def publish_checked_extracts(spark: SparkSession, data_dir: str, warehouse: Ware
     return warehouse.read(EXTRACT_CHECKS).withColumns(last_passed)
 
 
+def _check_and_publish(release: Release, extracts: DataFrame, pending: Column, earlier: DataFrame | None) -> None:
+    def live_runs(checks: DataFrame) -> DataFrame:
+        return latest(checks.where("published").select(*_EXTRACT, "row_count"), ["parent"], ["run_at"])
+
+    def rows_of(runs: DataFrame, rows: DataFrame) -> DataFrame:
+        # Only failing extracts have copies, but these must not pile up in one task of the join that removes them.
+        candidates = rows.where(F.col("run_at") >= runs.select(F.min("run_at")).scalar()).distinct()
+        return look_up(candidates, runs, _EXTRACT, "left_semi")
+
+    staged = release.stage("staged_extracts", extracts.where(pending)).rows
+    if earlier is None:
+        live = rows_of(live_runs(release.replace(EXTRACT_CHECKS, extract_report(staged)).rows), staged)
+    else:
+        checks = latest(extract_report(staged).unionByName(earlier), _EXTRACT, ["row_count"])
+        before, now = live_runs(earlier), live_runs(release.replace(EXTRACT_CHECKS, checks).rows)
+        staying = look_up(release.warehouse.read(PUBLISHED_EXTRACTS), now.intersect(before), _EXTRACT, "left_semi")
+        # Late rows can spoil a live extract. The good one before it is then not among the staged.
+        live = staying.unionByName(rows_of(now.subtract(before), staged.unionByName(extracts.where(~pending))))
+    release.replace(PUBLISHED_EXTRACTS, live)
+
+
 def _merge_readings(warehouse: Warehouse, records: DataFrame) -> None:
-    readings = cleaning.dated(records).withColumn("value", finite("value"))
-    incoming = readings.select(*_READING_COLUMNS, F.col("fetched_at").alias("first_fetched_at"))
-    months = READINGS.parts_touched(warehouse, incoming)
     with warehouse.release() as release:
-        READINGS.upsert(release, months, incoming, SERIES_DAY, first_fetched_at=F.min("first_fetched_at"))
+        readings = cleaning.dated(_unseen(release, READINGS.name, records)).withColumn("value", finite("value"))
+        incoming = readings.select(*_READING_COLUMNS, F.col("fetched_at").alias("first_fetched_at"))
+        READINGS.upsert(release, Days.of(incoming), incoming, SERIES_DAY, first_fetched_at=F.min("first_fetched_at"))
+
+
+def _start_history(warehouse: Warehouse, records: DataFrame, weather: DataFrame) -> None:
+    with warehouse.release() as release:
+        records, weather = _unseen_for_history(release, records, weather)
+        history = with_weather(_in_gwh(records), cleaning.current_weather(weather))
+        HISTORY.rewrite(release, Days.of(cleaning.dated(records)), history)
+
+
+def _unseen(release: Release, name: str, landed: DataFrame) -> DataFrame:
+    """The rows from the first day of landing that has new ones. The release records that they have been seen."""
+    tally = Tally(name, landed, midnight(day_of("fetched_at")))
+    tally.record(release)
+    return landed.where(tally.from_first_unseen(release.warehouse))
+
+
+def _unseen_for_history(release: Release, records: DataFrame, weather: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return _unseen(release, f"{HISTORY.name}.loads", records), _unseen(release, f"{HISTORY.name}.weather", weather)
 
 
-def _split_by_landing(records: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
-    before = F.col("fetched_at") < instant(moment)
-    return records.where(before), records.where(~before)
+def _fetched_before(records: DataFrame, moment: datetime) -> DataFrame:
+    return records.where(F.col("fetched_at") < instant(moment))
 
 
 def _in_gwh(records: DataFrame) -> DataFrame:

@@ -13,11 +13,17 @@ from gridloom.operators.ranking import numbered
 from gridloom.sources import current
 from gridloom.sources.tables import read_table
 from gridloom.storage import names
+from gridloom.storage.dated import DatedTable, balanced, month_part
 from gridloom.storage.scratch import checkpointed, concurrently, scratch_warehouse
 from gridloom.storage.warehouse import Warehouse, gathered
 
 log = logging.getLogger(__name__)
 
+HISTORY = names.TYPED + names.JOINED_HISTORY
+SCAFFOLD = names.TYPED + names.SCAFFOLD
+UNION = names.TYPED + names.UNION
+MART = DatedTable(names.TYPED + names.FINAL_MART)
+
 
 def build_joined_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish each sub-area's daily use in GWh beside that day's weather.
@@ -29,7 +35,7 @@ def build_joined_history(spark: SparkSession, data_dir: str, warehouse: Warehous
     with (warehouse or scratch_warehouse(spark)).release() as release:
         written, _ = concurrently(
             spark,
-            lambda: release.replace(names.JOINED_HISTORY, history),
+            lambda: release.replace(HISTORY, history),
             lambda: release.replace("undated_electricity_records", gathered(undated)),
         )
     return written.rows
@@ -38,7 +44,7 @@ def build_joined_history(spark: SparkSession, data_dir: str, warehouse: Warehous
 def build_forecast_scaffold(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish every forecast day for every sub-area, as the input for prediction. Each file is in order of day."""
     scaffold = current.read_scaffold(spark, data_dir).sortWithinPartitions("period")
-    return (warehouse or scratch_warehouse(spark)).replace(names.SCAFFOLD, scaffold)
+    return (warehouse or scratch_warehouse(spark)).replace(SCAFFOLD, scaffold)
 
 
 def join_forecasts_to_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +54,7 @@ def join_forecasts_to_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_actual_forecast_union(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish actual and predicted daily use, each with its weather, as one table."""
-    return (warehouse or scratch_warehouse(spark)).replace(names.UNION, current.read_union(spark, data_dir))
+    return (warehouse or scratch_warehouse(spark)).replace(UNION, current.read_union(spark, data_dir))
 
 
 def build_final_mart(
@@ -58,11 +64,13 @@ def build_final_mart(
 
     The union, which shares the mart's files, and the outcome of its not-null test appear together with it.
     Predictions that match no forecast day are reported by that test, and stay in the mart without a period.
+    The mart is filed by month, so `MART.stored_on` reads a few days without opening the other files.
     """
-    rows = marts.labelled(current.read_union(spark, data_dir), bands)
+    month = F.coalesce(month_part(), F.lit(0))
+    rows = marts.labelled(balanced(current.read_union(spark, data_dir), month), bands)
     with (warehouse or scratch_warehouse(spark)).release() as release:
-        mart = release.replace(names.FINAL_MART, rows, undated=F.count_if(F.isnull("period")))
-        release.share(names.UNION, names.FINAL_MART, marts.UNION_COLUMNS)
+        mart = release.replace(MART.name, rows, month, undated=F.count_if(F.isnull("period")))
+        release.share(UNION, MART.name, marts.UNION_COLUMNS)
         release.replace("union_period_test", not_null_report(mart.rows, "period"))
     undated = mart.metrics["undated"]
     log.log(logging.WARNING if undated else logging.INFO, "%d of %d union rows have no period", undated, mart.count)

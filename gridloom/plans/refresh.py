@@ -1,35 +1,36 @@
 """The whole daily job: from landed JSON responses through tests, snapshots and models to the labelled mart.
 
 Each step reads published tables and publishes its own in one release, together with the record that it has
-finished this run. A restarted run therefore goes on at its first unfinished step, and a repeated one does nothing.
+finished this run. A restarted run therefore goes on at its first unfinished step, and a repeated one does nothing
+unless more of its responses have landed.
 """
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.columns import SERIES, SERIES_DAY
+from gridloom.columns import DESCRIPTIONS, SERIES, SERIES_DAY
 from gridloom.forecasting import demand_model, training
 from gridloom.forecasting.stored import StoredModels
-from gridloom.functions.calendar import day_of, instant
+from gridloom.functions.calendar import NO_RUN, day_of, instant
 from gridloom.operators import marts
 from gridloom.operators.checks import CheckFailed
 from gridloom.operators.latest import latest
-from gridloom.operators.unions import union_all
+from gridloom.operators.unions import in_place_of, union_all
 from gridloom.operators.versions import run_spans
 from gridloom.plans.snapshots import DAY_CHANGES, VALUE_CHANGES
-from gridloom.sources import weather_feed
-from gridloom.sources.current import read_newest_landing
+from gridloom.sources import current, weather_feed
+from gridloom.sources.current import read_landing_times, read_newest_landing
 from gridloom.sources.landing import Landing
 from gridloom.sources.responses import ENTRY_ORDER
 from gridloom.sources.tables import read_table
 from gridloom.storage import names
-from gridloom.storage.runs import finish, is_finished
+from gridloom.storage.runs import finish, last_finished
 from gridloom.storage.scratch import concurrently, scratch_warehouse
 from gridloom.storage.snapshots import Snapshot
 from gridloom.storage.warehouse import Release, Warehouse
@@ -40,7 +41,9 @@ HISTORY_SNAPSHOT = Snapshot("history_snapshot", VALUE_CHANGES)
 SCAFFOLD_SNAPSHOT = Snapshot("scaffold_snapshot", DAY_CHANGES)
 MART_SNAPSHOT = Snapshot("mart_snapshot", VALUE_CHANGES)
 SNAPSHOTS = (HISTORY_SNAPSHOT, SCAFFOLD_SNAPSHOT, MART_SNAPSHOT)
-MODELS = StoredModels()
+MODELS = StoredModels(prefix="")
+
+_NEWEST_RUN = "newest_run"
 
 MAIN_TABLES = (
     names.RAW_ELECTRICITY,
@@ -57,14 +60,21 @@ MAIN_TABLES = (
 
 
 def daily_refresh(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, run_at: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    run_at: datetime | None = None,
+    parent: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Run, or resume, the daily job on the responses that landed through `run_at`, and return the labelled mart.
 
-    By default the run is that of the newest response.
+    By default the run is that of the newest response. With a `parent`, the rows of all others stay as they are.
+    A feed of which no response is usable stops the run; with `strict`, so does any unusable response or record.
     """
     warehouse = warehouse or scratch_warehouse(spark)
-    DailyRun(warehouse, data_dir, run_at or read_newest_landing(spark, data_dir)).execute()
+    DailyRun(warehouse, data_dir, run_at or read_newest_landing(spark, data_dir), parent, strict).execute()
     return warehouse.read(names.FINAL_MART)
 
 
@@ -89,6 +99,37 @@ def daily_refresh_resume(
     return union_all(tables).groupBy("table_name", "parent").agg(F.count("*").alias("row_count"))
 
 
+def rerun_one_parent(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    parent: str | None = None,
+    since: datetime = datetime(2024, 12, 9),
+) -> DataFrame:
+    """Rerun the daily job for one parent, and return the whole mart with that parent's rows marked as `rerun`.
+
+    By default it is the parent with the most electricity responses. A warehouse that lacks the mart first gets it
+    from the responses fetched before `since`.
+    """
+    warehouse = warehouse or scratch_warehouse(spark)
+    if MART_SNAPSHOT.name not in warehouse.tables():
+        earlier = read_landing_times(spark, data_dir).where(F.col("fetched_at") < instant(since))
+        daily_refresh(spark, data_dir, warehouse, run_at=_newest(earlier))
+    if parent is None:
+        counts = read_table(spark, data_dir, "electricity_responses").groupBy("parent").count()
+        parent = next((row.parent for row in counts.orderBy(F.desc("count"), "parent").take(1)), None)
+    mart = daily_refresh(spark, data_dir, warehouse, parent=parent)
+    return mart.withColumn("rerun", F.col("parent").eqNullSafe(parent))
+
+
+def publish_model_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Run the steps of the daily job on the typed tables, for a mart that shows the models' own predictions."""
+    warehouse = warehouse or scratch_warehouse(spark)
+    TypedRun(warehouse, data_dir, _newest(TypedRun.landing_times(spark, data_dir))).execute(first_step="build_inputs")
+    return warehouse.read(TypedRun.prefix + names.FINAL_MART)
+
+
 class RawTables(NamedTuple):
     """The tables in which a run finds the feeds' newest row for each key."""
 
@@ -97,14 +138,28 @@ class RawTables(NamedTuple):
     forecast_weather: str = names.RAW_FORECAST_WEATHER
 
 
-@dataclass(frozen=True)
 class DailyRun:
-    """One run of the daily job. It sees the responses fetched at or before `run_at`."""
-
-    warehouse: Warehouse
-    data_dir: str
-    run_at: datetime
-    raw: RawTables = RawTables()
+    """One run of the daily job, for all parents or one. It sees the responses fetched at or before `run_at`."""
+
+    prefix = ""
+    landing_times = staticmethod(read_landing_times)
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        data_dir: str,
+        run_at: datetime,
+        parent: str | None = None,
+        strict: bool = False,
+        raw: RawTables = RawTables(),
+    ):
+        self.warehouse, self.data_dir, self.run_at = warehouse, data_dir, run_at
+        self.parent, self.strict, self.raw = parent, strict, raw
+        self.models = StoredModels(prefix=self.prefix)
+        self.scope = None if parent is None else F.col("parent") == parent
+        landed = self.landing_times(warehouse.spark, data_dir).where(F.col("fetched_at") <= instant(run_at))
+        # A response that lands late changes the count, and so makes this another run than the one that finished.
+        self._identity = [run_at.isoformat(), parent, landed.count()]
 
     def steps(self) -> dict[str, Callable[[Release], None]]:
         return {
@@ -118,89 +173,156 @@ class DailyRun:
         }
 
     def execute(self, first_step: str = "load_feeds", last_step: str = "snapshot_mart") -> list[str]:
-        """Run those of the steps from the first through the last that are unfinished, and return their names."""
+        """Run those of the steps from the first through the last that are unfinished, and return their names.
+
+        A run that a later one has overtaken does nothing.
+        """
         steps = self.steps()
         order = list(steps)
         for name in (first_step, last_step):
             if name not in steps:
                 raise ValueError(f"the steps are {', '.join(order)}; there is no {name!r}")
         chosen = order[order.index(first_step) : order.index(last_step) + 1]
-        unfinished = [name for name in chosen if not is_finished(self.warehouse, _mark_of(name), self.run_at)]
+        if self._is_behind(self._mark(_NEWEST_RUN)):
+            return []
+        unfinished = [name for name in chosen if self.warehouse.mark(self._mark(name)) != self._identity]
         for name in unfinished:
             log.info("run of %s: %s", self.run_at, name)
             with self.warehouse.release() as release:
                 steps[name](release)
-                finish(release, _mark_of(name), self.run_at)
+                release.mark(self._mark(name), self._identity)
+                if self.scope is None:
+                    finish(release, self._mark(_NEWEST_RUN), self.run_at)
         return unfinished
 
+    def refuse_failed_feed(self, table: str) -> None:
+        """For a raw table that gets no rows: raise `CheckFailed` if its feed has responses or it had rows before."""
+        had_rows = self.warehouse.has_rows(table) and not self._read(table).isEmpty()
+        if had_rows or not self._feed(table).isEmpty():
+            raise CheckFailed(f"nothing usable has landed for {table}", self._feed(table))
+
     def _load_feeds(self, release: Release) -> None:
+        # What one parent's run parses and quarantines is added to tables of its own.
+        partial = self.scope is not None
+        landing = Landing(release, "rerun_" if partial else "", append=partial, strict=self.strict)
+
+        def load(table: str, rows: DataFrame) -> None:
+            own = F.count_if(self.scope) if partial else F.count("*")
+            if not release.replace(table, self._with_others(table, rows), own=own).metrics["own"]:
+                self.refuse_failed_feed(table)
+
         def load_electricity() -> None:
-            records = Landing(release).electricity(self._responses("electricity_responses"))
-            dated = records.withColumn("period", day_of("period"))
-            release.replace(self.raw.electricity, latest(dated, SERIES_DAY, ENTRY_ORDER))
+            records = landing.electricity(self._responses("electricity_responses"))
+            load(self.raw.electricity, latest(records.withColumn("period", day_of("period")), SERIES_DAY, ENTRY_ORDER))
 
         def load_weather() -> None:
-            usable = Landing(release).weather(self._responses("weather_responses"))
+            usable = landing.weather(self._responses("weather_responses"))
             self._together(
-                lambda: release.replace(self.raw.past_weather, weather_feed.past_days(usable)),
-                lambda: release.replace(self.raw.forecast_weather, weather_feed.forecast_days(usable)),
+                lambda: load(self.raw.past_weather, weather_feed.past_days(usable)),
+                lambda: load(self.raw.forecast_weather, weather_feed.forecast_days(usable)),
             )
 
         self._together(load_electricity, load_weather)
 
     def _build_inputs(self, release: Release) -> None:
-        read = self.warehouse.read
-        history = marts.joined_history(read(self.raw.electricity), read(self.raw.past_weather))
-        scaffold = marts.scaffold(self._sub_areas(), read(self.raw.forecast_weather))
+        scaffold = marts.scaffold(self._sub_areas(), self._forecast_days())
         self._together(
-            lambda: _replace_tested(release, names.JOINED_HISTORY, history.select(*marts.HISTORY_COLUMNS)),
-            lambda: _replace_tested(release, names.SCAFFOLD, scaffold),
+            lambda: self._replace_tested(release, names.JOINED_HISTORY, self._history().select(*marts.HISTORY_COLUMNS)),
+            lambda: self._replace_tested(release, names.SCAFFOLD, scaffold),
         )
 
     def _snapshot_inputs(self, release: Release) -> None:
         self._together(
-            lambda: self._snapshot(release, HISTORY_SNAPSHOT, self.warehouse.read(names.JOINED_HISTORY)),
-            lambda: self._snapshot(release, SCAFFOLD_SNAPSHOT, self.warehouse.read(names.SCAFFOLD)),
+            lambda: self._snapshot(release, HISTORY_SNAPSHOT, self._read(names.JOINED_HISTORY)),
+            lambda: self._snapshot(release, SCAFFOLD_SNAPSHOT, self._read(names.SCAFFOLD)),
         )
 
     def _train(self, release: Release) -> None:
-        examples = training.training_set(self.warehouse.read(names.JOINED_HISTORY))
-        MODELS.replace(release, demand_model.fit(training.training_days(examples)), self._sub_areas())
+        days = training.training_days(training.training_set(self._read(names.JOINED_HISTORY)))
+        models = self.models.replace(release, demand_model.fit(days, tested=True), self._sub_areas(), self.scope)
+        self.models.log(release, models.withColumn("run_at", instant(self.run_at)), [self.run_at], self.scope)
 
     def _predict(self, release: Release) -> None:
-        read = self.warehouse.read
-        release.replace(names.PREDICTIONS, demand_model.predict(read(MODELS.models), read(self.raw.forecast_weather)))
+        predictions = demand_model.predict(self._own(self.warehouse.read(self.models.models)), self._forecast_days())
+        release.replace(self.prefix + names.PREDICTIONS, self._with_others(names.PREDICTIONS, predictions))
 
     def _build_mart(self, release: Release) -> None:
-        read = self.warehouse.read
-        predicted = marts.predictions_on_scaffold(read(names.PREDICTIONS), read(names.SCAFFOLD))
-        _replace_tested(release, names.FINAL_MART, marts.labelled(marts.stacked(read(names.JOINED_HISTORY), predicted)))
-        release.share(names.UNION, names.FINAL_MART, marts.UNION_COLUMNS)
+        predicted = marts.predictions_on_scaffold(self._read(names.PREDICTIONS), self._read(names.SCAFFOLD), own=True)
+        mart = marts.labelled(marts.stacked(self._read(names.JOINED_HISTORY), predicted))
+        self._replace_tested(release, names.FINAL_MART, mart)
+        release.share(self.prefix + names.UNION, self.prefix + names.FINAL_MART, marts.UNION_COLUMNS)
 
     def _snapshot_mart(self, release: Release) -> None:
-        self._snapshot(release, MART_SNAPSHOT, marts.actuals_first(self.warehouse.read(names.FINAL_MART)))
+        self._snapshot(release, MART_SNAPSHOT, marts.actuals_first(self._read(names.FINAL_MART)))
 
     def _responses(self, table: str) -> DataFrame:
         landed = read_table(self.warehouse.spark, self.data_dir, table)
-        return landed.where(F.col("fetched_at") <= instant(self.run_at))
+        return self._own(landed).where(F.col("fetched_at") <= instant(self.run_at))
+
+    def _feed(self, raw_table: str) -> DataFrame:
+        if raw_table == self.raw.electricity:
+            return self._responses("electricity_responses")
+        of_feed = weather_feed.past_responses if raw_table == self.raw.past_weather else weather_feed.forecast_responses
+        return of_feed(self._responses("weather_responses"))
+
+    def _history(self) -> DataFrame:
+        return marts.joined_history(self._read(self.raw.electricity), self._read(self.raw.past_weather))
 
     def _sub_areas(self) -> DataFrame:
-        return self.warehouse.read(self.raw.electricity).select(*SERIES).distinct()
+        return self._read(self.raw.electricity).select(*SERIES).distinct()
+
+    def _forecast_days(self) -> DataFrame:
+        return self._read(self.raw.forecast_weather)
+
+    def _own(self, rows: DataFrame) -> DataFrame:
+        return rows if self.scope is None else rows.where(self.scope)
+
+    def _read(self, table: str) -> DataFrame:
+        return self._own(self.warehouse.read(self.prefix + table))
+
+    def _with_others(self, table: str, rows: DataFrame) -> DataFrame:
+        return rows if self.scope is None else in_place_of(self.scope, self.warehouse.find(self.prefix + table), rows)
+
+    def _replace_tested(self, release: Release, table: str, rows: DataFrame) -> None:
+        """Write a table and test its period for nulls in the same pass. A failure ends the run unpublished."""
+        undated = F.isnull("period")
+        written = release.replace(self.prefix + table, self._with_others(table, rows), undated=F.count_if(undated))
+        if count := written.metrics["undated"]:
+            raise CheckFailed(f"{count} rows of {table} have no period", written.rows.where(undated))
 
     def _snapshot(self, release: Release, snapshot: Snapshot, rows: DataFrame) -> None:
-        runs = [self.run_at]
-        snapshot.merge(release, run_spans(rows.withColumn("run_at", instant(self.run_at)), runs), runs)
+        snapshot, runs = replace(snapshot, name=self.prefix + snapshot.name), [self.run_at]
+        spans = run_spans(rows.withColumn("run_at", instant(self.run_at)), runs)
+        if self.scope is None and last_finished(self.warehouse, snapshot.name) != self.run_at:
+            snapshot.merge(release, spans, runs)
+        elif not self._is_behind(snapshot.name):
+            snapshot.redo(release, spans, runs, self.scope)
+
+    def _is_behind(self, mark: str) -> bool:
+        return self.run_at < (last_finished(self.warehouse, mark) or self.run_at)
+
+    def _mark(self, name: str) -> str:
+        return f"{self.prefix}daily_refresh.{name}"
 
     def _together(self, *actions: Callable) -> None:
         concurrently(self.warehouse.spark, *actions)
 
 
-def _mark_of(step: str) -> str:
-    return f"daily_refresh.{step}"
+class TypedRun(DailyRun):
+    """A run that takes its loads and weather from all typed records, and so has no feeds to load."""
+
+    prefix = names.MODEL_MART
+    landing_times = staticmethod(current.read_typed_landing_times)
+
+    def _history(self) -> DataFrame:
+        return self._own(current.read_history(self.warehouse.spark, self.data_dir, *DESCRIPTIONS))
+
+    def _sub_areas(self) -> DataFrame:
+        return self._own(current.read_sub_areas(self.warehouse.spark, self.data_dir))
+
+    def _forecast_days(self) -> DataFrame:
+        return self._own(current.read_forecast_days(self.warehouse.spark, self.data_dir))
 
 
-def _replace_tested(release: Release, table: str, rows: DataFrame) -> None:
-    """Write a table and test its period for nulls in the same pass. A failure ends the run before it is published."""
-    written = release.replace(table, rows, undated=F.count_if(F.isnull("period")))
-    if undated := written.metrics["undated"]:
-        raise CheckFailed(f"{undated} rows of {table} have no period", written.rows.where(F.isnull("period")))
+def _newest(landings: DataFrame) -> datetime:
+    return landings.agg(F.max("fetched_at")).first()[0] or NO_RUN

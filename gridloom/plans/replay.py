@@ -1,4 +1,4 @@
-"""Rebuilding the daily job's three version histories from the landed responses.
+"""What the daily job would have done on each past day: its version histories, its training log and its stops.
 
 Each daily run sees nearly the same rows as the one before. The replay therefore handles a row once, as a span of
 the runs that saw it, and many days pass through the daily job's steps together. Only the models are fitted anew
@@ -19,17 +19,21 @@ from gridloom.operators import marts
 from gridloom.operators.days import Days
 from gridloom.operators.joins import look_up, look_up_spans
 from gridloom.operators.unions import union_all
-from gridloom.operators.versions import landing_spans, run_spans
-from gridloom.plans.refresh import HISTORY_SNAPSHOT, MART_SNAPSHOT, SCAFFOLD_SNAPSHOT, SNAPSHOTS
+from gridloom.operators.versions import in_force, landing_spans, run_spans
+from gridloom.plans.refresh import HISTORY_SNAPSHOT, MART_SNAPSHOT, MODELS, SCAFFOLD_SNAPSHOT, SNAPSHOTS
+from gridloom.reports import feed_health
 from gridloom.sources import weather_feed
 from gridloom.sources.current import read_landing_times
-from gridloom.sources.landing import Landing
+from gridloom.sources.landing import REJECTED_ELECTRICITY_RESPONSES, REJECTED_WEATHER_RESPONSES, Landing
 from gridloom.sources.responses import ENTRY_ORDER, RESPONSE_ORDER
 from gridloom.sources.tables import read_table
-from gridloom.storage.runs import pending_runs
+from gridloom.storage import names
+from gridloom.storage.runs import finish, pending_runs
 from gridloom.storage.scratch import concurrently, scratch_warehouse
 from gridloom.storage.warehouse import Release, Warehouse
 
+GATED = "gated_"
+
 _REPORTED = ("parent", "unique_id", "period", "subba", GWH, *BOUNDS, *MEASURES, "actual_predicted_flag", *SPAN)
 
 
@@ -42,15 +46,8 @@ def replay_daily_refreshes(
     those days, and days that they already hold are skipped. Progress is published every `runs_per_pass` days.
     """
     warehouse = warehouse or scratch_warehouse(spark)
-    with warehouse.release() as release:
-        records, weather = concurrently(
-            spark,
-            lambda: Landing(release).electricity(read_table(spark, data_dir, "electricity_responses")),
-            lambda: Landing(release).weather(read_table(spark, data_dir, "weather_responses")),
-        )
-    landings = read_landing_times(spark, data_dir)
-    days = landings.groupBy(day_of("fetched_at")).agg(F.max("fetched_at").alias("run_at"))
-    for runs in pending_runs(warehouse, MART_SNAPSHOT.name, days, runs_per_pass):
+    records, weather = _parsed(warehouse, data_dir)
+    for runs in pending_runs(warehouse, MART_SNAPSHOT.name, _daily_runs(spark, data_dir), runs_per_pass):
         with warehouse.release() as release:
             _replay(release, records, weather, runs)
 
@@ -58,18 +55,92 @@ def replay_daily_refreshes(
     return union_all(histories).select("snapshot", *_REPORTED)
 
 
-def _replay(release: Release, records: DataFrame, weather: DataFrame, runs: Sequence[datetime]) -> None:
-    spark = release.warehouse.spark
-    history, scaffold = concurrently(
-        spark,
+def log_training_metrics(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, runs_per_pass: int = 31
+) -> DataFrame:
+    """Fill in the daily job's log of held-out accuracy for every day on which responses landed, and return the log.
+
+    Each run's models are tested on each series' last 28 training days as that run saw them.
+    """
+    warehouse = warehouse or scratch_warehouse(spark)
+    records, weather = _parsed(warehouse, data_dir)
+    for runs in pending_runs(warehouse, MODELS.training_log, _daily_runs(spark, data_dir), runs_per_pass):
+        fits = demand_model.fit_each_run(_training_days(_history(records, weather, runs)), runs, tested=True)
+        with warehouse.release() as release:
+            MODELS.log(release, fits, runs)
+            finish(release, MODELS.training_log, runs[-1])
+    return warehouse.read(MODELS.training_log)
+
+
+def stop_on_failed_feed(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Publish each parent's history and scaffold as of its last day without a failed feed; returns every day's outcome.
+
+    A feed fails on a day if it has responses but no usable one. That stops only its own parent, which catches up on
+    its next good day. The failures are published as `failed_feeds`. With `strict`, those of the newest day also raise
+    `CheckFailed`, after the other parents' tables are out.
+    """
+    warehouse = warehouse or scratch_warehouse(spark)
+    runs = sorted(row.run_at for row in _daily_runs(spark, data_dir).collect()) or [NO_RUN]
+    records, weather = _parsed(warehouse, data_dir, GATED, may_be_empty=True)
+    calls = feed_health.calls(
+        *(read_table(spark, data_dir, f"{feed}_responses") for feed in ("electricity", "weather")),
+        *(warehouse.read(GATED + table) for table in (REJECTED_ELECTRICITY_RESPONSES, REJECTED_WEATHER_RESPONSES)),
+    )
+    with warehouse.release() as release:
+        history, scaffold = _staged_inputs(release, records, weather, runs)
+        outcomes = release.replace("feed_outcomes", feed_health.outcomes(calls, history, scaffold, runs)).rows
+        live = outcomes.where("published").groupBy("parent").agg(F.max("run_at").alias("live_at"))
+
+        def publish(table: str, spans: DataFrame) -> None:
+            rows = look_up(spans, live, ["parent"], "left_semi", in_force(F.col("live_at"))).drop("lead_days", *SPAN)
+            if (stored := warehouse.find(GATED + table)) is not None:
+                rows = rows.unionByName(look_up(stored, live, ["parent"], "left_anti"))
+            release.replace(GATED + table, rows)
+
+        concurrently(spark, lambda: publish(names.JOINED_HISTORY, history), lambda: publish(names.SCAFFOLD, scaffold))
+        failures = release.replace("failed_feeds", feed_health.failures(outcomes)).rows
+    if strict:
+        feed_health.require_none(failures.where(F.col("run_date") == runs[-1].date()))
+    return outcomes.drop("run_at")
+
+
+def _parsed(warehouse: Warehouse, data_dir: str, prefix: str = "", may_be_empty: bool = False) -> list[DataFrame]:
+    """The usable electricity records and weather responses, stored with their quarantines."""
+    spark = warehouse.spark
+    with warehouse.release() as release:
+        landing = Landing(release, prefix, may_be_empty=may_be_empty)
+        return concurrently(
+            spark,
+            lambda: landing.electricity(read_table(spark, data_dir, "electricity_responses")),
+            lambda: landing.weather(read_table(spark, data_dir, "weather_responses")),
+        )
+
+
+def _daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_landing_times(spark, data_dir).groupBy(day_of("fetched_at")).agg(F.max("fetched_at").alias("run_at"))
+
+
+def _staged_inputs(release: Release, records: DataFrame, weather: DataFrame, runs: Sequence[datetime]) -> list:
+    return concurrently(
+        release.warehouse.spark,
         lambda: release.stage("replayed_history", _history(records, weather, runs)).rows,
         lambda: release.stage("replayed_scaffold", _scaffold(records, weather, runs)).rows,
     )
+
+
+def _training_days(history: DataFrame) -> DataFrame:
+    return marts.days_with_load(history).where(all_known(MEASURES))
+
+
+def _replay(release: Release, records: DataFrame, weather: DataFrame, runs: Sequence[datetime]) -> None:
+    history, scaffold = _staged_inputs(release, records, weather, runs)
     concurrently(
-        spark,
+        release.warehouse.spark,
         lambda: MART_SNAPSHOT.merge(release, _mart(history, scaffold, runs), runs),
         lambda: HISTORY_SNAPSHOT.merge(release, history, runs),
-        lambda: SCAFFOLD_SNAPSHOT.merge(release, scaffold, runs),
+        lambda: SCAFFOLD_SNAPSHOT.merge(release, scaffold.drop("lead_days"), runs),
     )
 
 
@@ -83,15 +154,14 @@ def _history(records: DataFrame, weather: DataFrame, runs: Sequence[datetime]) -
 def _scaffold(records: DataFrame, weather: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     sub_areas = landing_spans(records.groupBy(*SERIES).agg(F.min("fetched_at").alias("fetched_at")), runs, SERIES)
     forecasts = landing_spans(weather_feed.forecast_responses(weather), runs, ["parent"], RESPONSE_ORDER)
-    rows = look_up_spans(sub_areas, weather_feed.newest_days(forecasts, *SPAN), ["parent"])
-    return rows.select(*PARENT_DAY, *MEASURES, "subba", unique_id(), *SPAN)
+    rows = look_up_spans(sub_areas, weather_feed.days_ahead(forecasts, *SPAN), ["parent"])
+    return rows.select(*PARENT_DAY, *MEASURES, "subba", unique_id(), "lead_days", *SPAN)
 
 
 def _mart(history: DataFrame, scaffold: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     """The labelled actuals, and each run's predictions for the days that had no actual yet."""
-    training_days = marts.days_with_load(history).where(all_known(MEASURES))
-    models = run_spans(demand_model.fitted(demand_model.fit_each_run(training_days, runs)), runs)
-    cases = look_up_spans(demand_model.with_lead_days(scaffold, *SERIES, "valid_from"), models, SERIES)
+    models = run_spans(demand_model.fitted(demand_model.fit_each_run(_training_days(history), runs)), runs)
+    cases = look_up_spans(scaffold, models, SERIES)
     predicted = demand_model.with_prediction(cases).withColumnRenamed("forecast", GWH)
     reported = Days.of(scaffold).keep(history).select(*SERIES_DAY, F.col("valid_from").alias("reported_at"))
     ahead = look_up(predicted, reported, SERIES_DAY, "left_anti", F.col("reported_at") <= F.col("valid_from"))

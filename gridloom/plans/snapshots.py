@@ -1,6 +1,7 @@
 """Version histories over the daily full extracts, weather forecasts and predictions.
 
-Each job merges the runs that its stored history has not seen yet, so repeating it changes nothing.
+Each job merges the runs that its stored history has not seen yet, so repeating it changes nothing. If more
+rows of a merged run land, that run and all later ones are merged again.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,19 +12,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom.columns import BOUNDS, DESCRIPTIONS, GWH, MEASURES, PARENT_DAY, SERIES, SERIES_DAY, SPAN
-from gridloom.functions.calendar import lead_days
+from gridloom.functions.calendar import NO_RUN, instant, lead_days
 from gridloom.functions.labels import origin_flag
 from gridloom.functions.values import differs, finite_columns, unique_id
 from gridloom.operators import cleaning, marts
 from gridloom.operators.days import Days
-from gridloom.operators.joins import look_up
+from gridloom.operators.joins import fan_out, look_up
 from gridloom.operators.latest import earliest, newest_run_at
 from gridloom.operators.versions import VersionRule, as_of, change_kind, merge_versions, run_spans
 from gridloom.sources.tables import read_table
-from gridloom.storage.runs import of_runs, pending_runs
+from gridloom.storage.runs import Tally, in_passes, is_finished, of_runs
 from gridloom.storage.scratch import concurrently, scratch_warehouse
 from gridloom.storage.snapshots import Snapshot
-from gridloom.storage.warehouse import Warehouse, gathered
+from gridloom.storage.warehouse import Release, Warehouse, gathered
 
 # Within a parent, `unique_id` stands for the day and the sub-area, which are cheaper to sort by than its text.
 VALUE_CHANGES = VersionRule(SERIES_DAY, compared=(GWH,))
@@ -70,7 +71,7 @@ def snapshot_forecast_scaffold(spark: SparkSession, data_dir: str, warehouse: Wa
 
     def spans(runs: Sequence[datetime]) -> DataFrame:
         days = _spans_of(cleaning.forecast_runs(forecasts), runs)
-        rows = look_up(sub_areas, days, ["parent"], where=F.col("known_at") <= F.col("valid_from"))
+        rows = fan_out(sub_areas, days, where=F.col("known_at") <= F.col("valid_from"))
         return rows.select("parent", unique_id(), "period", "subba", *MEASURES, *SPAN)
 
     return _catch_up(warehouse or scratch_warehouse(spark), SCAFFOLD, forecasts, spans)
@@ -154,11 +155,23 @@ def _catch_up(
 
     `spans` gives what a list of runs delivered. The rows of `set_aside` go to tables named after the history.
     """
-    for runs in pending_runs(warehouse, snapshot.name, delivered):
+    tally = Tally(snapshot.name, delivered, F.col("run_at"))
+    unseen = tally.first_unseen(warehouse) or datetime.max
+    pending = [run for run in tally.moments() if run >= unseen or not is_finished(warehouse, snapshot.name, run)]
+    for runs in in_passes(pending if snapshot.name in warehouse.tables() else pending or [NO_RUN]):
+        again = is_finished(warehouse, snapshot.name, runs[0])
         with warehouse.release() as release:
             asides = [
-                partial(release.append, f"{snapshot.name}_{kind}", gathered(of_runs(rows, runs)))
+                partial(_set_aside, release, f"{snapshot.name}_{kind}", rows, runs, again)
                 for kind, rows in (set_aside or {}).items()
             ]
-            concurrently(warehouse.spark, partial(snapshot.merge, release, spans(runs), runs), *asides)
+            merge = snapshot.redo if again else snapshot.merge
+            concurrently(warehouse.spark, partial(merge, release, spans(runs), runs), *asides)
+            tally.record(release)
     return warehouse.read(snapshot.name)
+
+
+def _set_aside(release: Release, table: str, rows: DataFrame, runs: Sequence[datetime], again: bool) -> None:
+    if again:
+        release.replace(table, release.warehouse.read(table).where(F.col("run_at") < instant(runs[0])))
+    release.append(table, gathered(of_runs(rows, runs)))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.columns import MEASURES, PREDICTION_KEY, SERIES, SERIES_DAY
+from gridloom.columns import BOUNDS, MEASURES, PREDICTION_KEY, SERIES, SERIES_DAY
 from gridloom.functions.calendar import NO_RUN, day_of, lead_days
 from gridloom.functions.values import all_known
 from gridloom.operators import cleaning, marts
@@ -87,7 +87,9 @@ def read_matched_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_union(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
     """The distinct rows of the joined history on the `days` and of all the service's newest predictions together."""
-    shared_days = read_predicted_days(spark, data_dir, newest_only=True) if days == ALL_DAYS else days
+    # Only a prediction without bounds can equal an actual. If there is none, the history is not read for them.
+    unbounded = cleaning.keyed_predictions(_read_delivered(spark, data_dir, True)).where(F.coalesce(*BOUNDS).isNull())
+    shared_days = Days.of(unbounded) if days == ALL_DAYS else days
     rivals = read_history(spark, data_dir, days=shared_days)
     predicted = marts.without_repeats(read_matched_predictions(spark, data_dir), rivals)
     return marts.stacked(read_history(spark, data_dir, days=days), predicted)
@@ -99,6 +101,13 @@ def read_landing_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return electricity.select("fetched_at").union(weather.select("fetched_at"))
 
 
+def read_typed_landing_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As `fetched_at`, when each typed record of use, past weather or forecast weather landed."""
+    loads, past = (read_table(spark, data_dir, f"{feed}_daily") for feed in ("electricity", "weather"))
+    forecasts = read_table(spark, data_dir, "weather_forecasts")
+    return loads.select("fetched_at").union(past.select("fetched_at")).union(forecasts.select("run_at"))
+
+
 def read_newest_landing(spark: SparkSession, data_dir: str) -> datetime:
     return read_landing_times(spark, data_dir).agg(F.max("fetched_at")).first()[0] or NO_RUN
 

@@ -27,14 +27,15 @@ REJECTED_RESPONSE_COLUMNS = ("response_id", "fetched_at", "parent", "status_code
 class Landing:
     """Writes responses to tables whose names start with `prefix`, in place of the stored rows unless `append` is set.
 
-    `CheckFailed` is raised if failed calls would replace usable rows by none at all, and with `strict` if anything
-    is unusable.
+    Unless it `may_be_empty`, `CheckFailed` is raised if the table would be left empty although it had rows or calls
+    have failed. With `strict` it is raised if anything is unusable.
     """
 
     release: Release
     prefix: str = ""
     append: bool = False
     strict: bool = False
+    may_be_empty: bool = False
 
     def electricity(self, responses: DataFrame, start: date = HISTORY_START) -> DataFrame:
         """Write the usable records, which are returned, and the quarantines of responses and of records."""
@@ -61,13 +62,14 @@ class Landing:
         return self._sort_out(weather_feed.judge_responses(responses), destination, tables)
 
     def _sort_out(self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]]) -> DataFrame:
-        """Write the `tables`, of which the first takes the usable rows and the others are quarantines."""
+        """Write the `tables`, of which the first takes the usable rows and the last the failed calls."""
         named = {self.prefix + table: columns for table, columns in tables.items()}
         written = self.release.split(rows, F.concat(F.lit(self.prefix), destination), named, self.append)
         usable, *quarantines = named
         for quarantine in quarantines:
             if self.strict and (rejected := written[quarantine]).count:
                 raise CheckFailed(f"a strict load found {rejected.count} rows for {quarantine}", rejected.rows)
-        if not self.append and not written[usable].count and self.release.warehouse.has_rows(usable):
+        rows_expected = self.release.warehouse.has_rows(usable) or written[quarantines[-1]].count
+        if rows_expected and not (written[usable].count or self.append or self.may_be_empty):
             raise CheckFailed(f"nothing usable has landed to replace {usable}")
         return written[usable].rows

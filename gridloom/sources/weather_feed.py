@@ -81,9 +81,15 @@ def past_days(usable: DataFrame) -> DataFrame:
 
 
 def forecast_days(usable: DataFrame, horizon_days: int | None = None) -> DataFrame:
-    """One row per parent and day of its newest forecast; with a horizon, only that many days from its fetch on."""
-    days = newest_days(newest_forecast_responses(usable).withColumn("run_at", F.col("fetched_at")), "run_at")
-    return (days if horizon_days is None else days.where(lead_days().between(0, horizon_days - 1))).drop("run_at")
+    """The `days_ahead` of each parent's newest forecast; with a horizon, only that many days from its fetch on."""
+    days = days_ahead(newest_forecast_responses(usable))
+    return days if horizon_days is None else days.where(F.col("lead_days").between(0, horizon_days - 1))
+
+
+def days_ahead(forecasts: DataFrame, *apart: str) -> DataFrame:
+    """The `newest_days` of each forecast, with `lead_days` counted from the day of its fetch."""
+    days = newest_days(forecasts.withColumn("run_at", F.col("fetched_at")), "run_at", *apart)
+    return days.withColumn("lead_days", lead_days()).drop("run_at")
 
 
 def _daily(measure_type: str) -> Column:

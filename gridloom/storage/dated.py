@@ -1,5 +1,11 @@
-"""Tables split by date, so that new and restated rows rewrite only the parts they fall in."""
+"""Tables split by date, so that new and restated rows rewrite only the days they fall on.
 
+A part is a month or a day, labelled yyyyMM or yyyyMMdd. Older months that are written in bulk, by a first load or
+on most of their days at once, are filed whole, which keeps a long history in few files. All else is filed by day, so
+a month that a late row reaches is split up once, and the next one rewrites only its day.
+"""
+
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,57 +16,90 @@ from gridloom.operators.days import Days
 from gridloom.operators.latest import latest
 from gridloom.storage.warehouse import Release, Warehouse
 
+# The feeds keep restating about this many days. The months that they reach are always filed by day.
+UNSETTLED_DAYS = 14
+
+_HALF_A_MONTH = 15
+
+
+def month_part(day: str = "period") -> Column:
+    return F.year(day) * 100 + F.month(day)
+
+
+def date_part(day: str = "period", unsettled_from: str | None = None) -> Column:
+    """A row's part: its day, or its month if that ends before `unsettled_from`."""
+    by_day = month_part(day) * 100 + F.day(day)
+    if unsettled_from is None:
+        return by_day
+    return F.when(month_part(day) < _number(unsettled_from) // 100, month_part(day)).otherwise(by_day)
+
+
+def parts_holding(days: Days) -> list[str]:
+    return sorted({str(label) for day in days.listed for label in (_number(day), _number(day) // 100)})
+
+
+def balanced(rows: DataFrame, part: Column) -> DataFrame:
+    """Gathers a small part into one file and spreads a large one over many tasks."""
+    return rows.withColumn("label", part).hint("rebalance", "label").drop("label")
+
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A table with a part for each month of its `day` column, or for each day if its rows are finer than daily."""
+    """A table in parts by its `day` column. With `part_per_day`, for rows finer than daily, no part is a month."""
 
     name: str
     day: str = "period"
     part_per_day: bool = False
 
-    def part(self) -> Column:
-        """The label of a row's part, as the number yyyyMM or yyyyMMdd."""
-        month = F.year(self.day) * 100 + F.month(self.day)
-        return month * 100 + F.day(self.day) if self.part_per_day else month
+    def days_of(self, rows: DataFrame) -> Days:
+        return Days.of(rows, self.day)
 
-    def parts_touched(self, warehouse: Warehouse, incoming: DataFrame) -> list[str]:
-        """The parts that the incoming rows fall in. There are none before the first load."""
-        if self.name not in warehouse.tables():
-            return []
-        return [str(label) for (label,) in incoming.select(self.part()).distinct().collect()]
+    def stored_on(self, warehouse: Warehouse, days: Days) -> DataFrame | None:
+        """The stored rows of some days, from only the files that can hold them. None before the first load."""
+        stored = warehouse.find(self.name, parts_holding(days))
+        return None if stored is None else days.keep(stored, self.day)
 
-    def stored_with(self, warehouse: Warehouse, parts: Sequence[str], incoming: DataFrame) -> DataFrame:
-        """The incoming rows together with the same columns of the stored parts."""
-        stored = warehouse.find(self.name, parts)
+    def stored_with(self, warehouse: Warehouse, days: Days, incoming: DataFrame) -> DataFrame:
+        """The incoming rows together with the same columns of the stored rows of the days."""
+        stored = self.stored_on(warehouse, days)
         return incoming if stored is None else incoming.unionByName(stored.select(*incoming.columns))
 
-    def rewrite(self, release: Release, parts: Sequence[str], rows: DataFrame) -> DataFrame:
-        """Put the rows in place of the given parts, and return them as stored."""
-        # Rebalancing gathers a small part into one file and spreads a large one over many tasks.
-        balanced = rows.withColumn("label", self.part()).hint("rebalance", "label").drop("label")
-        return release.replace_parts(self.name, balanced, self.part(), parts).rows
-
-    def append(self, release: Release, rows: DataFrame) -> DataFrame:
-        return self.rewrite(release, [], rows)
+    def rewrite(self, release: Release, days: Days, rows: DataFrame) -> DataFrame:
+        """Put the rows in place of those of the days, and return them as stored."""
+        parts = parts_holding(days)
+        if (stored := release.warehouse.find(self.name, parts)) is None:
+            return self._write(release, days, rows, [])
+        with_rest_of_months = rows.unionByName(days.drop(stored, self.day))
+        return days.keep(self._write(release, days, with_rest_of_months, parts), self.day)
 
     def upsert(
         self,
         release: Release,
-        parts: Sequence[str],
+        days: Days,
         incoming: DataFrame,
         key: Sequence[str],
         order: Sequence[str] = ("fetched_at",),
         **merged: Column,
     ) -> DataFrame:
         """Merge rows by key, the greatest by `order` winning, so that their order and repetition do not matter."""
-        contenders = self.stored_with(release.warehouse, parts, incoming)
-        return self.rewrite(release, parts, latest(contenders, key, order, **merged))
+        contenders = self.stored_with(release.warehouse, days, incoming)
+        return self.rewrite(release, days, latest(contenders, key, order, **merged))
 
-    def add_unseen(self, release: Release, parts: Sequence[str], incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    def add_unseen(self, release: Release, days: Days, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
         """Append one row for each key that is not stored yet, and return those rows. Null equals null."""
         unseen = incoming.dropDuplicates(list(key))
-        if (stored := release.warehouse.find(self.name, parts)) is not None:
-            seen = Days.of(incoming, self.day).keep(stored, self.day)
+        if (seen := self.stored_on(release.warehouse, days)) is not None:
             unseen = unseen.join(seen, [unseen[name].eqNullSafe(seen[name]) for name in key], "left_anti")
-        return self.append(release, unseen)
+        return self._write(release, days, unseen, [])
+
+    def _write(self, release: Release, days: Days, rows: DataFrame, superseded: Sequence[str]) -> DataFrame:
+        part = date_part(self.day, None if self.part_per_day else min(days.listed[-UNSETTLED_DAYS:], default=None))
+        if self.name in release.warehouse.tables():
+            touched = Counter(_number(day) // 100 for day in days.listed)
+            in_bulk = month_part(self.day).isin([month for month, count in touched.items() if count > _HALF_A_MONTH])
+            part = F.when(in_bulk, part).otherwise(date_part(self.day))
+        return release.replace_parts(self.name, balanced(rows, part), part, superseded).rows
+
+
+def _number(day: str) -> int:
+    return int(day.replace("-", ""))

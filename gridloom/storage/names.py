@@ -8,3 +8,8 @@ SCAFFOLD = "scaffold"
 PREDICTIONS = "predictions"
 UNION = "actual_forecast_union"
 FINAL_MART = "final_mart"
+
+# The names above are those of the tables built from the JSON responses. The typed records describe other sub-areas,
+# so tables built from them take one of these prefixes: for the single steps, and for the mart of the models.
+TYPED = "typed_"
+MODEL_MART = "modelled_"

@@ -1,9 +1,9 @@
-"""Keeping track of which runs a job has finished."""
+"""Keeping track of which runs a job has finished, and of rows that land after their run."""
 
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.calendar import NO_RUN, instant
@@ -37,6 +37,10 @@ def of_runs(rows: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     return rows.where(F.col("run_at").between(instant(runs[0]), instant(runs[-1])))
 
 
+def in_passes(runs: Sequence[datetime]) -> list[Sequence[datetime]]:
+    return [runs[first : first + RUNS_PER_PASS] for first in range(0, len(runs), RUNS_PER_PASS)]
+
+
 def pending_runs(
     warehouse: Warehouse, mark: str, rows: DataFrame, per_pass: int = RUNS_PER_PASS
 ) -> Iterator[list[datetime]]:
@@ -52,3 +56,32 @@ def pending_runs(
         if len(page) < per_pass:
             return
         done = page[-1]
+
+
+class Tally:
+    """How many rows of a landed table belong to each run, or to each day of landing.
+
+    The last run that a job finished does not tell whether more rows of that run, or of an earlier one, have landed
+    since. Landed tables only grow, so their counts do. There is a count per run or day, which the calendar bounds.
+    """
+
+    def __init__(self, name: str, landed: DataFrame, moment: Column):
+        self._mark, self._moment = f"{name}.tally", moment
+        self._counts = {at.isoformat(): count for at, count in landed.groupBy(moment).count().collect()}
+
+    def moments(self) -> list[datetime]:
+        return sorted(map(datetime.fromisoformat, self._counts))
+
+    def first_unseen(self, warehouse: Warehouse) -> datetime | None:
+        """The first moment that has gained rows since the tally was last recorded."""
+        seen = warehouse.mark(self._mark) or {}
+        changed = (at for at, count in self._counts.items() if seen.get(at) != count)
+        return min(map(datetime.fromisoformat, changed), default=None)
+
+    def from_first_unseen(self, warehouse: Warehouse) -> Column:
+        """Whether a landed row belongs to that moment or a later one."""
+        first = self.first_unseen(warehouse)
+        return F.lit(False) if first is None else self._moment >= instant(first)
+
+    def record(self, release: Release) -> None:
+        release.mark(self._mark, self._counts)

@@ -2,26 +2,28 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.calendar import instant
-from gridloom.operators.days import ALL_DAYS
+from gridloom.operators.checks import require_unique
+from gridloom.operators.unions import union_all
 from gridloom.operators.versions import VersionRule, changed_days, merge_versions
-from gridloom.storage.runs import finish, is_finished
+from gridloom.storage.dated import UNSETTLED_DAYS, balanced, date_part, parts_holding
+from gridloom.storage.runs import finish, is_finished, last_finished
 from gridloom.storage.warehouse import Release
 
-OPEN = "open"
 CLOSED = "closed"
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A version history in two parts: open versions, which each merge rewrites, and closed ones, which it adds to.
+    """A version history: open versions in parts by `period`, which its key includes, and one part of closed ones.
 
-    Its key includes `period`. The mark of the same name holds the last run merged.
+    A merge rewrites the open versions of the days that changed and adds to the closed ones. The mark of the same
+    name holds the last run merged. A run that repeats a key is refused.
     """
 
     name: str
@@ -29,7 +31,8 @@ class Snapshot:
 
     def merge(self, release: Release, spans: DataFrame, runs: Sequence[datetime]) -> None:
         """Merge what the ascending `runs` delivered, leaving out the runs that the history already holds."""
-        pending = [run for run in runs if not is_finished(release.warehouse, self.name, run)]
+        warehouse = release.warehouse
+        pending = [run for run in runs if not is_finished(warehouse, self.name, run)]
         if not pending:
             return
         if len(pending) < len(runs):
@@ -37,14 +40,56 @@ class Snapshot:
             still_valid = spans.where(F.isnull("valid_to") | (F.col("valid_to") > first))
             spans = still_valid.withColumn("valid_from", F.greatest("valid_from", first))
 
-        versions = self._merged(release.warehouse.find(self.name, [OPEN]), spans, pending)
-        release.replace_parts(self.name, versions, F.nvl2("valid_to", F.lit(CLOSED), F.lit(OPEN)), [OPEN])
+        open_parts = [part for part in warehouse.parts(self.name) if part != CLOSED]
+        if not warehouse.has_rows(self.name) or is_finished(warehouse, self._partly_merged, pending[0]):
+            self.redo(release, spans, pending)
+        elif len(pending) > 1:
+            versions = self._continued(warehouse.read(self.name, open_parts), spans, pending)
+            self._store(release, versions, open_parts, pending[-1])
+        else:
+            # A daily run delivers years of history and changes a few weeks. The other days keep their files.
+            days = changed_days(warehouse.read(self.name, open_parts), spans, self.rule)
+            touched = warehouse.read(self.name, parts_holding(days))
+            versions = self._continued(days.keep(touched), days.keep(spans), pending)
+            self._store(release, versions.unionByName(days.drop(touched)), parts_holding(days))
         finish(release, self.name, pending[-1])
 
-    def _merged(self, open_versions: DataFrame | None, spans: DataFrame, runs: Sequence[datetime]) -> DataFrame:
-        if open_versions is None:
-            return merge_versions(spans, self.rule) if len(runs) > 1 else spans
-        # A daily run delivers years of history and changes a few weeks. The other days need no shuffle.
-        days = changed_days(open_versions, spans, self.rule) if len(runs) == 1 else ALL_DAYS
-        until_now = open_versions.withColumn("valid_to", instant(runs[0]))
-        return merge_versions(days.keep(spans.unionByName(until_now)), self.rule).unionByName(days.drop(open_versions))
+    def redo(self, release: Release, spans: DataFrame, runs: Sequence[datetime], scope: Column | None = None) -> None:
+        """Take back all that was merged from the first of the `runs` on, and merge these runs in its place.
+
+        With a `scope`, a condition on the key, the other keys stay as they are. This rewrites the whole history, and
+        is for rows that land after their run.
+        """
+        warehouse, start = release.warehouse, instant(runs[0])
+        if warehouse.has_rows(self.name):
+            stored, within = warehouse.read(self.name), F.lit(True) if scope is None else scope
+            earlier, ended = stored.where(within & (F.col("valid_from") < start)), F.col("valid_to") < start
+            continued = self._continued(earlier.where(F.isnull("valid_to") | ~ended), spans, runs)
+            versions = union_all([continued, earlier.where(ended), stored.where(~within)])
+        elif len(runs) > 1:
+            versions = merge_versions(spans, self.rule)
+        else:
+            versions = require_unique(spans, self.rule.key)
+        self._store(release, versions, warehouse.parts(self.name), runs[-1])
+        if scope is None:
+            finish(release, self.name, runs[-1])
+            release.mark(self._partly_merged, None)
+        else:
+            before = last_finished(warehouse, self._partly_merged) or runs[-1]
+            finish(release, self._partly_merged, max(before, runs[-1]))
+
+    @property
+    def _partly_merged(self) -> str:
+        """The mark of the last run that was merged for only some keys."""
+        return f"{self.name}.partly"
+
+    def _continued(self, open_versions: DataFrame, spans: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+        return merge_versions(spans.unionByName(open_versions.withColumn("valid_to", instant(runs[0]))), self.rule)
+
+    def _store(
+        self, release: Release, versions: DataFrame, superseded: Sequence[str], whole_at: datetime | None = None
+    ) -> None:
+        """`whole_at` is the run as of which these are all open versions, so that the older can be filed by month."""
+        unsettled_from = None if whole_at is None else str(whole_at.date() - timedelta(UNSETTLED_DAYS))
+        part = F.nvl2("valid_to", F.lit(CLOSED), date_part("period", unsettled_from).cast("string"))
+        release.replace_parts(self.name, balanced(versions, part), part, superseded)

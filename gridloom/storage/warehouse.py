@@ -104,8 +104,12 @@ class Warehouse:
         folders = [folder for label in labels for folder in entry["parts"].get(label, [])]
         return self.scan(StructType.fromJson(entry["schema"]), folders)
 
+    def parts(self, table: str) -> list[str]:
+        """The labels of the parts that hold rows."""
+        return sorted(self._listing["tables"].get(table, {}).get("parts", ()))
+
     def has_rows(self, table: str) -> bool:
-        return bool(self._listing["tables"].get(table, {}).get("parts"))
+        return bool(self.parts(table))
 
     def create_views(self) -> None:
         """Offer every published table to `spark.sql` as a temporary view of the same name."""
@@ -172,9 +176,9 @@ class Release:
     def mark(self, name: str, value: Any) -> None:
         self.marks[name] = value
 
-    def replace(self, table: str, rows: DataFrame, **metrics: Column) -> Written:
-        """The rows become the whole table."""
-        return self._put(table, rows, None, None, metrics)
+    def replace(self, table: str, rows: DataFrame, part: Column | None = None, **metrics: Column) -> Written:
+        """The rows become the whole table, in the parts that `part` labels them with."""
+        return self._put(table, rows, part, None, metrics)
 
     def append(self, table: str, rows: DataFrame, part: Column | None = None, **metrics: Column) -> Written:
         """The rows are added to the table, each to the part that `part` labels it with."""

@@ -47,8 +47,7 @@ def stream_weather_feed(
 
 def _apply_electricity(release: Release, responses: DataFrame) -> None:
     records = Landing(release, PREFIX, append=True).electricity(responses).withColumn("period", day_of("period"))
-    months = ELECTRICITY.parts_touched(release.warehouse, records)
-    ELECTRICITY.upsert(release, months, records, SERIES_DAY, ENTRY_ORDER)
+    ELECTRICITY.upsert(release, ELECTRICITY.days_of(records), records, SERIES_DAY, ENTRY_ORDER)
 
 
 def _apply_weather(release: Release, responses: DataFrame) -> None:
@@ -56,7 +55,7 @@ def _apply_weather(release: Release, responses: DataFrame) -> None:
 
     def upsert_past_days() -> None:
         entries = weather_feed.entries(weather_feed.past_responses(usable))
-        PAST_WEATHER.upsert(release, PAST_WEATHER.parts_touched(warehouse, entries), entries, PARENT_DAY, ENTRY_ORDER)
+        PAST_WEATHER.upsert(release, PAST_WEATHER.days_of(entries), entries, PARENT_DAY, ENTRY_ORDER)
 
     def replace_forecasts() -> None:
         # The winning responses are kept as well as their days: one that lists no day must still beat older ones.

@@ -11,7 +11,7 @@ from gridloom.operators.days import Days
 from gridloom.operators.joins import look_up_before
 from gridloom.operators.latest import earliest
 from gridloom.sources.tables import stream_table
-from gridloom.storage.dated import DatedTable
+from gridloom.storage.dated import DatedTable, month_part
 from gridloom.storage.scratch import concurrently, scratch_warehouse
 from gridloom.storage.warehouse import Release, Warehouse
 from gridloom.streaming.runner import apply_once, interleaved, strand
@@ -58,8 +58,8 @@ def stream_band_breaches(
 
 
 def _apply_freshness(release: Release, batch: DataFrame) -> None:
-    months = SEEN_RECORDS.parts_touched(release.warehouse, batch)
-    unseen = SEEN_RECORDS.add_unseen(release, months, batch, _RECORD_KEY).withColumn("day", iso_date("period"))
+    days = SEEN_RECORDS.days_of(batch)
+    unseen = SEEN_RECORDS.add_unseen(release, days, batch, _RECORD_KEY).withColumn("day", iso_date("period"))
     counted = {
         "records": F.lit(True),
         "bad_periods": F.isnull("day"),
@@ -73,25 +73,24 @@ def _apply_freshness(release: Release, batch: DataFrame) -> None:
         F.col("day").alias("newest_period"),
     )
     totals = (
-        FRESHNESS.stored_with(release.warehouse, months, increments)
+        FRESHNESS.stored_with(release.warehouse, days, increments)
         .groupBy(*group)
         .agg(*(F.sum(name).alias(name) for name in counted), F.max("newest_period").alias("newest_period"))
     )
-    FRESHNESS.rewrite(release, months, totals)
+    FRESHNESS.rewrite(release, days, totals)
 
 
 def _apply_breaches(release: Release, batch: DataFrame) -> None:
     warehouse = release.warehouse
-    days = batch.select(F.coalesce("readings.period", "bands.period").alias("period"))
-    months = BREACHES.parts_touched(warehouse, days)
-    issued = earliest(WATCHED_BANDS.stored_with(warehouse, months, strand(batch, "bands")), _BAND_KEY, _BAND_ORDER)
+    days = Days.of(batch, F.coalesce("readings.period", "bands.period"))
+    issued = earliest(WATCHED_BANDS.stored_with(warehouse, days, strand(batch, "bands")), _BAND_KEY, _BAND_ORDER)
     landed, bands = concurrently(
         warehouse.spark,
         # A landed file spans few months, so readings are filed away as they come, without a shuffle.
-        lambda: release.append(WATCHED_READINGS.name, strand(batch, "readings"), WATCHED_READINGS.part()).rows,
-        lambda: WATCHED_BANDS.rewrite(release, months, issued),
+        lambda: release.append(WATCHED_READINGS.name, strand(batch, "readings"), month_part()).rows,
+        lambda: WATCHED_BANDS.rewrite(release, days, issued),
     )
-    readings = Days.of(bands).keep(WATCHED_READINGS.stored_with(warehouse, months, landed)).distinct()
+    readings = Days.of(bands).keep(WATCHED_READINGS.stored_with(warehouse, days, landed)).distinct()
     actual = F.col("actual_gwh")
     direction = F.when(actual < F.col("lower_bound"), "below").when(actual > F.col("upper_bound"), "above")
     alerts = (
@@ -99,4 +98,4 @@ def _apply_breaches(release: Release, batch: DataFrame) -> None:
         .select(*_RECORD_KEY, "actual_gwh", "run_at", *BOUNDS, direction.alias("direction"))
         .where(F.col("direction").isNotNull())
     )
-    BREACHES.rewrite(release, months, alerts)
+    BREACHES.rewrite(release, days, alerts)

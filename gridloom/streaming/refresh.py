@@ -18,10 +18,14 @@ def stream_daily_refresh(
     """Run the daily job, but parse only the responses that landed since the last call; the mart is the same.
 
     Parsing is the costliest step of a full reload, and its share grows with every day of landed responses.
+    A feed that has landed only failed calls stops the run.
     """
     warehouse = warehouse or scratch_warehouse(spark)
-    run = DailyRun(warehouse, data_dir, read_newest_landing(spark, data_dir), _LIVE_TABLES)
+    run = DailyRun(warehouse, data_dir, read_newest_landing(spark, data_dir), raw=_LIVE_TABLES)
     for pick_up in (feeds.stream_electricity_feed, feeds.stream_weather_feed):
         pick_up(spark, data_dir, warehouse, files_per_batch=files_per_batch)
+    for table in _LIVE_TABLES:
+        if not warehouse.has_rows(table):
+            run.refuse_failed_feed(table)
     run.execute(first_step="build_inputs")
     return warehouse.read(names.FINAL_MART)

@@ -11,7 +11,7 @@ from gridloom.storage.warehouse import Release, Warehouse
 _BEFORE_FIRST_BATCH = -1
 
 
-def drain(warehouse: Warehouse, name: str, stream: DataFrame, on_batch: Callable[[DataFrame, int], None]) -> None:
+def _drain(warehouse: Warehouse, name: str, stream: DataFrame, on_batch: Callable[[DataFrame, int], None]) -> None:
     """Hand over whatever the stream called `name` has not seen yet, batch by batch, and stop.
 
     `on_batch` records its progress under the mark `name`. If nothing has ever landed, it gets one empty batch, so
@@ -42,7 +42,7 @@ def apply_once(warehouse: Warehouse, name: str, stream: DataFrame, apply: Callab
                 apply(release, batch)
                 release.mark(name, identity)
 
-    drain(warehouse, name, stream, on_batch)
+    _drain(warehouse, name, stream, on_batch)
 
 
 def interleaved(**streams: DataFrame) -> DataFrame:

@@ -1,29 +1,29 @@
 """Derived tables that are kept current from the streams of typed records."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.columns import GWH, MEASURES, PARENT_DAY, SERIES, SERIES_DAY
 from gridloom.forecasting import baselines
-from gridloom.functions.calendar import instant, local_day
+from gridloom.functions.calendar import NO_RUN, instant, local_day
 from gridloom.functions.values import finite, finite_columns, to_gwh, unique_id
 from gridloom.operators import cleaning
+from gridloom.operators.days import Days
 from gridloom.operators.hourly import daily_peaks
-from gridloom.operators.joins import look_up
+from gridloom.operators.joins import fan_out
 from gridloom.operators.latest import latest
 from gridloom.operators.marts import with_weather
 from gridloom.operators.versions import change_log, run_spans
 from gridloom.sources.current import read_loads_with_weather
 from gridloom.sources.tables import stream_table
 from gridloom.storage.dated import DatedTable
-from gridloom.storage.runs import finish, of_runs, pending_runs
-from gridloom.storage.scratch import concurrently, scratch_warehouse
+from gridloom.storage.runs import in_passes
+from gridloom.storage.scratch import scratch_warehouse
 from gridloom.storage.warehouse import Release, Warehouse
-from gridloom.streaming.runner import apply_once, drain, interleaved, strand
+from gridloom.streaming.runner import apply_once, interleaved, strand
 
 HISTORY = DatedTable("live_history")
 HISTORY_WEATHER = DatedTable("live_history_weather")
@@ -33,7 +33,9 @@ SCORED_FORECASTS = DatedTable("scored_weather_forecasts")
 LINES = "temperature_line_models"
 LINE_PREDICTIONS = "temperature_line_predictions"
 CHANGE_LOG = "extract_change_log"
-LAST_EXTRACT = "last_logged_extract"
+RECEIVED_EXTRACTS = "received_extracts"
+
+_FIRST_UNLOGGED = f"{CHANGE_LOG}.first_unlogged"
 
 
 def stream_joined_history(
@@ -63,24 +65,25 @@ def stream_parent_daily_peaks(
 def stream_snapshot_changes(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Turn full extracts, which land as whole runs in time order, into a log of inserted, changed and vanished keys."""
-    warehouse = warehouse or scratch_warehouse(spark)
-
-    def log_new_runs(batch: DataFrame, _number: int) -> None:
-        # Progress is kept by run, not by batch, so a run that is delivered again is skipped whatever its batch.
-        for runs in pending_runs(warehouse, CHANGE_LOG, batch):
-            rows = cleaning.extract_rows(of_runs(batch, runs)).withColumnRenamed(GWH, "gwh").distinct()
-            changes = _changes(warehouse.find(LAST_EXTRACT), rows, runs)
-            with warehouse.release() as release:
-                concurrently(
-                    spark,
-                    partial(release.append, CHANGE_LOG, changes),
-                    partial(release.replace, LAST_EXTRACT, of_runs(rows, runs[-1:])),
-                )
-                finish(release, CHANGE_LOG, runs[-1])
+    """Turn full extracts, as they land, into a log of inserted, changed and vanished keys.
 
+    A run may be spread over many batches, so rows are filed by run and compared once all that has landed is in.
+    If more of a logged run lands later, the log is redone from that run on.
+    """
+    warehouse = warehouse or scratch_warehouse(spark)
     extracts = stream_table(spark, data_dir, "electricity_extracts", files_per_batch)
-    drain(warehouse, CHANGE_LOG, extracts.select(*SERIES_DAY, "value", "run_at"), log_new_runs)
+    apply_once(warehouse, RECEIVED_EXTRACTS, extracts.select(*SERIES_DAY, "value", "run_at"), _receive_extracts)
+    received = list(map(datetime.fromisoformat, warehouse.parts(RECEIVED_EXTRACTS)))
+    first = warehouse.mark(_FIRST_UNLOGGED)
+    pending = [run for run in received if first and run >= datetime.fromisoformat(first)]
+    for runs in in_passes(pending if CHANGE_LOG in warehouse.tables() else pending or [NO_RUN]):
+        compared = [run for run in received if run < runs[0]][-1:] + runs
+        rows = cleaning.extract_rows(warehouse.read(RECEIVED_EXTRACTS, _run_parts(compared))).distinct()
+        changes = change_log(run_spans(rows.withColumnRenamed(GWH, "gwh"), compared), SERIES_DAY, "gwh")
+        with warehouse.release() as release:
+            own = changes.where(F.col("run_at") >= instant(runs[0]))
+            release.replace_parts(CHANGE_LOG, own, _run_part(), _run_parts(runs))
+            release.mark(_FIRST_UNLOGGED, min(_run_parts(run for run in pending if run > runs[-1]), default=None))
     return warehouse.read(CHANGE_LOG)
 
 
@@ -97,30 +100,35 @@ def stream_score_weather_forecasts(
     return warehouse.read(LINE_PREDICTIONS)
 
 
-def _changes(before: DataFrame | None, rows: DataFrame, runs: Sequence[datetime]) -> DataFrame:
-    """What the runs changed, given the rows of the run `before` them."""
-    spans, first = run_spans(rows, runs), instant(runs[0])
-    if before is not None:
-        spans = spans.unionByName(before.withColumnRenamed("run_at", "valid_from").withColumn("valid_to", first))
-    return change_log(spans, SERIES_DAY, "gwh").where(F.col("run_at") >= first)
+def _run_part() -> Column:
+    """The label of a run's part: its time in the basic form of ISO 8601, which sorts as text."""
+    seconds = F.translate(F.substring(F.col("run_at").cast("string"), 1, 19), " -:", "T")
+    return F.concat(seconds, F.lit("."), F.rpad(F.substring(F.col("run_at").cast("string"), 21, 6), 6, "0"))
+
+
+def _run_parts(runs: Iterable[datetime]) -> list[str]:
+    return [f"{run:%Y%m%dT%H%M%S.%f}" for run in runs]
+
+
+def _receive_extracts(release: Release, batch: DataFrame) -> None:
+    first = release.append(RECEIVED_EXTRACTS, batch, _run_part(), first=F.min(_run_part())).metrics["first"]
+    release.mark(_FIRST_UNLOGGED, min(filter(None, [first, release.warehouse.mark(_FIRST_UNLOGGED)]), default=None))
 
 
 def _apply_history(release: Release, batch: DataFrame) -> None:
-    days = batch.select(F.coalesce("loads.period", "weather.period").alias("period"))
-    months = HISTORY.parts_touched(release.warehouse, days)
-    weather = HISTORY_WEATHER.upsert(release, months, strand(batch, "weather"), PARENT_DAY)
-    loads = latest(HISTORY.stored_with(release.warehouse, months, strand(batch, "loads")), SERIES_DAY)
-    HISTORY.rewrite(release, months, with_weather(loads, weather))
+    days = Days.of(batch, F.coalesce("loads.period", "weather.period"))
+    weather = HISTORY_WEATHER.upsert(release, days, strand(batch, "weather"), PARENT_DAY)
+    loads = latest(HISTORY.stored_with(release.warehouse, days, strand(batch, "loads")), SERIES_DAY)
+    HISTORY.rewrite(release, days, with_weather(loads, weather))
 
 
 def _apply_peaks(release: Release, batch: DataFrame) -> None:
-    days = HOURLY_READINGS.parts_touched(release.warehouse, batch)
+    days = HOURLY_READINGS.days_of(batch)
     readings = HOURLY_READINGS.upsert(release, days, batch, [*SERIES_DAY, "local_day"])
     DAILY_PEAKS.rewrite(release, days, daily_peaks(readings))
 
 
 def _apply_scores(release: Release, batch: DataFrame) -> None:
-    months = SCORED_FORECASTS.parts_touched(release.warehouse, batch)
-    unseen = SCORED_FORECASTS.add_unseen(release, months, batch, [*PARENT_DAY, "run_at"])
-    rows = look_up(release.warehouse.read(LINES), unseen, ["parent"])
+    unseen = SCORED_FORECASTS.add_unseen(release, Days.of(batch), batch, [*PARENT_DAY, "run_at"])
+    rows = fan_out(release.warehouse.read(LINES), unseen)
     release.append(LINE_PREDICTIONS, rows.select(*SERIES, "run_at", "period", baselines.line_value().alias("forecast")))

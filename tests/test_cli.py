@@ -6,7 +6,7 @@ import pytest
 
 from gridloom.cli import jobs, main
 from gridloom.columns import MEASURES
-from gridloom.storage import names
+from gridloom.plans import marts
 from tests.landed import DAY, RUNS, land, reading
 
 RESULTS = Path(__file__).parents[1] / "docs" / "results.md"
@@ -31,7 +31,7 @@ def test_a_job_publishes_to_the_given_warehouse(tmp_path, warehouse):
     data_dir = land(tmp_path, electricity_daily=[reading()])
     assert main(["build_joined_history", "--data", data_dir, "--warehouse", warehouse.folder.root]) == 0
     warehouse.refresh()
-    assert warehouse.read(names.JOINED_HISTORY).count() == 1
+    assert warehouse.read(marts.HISTORY).count() == 1
 
 
 def test_options_reach_the_job_with_their_types(spark, tmp_path):

@@ -9,7 +9,7 @@ import pytest
 from gridloom.columns import BOUNDS, MEASURES, SERIES, SERIES_DAY
 from gridloom.forecasting.demand_model import CONTRIBUTIONS
 from gridloom.forecasting.stored import StoredModels
-from gridloom.plans import accuracy_sql, backtests, backtests_sql, forecasts, forecasts_sql, quality_sql
+from gridloom.plans import accuracy_sql, backtests, backtests_sql, dashboard, forecasts, forecasts_sql, quality_sql
 from gridloom.sources import current_sql
 from tests.compare import assert_same_rows, frame, sql_frame
 from tests.landed import RUNS, land, reading, weather
@@ -23,7 +23,7 @@ def true_gwh(day, temperature):
     return 100 + 2 * max(0, 18 - temperature) + 3 * max(0, temperature - 22) - 10 * (day.weekday() >= 5)
 
 
-def land_known_demand(folder, **series):
+def land_known_demand(folder, without_weather=(), **series):
     """Two years whose use follows `true_gwh`, the second January much colder. Each series may alter its loads."""
     random = np.random.default_rng(0)
     temperatures = random.uniform(0, 28, len(KNOWN_DAYS)) - [9 * (f"{day:%Y%m}" == "202401") for day in KNOWN_DAYS]
@@ -36,7 +36,7 @@ def land_known_demand(folder, **series):
     return land(
         folder,
         electricity_daily=records,
-        weather_daily=list(map(weather, KNOWN_DAYS, temperatures)),
+        weather_daily=[row for row in map(weather, KNOWN_DAYS, temperatures) if row["period"] not in without_weather],
         weather_forecasts=[weather(COLD_MONDAY, 0.0), weather(MILD_SATURDAY, 20.0)],
     )
 
@@ -183,6 +183,29 @@ class TestAccuracyOnTheSample:
             assert tests.actual_gwh.between(tests.lower_bound, tests.upper_bound).mean() >= 0.85
             assert ((tests.upper_bound - tests.lower_bound) / tests.actual_gwh.abs()).median() <= 0.35
 
+    def test_parent_totals_add_up_and_have_narrower_bands_that_hold(self, spark, sample_dir):
+        rows = frame(backtests.forecast_parent_totals(spark, sample_dir)).eval("width = upper_bound - lower_bound")
+        parents, series = (level for _, level in rows.groupby("level"))
+        summed = ["members", "actual_gwh", "baseline_gwh", "forecast"]
+        sums = series.groupby(["parent", "period"], as_index=False)[[*summed, "width"]].sum()
+        both = matched(parents, sums, ["parent", "period"])
+        np.testing.assert_allclose(both[summed], both[[f"{name}_expected" for name in summed]])
+        assert both.query("members >= 5").eval("width / width_expected").median() < 0.95
+        days = sql_frame(sample_dir, current_sql.TRAINING_DAYS)
+        earlier = days.period < date(2024, 11, 18)
+        matched(series, days[~earlier].merge(fittable(days[earlier])[KEY].drop_duplicates()), SERIES_DAY)
+        for tests in (parents, series):
+            assert tests.actual_gwh.between(tests.lower_bound, tests.upper_bound).mean() >= 0.85
+            assert relative_error(tests, "forecast") <= 0.85 * relative_error(tests, "baseline_gwh")
+
+    def test_training_stores_held_out_accuracy_and_every_fit_converges(self, spark, sample_dir, warehouse):
+        forecasts.train_series_models(spark, sample_dir, warehouse)
+        backtests.evaluate_models_holdout(spark, sample_dir, warehouse)
+        metrics = warehouse.read(StoredModels().metrics)
+        held_out = metrics.select(*SERIES, "holdout.*").dropna().drop("holdout_from")
+        assert_same_rows(held_out, warehouse.read("holdout_metrics").drop("smape"))
+        assert metrics.where("NOT converged").isEmpty()
+
     def test_the_pooled_model_beats_the_recent_mean(self, spark, sample_dir):
         tests = frame(backtests.pooled_model_forecast(spark, sample_dir))
         assert relative_error(tests, "forecast") <= 0.8 * relative_error(tests, "baseline_gwh")
@@ -219,6 +242,42 @@ class TestKnownDemand:
         assert (shift.subba, shift.first_day) == ("stepped", KNOWN_DAYS[600])
         assert shift.shift_gwh == pytest.approx(30, rel=0.02)
 
+    def test_every_step_is_found_and_one_that_ended_leaves_the_forecast_alone(self, spark, tmp_path, warehouse):
+        steps = {"ended": [(300, 30), (480, -30)], "twice": [(240, 30), (490, 30)], "uneven": [(250, 40), (500, -20)]}
+
+        def stepped(own):
+            return lambda loads, day: loads + sum(size * (day >= first) for first, size in own)
+
+        data_dir = land_known_demand(tmp_path, **{subba: stepped(own) for subba, own in steps.items()})
+        found = forecasts.load_level_shifts(spark, data_dir, warehouse).select("subba", "first_day", "shift_gwh")
+        assert sorted(map(tuple, found.collect())) == [
+            (subba, KNOWN_DAYS[first], pytest.approx(size, rel=0.02)) for subba in steps for first, size in steps[subba]
+        ]
+        coming = forecasts.predict_coming_days(spark, data_dir, warehouse).orderBy("series", "ts").first()
+        assert coming.forecast == pytest.approx(true_gwh(COLD_MONDAY, 0), rel=0.01)
+
+    def test_a_summer_gap_without_weather_is_estimated_from_summers(self, spark, tmp_path):
+        random, gap = np.random.default_rng(0), date(2024, 7, 10)
+        degrees = {day: 10 - 11 * np.cos((day.month - 1) / 6 * np.pi) + random.normal(0, 2) for day in KNOWN_DAYS}
+        known = [day for day in KNOWN_DAYS if day != gap]
+        data_dir = land(
+            tmp_path,
+            electricity_daily=[reading(day, random.normal(1000 * true_gwh(day, degrees[day]), 500)) for day in known],
+            weather_daily=[weather(day, degrees[day]) for day in known],
+        )
+        (row,) = forecasts.estimate_missing_loads(spark, data_dir).collect()
+        assert 92 < row.lower_bound < true_gwh(gap, degrees[gap]) < row.upper_bound < 110
+
+    def test_normalising_counts_every_load_and_corrects_a_single_winter(self, spark, tmp_path):
+        data_dir = land_known_demand(
+            tmp_path, KNOWN_DAYS[420::11], Z1=lambda loads, day: np.where(day >= 370, loads, np.nan)
+        )
+        months = forecasts.weather_normalised_demand(spark, data_dir)
+        totals = dashboard.monthly_demand_rollup(spark, data_dir).where("level = 'series'")
+        assert_same_rows(*(rows.select("month", "total_gwh") for rows in (months, totals)))
+        (hard,) = months.where("month(month) = 1").collect()
+        assert hard.normalised_gwh < 0.97 * hard.total_gwh
+
     def test_missing_days_are_estimated_at_the_level_of_their_time(self, spark, tmp_path):
         def stepped(loads, day):
             return loads + 30 * (day >= 600)
@@ -234,13 +293,14 @@ class TestKnownDemand:
 
     def test_predictions_come_from_the_stored_models_at_any_level(self, spark, tmp_path, warehouse):
         forecasts.train_series_models(spark, land_known_demand(tmp_path / "past", Z1=lambda loads, _: loads), warehouse)
-        only_forecasts = land(tmp_path / "coming", weather_forecasts=[weather(MILD_SATURDAY, 20.0)])
+        same_day = weather(MILD_SATURDAY, 20.0, run_at=RUNS[-1] + timedelta(6))
+        only_forecasts = land(tmp_path / "coming", weather_forecasts=[same_day])
         for level, sigmas in {0.5: 0.674, 0.95: 1.96}.items():
             (row,) = forecasts.predict_coming_days(spark, only_forecasts, warehouse, level=level).collect()
             assert row.upper_bound - row.forecast == pytest.approx(0.5 * sigmas, rel=0.15)
 
     def test_bands_widen_with_the_lead_and_most_without_a_temperature(self, spark, tmp_path):
-        coming = [weather(COLD_MONDAY + timedelta(lead), 0.0, run_at=RUNS[1]) for lead in range(4)]
+        coming = [weather(COLD_MONDAY + timedelta(lead), 0.0, run_at=RUNS[-1]) for lead in range(4)]
         coming[-1]["avg_temperature"] = None
         land_known_demand(tmp_path, Z1=lambda loads, _: loads)
         bands = frame(forecasts.predict_coming_days(spark, land(tmp_path, weather_forecasts=coming))).sort_values("ts")

@@ -68,4 +68,4 @@ def rows_per_task(tmp_path_factory):
 
 @pytest.mark.parametrize("name", jobs())
 def test_copies_are_merged_before_they_are_shuffled(rows_per_task, name):
-    assert max(rows_per_task[name]) < COPIES
+    assert max(rows_per_task[name]) < COPIES / 2

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridloom.operators.checks import CheckFailed, require_passed
+from gridloom.operators.days import Days
 from gridloom.plans import marts, marts_sql, quality, quality_sql
-from gridloom.storage import names
 from tests.compare import assert_same_rows, run_sql
 from tests.landed import DAY, land, prediction, reading, weather
 
@@ -24,7 +24,7 @@ def test_records_without_a_readable_day_are_quarantined_in_few_files(spark, tmp_
 
 def test_the_union_and_its_test_are_published_with_the_mart(spark, odd_dir, warehouse):
     marts.build_final_mart(spark, odd_dir, warehouse)
-    assert_same_rows(warehouse.read(names.UNION), run_sql(odd_dir, marts_sql.ACTUALS_AND_PREDICTIONS))
+    assert_same_rows(warehouse.read(marts.UNION), run_sql(odd_dir, marts_sql.ACTUALS_AND_PREDICTIONS))
     assert_same_rows(warehouse.read("union_period_test"), run_sql(odd_dir, quality_sql.UNION_PERIOD_REPORT))
 
 
@@ -48,6 +48,13 @@ def test_the_union_holds_equal_rows_once_whichever_side_they_come_from(spark, tm
     ]
 
 
+def test_reading_a_few_days_of_the_mart_opens_only_their_month(spark, tmp_path, warehouse):
+    data_dir = land(tmp_path, electricity_daily=[reading(DAY - timedelta(age)) for age in (0, 1, 40)])
+    assert len(marts.build_final_mart(spark, data_dir, warehouse).inputFiles()) == 3
+    week = marts.MART.stored_on(warehouse, Days.starting(DAY, 7))
+    assert (len(week.inputFiles()), week.count()) == (1, 1)
+
+
 def test_a_failed_test_names_every_failing_parent(spark, tmp_path):
     rows = [reading(parent="good"), reading(None, parent="null"), reading("", parent="blank")]
     report = quality.check_history_periods(spark, land(tmp_path, electricity_daily=rows))

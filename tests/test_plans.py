@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridloom.columns import SERIES
-from gridloom.operators.joins import look_up
+from gridloom.operators.joins import fan_out, look_up
 from gridloom.operators.marts import days_with_load
 from gridloom.plans import accuracy, dashboard, quality, weather_effects
 from gridloom.reports import demand, weather
@@ -89,3 +89,13 @@ def test_a_parent_with_a_third_of_the_rows_is_joined_in_several_tasks(spark, set
     rows = spark.range(0, 300_000, 1, 8).withColumn("parent", F.when(number % 3 == 0, 0).otherwise(number % 1000))
     lookup = spark.range(5000).groupBy((number % 1000).alias("parent")).count()
     assert "skew=true" in plan_of(look_up(rows, lookup, ["parent"]))
+
+
+def test_no_task_multiplies_more_than_a_small_share_of_a_large_parent(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 16})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    series = spark.range(9000).selectExpr("greatest(id - 8000, 0) AS parent", "id AS subba")
+    days = spark.range(30).select((F.col("id") % 3).alias("parent"), "id")
+    sizes = [size for _, size in fan_out(series, days).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8003 * 10
+    assert max(sizes) < sum(sizes) / 8

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.errors import PySparkException
 
+from gridloom.operators.checks import CheckFailed
 from gridloom.operators.versions import VersionRule, as_of, changed_days, run_spans
 from gridloom.plans import snapshots, snapshots_sql
 from gridloom.storage.runs import of_runs, pending_runs
@@ -87,6 +88,21 @@ def test_a_run_with_a_repeated_key_is_refused(spark, warehouse, delivered):
     assert warehouse.tables() == []
 
 
+def test_a_first_single_run_with_a_repeated_key_is_refused(spark, warehouse):
+    source = spark.createDataFrame([(DAY, value, 0, RUNS[0]) for value in (1.0, 2.0)], SOURCE)
+    with pytest.raises(CheckFailed, match="several rows for the key"):
+        merge(warehouse, HISTORY, source, RUNS[:1])
+    assert warehouse.tables() == []
+
+
+def test_after_a_change_to_one_day_all_other_days_keep_their_files(spark, warehouse):
+    days = [DAY - timedelta(age) for age in (0, 1, 2, 100, 101)]
+    rows = [(day, 2.0 if (day, run) == (days[1], RUNS[1]) else 1.0, 0, run) for run in RUNS[:2] for day in days]
+    source = spark.createDataFrame(rows, SOURCE)
+    before, after = (set(merge(warehouse, HISTORY, source, [run]).inputFiles()) for run in RUNS[:2])
+    assert [row.period for row in spark.read.parquet(*before - after).collect()] == [days[1]]
+
+
 def test_the_history_as_of_a_run_is_that_run(spark, warehouse, delivered):
     source = spark.createDataFrame(delivered, SOURCE)
     states = as_of(merge(warehouse, HISTORY, source, RUNS), RUNS).withColumnRenamed("as_of", "run_at")

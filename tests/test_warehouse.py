@@ -103,14 +103,14 @@ def test_replaced_and_staged_folders_are_listed_as_unused(spark, warehouse):
     assert set(warehouse.unused_folders()) == folders
 
 
-def test_an_upsert_rewrites_only_the_months_it_touches(spark, warehouse):
+def test_an_upsert_rewrites_only_the_parts_it_touches(spark, warehouse):
     table = DatedTable("readings")
     january, february = date(2024, 1, 31), date(2024, 2, 1)
 
     def upsert(*rows):
         incoming = spark.createDataFrame(rows, "period date, value double, fetched_at int")
         with warehouse.release() as release:
-            table.upsert(release, table.parts_touched(warehouse, incoming), incoming, ["period"])
+            table.upsert(release, table.days_of(incoming), incoming, ["period"])
         return set(warehouse.read(table.name).inputFiles())
 
     first = upsert((january, 1.0, 1), (february, 2.0, 2))
