@@ -116,7 +116,7 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(spark, warehouse):
     first = upsert((january, 1.0, 1), (february, 2.0, 2))
     second = upsert((february, None, 3), (february, 9.0, 1))
     assert sorted(warehouse.read(table.name).collect()) == [(january, 1.0, 1), (february, None, 3)]
-    assert first & second == set(warehouse.read(table.name, ["202401"]).inputFiles())
+    assert first & second == set(warehouse.read(table.name, ["20240131"]).inputFiles())
 
 
 def test_a_job_without_a_warehouse_works_in_the_shared_folder(spark):
