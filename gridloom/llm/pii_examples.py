@@ -15,6 +15,7 @@ _CARD_CUES = ("card", "Visa:", "credit card number")
 _PHONE_CUES = ("call", "Phone:", "Tel.", "fax", "call me on", "Telefon")
 _OTHER_CUES = ("order", "invoice no.", "serial", "ticket #", "tracking", "ref", "id:", "ISBN")
 _PLAIN = ("", "", "", "7")
+_LINK_CUES, _DATE_CUES, _AMOUNT_CUES = (*_PLAIN, "see", "look"), (*_PLAIN, "date"), (*_PLAIN, "total", "$")
 
 # Kind, the words that may come before, and formats. Kind "" is not personal data.
 _FAMILIES = (
@@ -27,14 +28,14 @@ _FAMILIES = (
     ("phone", _PLAIN + _PHONE_CUES, ("(^##) ^##-####", "^##-^##-####", "^##.^##.####", "+1 (^##) ^##-####")),
     ("phone", _PLAIN + _PHONE_CUES, ("+^# ## #### ####", "0^ ## ## ## ##", "(0^#) #### ####", "+1-^##-^##-####")),
     ("phone", _PHONE_CUES, ("^##^######", "^## ^## ####", "0^# ########", "0^##/######", "^##-####", "^## ### ###")),
-    ("", (*_PLAIN, "see", "look"), ("~~~~~~ at ~~~~~~~.com", "~~~ at ~~~~.~~~~~", "~~~~. at ~~~~~~~~.~~", "~~ at #.##")),
+    ("", _LINK_CUES, ("~~~~~~ at ~~~~~~~.com", "~~~ at ~~~~.~~~~~", "~~~~. at ~~~~~~~~.~~", "~~ at #.##")),
     ("", (*_PLAIN, "version", "build"), ("#.#.9##.#", "#.#.#.#.#.##", "9##.###.###.###", "1#.#.#####.####")),
     ("", (*_PLAIN, "time"), ("1#:3#:2#", "#:1#:##", "0#:4#:5#:###", "1#:##:##")),
     ("", _PLAIN + _OTHER_CUES, ("4##############?", "#### #### #### ###?", "17###########", "^################?")),
     ("", _PLAIN + _OTHER_CUES, ("##########", "########", "978-#-###-#####-#", "#####-####", "###-#######-##")),
     ("", _OTHER_CUES, ("^##-^##-####", "^## ^## ####", "9##############!", "^##-####", "0^# ########")),
-    ("", (*_PLAIN, "date"), ("20##-0^-1#", "1#.0^.20##", "0^/2#/19##", "19##-20##", "20##-1#-2# 1#:##", "(19##) ##-##")),
-    ("", (*_PLAIN, "total", "$"), ("^ ### ### ###", "^#####.##", "#.########", "## ## ## ##", "^## ### ###", "# # # # #")),
+    ("", _DATE_CUES, ("20##-0^-1#", "1#.0^.20##", "0^/2#/19##", "19##-20##", "20##-1#-2# 1#:##", "(19##) ##-##")),
+    ("", _AMOUNT_CUES, ("^ ### ### ###", "^#####.##", "#.########", "## ## ## ##", "^## ### ###", "# # # # #")),
     ("", _PLAIN, ("^## ^## #### units", "^######### bytes", "^#.###.### EUR", "1##############!", "#### #### ####")),
 )
 

@@ -61,7 +61,8 @@ def test_a_text_longer_than_a_portion_is_coded_whole(model):
 
 def test_unseen_texts_get_their_language_and_odd_ones_a_defined_verdict(spark, model):
     unseen = {seed: lang for seed, lang in enumerate(list(LETTERS) * 20, 100)}
-    docs = [*odd_documents(), (1, "12 + 34"), *((seed, prose(seed, 60, LETTERS[lang])) for seed, lang in unseen.items())]
+    docs = [*odd_documents(), (1, "12 + 34")]
+    docs += [(seed, prose(seed, 60, LETTERS[lang])) for seed, lang in unseen.items()]
     rows = rows_of(language.identify(table(spark, docs), model), docs)
     verdicts = {row["doc_id"]: (row["lang_pred"], row["score"]) for row in rows}
     assert all(verdicts[seed][0] == lang and 0.5 < verdicts[seed][1] <= 1 for seed, lang in unseen.items())
