@@ -70,7 +70,8 @@ def calls(run, failing=(), parent="P"):
 
     def call(number, feed, body):
         asked = {"parent": parent, "feed": feed, "fetched_at": RUNS[run]}
-        return response(100 * ord(parent) + 10 * run + number, body, status_code=503 if feed in failing else 200, **asked)
+        status = 503 if feed in failing else 200
+        return response(100 * ord(parent) + 10 * run + number, body, status_code=status, **asked)
 
     return {
         "electricity_responses": [call(0, "electricity", records_body(record(RUNS[run].date(), parent=parent)))],

@@ -17,7 +17,8 @@ from tests.landed import DAY, RUNS, land, reading, record, records_body, respons
 
 def test_a_run_in_several_batches_or_calls_is_logged_whole(spark, tmp_path, warehouse):
     def log(*rows):
-        changes = stream_snapshot_changes(spark, land(tmp_path, electricity_extracts=rows), warehouse, files_per_batch=1)
+        data_dir = land(tmp_path, electricity_extracts=rows)
+        changes = stream_snapshot_changes(spark, data_dir, warehouse, files_per_batch=1)
         return sorted(changes.select("run_at", "subba", "change").collect())[3:]
 
     land(tmp_path, electricity_extracts=[reading(subba=subba) for subba in "ABC"])
