@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridloom.columns import BOUNDS, GWH, MEASURES, PARENT_DAY, SERIES, SERIES_DAY, SPAN
 from gridloom.forecasting import demand_model
-from gridloom.functions.calendar import day_of
+from gridloom.functions.calendar import NO_RUN, day_of
 from gridloom.functions.values import all_known, unique_id
 from gridloom.operators import marts
 from gridloom.operators.days import Days
