@@ -26,6 +26,7 @@ from gridloom.llm import spans
 from gridloom.llm.arrays import byte_grams, cut_bytes, cut_lists, flat_bytes, offsets_of, ranges, run_offsets, scrambled
 from gridloom.llm.documents import IDENTITY, identity, whole_text, with_findings
 from gridloom.llm.staging import stored, working_tables
+from gridloom.operators.joins import look_up
 
 _STRETCH = 1 << 15
 _FIRST_DEPTH = 5
@@ -224,7 +225,7 @@ def _shards(pieces: DataFrame, shard_bytes: int) -> GroupedData:
     place = F.xxhash64("home", F.pmod(F.xxhash64("doc_id", "start"), "slices"))
     shard = F.pmod(place, F.lit(_part_count(pieces, "piece", shard_bytes)))
     return (
-        pieces.join(loads.where("slices > 1"), "home", "left")
+        look_up(pieces, loads.where("slices > 1"), ["home"], "left")
         .select(shard.alias("shard"), *IDENTITY, "start", "piece", F.col("slices").isNotNull().alias("split"))
         .groupBy("shard")
     )
