@@ -28,6 +28,11 @@ class Days:
     def starting(cls, first: date, count: int) -> "Days":
         return cls(tuple(str(first + timedelta(ahead)) for ahead in range(count)))
 
+    def __or__(self, other: "Days") -> "Days":
+        if self.listed is None or other.listed is None:
+            return ALL_DAYS
+        return Days(tuple(sorted({*self.listed, *other.listed})))
+
     def keep(self, rows: DataFrame, day: str = "period") -> DataFrame:
         """The rows whose `day`, a date or its text, is one of the days."""
         return rows.where(self._match(rows, day))
@@ -44,3 +49,4 @@ class Days:
 
 
 ALL_DAYS = Days()
+NO_DAYS = Days(())

@@ -227,7 +227,7 @@ class DailyRun:
     def _build_inputs(self, release: Release) -> None:
         scaffold = marts.scaffold(self._sub_areas(), self._forecast_days())
         self._together(
-            lambda: self._replace_tested(release, names.JOINED_HISTORY, self._history().select(*marts.HISTORY_COLUMNS)),
+            lambda: self._store_history(release),
             lambda: self._replace_tested(release, names.SCAFFOLD, scaffold),
         )
 
@@ -248,13 +248,19 @@ class DailyRun:
 
     def _build_mart(self, release: Release) -> None:
         predicted = marts.predictions_on_scaffold(self._read(names.PREDICTIONS), self._read(names.SCAFFOLD), own=True)
-        mart = marts.labelled(marts.stacked(self._read(names.JOINED_HISTORY), predicted))
-        self._replace_tested(release, names.FINAL_MART, mart)
+        self._store_mart(release, predicted)
         release.share(self.prefix + names.UNION, self.prefix + names.FINAL_MART, marts.UNION_COLUMNS)
 
     def _snapshot_mart(self, release: Release) -> None:
         self._snapshot(release, MART_SNAPSHOT, marts.actuals_first(self._read(names.FINAL_MART)))
 
+    def _store_history(self, release: Release) -> None:
+        self._replace_tested(release, names.JOINED_HISTORY, self._history().select(*marts.HISTORY_COLUMNS))
+
+    def _store_mart(self, release: Release, predicted: DataFrame) -> None:
+        mart = marts.labelled(marts.stacked(self._read(names.JOINED_HISTORY), predicted))
+        self._replace_tested(release, names.FINAL_MART, mart)
+
     def _responses(self, table: str) -> DataFrame:
         landed = read_table(self.warehouse.spark, self.data_dir, table)
         return self._own(landed).where(F.col("fetched_at") <= instant(self.run_at))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.operators.days import Days
+from gridloom.operators.days import NO_DAYS, Days
 from gridloom.operators.latest import latest
 from gridloom.storage.warehouse import Release, Warehouse
 
@@ -43,6 +43,22 @@ def balanced(rows: DataFrame, part: Column) -> DataFrame:
     return rows.withColumn("label", part).hint("rebalance", "label").drop("label")
 
 
+@dataclass(frozen=True)
+class Backlog:
+    """The days that a derived table has yet to catch up with, kept as the mark `name`. The calendar bounds them."""
+
+    name: str
+
+    def days(self, warehouse: Warehouse) -> Days:
+        return Days(tuple(warehouse.mark(self.name) or ()))
+
+    def add(self, release: Release, days: Days) -> None:
+        self.reset(release, self.days(release.warehouse) | days)
+
+    def reset(self, release: Release, days: Days = NO_DAYS) -> None:
+        release.mark(self.name, list(days.listed))
+
+
 @dataclass(frozen=True)
 class DatedTable:
     """A table in parts by its `day` column. With `part_per_day`, for rows finer than daily, no part is a month."""
@@ -54,6 +70,10 @@ class DatedTable:
     def days_of(self, rows: DataFrame) -> Days:
         return Days.of(rows, self.day)
 
+    def is_filed(self, warehouse: Warehouse) -> bool:
+        """Whether the table has rows, all in parts by date. A job that replaces it may have stored it in one piece."""
+        return warehouse.has_rows(self.name) and all(label.isdigit() for label in warehouse.parts(self.name))
+
     def stored_on(self, warehouse: Warehouse, days: Days) -> DataFrame | None:
         """The stored rows of some days, from only the files that can hold them. None before the first load."""
         stored = warehouse.find(self.name, parts_holding(days))
@@ -64,6 +84,11 @@ class DatedTable:
         stored = self.stored_on(warehouse, days)
         return incoming if stored is None else incoming.unionByName(stored.select(*incoming.columns))
 
+    def replace(self, release: Release, days: Days, rows: DataFrame) -> DataFrame:
+        """The rows, which fall on the days, become the whole table. Returns them as stored."""
+        part = self._bulk_part(days)
+        return release.replace(self.name, balanced(rows, part), part).rows
+
     def rewrite(self, release: Release, days: Days, rows: DataFrame) -> DataFrame:
         """Put the rows in place of those of the days, and return them as stored."""
         parts = parts_holding(days)
@@ -92,8 +117,11 @@ class DatedTable:
             unseen = unseen.join(seen, [unseen[name].eqNullSafe(seen[name]) for name in key], "left_anti")
         return self._write(release, days, unseen, [])
 
+    def _bulk_part(self, days: Days) -> Column:
+        return date_part(self.day, None if self.part_per_day else min(days.listed[-UNSETTLED_DAYS:], default=None))
+
     def _write(self, release: Release, days: Days, rows: DataFrame, superseded: Sequence[str]) -> DataFrame:
-        part = date_part(self.day, None if self.part_per_day else min(days.listed[-UNSETTLED_DAYS:], default=None))
+        part = self._bulk_part(days)
         if self.name in release.warehouse.tables():
             touched = Counter(_number(day) // 100 for day in days.listed)
             in_bulk = month_part(self.day).isin([month for month, count in touched.items() if count > _HALF_A_MONTH])

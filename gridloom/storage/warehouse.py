@@ -207,9 +207,10 @@ class Release:
         return written
 
     def share(self, table: str, source: str, columns: Sequence[str]) -> None:
-        """Publish some columns of a table that this release replaced as a table of their own, in the same files."""
+        """Publish some columns of a table that this release wrote to as a table of their own, in the same files."""
         change = next(change for change in reversed(self.changes) if change.table == source)
-        self.changes.append(_Change(table, StructType([change.schema[name] for name in columns]), change.folders, None))
+        schema = StructType([change.schema[name] for name in columns])
+        self.changes.append(_Change(table, schema, change.folders, change.superseded))
 
     def _put(
         self, table: str, rows: DataFrame, part: Column | None, superseded: Collection[str] | None, metrics: dict

@@ -9,7 +9,7 @@ from gridloom.sources import weather_feed
 from gridloom.sources.landing import Landing
 from gridloom.sources.responses import ENTRY_ORDER
 from gridloom.sources.tables import stream_table
-from gridloom.storage.dated import DatedTable
+from gridloom.storage.dated import Backlog, DatedTable
 from gridloom.storage.scratch import concurrently, scratch_warehouse
 from gridloom.storage.warehouse import Release, Warehouse
 from gridloom.streaming.runner import apply_once
@@ -19,6 +19,8 @@ ELECTRICITY = DatedTable("live_electricity")
 PAST_WEATHER = DatedTable("live_past_weather")
 FORECAST_WEATHER = "live_forecast_weather"
 FORECAST_RESPONSES = "live_forecast_responses"
+UNJOINED_LOADS = Backlog(f"{ELECTRICITY.name}.unjoined")
+UNJOINED_WEATHER = Backlog(f"{PAST_WEATHER.name}.unjoined")
 
 
 def stream_electricity_feed(
@@ -47,7 +49,9 @@ def stream_weather_feed(
 
 def _apply_electricity(release: Release, responses: DataFrame) -> None:
     records = Landing(release, PREFIX, append=True).electricity(responses).withColumn("period", day_of("period"))
-    ELECTRICITY.upsert(release, ELECTRICITY.days_of(records), records, SERIES_DAY, ENTRY_ORDER)
+    days = ELECTRICITY.days_of(records)
+    ELECTRICITY.upsert(release, days, records, SERIES_DAY, ENTRY_ORDER)
+    UNJOINED_LOADS.add(release, days)
 
 
 def _apply_weather(release: Release, responses: DataFrame) -> None:
@@ -55,7 +59,9 @@ def _apply_weather(release: Release, responses: DataFrame) -> None:
 
     def upsert_past_days() -> None:
         entries = weather_feed.entries(weather_feed.past_responses(usable))
-        PAST_WEATHER.upsert(release, PAST_WEATHER.days_of(entries), entries, PARENT_DAY, ENTRY_ORDER)
+        days = PAST_WEATHER.days_of(entries)
+        PAST_WEATHER.upsert(release, days, entries, PARENT_DAY, ENTRY_ORDER)
+        UNJOINED_WEATHER.add(release, days)
 
     def replace_forecasts() -> None:
         # The winning responses are kept as well as their days: one that lists no day must still beat older ones.

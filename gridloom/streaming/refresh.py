@@ -1,31 +1,75 @@
 """The daily job on top of the streams of responses."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridloom.operators import marts
+from gridloom.operators.checks import CheckFailed
+from gridloom.operators.days import Days
 from gridloom.plans.refresh import DailyRun, RawTables
 from gridloom.sources.current import read_newest_landing
 from gridloom.storage import names
+from gridloom.storage.dated import Backlog, DatedTable
 from gridloom.storage.scratch import scratch_warehouse
-from gridloom.storage.warehouse import Warehouse
+from gridloom.storage.warehouse import Release, Warehouse
 from gridloom.streaming import feeds
 
+HISTORY = DatedTable(names.JOINED_HISTORY)
+MART = DatedTable(names.FINAL_MART)
+
 _LIVE_TABLES = RawTables(feeds.ELECTRICITY.name, feeds.PAST_WEATHER.name, feeds.FORECAST_WEATHER)
+_STALE_IN_MART = Backlog(f"{MART.name}.stale")
 
 
 def stream_daily_refresh(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Run the daily job, but parse only the responses that landed since the last call; the mart is the same.
+    """Run the daily job on only the responses that landed since the last call; the mart is that of a full reload.
 
-    Parsing is the costliest step of a full reload, and its share grows with every day of landed responses.
-    A feed that has landed only failed calls stops the run.
+    History and mart are rewritten only on the days that these responses name and on the predicted days. Training
+    still reads the whole history. A feed that has landed only failed calls stops the run.
     """
     warehouse = warehouse or scratch_warehouse(spark)
-    run = DailyRun(warehouse, data_dir, read_newest_landing(spark, data_dir), raw=_LIVE_TABLES)
+    run = LiveRun(warehouse, data_dir, read_newest_landing(spark, data_dir), raw=_LIVE_TABLES)
     for pick_up in (feeds.stream_electricity_feed, feeds.stream_weather_feed):
         pick_up(spark, data_dir, warehouse, files_per_batch=files_per_batch)
     for table in _LIVE_TABLES:
         if not warehouse.has_rows(table):
             run.refuse_failed_feed(table)
     run.execute(first_step="build_inputs")
-    return warehouse.read(names.FINAL_MART)
+    return warehouse.read(MART.name)
+
+
+class LiveRun(DailyRun):
+    """A run that follows the days which the streams have changed.
+
+    Each step hands them on in the release that holds its rows, so a stop between steps loses none. A table that a
+    full reload has stored in one piece is rebuilt whole, once.
+    """
+
+    def _store_history(self, release: Release) -> None:
+        warehouse = self.warehouse
+        if HISTORY.is_filed(warehouse):
+            days = feeds.UNJOINED_LOADS.days(warehouse) | feeds.UNJOINED_WEATHER.days(warehouse)
+            loads, weather = (table.stored_on(warehouse, days) for table in (feeds.ELECTRICITY, feeds.PAST_WEATHER))
+            HISTORY.rewrite(release, days, marts.joined_history(loads, weather).select(*marts.HISTORY_COLUMNS))
+        else:
+            days = Days.of(warehouse.read(feeds.ELECTRICITY.name))
+            HISTORY.replace(release, days, self._history().select(*marts.HISTORY_COLUMNS))
+        feeds.UNJOINED_LOADS.reset(release)
+        feeds.UNJOINED_WEATHER.reset(release)
+        _STALE_IN_MART.add(release, days)
+
+    def _store_mart(self, release: Release, predicted: DataFrame) -> None:
+        warehouse, undated = self.warehouse, predicted.where(F.isnull("period"))
+        if count := undated.count():
+            raise CheckFailed(f"{count} rows of {MART.name} have no period", undated)
+        coming = Days.of(warehouse.read(names.SCAFFOLD))
+        if HISTORY.is_filed(warehouse) and MART.is_filed(warehouse):
+            days = _STALE_IN_MART.days(warehouse) | coming
+            MART.rewrite(release, days, marts.labelled(marts.stacked(HISTORY.stored_on(warehouse, days), predicted)))
+        else:
+            history = warehouse.read(HISTORY.name)
+            MART.replace(release, Days.of(history) | coming, marts.labelled(marts.stacked(history, predicted)))
+        # The next run must withdraw these predictions even if it has nothing else for their days.
+        _STALE_IN_MART.reset(release, coming)

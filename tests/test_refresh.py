@@ -1,5 +1,7 @@
 """The daily job: its result, its restarts, and its replay."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,9 +13,9 @@ from gridloom.plans.replay import replay_daily_refreshes
 from gridloom.storage import names
 from gridloom.storage.scratch import scratch_warehouse
 from gridloom.storage.warehouse import Warehouse
-from gridloom.streaming.refresh import stream_daily_refresh
+from gridloom.streaming.refresh import LiveRun, stream_daily_refresh
 from tests.compare import assert_same_rows, frame, run_sql, sql_frame
-from tests.landed import RUNS, land
+from tests.landed import DAY, RUNS, daily_body, land, record, records_body, response, weather
 from tests.odd_tables import odd_tables
 
 ODD_RUNS = RUNS[:4]
@@ -96,5 +98,35 @@ def test_picking_up_only_new_responses_gives_the_tables_of_full_reloads(spark, t
     for run_at in ODD_RUNS:
         new = {name: [row for row in rows if row["fetched_at"] == run_at] for name, rows in responses.items()}
         stream_daily_refresh(spark, land(tmp_path, **new), warehouse)
-    for table in (names.FINAL_MART, *(snapshot.name for snapshot in SNAPSHOTS)):
+    for table in (names.JOINED_HISTORY, names.UNION, names.FINAL_MART, *(snapshot.name for snapshot in SNAPSHOTS)):
         assert_same_rows(warehouse.read(table), day_by_day.read(table))
+
+
+def test_a_streamed_run_rewrites_only_changed_days_even_across_a_stop(spark, tmp_path, warehouse, monkeypatch):
+    settled, restated, measured = (DAY - timedelta(age) for age in (2, 1, 0))
+
+    def loads(run, *records):
+        return land(tmp_path, electricity_responses=[response(run, records_body(*records), fetched_at=RUNS[run])])
+
+    def files():
+        return [set(warehouse.read(name).inputFiles()) for name in (names.JOINED_HISTORY, names.FINAL_MART)]
+
+    def crash(*_):
+        raise RuntimeError("a crash made up for the test")
+
+    # A full reload that stopped halfway has left the history in one piece.
+    DailyRun(warehouse, loads(0, record(settled), record(restated)), RUNS[0]).execute(last_step="build_inputs")
+    stream_daily_refresh(spark, loads(1, record(measured)), warehouse)
+    before = files()
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made up"):
+        patch.setattr(LiveRun, "_snapshot_inputs", crash)
+        stream_daily_refresh(spark, loads(2, record(restated, "2000")), warehouse)
+    late_weather = response(1, daily_body(weather(measured)), fetched_at=RUNS[3])
+    mart = stream_daily_refresh(spark, land(tmp_path, weather_responses=[late_weather]), warehouse)
+
+    for rows in (mart, warehouse.read(names.UNION)):
+        found = sorted(rows.select("period", GWH, "avg_temperature").collect())
+        assert found == [(settled, 1, None), (restated, 2, None), (measured, 1, 10)]
+    for old, new in zip(before, files(), strict=True):
+        (kept,) = old & new
+        assert f"={settled:%Y%m%d}/" in kept
