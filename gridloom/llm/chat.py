@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.llm.documents import whole_text
+from gridloom.llm.totals import totals_before
 
 START = "start"
 
@@ -51,6 +52,10 @@ class Template:
             if any(marker.endswith(marker[:size]) for size in range(1, len(marker))):
                 raise ValueError(f"{marker!r} overlaps itself, so the end of a text could be taken for it")
 
+    @property
+    def states(self) -> list[str]:
+        return sorted({START, *(target for targets in self.transitions.values() for target in targets.values())})
+
     @property
     def text_controls(self) -> tuple[str, ...]:
         visible_role_end = [self.role_end.strip()] if self.role_end.strip() else []
@@ -73,22 +78,43 @@ def format_conversations(turns: DataFrame, template: Template = CHATML) -> DataF
 
     Rows are ordered by `turn`, null last, and ties by role and text. Repeated rows are all kept. A null role or text
     is empty, and rows with a null id are one conversation. Other columns are dropped. A conversation becomes one
-    row, so like a document it must fit in one.
+    row, so like a document it must fit in one. `format_turns` and `judge_orders` have no such limit.
     """
-    role = F.coalesce(F.col("role").cast("string"), F.lit(""))
-    turn = F.struct(F.col("turn").isNull(), "turn", role.alias("role"), whole_text().alias("text"))
-    gathered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    gathered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(_turn())).alias("turns"))
     segments = F.flatten(F.transform("turns", lambda each: _segments(each, template)))
-    walk = F.col("walk")
     return gathered.withColumns({"segments": segments, "walk": _walk(F.col("turns.role"), template)}).select(
-        "conv_id",
-        "segments",
-        F.array_join("segments.text", "").alias("formatted"),
-        F.coalesce(walk.state.isin(*template.final_states), F.lit(False)).alias("valid"),
-        F.when(walk.state.isNull(), walk.taken).alias("bad_turn"),
+        "conv_id", "segments", F.array_join("segments.text", "").alias("formatted"), *_verdict(F.col("walk"), template)
     )
 
 
+def format_turns(turns: DataFrame, template: Template = CHATML) -> DataFrame:
+    """Every row with its own `segments`, without a shuffle. A null role or text is empty; other columns stay."""
+    return turns.withColumn("segments", _segments(_turn(), template))
+
+
+def judge_orders(turns: DataFrame, template: Template = CHATML, *, block_size: int = 4096) -> DataFrame:
+    """The `valid` and `bad_turn` of `format_conversations`, also where one conversation holds most of all rows.
+
+    The turns are numbered and cut into blocks, and each block is walked from every state. Chaining these walks needs
+    no turn again, so no texts are read, and a row holds one block, or one entry per `block_size` squared turns.
+    """
+
+    def in_blocks(rows: DataFrame, number: Column, kept: str) -> DataFrame:
+        steps = F.sort_array(F.collect_list(F.struct("place", kept)))[kept]
+        return rows.groupBy("conv_id", number).agg(steps).toDF("conv_id", "place", "steps")
+
+    # Turns tied in number and role are interchangeable, so their partition may break the tie and spread them.
+    roles = turns.select("conv_id", "turn", _turn().role.alias("role"), F.spark_partition_id().alias("origin"))
+    numbered = totals_before(roles, [F.asc_nulls_last("turn"), "role", "origin"], ["conv_id"], place=F.lit(1))
+    block, steps, states = F.expr(f"place div {block_size}"), F.col("steps"), F.lit(template.states)
+    walked = F.transform(states, lambda state: _walk(steps, template, state))
+    chained = F.transform(states, lambda state: _chain(steps, template, state))
+    blocks = in_blocks(numbered, block, "role").withColumn("walks", walked)
+    stretches = in_blocks(blocks, block, "walks").withColumn("walks", chained)
+    whole = in_blocks(stretches, F.lit("all"), "walks").withColumn("walk", _chain(steps, template))
+    return whole.select("conv_id", *_verdict(F.col("walk"), template))
+
+
 def read_turns(formatted: Column, template: Template = CHATML) -> Column:
     """The `role` and `text` of each turn, recovered from the formatted text alone."""
 
@@ -124,6 +150,12 @@ def _code(character: str) -> str:
     return f"{_ESCAPE}u{ord(character):04x}" if ord(character) <= 0xFFFF else f"{_ESCAPE}U{ord(character):08x}"
 
 
+def _turn() -> Column:
+    """A row as a struct that sorts in the order of its conversation."""
+    role = F.coalesce(F.col("role").cast("string"), F.lit(""))
+    return F.struct(F.col("turn").isNull(), "turn", role.alias("role"), whole_text().alias("text"))
+
+
 def _segments(turn: Column, template: Template) -> Column:
     trained = turn.role.isin(*template.trained_roles)
     header = F.concat(F.lit(template.turn_start), _escaped(turn.role, template.role_controls), F.lit(template.role_end))
@@ -137,7 +169,7 @@ def _segments(turn: Column, template: Template) -> Column:
     return F.array(*(F.struct(text.alias("text"), loss.alias("loss")) for text, loss in parts))
 
 
-def _walk(roles: Column, template: Template) -> Column:
+def _walk(roles: Column, template: Template, start: Column | str = START) -> Column:
     """The last `state`, null once a role is refused, and the number of turns `taken` until then."""
 
     def step(walk: Column, role: Column) -> Column:
@@ -149,4 +181,23 @@ def _walk(roles: Column, template: Template) -> Column:
         state = F.coalesce(*moves)
         return F.struct(state.alias("state"), (walk.taken + state.isNotNull().cast("int")).alias("taken"))
 
-    return F.aggregate(roles, F.struct(F.lit(START), F.lit(0)).cast("struct<state:string,taken:int>"), step)
+    return F.aggregate(roles, _setting_out(start), step)
+
+
+def _chain(blocks: Column, template: Template, start: Column | str = START) -> Column:
+    """The walk through consecutive blocks, each given as its walks from all of the template's states."""
+
+    def step(walk: Column, walks: Column) -> Column:
+        onward = F.get(walks, F.array_position(F.lit(template.states), walk.state).cast("int") - 1)
+        return F.struct(onward.state.alias("state"), (walk.taken + F.coalesce(onward.taken, F.lit(0))).alias("taken"))
+
+    return F.aggregate(blocks, _setting_out(start), step)
+
+
+def _setting_out(state: Column | str) -> Column:
+    return F.struct(F.lit(state), F.lit(0)).cast("struct<state:string,taken:long>")
+
+
+def _verdict(walk: Column, template: Template) -> list[Column]:
+    valid = F.coalesce(walk.state.isin(*template.final_states), F.lit(False))
+    return [valid.alias("valid"), F.when(walk.state.isNull(), walk.taken).alias("bad_turn")]

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,8 +69,28 @@ def test_nulls_ties_and_repeats_have_a_fixed_place(spark):
     assert list(map(tuple, read)) == [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "z")]
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert chat.format_conversations(turns(spark, [])).collect() == []
+def test_walking_in_blocks_gives_the_verdicts_of_whole_conversations(spark):
+    orders = list(product(("system", "user", "assistant", "tool", None), repeat=5))
+    rows = [(number, place, role, "x") for number, roles in enumerate(orders) for place, role in enumerate(roles)]
+    long = [(place, ("user", "assistant")[place % 2], None) for place in range(3000)]
+    rows += [(-1, *turn) for turn in long] + [(None, *turn) for turn in (*long, long[2221], (None, "user", ""))]
+    judged = chat.judge_orders(turns(spark, rows), block_size=2)
+    found = set(judged.collect())
+    assert found == set(chat.format_conversations(turns(spark, rows)).select(*judged.columns).collect())
+    assert {(-1, True, None), (None, False, 2222)} <= found
+    assert not runs_python(judged)
+
+
+def test_turns_formatted_one_by_one_have_the_segments_of_their_conversation(spark):
+    said = [*product(("user", "assistant"), TRICKY), (None, None)]
+    given = turns(spark, [(1, place, *turn) for place, turn in enumerate(said)])
+    segments = [each for row in chat.format_turns(given).orderBy("turn").collect() for each in row.segments]
+    assert segments == chat.format_conversations(given).first().segments
+
+
+@pytest.mark.parametrize("operator", [chat.format_conversations, chat.format_turns, chat.judge_orders])
+def test_an_empty_table_stays_empty(spark, operator):
+    assert operator(turns(spark, [])).collect() == []
 
 
 @pytest.mark.parametrize("turn_end", ["END", "\n\n", "<\\>", ""])
