@@ -3,15 +3,15 @@ import random
 import pytest
 
 from gridloom.llm.line_dedup import remove_repeated_lines
-from tests.llm.corpus import odd_documents, rows_of, runs_python, table
+from tests.llm.corpus import Document, odd_documents, rows_of, runs_python, table
 
 LINES = ["a", " a\r", "b", "c", "d", "e", "", "é"]
 DOCS = [*odd_documents(), *((seed, "\n".join(random.Random(seed).choices(LINES, k=seed))) for seed in range(40))]
 
 
-def plain_removal(size: int) -> dict[tuple, str | None]:
+def plain_removal(size: int, docs: list[Document] = DOCS) -> dict[tuple, str | None]:
     seen, results = set(), {}
-    for doc_id, text in sorted({doc for doc in DOCS if None not in doc}):
+    for doc_id, text in sorted({doc for doc in docs if None not in doc}):
         lines, gone = text.split("\n"), set()
         counted = [(number, line.strip()) for number, line in enumerate(lines) if line.strip()]
         for first in range(len(counted) - size + 1):

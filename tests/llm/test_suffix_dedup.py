@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridloom.llm import suffix_dedup
-from tests.llm.corpus import odd_documents, prose, rows_of, table
+from tests.llm.corpus import Document, odd_documents, prose, rows_of, table
 
 PLAIN = prose(3, 40, "abcdefgh")
 DOCS = [
@@ -27,13 +27,13 @@ DOCS = [
 ]
 
 
-def plain_removal(length: int) -> dict[tuple, tuple[list[dict], bytes]]:
+def plain_removal(length: int, docs: list[Document] = DOCS) -> dict[tuple, tuple[list[dict], bytes]]:
     first = {}
-    for doc_id, text in sorted((doc_id, (text or "").encode()) for doc_id, text in DOCS if doc_id is not None):
+    for doc_id, text in sorted((doc_id, (text or "").encode()) for doc_id, text in docs if doc_id is not None):
         for start in range(len(text) - length + 1):
             first.setdefault(text[start : start + length], doc_id)
     results = {}
-    for doc_id, text in DOCS:
+    for doc_id, text in docs:
         data = (text or "").encode()
         covered = bytearray(len(data))
         for start in range(len(data) - length + 1):
