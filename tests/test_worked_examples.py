@@ -1,10 +1,11 @@
 """Reports on tables small enough to work out by hand."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
-from gridloom.plans import accuracy, backtests, dashboard, forecasts, quality, snapshots, weather_effects
+from gridloom.plans import accuracy, backtests, dashboard, feeds, forecasts, quality, snapshots, weather_effects
+from gridloom.streaming import monitors, tables
 from tests.compare import assert_same_rows
 from tests.landed import RUNS, land, prediction, reading, weather
 
@@ -75,6 +76,14 @@ EXAMPLES = [
     (accuracy.weather_forecast_error, "measure = 'avg_temperature'", "lead_days bias rmse", [(3, -3, 3)]),
     (forecasts.forecast_mean_baseline, "true", "subba days forecast", [("Z1", 4, 2.75)]),
     (snapshots.extract_change_set, "true", "subba new_gwh change", [("Z1", 2, "update"), ("Z2", None, "delete")]),
+    (snapshots.snapshot_as_of, "day(as_of) = 5", "subba electricity_value_gwh valid_from", [("Z1", 2, RUNS[1])]),
+    (monitors.stream_band_breaches, "true", "period actual_gwh direction", [(december(5), 2, "above")]),
+    (
+        monitors.stream_feed_freshness,
+        "day(landing_day) < 4",
+        "landing_day records late_records newest_period",
+        [(december(2), 2, 1, december(1)), (december(3), 2, 0, december(2))],
+    ),
 ]
 
 
@@ -84,6 +93,67 @@ def test_a_report_gives_the_figures_worked_out_by_hand(spark, small_dir, example
     assert sorted(job(spark, small_dir).where(rows).select(*columns.split()).collect()) == expected
 
 
+@pytest.fixture(scope="module")
+def rising_dir(tmp_path_factory):
+    """On day n of December, up to the 10th, it is n degrees and Z1 uses 100 + 2n GWh. Z2 uses 1 GWh, but 3 on the 5th.
+
+    Z2's 24 hours of the 1st are 40 MWh each, but for one of 80. The 10th is also predicted, and the weather forecast
+    for the 11th is repeated once and then revised from 12 to 13 degrees.
+    """
+    days, hours = range(1, 11), [datetime(2024, 12, 1, 8) + timedelta(hours=hour) for hour in range(24)]
+    return land(
+        tmp_path_factory.mktemp("rising"),
+        electricity_daily=[
+            *(reading(december(day), 1000.0 * (100 + 2 * day)) for day in days),
+            *(reading(december(day), 3000.0 if day == 5 else 1000.0, subba="Z2") for day in days),
+        ],
+        electricity_hourly=[
+            reading(value=80.0 if hour == hours[18] else 40.0, subba="Z2") | {"period": hour} for hour in hours
+        ],
+        weather_daily=[weather(december(day), float(day)) for day in days],
+        weather_forecasts=[
+            *(weather(december(11), degrees, run_at=run) for degrees, run in zip((12.0, 12.0, 13.0), RUNS[6:])),
+            weather(december(10), run_at=RUNS[8]),
+        ],
+        service_forecasts=[prediction(december(10), 119.0, run_at=RUNS[8])],
+    )
+
+
+SERIES_EXAMPLES = [
+    (
+        weather_effects.weather_load_correlation,
+        "subba = 'Z1' AND measure = 'avg_temperature'",
+        "days round(correlation,9) round(slope,9)",
+        [(10, 1, 2)],
+    ),
+    (forecasts.forecast_temperature_line, "subba = 'Z1'", "days round(forecast,9)", [(10, 120), (10, 126)]),
+    (
+        tables.stream_score_weather_forecasts,
+        "subba = 'Z1' AND day(period) = 11",
+        "run_at round(forecast,9)",
+        [(RUNS[6], 124), (RUNS[7], 124), (RUNS[8], 126)],
+    ),
+    (backtests.seasonal_naive_backtest, "subba = 'Z1'", "pairs mae mse mase", [(3, 14, 196, None)]),
+    (quality.load_outlier_days, "true", "period gwh median_gwh window_days kind", [(december(5), 3, 1, 10, "high")]),
+    (feeds.hourly_to_daily, "true", "period value hours complete", [(december(1), 1000, 24, True)]),
+    (quality.reconcile_hourly_with_daily, "true", "hourly_mwh daily_mwh verdict", [(1000, 1000, "ok")]),
+    (tables.stream_parent_daily_peaks, "true", "total_mwh peak_hour peak_mwh", [(1000, datetime(2024, 12, 2, 2), 80)]),
+    (quality.actual_predicted_id_conflicts, "true", "actual_rows actual_gwh predicted_gwh", [(1, 120, 119)]),
+    (
+        snapshots.snapshot_weather_revisions,
+        "day(period) = 11",
+        "version avg_temperature valid_from valid_to",
+        [(1, 12, RUNS[6], RUNS[8]), (2, 13, RUNS[8], None)],
+    ),
+]
+
+
+@pytest.mark.parametrize("example", SERIES_EXAMPLES, ids=lambda example: example[0].__name__)
+def test_a_job_on_whole_series_gives_the_figures_worked_out_by_hand(spark, rising_dir, example):
+    job, rows, columns, expected = example
+    assert sorted(job(spark, rising_dir).where(rows).selectExpr(*columns.split()).collect()) == expected
+
+
 def test_a_calibrated_band_is_the_forecast_times_an_earlier_relative_error(spark, small_dir):
     (row,) = accuracy.calibrate_forecast_bands(spark, small_dir, percent=50).collect()
     assert (row.scores, row.margin, row.lower_bound, row.upper_bound) == pytest.approx((1, 0.2, 3.6, 5.4))
