@@ -13,6 +13,7 @@ def local_session(cores: int, memory: str = "8g", **settings: str) -> SparkSessi
         "spark.sql.codegen.cache.maxEntries": 2000,
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": False,
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.enabled": False,
         "spark.ui.showConsoleProgress": False,
     }
