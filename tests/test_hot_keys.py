@@ -1,8 +1,8 @@
-"""No job may send all copies of a row to one task. Spark's event log tells how many rows each task was sent."""
+"""No job may send many copies of a row to one task. Spark's event log tells how many rows each task was sent."""
 
 import json
 from collections import defaultdict
-from concurrent.futures import ProcessPoolExecutor
+from concurrent.futures import ProcessPoolExecutor, ThreadPoolExecutor
 from multiprocessing import get_context
 from pathlib import Path
 
@@ -13,7 +13,8 @@ from gridloom.session import local_session
 from tests.landed import RUNS, daily_body, land, prediction, reading, record, records_body, response, weather
 from tests.odd_tables import odd_tables
 
-COPIES = 20_000
+# Far more than any job makes of the odd rows alone: their gaps span some 15,000 days.
+COPIES = 100_000
 
 
 def hot_tables():
@@ -39,13 +40,24 @@ def hot_tables():
     return tables
 
 
-def run_all_jobs(data_dir: str, log_dir: str) -> None:
-    event_log = {"enabled": True, "dir": log_dir, "compress": False, "rolling.enabled": False}
-    settings = {f"spark.eventLog.{name}": value for name, value in event_log.items()}
-    with local_session(4, "4g", **settings, **{"spark.sql.autoBroadcastJoinThreshold": -1}) as spark:
-        for name, job in jobs().items():
-            spark.sparkContext.setLocalProperty("job", name)
-            job(spark, data_dir).toArrow()
+def run_all_jobs(data_dir: str, log_dir: str, shared_dir: str) -> None:
+    """Several at a time, since on tables this small the planning takes longer than the tasks."""
+    settings = {
+        "spark.checkpoint.dir": shared_dir,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.eventLog.enabled": True,
+        "spark.eventLog.dir": log_dir,
+        "spark.eventLog.compress": False,
+        "spark.eventLog.rolling.enabled": False,
+        "spark.eventLog.excludedPatterns": "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+    }
+
+    def run(name, job):
+        spark.sparkContext.setLocalProperty("job", name)
+        job(spark, data_dir).toArrow()
+
+    with local_session(4, "4g", **settings) as spark, ThreadPoolExecutor(4) as threads:
+        list(threads.map(run, jobs(), jobs().values()))
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +65,7 @@ def rows_per_task(tmp_path_factory):
     """For each job, the number of shuffled rows that each of its tasks read. Logging needs a session of its own."""
     data_dir, log_dir = land(tmp_path_factory.mktemp("hot"), **hot_tables()), str(tmp_path_factory.mktemp("events"))
     with ProcessPoolExecutor(1, get_context("spawn")) as process:
-        process.submit(run_all_jobs, data_dir, log_dir).result()
+        process.submit(run_all_jobs, data_dir, log_dir, str(tmp_path_factory.mktemp("shared"))).result()
 
     job_of_stage, rows = {}, defaultdict(list)
     with next(Path(log_dir).glob("local-*")).open() as log:
@@ -68,4 +80,4 @@ def rows_per_task(tmp_path_factory):
 
 @pytest.mark.parametrize("name", jobs())
 def test_copies_are_merged_before_they_are_shuffled(rows_per_task, name):
-    assert max(rows_per_task[name]) < COPIES
+    assert max(rows_per_task[name]) < COPIES / 5
