@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.columns import MEASURES, SERIES, SERIES_DAY, TEMPERATURES
+from gridloom.columns import MEASURES, PARENT_DAY, SERIES, SERIES_DAY, TEMPERATURES
 from gridloom.forecasting import demand_model, solvers
 from gridloom.forecasting.features import SATURDAY, SUNDAY, degrees_above, degrees_below, on_weekday
 from gridloom.forecasting.per_series import solve_each_series
@@ -40,6 +40,24 @@ def with_normals(rows: DataFrame, weather: DataFrame, day: str = "period") -> Da
     return look_up(rows.withColumn("season", F.month(day)), normals, ["parent", "season"], "left").drop("season")
 
 
+def with_bridged_holes(rows: DataFrame, weather: DataFrame, interpolated: DataFrame) -> DataFrame:
+    """Rows of `with_normals`, in whose `normal` an `interpolated` temperature stands where that is the surer guess.
+
+    Its spread is that of a random walk as long as the hole, whose steps are the parent's changes from day to day.
+    """
+    by_day = Window.partitionBy("parent").orderBy("period")
+    change = F.col("avg_temperature") - F.lag("avg_temperature").over(by_day)
+    steps = weather.withColumn("step", F.when(F.datediff("period", F.lag("period").over(by_day)) == 1, change))
+    variances = steps.groupBy("parent").agg(F.avg(F.col("step") ** 2).alias("variance"))
+    bridge = F.struct("value", F.sqrt(F.col("variance") * F.col("hole_days")).alias("spread")).alias("bridge")
+    bridges = interpolated.where("measure = 'avg_temperature'").join(variances, "parent").select(*PARENT_DAY, bridge)
+
+    normal, spread = F.col("normal"), F.col("bridge.spread")
+    bridged = normal.withField("avg_temperature", F.col("bridge.value")).withField("temperature_spread", spread)
+    surer = F.when(spread < normal.temperature_spread, bridged).otherwise(normal)
+    return look_up(rows, bridges, PARENT_DAY, "left").withColumn("normal", surer).drop("bridge")
+
+
 def normalised_months(loads: DataFrame, weather: DataFrame, models: DataFrame) -> DataFrame:
     """Each fitted series' monthly use, and what it would have been at normal temperatures.
 

@@ -98,13 +98,23 @@ def weather_normalised_demand(
 
 
 def estimate_missing_loads(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, name: str = DEFAULT_NAME
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    name: str = DEFAULT_NAME,
+    longest_hole: int = 7,
 ) -> DataFrame:
-    """Estimate the use on each missing day inside a fitted series, so that outages of the feed do not lower totals."""
+    """Estimate the use on each missing day inside a fitted series, so that outages of the feed do not lower totals.
+
+    A day that also lacks its temperature takes the interpolated one or the month's normal, whichever is surer.
+    """
     models = _stored_models(data_dir, warehouse or scratch_warehouse(spark), name)
     missing = faults.missing_days(current.read_readings(spark, data_dir))
     weather = current.read_weather(spark, data_dir)
-    cases = look_up(sensitivity.with_normals(with_weather(missing, weather), weather), models, SERIES)
+    days = sensitivity.with_normals(with_weather(missing, weather), weather)
+    days = sensitivity.with_bridged_holes(days, weather, faults.interpolated_weather(weather, longest_hole))
+    cases = look_up(days, models, SERIES)
     return demand_model.with_estimate(cases).select(*SERIES_DAY, F.col("forecast").alias("estimate_gwh"), *BOUNDS)
 
 

@@ -268,6 +268,20 @@ class TestKnownDemand:
         (row,) = forecasts.estimate_missing_loads(spark, data_dir).collect()
         assert 92 < row.lower_bound < true_gwh(gap, degrees[gap]) < row.upper_bound < 110
 
+    def test_a_gap_without_weather_in_a_cold_spell_is_estimated_from_the_days_around_it(self, spark, tmp_path):
+        random, gap = np.random.default_rng(0), date(2024, 1, 17)
+        degrees = {day: 14 + 12 * np.sin(number / 9) for number, day in enumerate(KNOWN_DAYS)}
+        degrees = {day: min(usual, -10 + 2 * max(abs((day - gap).days) - 2, 0)) for day, usual in degrees.items()}
+        known = [day for day in KNOWN_DAYS if day != gap]
+        data_dir = land(
+            tmp_path,
+            electricity_daily=[reading(day, random.normal(1000 * true_gwh(day, degrees[day]), 500)) for day in known],
+            weather_daily=[weather(day, degrees[day]) for day in known],
+        )
+        (row,) = forecasts.estimate_missing_loads(spark, data_dir).collect()
+        assert row.estimate_gwh == pytest.approx(156, rel=0.01)
+        assert 150 < row.lower_bound < 156 < row.upper_bound < 162
+
     def test_normalising_counts_every_load_and_corrects_a_single_winter(self, spark, tmp_path):
         data_dir = land_known_demand(
             tmp_path, KNOWN_DAYS[420::11], Z1=lambda loads, day: np.where(day >= 370, loads, np.nan)
