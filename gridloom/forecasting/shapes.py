@@ -3,22 +3,21 @@
 import logging
 import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.columns import SERIES
 from gridloom.forecasting.features import dot
+from gridloom.functions.values import with_value
 
 log = logging.getLogger(__name__)
 
+Centres = list[list[float]]
+
 MONTHS = 12
 
 # Rounding makes equal shapes equal whatever the size of their series and the order in which they were summed.
 _DECIMALS = 12
-_SHAPES_PER_PARTITION = 50_000
-_SEEDS = range(10)
 _MAX_ITERATIONS = 100
 _TOLERANCE = 1e-6
 
@@ -35,34 +34,55 @@ def yearly_shapes(loads: DataFrame) -> DataFrame:
     )
 
 
-def cluster(shapes: DataFrame, shape_count: int, clusters: int) -> DataFrame:
+def cluster(shapes: DataFrame, clusters: int) -> DataFrame:
     """The shapes with their k-means `cluster`, from 1, and their `distance` to its mean.
 
-    Seeding draws from each partition in turn. To make it depend on the data alone, and not on the number of
-    executors, the shapes are laid out in a way that follows from their number and keys.
+    Each step is one aggregate over `shapes`, which should be stored. Seeds are drawn by hashes of the keys, so the
+    clusters do not depend on how the shapes are partitioned. There are fewer only if fewer shapes are distinct.
     """
-    wanted = len(shapes.select("shape").distinct().take(clusters))
-    if wanted < 2:
+    means = _with_seeds(shapes, [], clusters)
+    if (wanted := len(means)) < 2:
         return shapes.withColumns({"cluster": F.lit(1), "distance": F.lit(0.0)})
 
-    points = shapes.withColumn("features", array_to_vector("shape"))
-    laid_out = points.repartition(math.ceil(shape_count / _SHAPES_PER_PARTITION), *SERIES).sortWithinPartitions(*SERIES)
-    for seed in _SEEDS:
-        model = KMeans(k=wanted, seed=seed, initSteps=clusters, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(laid_out)
-        assigned = model.transform(points)
-        if len(centres := _centres(assigned)) == wanted:
+    for _ in range(_MAX_ITERATIONS):
+        centres = _with_seeds(shapes, means, wanted)
+        found = _means(shapes, centres)
+        means = list(found.values())
+        if len(means) == wanted and max(map(math.dist, centres, means)) <= _TOLERANCE:
             break
     else:
-        raise RuntimeError(f"k-means left one of {wanted} clusters empty under every seed")
-    if model.summary.numIter >= _MAX_ITERATIONS:
         log.warning("k-means had not converged after %d iterations", _MAX_ITERATIONS)
 
-    offset = F.zip_with("shape", F.lit(centres)[F.col("prediction")], lambda entry, centre: entry - centre)
-    distance = F.sqrt(dot(offset, offset))
-    return assigned.select(*shapes.columns, (F.col("prediction") + 1).alias("cluster"), distance.alias("distance"))
+    to_means = _squared_distances([found.get(number, centre) for number, centre in enumerate(centres, 1)])
+    assigned = shapes.withColumn("cluster", _nearest(centres))
+    return assigned.withColumn("distance", F.sqrt(F.element_at(to_means, F.col("cluster"))))
+
 
+def _with_seeds(shapes: DataFrame, centres: Centres, wanted: int) -> Centres:
+    """The centres, filled up as in k-means++ with shapes whose chance is their squared distance to the nearest one."""
+    while len(centres) < wanted:
+        weight = F.array_min(_squared_distances(centres)) if centres else F.lit(1.0)
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(len(centres)), *SERIES), 12) + 0.5) / 2**52
+        drawn = shapes.where(weight > 0).orderBy(-F.log(uniform) / weight, *SERIES).first()
+        if drawn is None:
+            break
+        centres = [*centres, drawn.shape]
+    return centres
 
-def _centres(assigned: DataFrame) -> list[list[float]]:
-    """The mean of each cluster that has members. The model's own centres lag one step behind its assignment."""
+
+def _means(shapes: DataFrame, centres: Centres) -> dict[int, list[float]]:
+    """The mean of each cluster that has members, in the order of their numbers."""
     mean = F.array(*(F.round(F.avg(F.col("shape")[month]), _DECIMALS) for month in range(MONTHS)))
-    return [centre for _, centre in sorted(assigned.groupBy("prediction").agg(mean).collect())]
+    return dict(sorted(shapes.withColumn("cluster", _nearest(centres)).groupBy("cluster").agg(mean).collect()))
+
+
+def _nearest(centres: Centres) -> Column:
+    return with_value(_squared_distances(centres), lambda each: F.array_position(each, F.array_min(each))).cast("int")
+
+
+def _squared_distances(centres: Centres) -> Column:
+    def squared_distance(centre: Column) -> Column:
+        offset = F.zip_with("shape", centre, lambda own, other: own - other)
+        return with_value(offset, lambda known: dot(known, known))
+
+    return F.transform(F.lit(centres), squared_distance)

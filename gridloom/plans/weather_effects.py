@@ -42,9 +42,9 @@ def cluster_load_shapes(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, clusters: int = 4
 ) -> DataFrame:
     """Group sub-areas by the yearly shape of their use, such as winter- or summer-peaking, whatever their size."""
-    with (warehouse or scratch_warehouse(spark)).release() as release:
-        stored = release.replace("load_shapes", shapes.yearly_shapes(read_loads(spark, data_dir)))
+    warehouse = warehouse or scratch_warehouse(spark)
+    stored = warehouse.replace("load_shapes", shapes.yearly_shapes(read_loads(spark, data_dir)))
     january, july = (F.element_at("shape", month) for month in (1, 7))
-    return shapes.cluster(stored.rows, stored.count, clusters).select(
+    return shapes.cluster(stored, clusters).select(
         *SERIES, january.alias("january_ratio"), july.alias("july_ratio"), "cluster", "distance"
     )
