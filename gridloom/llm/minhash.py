@@ -140,9 +140,9 @@ def _stars(sketches: DataFrame) -> DataFrame:
     return edges.groupBy("centre", "doc_id").agg(F.max("n_shingles").alias("n_shingles"))
 
 
-def _slice_counts(members: DataFrame, slice_size: int, name: str) -> DataFrame:
+def _slice_counts(members: DataFrame, slice_size: int, name: str, *more_keys: str) -> DataFrame:
     load = F.greatest(F.count("*") / slice_size, F.sum("n_shingles") / _SLICE_SHINGLES)
-    return members.groupBy("centre").agg(F.ceil(load).alias(name))
+    return members.groupBy("centre", *more_keys).agg(F.ceil(load).alias(name))
 
 
 def _own_slice(member: str, count: str) -> Column:
@@ -182,7 +182,8 @@ def _confirmed_links(
 def _still_linkable(members: DataFrame, percent: int) -> DataFrame:
     """The members of split stars that could gain a link: `percent` of their shingles occur under other roots.
 
-    This count, which needs no pairs, dismisses the many documents that merely quote one passage.
+    This count, which needs no pairs, dismisses the many documents that merely quote one passage. It also tells which
+    members are `typical`.
     """
     open_stars = members.where("root != centre").select("centre").distinct()
     unsettled = look_up(members.where("node != centre"), open_stars, ["centre"])
@@ -190,7 +191,18 @@ def _still_linkable(members: DataFrame, percent: int) -> DataFrame:
     spread = shingles.groupBy("centre", "shingle").agg((F.min("root") != F.max("root")).alias("shared"))
     shared = look_up(shingles, spread.where("shared"), ["centre", "shingle"]).groupBy("centre", "node").count()
     sized = unsettled.withColumn("n_shingles", F.size("shingles").cast("long")).join(shared, ["centre", "node"])
-    return sized.where(100 * F.col("count") >= percent * F.col("n_shingles")).drop("count")
+    count, size = F.col("count"), F.col("n_shingles")
+    linkable = sized.where(100 * count >= percent * size)
+    return linkable.withColumn("typical", _is_typical(count, size, percent)).drop("count")
+
+
+def _is_typical(shared: Column | np.ndarray, size: Column | np.ndarray, percent: int) -> Column | np.ndarray:
+    """Whether a set would be similar to one with all its `shared` shingles, and as many others as it has itself.
+
+    Of two similar sets, the one with fewer unshared shingles is typical. So those that are not, such as pages that
+    each add a paragraph to one template, need never meet each other.
+    """
+    return 100 * shared >= percent * (2 * size - shared)
 
 
 def _links_across_slices(members: DataFrame, percent: int, slice_size: int) -> DataFrame:
@@ -202,16 +214,24 @@ def _links_across_slices(members: DataFrame, percent: int, slice_size: int) -> D
         after = _join_similar(sets, before, probes, tile["centre"][0].as_py(), percent)
         return pa.table({"node": before, "root": after}).filter(before != after)
 
-    batches = _slice_counts(members.where("root != centre"), slice_size, "batches")
-    counted = look_up(members, batches.join(_slice_counts(members, slice_size, "slices"), "centre"), ["centre"])
-    probes = counted.where("root != centre").select(
+    tiles = _tiles(members, slice_size).groupBy("centre", "against_all", "batch", "slice")
+    return tiles.applyInArrow(confirm, "node long, root long")
+
+
+def _tiles(members: DataFrame, slice_size: int) -> DataFrame:
+    """Each `batch` of probes with each `slice` that it has to meet: of all members, or else of the typical ones."""
+    keys = ["centre", "against_all"]
+    probes = members.where("root != centre").withColumn("against_all", F.col("typical"))
+    others = members.withColumn("against_all", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("typical")))))
+    batches = _slice_counts(probes, slice_size, "batches", "against_all")
+    counts = batches.join(_slice_counts(others, slice_size, "slices", "against_all"), keys)
+    probes = look_up(probes, counts, keys).select(
         "*", _own_slice("node", "batches").alias("batch"), F.explode(_every_slice("slices")).alias("slice")
     )
-    others = counted.select(
+    others = look_up(others, counts, keys).select(
         "*", F.explode(_every_slice("batches")).alias("batch"), _own_slice("node", "slices").alias("slice")
     )
-    tiles = probes.withColumn("probe", F.lit(True)).unionByName(others.withColumn("probe", F.lit(False)))
-    return tiles.groupBy("centre", "batch", "slice").applyInArrow(confirm, "node long, root long")
+    return probes.withColumn("probe", F.lit(True)).unionByName(others.withColumn("probe", F.lit(False)))
 
 
 def _join_similar(
@@ -230,6 +250,8 @@ def _join_similar(
     offsets = np.searchsorted(owners, np.arange(len(sets) + 1))
     sharing = np.flatnonzero(np.diff(offsets))
     hopeful = (100 * np.diff(offsets) >= percent * sizes) & (sizes > 0)
+    if not _is_typical(np.diff(offsets), sizes, percent)[hopeful].any():
+        return roots
     roots = roots.copy()
     for probe in probes[hopeful[probes]]:
         if probe != probes[0] and roots[probe] == centre:

@@ -39,13 +39,17 @@ def plain_components(nodes: set[int], links: list[tuple[int, int]]) -> dict[int,
     return roots
 
 
-@pytest.fixture(scope="module")
-def components() -> dict[int, int]:
-    sets = [(doc_id, shingles(text)) for doc_id, text in DOCS if doc_id is not None]
+def components_of_all_pairs(docs: list[tuple]) -> dict[int, int]:
+    sets = [(doc_id, shingles(text)) for doc_id, text in docs if doc_id is not None]
     links = [(a, b) for (a, x), (b, y) in combinations(sets, 2) if x and 4 * len(x & y) >= 3 * len(x | y)]
     return plain_components({doc_id for doc_id, _ in sets}, links)
 
 
+@pytest.fixture(scope="module")
+def components() -> dict[int, int]:
+    return components_of_all_pairs(DOCS)
+
+
 @pytest.mark.parametrize("slice_size", [1024, 12], ids=["whole stars", "split stars"])
 def test_components_equal_those_of_all_pairs(spark, components, slice_size):
     for row in rows_of(minhash.near_duplicates(table(spark, DOCS), slice_size=slice_size), DOCS):
@@ -58,6 +62,23 @@ def test_the_corpus_has_pairs_at_and_just_below_the_threshold(components):
     assert [components[doc_id] for doc_id in (301, 302, 311, 313, 314)] == [300, 302, 310, 313, 314]
 
 
+def test_pages_of_one_template_meet_only_the_few_that_could_link_them(spark, monkeypatch):
+    def counted(members, slice_size):
+        tile_rows.append(tiles(members, slice_size).count())
+        return tiles(members, slice_size)
+
+    tiles, tile_rows = minhash._tiles, []
+    monkeypatch.setattr(minhash, "_tiles", counted)
+    # No two pages are similar, but the bare template is to some. Bands of one hash keep the number of stars small.
+    docs = [(number, f"{prose(3, 104)} {prose(number + 10, 18 + number % 20)}") for number in range(600)]
+    docs.append((600, prose(3, 104)))
+    result = minhash.near_duplicates(table(spark, docs), bands=12, band_size=1, slice_size=10)
+    expected = components_of_all_pairs(docs)
+    assert {row["doc_id"]: row["component_id"] for row in rows_of(result, docs)} == expected
+    assert len(set(expected.values())) == 121
+    assert 0 < sum(tile_rows) < 12 * len(docs)
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = [(5, prose(1, 99)), (5, prose(1, 99)), (6, edited(prose(1, 99), 0, 1)), (7, None), (8, None), (None, "a")]
     given = table(spark, docs)
