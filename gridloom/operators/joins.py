@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.values import all_of
+from gridloom.operators.sizes import estimated_bytes
 
 # Parquet bytes per shuffle partition up to which a lookup is hashed. They take up to forty times as much in memory.
 _MOST_BYTES_TO_HASH = 4 * 2**20
@@ -47,9 +48,8 @@ def shuffled(lookup: DataFrame) -> DataFrame:
     Its partitions are even. If they are small they are hashed, which spares the other side a sort; if not, both
     sides are sorted, which can spill.
     """
-    estimated_bytes = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     partitions = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return lookup.hint("shuffle_hash" if estimated_bytes <= partitions * _MOST_BYTES_TO_HASH else "merge")
+    return lookup.hint("shuffle_hash" if estimated_bytes(lookup) <= partitions * _MOST_BYTES_TO_HASH else "merge")
 
 
 def look_up_before(rows: DataFrame, revisions: DataFrame, on: Sequence[str], *, at: str, issued: str) -> DataFrame:

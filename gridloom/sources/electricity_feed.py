@@ -9,7 +9,8 @@ from gridloom.columns import HISTORY_START
 from gridloom.functions.calendar import day_of, iso_date
 from gridloom.functions.documents import json_object
 from gridloom.functions.values import differs, finite
-from gridloom.sources.responses import OK, call_succeeded, is_ok, spread, with_computed, with_verdict
+from gridloom.operators.sizes import spread
+from gridloom.sources.responses import OK, call_succeeded, is_ok, with_computed, with_verdict
 
 # The keys of a record in the feed. Columns take the same names with underscores.
 RECORD_KEYS = ("period", "subba", "subba-name", "parent", "parent-name", "timezone", "value", "value-units")
@@ -24,7 +25,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 
     The other verdicts are 'http_error', 'malformed' (not one JSON object) and 'no_data' (no array of records).
     """
-    parsed = with_computed(spread(responses), records=F.when(call_succeeded(), _records(F.col("body"))))
+    parsed = with_computed(spread(responses, "response_id"), records=F.when(call_succeeded(), _records(F.col("body"))))
     verdict = (
         F.when(F.col("records").isNotNull(), OK)
         .when(json_object("body", "response string").isNull(), "malformed")

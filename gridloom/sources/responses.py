@@ -7,8 +7,6 @@ OK = "ok"
 RESPONSE_ORDER = ("fetched_at", "response_id")
 ENTRY_ORDER = (*RESPONSE_ORDER, "position")
 
-_MOST_TASKS_PER_SPLIT = 8
-
 
 def call_succeeded() -> Column:
     return F.col("status_code").eqNullSafe(200)
@@ -18,16 +16,6 @@ def is_ok() -> Column:
     return F.col("verdict") == OK
 
 
-def spread(responses: DataFrame) -> DataFrame:
-    """The responses in more partitions, if their files give too few for the cores at hand. Large loads stay put.
-
-    JSON compresses some thirtyfold, so Spark, which goes by file size, would leave much parsing to few tasks.
-    """
-    splits = responses.rdd.getNumPartitions()
-    wanted = min(_MOST_TASKS_PER_SPLIT * splits, responses.sparkSession.sparkContext.defaultParallelism)
-    return responses.repartition(wanted, "response_id") if wanted >= 2 * splits > 0 else responses
-
-
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that they are computed once per row.
 

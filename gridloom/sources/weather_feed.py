@@ -8,12 +8,12 @@ from gridloom.functions.calendar import iso_date, lead_days
 from gridloom.functions.documents import json_object
 from gridloom.functions.values import all_of, any_of, finite, with_value
 from gridloom.operators.latest import latest
+from gridloom.operators.sizes import spread
 from gridloom.sources.responses import (
     ENTRY_ORDER,
     OK,
     RESPONSE_ORDER,
     call_succeeded,
-    spread,
     with_computed,
     with_verdict,
 )
@@ -40,7 +40,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     'uneven_arrays' and 'bad_entry'. Short arrays are never padded, since nobody can tell which day is missing.
     """
     usable = with_value(_daily("double"), lambda daily: F.when(_is_whole(daily), daily))
-    parsed = with_computed(spread(responses), daily=F.when(call_succeeded(), usable))
+    parsed = with_computed(spread(responses, "response_id"), daily=F.when(call_succeeded(), usable))
     return with_verdict(parsed, F.when(F.col("daily").isNotNull(), OK).otherwise(_fault()))
 
 

@@ -1,5 +1,6 @@
 """The properties of the query plans on which large and lopsided tables depend."""
 
+import random
 import re
 
 import pytest
@@ -8,10 +9,14 @@ from pyspark.sql import functions as F
 from gridloom.columns import SERIES
 from gridloom.operators.joins import fan_out, look_up
 from gridloom.operators.marts import days_with_load
+from gridloom.operators.sizes import spread
 from gridloom.plans import accuracy, dashboard, quality, weather_effects
 from gridloom.reports import demand, weather
 from gridloom.sources import current
+from gridloom.sources.electricity_feed import judge_responses
+from gridloom.sources.tables import read_table
 from tests.compare import assert_same_rows
+from tests.landed import land, response
 
 
 @pytest.fixture
@@ -99,3 +104,19 @@ def test_no_task_multiplies_more_than_a_small_share_of_a_large_parent(spark, set
     sizes = [size for _, size in fan_out(series, days).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8003 * 10
     assert max(sizes) < sum(sizes) / 8
+
+
+def test_responses_in_one_row_group_are_parsed_by_all_cores(spark, tmp_path):
+    bodies = [response(number, random.Random(number).randbytes(2000).hex()) for number in range(400)]
+    landed = read_table(spark, land(tmp_path, electricity_responses=bodies), "electricity_responses")
+    sizes = [size for _, size in judge_responses(landed).groupBy(F.spark_partition_id()).count().collect()]
+    assert (len(sizes), sum(sizes)) == (spark.sparkContext.defaultParallelism, 400)
+    assert max(sizes) < 150
+
+
+def test_large_tables_and_those_in_enough_files_are_not_spread(spark, sample_dir, monkeypatch):
+    records = read_table(spark, sample_dir, "electricity_daily")
+    assert spread(records, "subba", most_files=1) is not records
+    assert spread(records, "subba", most_files=0) is records
+    monkeypatch.setattr("gridloom.operators.sizes._MOST_BYTES_TO_SPREAD", 2**10)
+    assert spread(records, "subba") is records
