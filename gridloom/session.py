@@ -10,6 +10,8 @@ def local_session(cores: int, memory: str = "8g", **settings: str) -> SparkSessi
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": cores,
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": 4096,
+        "spark.sql.maxConcurrentOutputFileWriters": 16,
         "spark.sql.codegen.cache.maxEntries": 2000,
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": False,
