@@ -1,5 +1,6 @@
 """Yearly load shapes, and groups of similar ones."""
 
+import json
 import logging
 import math
 
@@ -85,4 +86,4 @@ def _squared_distances(centres: Centres) -> Column:
         offset = F.zip_with("shape", centre, lambda own, other: own - other)
         return with_value(offset, lambda known: dot(known, known))
 
-    return F.transform(F.lit(centres), squared_distance)
+    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), squared_distance)
