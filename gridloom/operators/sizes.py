@@ -14,8 +14,8 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def spread(rows: DataFrame, key: str, *, most_files: int | None = None) -> DataFrame:
-    """A small table of costly rows, dealt to the cores at hand by `key`. A large one, or one in more files, stays put.
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """A small table of costly rows, dealt to the cores at hand by `key`. A large one stays put.
 
     A row group goes to one task however finely Spark splits its file, and can hold a hundred megabytes of text. So
     nearly all the work on a small table could fall to a single task.
@@ -23,6 +23,4 @@ def spread(rows: DataFrame, key: str, *, most_files: int | None = None) -> DataF
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     if not _LEAST_BYTES_PER_TASK < size <= cores * _MOST_BYTES_TO_SPREAD:
         return rows
-    if most_files is not None and len(rows.inputFiles()) > most_files:
-        return rows
     return rows.repartition(min(math.ceil(size / _LEAST_BYTES_PER_TASK), cores), key)

@@ -114,9 +114,8 @@ def test_responses_in_one_row_group_are_parsed_by_all_cores(spark, tmp_path):
     assert max(sizes) < 150
 
 
-def test_large_tables_and_those_in_enough_files_are_not_spread(spark, sample_dir, monkeypatch):
+def test_large_tables_are_not_spread(spark, sample_dir, monkeypatch):
     records = read_table(spark, sample_dir, "electricity_daily")
-    assert spread(records, "subba", most_files=1) is not records
-    assert spread(records, "subba", most_files=0) is records
+    assert spread(records, "subba") is not records
     monkeypatch.setattr("gridloom.operators.sizes._MOST_BYTES_TO_SPREAD", 2**10)
     assert spread(records, "subba") is records
