@@ -50,7 +50,7 @@ def with_bridged_holes(rows: DataFrame, weather: DataFrame, interpolated: DataFr
     steps = weather.withColumn("step", F.when(F.datediff("period", F.lag("period").over(by_day)) == 1, change))
     variances = steps.groupBy("parent").agg(F.avg(F.col("step") ** 2).alias("variance"))
     bridge = F.struct("value", F.sqrt(F.col("variance") * F.col("hole_days")).alias("spread")).alias("bridge")
-    bridges = interpolated.where("measure = 'avg_temperature'").join(variances, "parent").select(*PARENT_DAY, bridge)
+    bridges = interpolated.join(variances, "parent").select(*PARENT_DAY, bridge)
 
     normal, spread = F.col("normal"), F.col("bridge.spread")
     bridged = normal.withField("avg_temperature", F.col("bridge.value")).withField("temperature_spread", spread)

@@ -113,8 +113,8 @@ def estimate_missing_loads(
     missing = faults.missing_days(current.read_readings(spark, data_dir))
     weather = current.read_weather(spark, data_dir)
     days = sensitivity.with_normals(with_weather(missing, weather), weather)
-    days = sensitivity.with_bridged_holes(days, weather, faults.interpolated_weather(weather, longest_hole))
-    cases = look_up(days, models, SERIES)
+    interpolated = faults.interpolated_weather(weather, longest_hole, ["avg_temperature"])
+    cases = look_up(sensitivity.with_bridged_holes(days, weather, interpolated), models, SERIES)
     return demand_model.with_estimate(cases).select(*SERIES_DAY, F.col("forecast").alias("estimate_gwh"), *BOUNDS)
 
 

@@ -1,5 +1,7 @@
 """Holes and implausible figures inside daily series."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def missing_days(readings: DataFrame) -> DataFrame:
     return gaps.select(*SERIES, F.date_add("first_day", "step").alias("period"))
 
 
-def interpolated_weather(weather: DataFrame, longest_hole: int) -> DataFrame:
+def interpolated_weather(weather: DataFrame, longest_hole: int, measures: Sequence[str] = MEASURES) -> DataFrame:
     """One row per parent, measure and day of a short hole, with the `value` on the line between the hole's edges."""
     earlier = Window.partitionBy("parent").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
 
@@ -47,7 +49,7 @@ def interpolated_weather(weather: DataFrame, longest_hole: int) -> DataFrame:
 
     left, right, length, step = F.col("left"), F.col("right"), F.col("hole_days"), F.col("step")
     return (
-        weather.select(*PARENT_DAY, F.array(*map(hole_before, MEASURES)).alias("holes"))
+        weather.select(*PARENT_DAY, F.array(*map(hole_before, measures)).alias("holes"))
         .select(*PARENT_DAY, F.inline_outer("holes"))
         .where(right.isNotNull() & length.between(1, longest_hole))
         .withColumn("step", F.explode(F.sequence(F.lit(1), length)))
