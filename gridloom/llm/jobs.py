@@ -45,7 +45,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of three or more lines that came earlier, and how much went."""
+    """Each text without the lines and runs of lines, of three words or more, that came earlier, and how much went."""
     return line_dedup.remove_repeated_lines(read_table(spark, data_dir)).select(
         "doc_id",
         "n_lines",

@@ -12,29 +12,39 @@ from gridloom.llm.staging import stored, working_tables
 from gridloom.operators.joins import look_up
 
 _BLANKS = " \t\r\v\f"
+_MOST_WORD_BYTES = 16
 
 
-def remove_repeated_lines(docs: DataFrame, *, gram: int = 2, window: int = 2) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, *, gram: int = 2, window: int = 2, min_words: int = 3) -> DataFrame:
     """The documents with repeats deleted from `text`, with `n_lines` before that and `removed`, spans of lines.
 
-    A line is deleted if it lies in a run of at least `gram + window - 1` lines that also starts earlier: in a
-    document with a smaller id, or higher up in the same one. So the first copy of every line stays. Lines are
+    A line is deleted if it lies in a run of at least `gram + window - 1` lines, or of at least `min_words` words,
+    that also starts earlier: in a document with a smaller id, or higher up in the same one. A run may be one line.
+    So the first copy of every line stays, and so does a lone heading or bracket, unless `min_words` is 1. Lines are
     compared without surrounding white space. Blank lines do not count, and go only from inside a repeated run.
+    Not every script has spaces, so a line counts at least one word for every 16 bytes.
 
-    Of every `window` consecutive hashes of `gram` lines, the smallest is a fingerprint, so two copies of such a run
-    are sure to share one. Positions with equal fingerprints are extended both ways, and compared with the first
-    position that extends alike. No two later copies are ever paired.
+    Of every `window` consecutive hashes of `gram` lines, the smallest is a fingerprint, so two copies of a run with
+    enough lines are sure to share one. A run with fewer lines but enough words is a fingerprint of its own.
+    Positions with equal fingerprints are extended both ways, and compared with the first position that extends
+    alike. No two later copies are ever paired.
 
     A null text stays null. Different texts with one id are ordered by their hash. A row with a null id neither loses
     nor removes anything.
     """
-    if min(gram, window) < 1:
-        raise ValueError("gram and window must be at least 1")
-    winnowed = with_value(_hashed_lines(), lambda lines: _winnow(lines, gram, window))
+    if min(gram, window, min_words) < 1:
+        raise ValueError("gram, window and min_words must be at least 1")
+    min_lines = gram + window - 1
+
+    def fingerprints(lines: Column) -> Column:
+        passages = (_passages(lines, size, min_words) for size in range(1, min_lines))
+        return F.concat(_winnow(lines, gram, window), *passages)
+
+    chosen = with_value(_hashed_lines(min_words), fingerprints)
     with working_tables(docs.sparkSession) as store:
-        positions = store(docs.where("doc_id IS NOT NULL").select(*identity(), F.inline(winnowed)))
+        positions = store(docs.where("doc_id IS NOT NULL").select(*identity(), F.inline(chosen)))
         matched = look_up(positions, positions.groupBy("fingerprint").count().where("count > 1"), ["fingerprint"])
-        runs = store(matched.select(*IDENTITY, F.inline(_extensions(F.col("around"), gram + window - 1))))
+        runs = store(matched.select(*IDENTITY, F.inline(_extensions(F.col("around"), min_lines))))
         place = F.struct(*IDENTITY, "start")
         firsts = runs.groupBy("run").agg(F.min(place).alias("first"))
         findings = stored(spans.merged(look_up(runs, firsts, ["run"]).where(place > F.col("first"))))
@@ -58,16 +68,18 @@ def _lines() -> Column:
     return F.split(whole_text(), "\n")
 
 
-def _hashed_lines() -> Column:
-    """`number` and `hash` of each line that is not blank."""
+def _hashed_lines(min_words: int) -> Column:
+    """`number`, `hash` and `words` of each line that is not blank. Splitting stops once a line has enough words."""
 
     def hashed(line: Column, number: Column) -> Column:
-        return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash")))
+        spaced, unspaced = F.size(F.split(line, r"\s+", min_words)), F.octet_length(line) / _MOST_WORD_BYTES
+        words = F.least(F.greatest(spaced, unspaced.cast("int")), F.lit(min_words)).alias("words")
+        return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), words))
 
     return F.array_compact(F.transform(F.transform(_lines(), lambda line: F.btrim(line, F.lit(_BLANKS))), hashed))
 
 
-def _sliding(values: Column, size: int, result: Callable[[Column, Column], Column]) -> Column:
+def _sliding(values: Column, size: Column | int, result: Callable[[Column, Column], Column]) -> Column:
     """`result(slice, place)` for every `size` consecutive values."""
     openers = F.slice(values, 1, F.greatest(F.size(values) - size + 1, F.lit(0)))
     return F.transform(openers, lambda _, place: result(F.slice(values, place + 1, size), place))
@@ -90,8 +102,19 @@ def _winnow(lines: Column, gram: int, window: int) -> Column:
     return with_value(_sliding(lines, gram, lambda seen, _: F.xxhash64(seen["hash"])), chosen)
 
 
-def _extensions(around: Column, size: int) -> Column:
-    """Every way to extend a fingerprint, backwards and forwards, to a `run` of `size` line hashes."""
+def _passages(lines: Column, size: int, min_words: int) -> Column:
+    """A `fingerprint` for each run of `size` lines that has enough words, with just these lines `around` it."""
+
+    def position(run: Column, _: Column) -> Column:
+        enough = sum(run[place].words for place in range(size)) >= min_words
+        return F.when(enough, F.struct(F.xxhash64(run["hash"], F.lit(size)).alias("fingerprint"), run.alias("around")))
+
+    return F.array_compact(_sliding(lines, size, position))
+
+
+def _extensions(around: Column, min_lines: int) -> Column:
+    """Every way to extend a fingerprint, both ways, to a `run` of `min_lines` line hashes. A passage is its own run."""
+    size = F.least(F.size(around), F.lit(min_lines))
 
     def extension(lines: Column, _: Column) -> Column:
         start, end = lines[0].number, lines[size - 1].number + 1

@@ -3,22 +3,26 @@ import random
 import pytest
 
 from gridloom.llm.line_dedup import remove_repeated_lines
-from tests.llm.corpus import Document, odd_documents, rows_of, runs_python, table
+from tests.llm.corpus import Document, odd_documents, prose, rows_of, runs_python, table
 
 LINES = ["a", " a\r", "b", "c", "d", "e", "", "é"]
 DOCS = [*odd_documents(), *((seed, "\n".join(random.Random(seed).choices(LINES, k=seed))) for seed in range(40))]
+PASSAGES = ["a", "b", "", "", "two words", "now\tthree  words", prose(1, 5), prose(2, 60), "漢字" * 4, "漢字" * 30]
+MIXED = [*DOCS, *((100 + seed, "\n".join(random.Random(seed).choices(PASSAGES, k=seed % 9))) for seed in range(90))]
 
 
-def plain_removal(size: int, docs: list[Document] = DOCS) -> dict[tuple, str | None]:
+def plain_removal(size: int, docs: list[Document] = DOCS, min_words: int = 3) -> dict[tuple, str | None]:
     seen, results = set(), {}
     for doc_id, text in sorted({doc for doc in docs if None not in doc}):
         lines, gone = text.split("\n"), set()
         counted = [(number, line.strip()) for number, line in enumerate(lines) if line.strip()]
-        for first in range(len(counted) - size + 1):
-            numbers, run = zip(*counted[first : first + size])
-            if run in seen:
-                gone.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(run)
+        for length in range(1, size + 1):
+            for first in range(len(counted) - length + 1):
+                numbers, run = zip(*counted[first : first + length])
+                words = sum(max(len(line.split()), len(line) // 16) for line in map(str.encode, run))
+                if run in seen and (length == size or words >= min_words):
+                    gone.update(range(numbers[0], numbers[-1] + 1))
+                seen.add(run)
         results[doc_id, text] = "\n".join(line for number, line in enumerate(lines) if number not in gone)
     return results
 
@@ -30,6 +34,31 @@ def test_winnowing_finds_every_run_that_a_set_of_all_runs_finds(spark, gram, win
         assert row["text"] == expected.get((row["doc_id"], row["text"]), row["text"])
 
 
+@pytest.mark.parametrize("gram, window, min_words", [(2, 2, 3), (2, 2, 1), (2, 4, 7), (2, 2, 1000), (2, 4, 1000)])
+def test_runs_go_once_they_have_enough_lines_or_enough_words(spark, gram, window, min_words):
+    expected = plain_removal(gram + window - 1, MIXED, min_words)
+    result = remove_repeated_lines(table(spark, MIXED), gram=gram, window=window, min_words=min_words)
+    for row in rows_of(result.where("doc_id BETWEEN 0 AND 999"), MIXED[len(odd_documents()) :]):
+        assert row["text"] == expected[row["doc_id"], dict(MIXED)[row["doc_id"]]]
+
+
+def test_later_copies_of_passages_of_one_or_two_lines_go(spark):
+    passage, whole, unspaced = prose(1, 55), prose(2, 432), "漢字" * 30
+    cases = {
+        1: (f"first\n{passage}\nlast", f"first\n{passage}\nlast"),
+        2: (f"before\n{passage}\nafter", "before\nafter"),
+        3: (whole, whole),
+        4: (whole, ""),
+        5: ("one two\nthree four", "one two\nthree four"),
+        6: ("new\none two\n\nthree four", "new"),
+        7: (f"{unspaced}\nmiddle\n{unspaced}", f"{unspaced}\nmiddle"),
+        8: (f"first\n{passage}\nown", "own"),
+    }
+    docs = [(doc_id, text) for doc_id, (text, _) in cases.items()]
+    rows = rows_of(remove_repeated_lines(table(spark, docs)), docs)
+    assert {row["doc_id"]: row["text"] for row in rows} == {doc_id: left for doc_id, (_, left) in cases.items()}
+
+
 def test_a_later_run_goes_whole_and_a_shorter_one_stays(spark):
     docs = [(2, "new\na\nb\n\nc\nd\nend"), (1, "a\nb\nc\nd"), (3, "a\nb\nother"), (4, None)]
     result = remove_repeated_lines(table(spark, docs))
