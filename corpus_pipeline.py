@@ -30,9 +30,9 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deletes later copies of runs of lines and updates `n_chars`. A document that loses all its text goes.
+    """Deletes later copies of lines and runs of lines, of three words or more, and updates `n_chars`.
 
-    Null and empty texts, null ids and repeats of a whole row lose nothing here.
+    A document that loses all its text goes. Null and empty texts, null ids and repeats of a whole row lose nothing.
     """
     cleaned = line_dedup.remove_repeated_lines(_packed(docs))
     remaining = cleaned.where((F.size("removed") == 0) | F.col("text").rlike(r"\S"))

@@ -53,6 +53,15 @@ def test_a_later_footer_goes_and_so_does_a_document_with_nothing_else(stages):
     assert all(row["n_chars"] == len(row["text"]) for row in stages["line_dedup"])
 
 
+def test_the_later_of_two_different_documents_loses_the_one_line_that_they_share(spark, tmp_path):
+    texts = [f"{prose(seed, 120)}\n{prose(60, 55)}\n{prose(seed + 10, 120)}" for seed in (61, 62)]
+    docs = [(doc_id, text, "xx", "a", len(text), "mine") for doc_id, text in enumerate(texts)]
+    result = corpus_pipeline.drop_repeated_lines(spark, table(spark, docs, **COLUMNS), str(tmp_path))
+    left = f"{prose(62, 120)}\n{prose(72, 120)}"
+    rows = sorted(result.select("doc_id", "text", "n_chars").collect())
+    assert rows == [(0, texts[0], len(texts[0])), (1, left, len(left))]
+
+
 def test_a_near_copy_and_repeats_of_an_id_go(stages):
     assert ids(stages["line_dedup"]) - ids(stages["near_dedup"]) == {24: 1, 9004: 1, 9005: 1}
 
