@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from gridloom.columns import SERIES, SERIES_DAY
 from gridloom.functions.calendar import iso_date
@@ -62,7 +63,7 @@ def extract_report(extracts: DataFrame) -> DataFrame:
 def require_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows, unless a key is repeated: then `CheckFailed` is raised with all such keys."""
     repeated = rows.groupBy(*key).count().where("count > 1")
-    if example := repeated.select(*key).first():
+    if not _has_each_day_once(rows, key) and (example := repeated.select(*key).first()):
         raise CheckFailed(f"there are several rows for the key {tuple(example)}", repeated)
     return rows
 
@@ -73,3 +74,12 @@ def require_passed(report: DataFrame, test: str) -> None:
     named = [row.parent for row in failures.select("parent").orderBy("parent").take(_PARENTS_IN_MESSAGE)]
     if named:
         raise CheckFailed(f"{test} failed; the first failing parents are {', '.join(named)}", failures)
+
+
+def _has_each_day_once(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether the key has a date as `period` and is unique. Days are told apart as bits, 64 to a shuffled row."""
+    if "period" not in key or rows.schema["period"].dataType != DateType():
+        return False
+    days = F.coalesce(F.bit_count(F.bit_or(F.expr("shiftleft(1L, unix_date(period) & 63)"))), F.lit(1))
+    blocks = rows.groupBy(*(name for name in key if name != "period"), F.shiftright(F.unix_date("period"), 6))
+    return blocks.agg((F.count("*") - days).alias("surplus")).where("surplus > 0").isEmpty()

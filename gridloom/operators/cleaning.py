@@ -10,6 +10,7 @@ from gridloom.columns import BOUNDS, GWH, MEASURES, PARENT_DAY, SERIES_DAY
 from gridloom.functions.calendar import day_of, iso_date, lead_days
 from gridloom.functions.values import finite, finite_columns, to_gwh, unquoted
 from gridloom.operators.latest import latest
+from gridloom.operators.layout import MonthLayout, dealt
 
 
 def dated(records: DataFrame) -> DataFrame:
@@ -22,13 +23,13 @@ def undated(records: DataFrame) -> DataFrame:
     return records.where(iso_date("period").isNull())
 
 
-def current_readings(records: DataFrame, *details: str) -> DataFrame:
+def current_readings(records: DataFrame, *details: str, layout: MonthLayout | None = None) -> DataFrame:
     """The `value` and the `details` of the latest-fetched electricity record per series and day.
 
     A newer null replaces an older value.
     """
     wanted = dated(records).select(*SERIES_DAY, finite("value").alias("value"), *details, "fetched_at")
-    return latest(wanted, SERIES_DAY).drop("fetched_at")
+    return latest(dealt(wanted, layout), SERIES_DAY).drop("fetched_at")
 
 
 def loads(readings: DataFrame) -> DataFrame:
@@ -36,9 +37,10 @@ def loads(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("value").isNotNull()).select(*SERIES_DAY, to_gwh("value").alias("gwh"))
 
 
-def current_weather(records: DataFrame) -> DataFrame:
+def current_weather(records: DataFrame, layout: MonthLayout | None = None) -> DataFrame:
     """The latest-fetched weather per parent and day."""
-    return latest(records, PARENT_DAY).withColumns(finite_columns(MEASURES)).select(*PARENT_DAY, *MEASURES)
+    wanted = records.select(*PARENT_DAY, *MEASURES, "fetched_at")
+    return latest(dealt(wanted, layout), PARENT_DAY).withColumns(finite_columns(MEASURES)).drop("fetched_at")
 
 
 def forecast_runs(forecasts: DataFrame) -> DataFrame:

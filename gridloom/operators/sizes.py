@@ -1,13 +1,22 @@
-"""How large a table is, and giving a small one to all cores."""
+"""How large a table is, giving a small one to all cores, and reading a large one in pieces that fit in memory."""
 
 import math
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Parquet bytes that are worth a task of their own, and those per core from which the files keep the cores busy.
 _LEAST_BYTES_PER_TASK = 2**17
 _MOST_BYTES_TO_SPREAD = 2**25
 
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_SPLIT_BYTES = 2**24
+_split_lock = threading.Lock()
+_split_users: Counter[SparkSession] = Counter()
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which goes by the size of the files and is huge if it knows nothing."""
@@ -24,3 +33,25 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     if not _LEAST_BYTES_PER_TASK < size <= cores * _MOST_BYTES_TO_SPREAD:
         return rows
     return rows.repartition(min(math.ceil(size / _LEAST_BYTES_PER_TASK), cores), key)
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Read files in small splits for the length of the block, unless the session has chosen a size of its own.
+
+    Daily rows are twenty to forty times larger in memory than in Parquet, so a task that sorts or groups one of
+    Spark's usual splits spills it. Blocks may overlap; the last to end takes the setting back.
+    """
+    with _split_lock:
+        if applies := spark in _split_users or spark.conf.get(_SPLIT_SETTING, None) is None:
+            spark.conf.set(_SPLIT_SETTING, _SPLIT_BYTES)
+            _split_users[spark] += 1
+    try:
+        yield
+    finally:
+        if applies:
+            with _split_lock:
+                _split_users[spark] -= 1
+                if not _split_users[spark]:
+                    del _split_users[spark]
+                    spark.conf.unset(_SPLIT_SETTING)

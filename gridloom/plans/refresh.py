@@ -21,6 +21,7 @@ from gridloom.functions.calendar import NO_RUN, day_of, instant
 from gridloom.operators import marts
 from gridloom.operators.checks import CheckFailed
 from gridloom.operators.latest import latest
+from gridloom.operators.layout import MonthLayout
 from gridloom.operators.unions import in_place_of, union_all
 from gridloom.operators.versions import run_spans
 from gridloom.plans.snapshots import DAY_CHANGES, VALUE_CHANGES
@@ -272,7 +273,9 @@ class DailyRun:
         return of_feed(self._responses("weather_responses"))
 
     def _history(self) -> DataFrame:
-        return marts.joined_history(self._read(self.raw.electricity), self._read(self.raw.past_weather))
+        readings, weather = self._read(self.raw.electricity), self._read(self.raw.past_weather)
+        layout = MonthLayout.of(readings, weather)
+        return marts.joined_history(layout.deal(readings), layout.deal(weather))
 
     def _sub_areas(self) -> DataFrame:
         return self._read(self.raw.electricity).select(*SERIES).distinct()
@@ -297,7 +300,7 @@ class DailyRun:
             raise CheckFailed(f"{count} rows of {table} have no period", written.rows.where(undated))
 
     def _snapshot(self, release: Release, snapshot: Snapshot, rows: DataFrame) -> None:
-        snapshot, runs = replace(snapshot, name=self.prefix + snapshot.name), [self.run_at]
+        snapshot, runs = replace(snapshot, name=self.prefix + snapshot.name, in_months=True), [self.run_at]
         spans = run_spans(rows.withColumn("run_at", instant(self.run_at)), runs)
         if self.scope is None and last_finished(self.warehouse, snapshot.name) != self.run_at:
             snapshot.merge(release, spans, runs)

@@ -11,22 +11,36 @@ from gridloom.functions.values import all_known
 from gridloom.operators import cleaning, marts
 from gridloom.operators.days import ALL_DAYS, Days
 from gridloom.operators.latest import latest, newest_run
+from gridloom.operators.layout import MonthLayout
 from gridloom.sources.tables import read_table
 
 
-def read_readings(spark: SparkSession, data_dir: str, *details: str, days: Days = ALL_DAYS) -> DataFrame:
+def read_layout(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> MonthLayout:
+    """The layout in which the electricity records of the days meet their weather."""
+    landed = (read_table(spark, data_dir, f"{feed}_daily") for feed in ("electricity", "weather"))
+    return MonthLayout.of(*map(days.keep, landed))
+
+
+def read_readings(
+    spark: SparkSession, data_dir: str, *details: str, days: Days = ALL_DAYS, layout: MonthLayout | None = None
+) -> DataFrame:
     """The `value` and the `details` of the latest electricity record per series and day."""
-    return cleaning.current_readings(days.keep(read_table(spark, data_dir, "electricity_daily")), *details)
+    records = days.keep(read_table(spark, data_dir, "electricity_daily"))
+    return cleaning.current_readings(records, *details, layout=layout)
 
 
-def read_loads(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
+def read_loads(
+    spark: SparkSession, data_dir: str, days: Days = ALL_DAYS, layout: MonthLayout | None = None
+) -> DataFrame:
     """`parent`, `subba`, `period` and `gwh` for each day whose latest record has a value."""
-    return cleaning.loads(read_readings(spark, data_dir, days=days))
+    return cleaning.loads(read_readings(spark, data_dir, days=days, layout=layout))
 
 
-def read_weather(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
+def read_weather(
+    spark: SparkSession, data_dir: str, days: Days = ALL_DAYS, layout: MonthLayout | None = None
+) -> DataFrame:
     """The latest past weather per parent and day."""
-    return cleaning.current_weather(days.keep(read_table(spark, data_dir, "weather_daily")))
+    return cleaning.current_weather(days.keep(read_table(spark, data_dir, "weather_daily")), layout)
 
 
 def read_loads_with_weather(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
@@ -70,9 +84,13 @@ def read_predicted_days(spark: SparkSession, data_dir: str, newest_only: bool =
 
 
 def read_history(spark: SparkSession, data_dir: str, *details: str, days: Days = ALL_DAYS) -> DataFrame:
-    """The joined history: each latest record in GWh, with its `details`, beside that day's weather."""
-    readings = read_readings(spark, data_dir, *details, days=days)
-    return marts.joined_history(readings, read_weather(spark, data_dir, days))
+    """The joined history: each latest record in GWh, with its `details`, beside that day's weather.
+
+    Its partitions follow the months, so it can be filed by date as it is.
+    """
+    layout = read_layout(spark, data_dir, days)
+    readings = read_readings(spark, data_dir, *details, days=days, layout=layout)
+    return marts.joined_history(readings, read_weather(spark, data_dir, days, layout))
 
 
 def read_scaffold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,10 +24,12 @@ class Snapshot:
 
     A merge rewrites the open versions of the days that changed and adds to the closed ones. The mark of the same
     name holds the last run merged. A run that repeats a key is refused.
+    If the source comes `in_months`, each of its files holding few, its first run is stored without a shuffle.
     """
 
     name: str
     rule: VersionRule
+    in_months: bool = False
 
     def merge(self, release: Release, spans: DataFrame, runs: Sequence[datetime]) -> None:
         """Merge what the ascending `runs` delivered, leaving out the runs that the history already holds."""
@@ -60,7 +62,7 @@ class Snapshot:
         With a `scope`, a condition on the key, the other keys stay as they are. This rewrites the whole history, and
         is for rows that land after their run.
         """
-        warehouse, start = release.warehouse, instant(runs[0])
+        warehouse, start, in_months = release.warehouse, instant(runs[0]), False
         if warehouse.has_rows(self.name):
             stored, within = warehouse.read(self.name), F.lit(True) if scope is None else scope
             earlier, ended = stored.where(within & (F.col("valid_from") < start)), F.col("valid_to") < start
@@ -69,8 +71,8 @@ class Snapshot:
         elif len(runs) > 1:
             versions = merge_versions(spans, self.rule)
         else:
-            versions = require_unique(spans, self.rule.key)
-        self._store(release, versions, warehouse.parts(self.name), runs[-1])
+            versions, in_months = require_unique(spans, self.rule.key), self.in_months
+        self._store(release, versions, warehouse.parts(self.name), runs[-1], in_months)
         if scope is None:
             finish(release, self.name, runs[-1])
             release.mark(self._partly_merged, None)
@@ -87,9 +89,14 @@ class Snapshot:
         return merge_versions(spans.unionByName(open_versions.withColumn("valid_to", instant(runs[0]))), self.rule)
 
     def _store(
-        self, release: Release, versions: DataFrame, superseded: Sequence[str], whole_at: datetime | None = None
+        self,
+        release: Release,
+        versions: DataFrame,
+        superseded: Sequence[str],
+        whole_at: datetime | None = None,
+        in_months: bool = False,
     ) -> None:
         """`whole_at` is the run as of which these are all open versions, so that the older can be filed by month."""
         unsettled_from = None if whole_at is None else str(whole_at.date() - timedelta(UNSETTLED_DAYS))
         part = F.nvl2("valid_to", F.lit(CLOSED), date_part("period", unsettled_from).cast("string"))
-        release.replace_parts(self.name, balanced(versions, part), part, superseded)
+        release.replace_parts(self.name, versions if in_months else balanced(versions, part), part, superseded)

@@ -23,12 +23,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridloom.operators.sizes import small_splits
 from gridloom.storage.files import Folder
 
 log = logging.getLogger(__name__)
 
 _PART = "part"
 _UNSPLIT = ""
+_CODEC = "zstd"
 
 
 def gathered(rows: DataFrame) -> DataFrame:
@@ -138,7 +140,8 @@ class Warehouse:
     def release(self) -> Iterator["Release"]:
         """Publish all that the block writes when it ends. If it raises, readers see none of it."""
         release, at_start = Release(self), self._listing
-        yield release
+        with small_splits(self.spark):
+            yield release
         while not self._publish(release, at_start):
             log.info("another job took the next listing; publishing after it")
 
@@ -230,9 +233,10 @@ class Release:
         observation = Observation()
         aggregates = [F.count("*").alias("rows"), *(metric.alias(name) for name, metric in metrics.items())]
         if part is None:
-            rows.observe(observation, *aggregates).write.parquet(target)
+            rows.observe(observation, *aggregates).write.parquet(target, compression=_CODEC)
             observed = observation.get
             return ({_UNSPLIT: folder} if observed["rows"] else {}), observed
-        rows.withColumn(_PART, part).observe(observation, *aggregates).write.parquet(target, partitionBy=_PART)
+        labelled = rows.withColumn(_PART, part).observe(observation, *aggregates)
+        labelled.write.parquet(target, partitionBy=_PART, compression=_CODEC)
         names = self.warehouse.folder.names(f"{folder}/{_PART}=*")
         return {unquote(name.removeprefix(f"{_PART}=")): f"{folder}/{name}" for name in names}, observation.get
