@@ -10,7 +10,7 @@ from gridloom.columns import BOUNDS, GWH, MEASURES, PARENT_DAY, SERIES_DAY
 from gridloom.functions.calendar import day_of, iso_date, lead_days
 from gridloom.functions.values import finite, finite_columns, to_gwh, unquoted
 from gridloom.operators.latest import latest
-from gridloom.operators.layout import MonthLayout, dealt
+from gridloom.operators.layout import MonthLayout, dealt, slot_of
 
 
 def dated(records: DataFrame) -> DataFrame:
@@ -34,7 +34,8 @@ def current_readings(records: DataFrame, *details: str, layout: MonthLayout | No
 
 def loads(readings: DataFrame) -> DataFrame:
     """The days that have a value, as `gwh`."""
-    return readings.where(F.col("value").isNotNull()).select(*SERIES_DAY, to_gwh("value").alias("gwh"))
+    known = readings.where(F.col("value").isNotNull())
+    return known.select(*SERIES_DAY, to_gwh("value").alias("gwh"), *slot_of(readings))
 
 
 def current_weather(records: DataFrame, layout: MonthLayout | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from gridloom.operators.layout import SLOT
+from gridloom.operators.layout import slot_of
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("fetched_at",), **merged: Column) -> DataFrame:
@@ -16,7 +16,7 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("fetched
     it is shuffled. `merged` names columns that take another aggregate than the winning row's value.
     Rows that a layout has dealt stay in their slots.
     """
-    key = [SLOT, *key] if SLOT in rows.columns else key
+    key = [*slot_of(rows), *key]
     rest = [name for name in rows.columns if name not in (*key, *order, *merged)]
     others = [aggregate.alias(name) for name, aggregate in merged.items()]
     if len(order) == 1 and all(isinstance(rows.schema[name].dataType, NumericType) for name in rest):

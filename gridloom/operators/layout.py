@@ -65,6 +65,11 @@ def dealt(records: DataFrame, layout: MonthLayout | None) -> DataFrame:
     return records if layout is None else layout.deal(with_fewer_copies(records))
 
 
+def slot_of(rows: DataFrame) -> list[str]:
+    """The name of the slot column, if the rows have one."""
+    return [SLOT] if SLOT in rows.columns else []
+
+
 def with_fewer_copies(rows: DataFrame) -> DataFrame:
     """The rows without the copies within each Arrow batch, and in chunks by series, so that their texts compress.
 

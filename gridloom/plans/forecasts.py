@@ -93,7 +93,8 @@ def weather_normalised_demand(
     Every load counts, and those with a temperature are adjusted. Normal is the parent's weather over all its years.
     """
     models = _stored_models(data_dir, warehouse or scratch_warehouse(spark), name)
-    loads, weather = current.read_loads(spark, data_dir), current.read_weather(spark, data_dir)
+    layout = current.read_layout(spark, data_dir)
+    loads, weather = (read(spark, data_dir, layout=layout) for read in (current.read_loads, current.read_weather))
     return sensitivity.normalised_months(loads, weather, models)
 
 

@@ -9,7 +9,7 @@ from gridloom.columns import SERIES_DAY
 from gridloom.operators.checks import CheckFailed, require_unique
 from gridloom.operators.layout import MonthLayout, with_fewer_copies
 from gridloom.operators.sizes import small_splits
-from gridloom.plans import marts, refresh
+from gridloom.plans import forecasts, marts, refresh
 from gridloom.sources import current
 from tests.landed import DAY, land, prediction, reading, weather
 
@@ -102,3 +102,7 @@ def test_the_model_mart_shuffles_once_for_the_history_and_once_for_the_models(lo
 
 def test_the_joined_history_takes_one_shuffle(long_dir, rows_shuffled):
     assert rows_shuffled(marts.build_joined_history, long_dir) < 1.5 * ROWS
+
+
+def test_normalising_adds_one_shuffle_to_those_of_training(long_dir, rows_shuffled):
+    assert rows_shuffled(forecasts.weather_normalised_demand, long_dir) < 3.5 * ROWS
