@@ -10,7 +10,7 @@ from gridloom.columns import BOUNDS, GWH, MEASURES, PARENT_DAY, SERIES_DAY
 from gridloom.functions.calendar import day_of, iso_date, lead_days
 from gridloom.functions.values import finite, finite_columns, to_gwh, unquoted
 from gridloom.operators.latest import latest
-from gridloom.operators.layout import MonthLayout, dealt, slot_of
+from gridloom.operators.layout import Layout, dealt, slot_of
 
 
 def dated(records: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def undated(records: DataFrame) -> DataFrame:
     return records.where(iso_date("period").isNull())
 
 
-def current_readings(records: DataFrame, *details: str, layout: MonthLayout | None = None) -> DataFrame:
+def current_readings(records: DataFrame, *details: str, layout: Layout | None = None) -> DataFrame:
     """The `value` and the `details` of the latest-fetched electricity record per series and day.
 
     A newer null replaces an older value.
@@ -38,7 +38,7 @@ def loads(readings: DataFrame) -> DataFrame:
     return known.select(*SERIES_DAY, to_gwh("value").alias("gwh"), *slot_of(readings))
 
 
-def current_weather(records: DataFrame, layout: MonthLayout | None = None) -> DataFrame:
+def current_weather(records: DataFrame, layout: Layout | None = None) -> DataFrame:
     """The latest-fetched weather per parent and day."""
     wanted = records.select(*PARENT_DAY, *MEASURES, "fetched_at")
     return latest(dealt(wanted, layout), PARENT_DAY).withColumns(finite_columns(MEASURES)).drop("fetched_at")

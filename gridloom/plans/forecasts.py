@@ -11,9 +11,11 @@ from gridloom.forecasting.demand_model import CONTRIBUTIONS, DEFAULT_LEVEL, USUA
 from gridloom.forecasting.stored import DEFAULT_NAME, StoredModels
 from gridloom.functions.accuracy import Z_95, banded
 from gridloom.operators.joins import look_up
+from gridloom.operators.layout import KeyLayout
 from gridloom.operators.marts import with_weather
 from gridloom.reports import faults
 from gridloom.sources import current
+from gridloom.sources.tables import read_table
 from gridloom.storage import names
 from gridloom.storage.scratch import scratch_warehouse
 from gridloom.storage.warehouse import Warehouse
@@ -110,9 +112,13 @@ def estimate_missing_loads(
 
     A day that also lacks its temperature takes the interpolated one or the month's normal, whichever is surer.
     """
-    models = _stored_models(data_dir, warehouse or scratch_warehouse(spark), name)
-    missing = faults.missing_days(current.read_readings(spark, data_dir))
-    weather = current.read_weather(spark, data_dir)
+    warehouse = warehouse or scratch_warehouse(spark)
+    models = _stored_models(data_dir, warehouse, name)
+    by_series = KeyLayout.of(read_table(spark, data_dir, "electricity_daily"), SERIES)
+    by_parent = KeyLayout.of(read_table(spark, data_dir, "weather_daily"), ["parent"])
+    missing = faults.missing_days(current.read_readings(spark, data_dir, layout=by_series))
+    with warehouse.release() as release:
+        weather = release.stage("latest_weather", current.read_weather(spark, data_dir, layout=by_parent)).rows
     days = sensitivity.with_normals(with_weather(missing, weather), weather)
     interpolated = faults.interpolated_weather(weather, longest_hole, ["avg_temperature"])
     cases = look_up(sensitivity.with_bridged_holes(days, weather, interpolated), models, SERIES)

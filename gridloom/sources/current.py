@@ -11,7 +11,7 @@ from gridloom.functions.values import all_known
 from gridloom.operators import cleaning, marts
 from gridloom.operators.days import ALL_DAYS, Days
 from gridloom.operators.latest import latest, newest_run
-from gridloom.operators.layout import MonthLayout
+from gridloom.operators.layout import Layout, MonthLayout
 from gridloom.sources.tables import read_table
 
 
@@ -22,23 +22,19 @@ def read_layout(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> Mo
 
 
 def read_readings(
-    spark: SparkSession, data_dir: str, *details: str, days: Days = ALL_DAYS, layout: MonthLayout | None = None
+    spark: SparkSession, data_dir: str, *details: str, days: Days = ALL_DAYS, layout: Layout | None = None
 ) -> DataFrame:
     """The `value` and the `details` of the latest electricity record per series and day."""
     records = days.keep(read_table(spark, data_dir, "electricity_daily"))
     return cleaning.current_readings(records, *details, layout=layout)
 
 
-def read_loads(
-    spark: SparkSession, data_dir: str, days: Days = ALL_DAYS, layout: MonthLayout | None = None
-) -> DataFrame:
+def read_loads(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS, layout: Layout | None = None) -> DataFrame:
     """`parent`, `subba`, `period` and `gwh` for each day whose latest record has a value."""
     return cleaning.loads(read_readings(spark, data_dir, days=days, layout=layout))
 
 
-def read_weather(
-    spark: SparkSession, data_dir: str, days: Days = ALL_DAYS, layout: MonthLayout | None = None
-) -> DataFrame:
+def read_weather(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS, layout: Layout | None = None) -> DataFrame:
     """The latest past weather per parent and day."""
     return cleaning.current_weather(days.keep(read_table(spark, data_dir, "weather_daily")), layout)
 

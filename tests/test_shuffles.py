@@ -106,3 +106,7 @@ def test_the_joined_history_takes_one_shuffle(long_dir, rows_shuffled):
 
 def test_normalising_adds_one_shuffle_to_those_of_training(long_dir, rows_shuffled):
     assert rows_shuffled(forecasts.weather_normalised_demand, long_dir) < 3.5 * ROWS
+
+
+def test_finding_missing_days_adds_one_shuffle_to_those_of_training(long_dir, rows_shuffled):
+    assert rows_shuffled(forecasts.estimate_missing_loads, long_dir) < 3.5 * ROWS
