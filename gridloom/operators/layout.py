@@ -77,9 +77,9 @@ class KeyLayout:
 Layout = MonthLayout | KeyLayout
 
 
-def dealt(records: DataFrame, layout: Layout | None) -> DataFrame:
+def dealt(records: DataFrame, layout: Layout | None, key: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
     """Landed records, of which any may have very many copies, in the layout if one is given."""
-    return records if layout is None else layout.deal(with_fewer_copies(records))
+    return records if layout is None else layout.deal(with_fewer_copies(records, key, order))
 
 
 def slot_of(rows: DataFrame) -> list[str]:
@@ -87,19 +87,26 @@ def slot_of(rows: DataFrame) -> list[str]:
     return [SLOT] if SLOT in rows.columns else []
 
 
-def with_fewer_copies(rows: DataFrame) -> DataFrame:
+def with_fewer_copies(rows: DataFrame, key: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
     """The rows without the copies within each Arrow batch, and in chunks by series, so that their texts compress.
 
     That keeps copies from piling up behind a shuffle. An aggregate would too, but it holds all rows of its task,
-    and where most are distinct it spills them all.
+    and where most are distinct it spills them all. Of rows equal in a `key`, a batch keeps the greatest by `order`.
     """
     together = [name for name in reversed(SERIES) if name in rows.columns]
 
+    def distinct(table: pa.Table) -> pa.Table:
+        if not key:
+            return table.group_by(table.column_names, use_threads=False).aggregate([])
+        table = table.sort_by([(name, "descending") for name in order])
+        keys = table.append_column("_place", [np.arange(len(table))]).group_by(list(key), use_threads=False)
+        return table.take(np.sort(keys.aggregate([("_place", "min")])["_place_min"]))
+
     def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in chain(batches, [None]):
             if batch is not None and batch.num_rows:
-                held.append(pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]))
+                held.append(distinct(pa.table(batch)))
                 size += held[-1].nbytes
             if held and (batch is None or size >= _CHUNK_BYTES):
                 chunk, held, size = pa.concat_tables(held).combine_chunks(), [], 0

@@ -12,8 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.columns import PARENT_DAY
 from gridloom.operators.days import NO_DAYS, Days
 from gridloom.operators.latest import latest
+from gridloom.operators.layout import SLOT, MonthLayout, dealt
 from gridloom.storage.warehouse import Release, Warehouse
 
 # The feeds keep restating about this many days. The months that they reach are always filed by day.
@@ -89,13 +91,17 @@ class DatedTable:
         part = self._bulk_part(days)
         return release.replace(self.name, balanced(rows, part), part).rows
 
-    def rewrite(self, release: Release, days: Days, rows: DataFrame) -> DataFrame:
-        """Put the rows in place of those of the days, and return them as stored."""
-        parts = parts_holding(days)
+    def rewrite(self, release: Release, days: Days, rows: DataFrame, in_months: bool = False) -> DataFrame:
+        """Put the rows in place of those of the days, and return them as stored.
+
+        Rows that come `in_months`, as from a `MonthLayout`, are written from where they are.
+        """
+        parts, part = parts_holding(days), self._part(release, days)
         if (stored := release.warehouse.find(self.name, parts)) is None:
-            return self._write(release, days, rows, [])
-        with_rest_of_months = rows.unionByName(days.drop(stored, self.day))
-        return days.keep(self._write(release, days, with_rest_of_months, parts), self.day)
+            return release.replace_parts(self.name, rows if in_months else balanced(rows, part), part, []).rows
+        rest = days.drop(stored, self.day)
+        months = rows.unionByName(balanced(rest, part)) if in_months else balanced(rows.unionByName(rest), part)
+        return days.keep(release.replace_parts(self.name, months, part, parts).rows, self.day)
 
     def upsert(
         self,
@@ -108,25 +114,29 @@ class DatedTable:
     ) -> DataFrame:
         """Merge rows by key, the greatest by `order` winning, so that their order and repetition do not matter."""
         contenders = self.stored_with(release.warehouse, days, incoming)
-        return self.rewrite(release, days, latest(contenders, key, order, **merged))
+        in_months = self.day == "period" and set(PARENT_DAY) <= set(key)
+        layout = MonthLayout.of(contenders) if in_months else None
+        contenders = dealt(contenders, layout) if merged else dealt(contenders, layout, key, order)
+        return self.rewrite(release, days, latest(contenders, key, order, **merged).drop(SLOT), in_months)
 
     def add_unseen(self, release: Release, days: Days, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
         """Append one row for each key that is not stored yet, and return those rows. Null equals null."""
         unseen = incoming.dropDuplicates(list(key))
         if (seen := self.stored_on(release.warehouse, days)) is not None:
             unseen = unseen.join(seen, [unseen[name].eqNullSafe(seen[name]) for name in key], "left_anti")
-        return self._write(release, days, unseen, [])
+        part = self._part(release, days)
+        return release.append(self.name, balanced(unseen, part), part).rows
 
     def _bulk_part(self, days: Days) -> Column:
         return date_part(self.day, None if self.part_per_day else min(days.listed[-UNSETTLED_DAYS:], default=None))
 
-    def _write(self, release: Release, days: Days, rows: DataFrame, superseded: Sequence[str]) -> DataFrame:
+    def _part(self, release: Release, days: Days) -> Column:
         part = self._bulk_part(days)
         if self.name in release.warehouse.tables():
             touched = Counter(_number(day) // 100 for day in days.listed)
             in_bulk = month_part(self.day).isin([month for month, count in touched.items() if count > _HALF_A_MONTH])
             part = F.when(in_bulk, part).otherwise(date_part(self.day))
-        return release.replace_parts(self.name, balanced(rows, part), part, superseded).rows
+        return part
 
 
 def _number(day: str) -> int:

@@ -9,7 +9,7 @@ from gridloom.columns import SERIES_DAY
 from gridloom.operators.checks import CheckFailed, require_unique
 from gridloom.operators.layout import MonthLayout, with_fewer_copies
 from gridloom.operators.sizes import small_splits
-from gridloom.plans import forecasts, marts, refresh
+from gridloom.plans import forecasts, incremental, marts, refresh
 from gridloom.sources import current
 from tests.landed import DAY, land, prediction, reading, weather
 
@@ -110,3 +110,7 @@ def test_normalising_adds_one_shuffle_to_those_of_training(long_dir, rows_shuffl
 
 def test_finding_missing_days_adds_one_shuffle_to_those_of_training(long_dir, rows_shuffled):
     assert rows_shuffled(forecasts.estimate_missing_loads, long_dir) < 3.5 * ROWS
+
+
+def test_readings_are_merged_and_filed_with_one_shuffle(long_dir, rows_shuffled):
+    assert rows_shuffled(incremental.upsert_electricity_readings, long_dir) < 1.5 * ROWS
