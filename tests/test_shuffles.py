@@ -114,3 +114,7 @@ def test_finding_missing_days_adds_one_shuffle_to_those_of_training(long_dir, ro
 
 def test_readings_are_merged_and_filed_with_one_shuffle(long_dir, rows_shuffled):
     assert rows_shuffled(incremental.upsert_electricity_readings, long_dir) < 1.5 * ROWS
+
+
+def test_the_mart_is_filed_by_month_without_another_shuffle(long_dir, rows_shuffled):
+    assert rows_shuffled(marts.build_final_mart, long_dir) < 1.5 * ROWS
