@@ -15,6 +15,7 @@ from gridloom.operators.days import Days
 from gridloom.operators.hourly import daily_peaks
 from gridloom.operators.joins import fan_out
 from gridloom.operators.latest import latest
+from gridloom.operators.layout import MonthLayout, dealt
 from gridloom.operators.marts import with_weather
 from gridloom.operators.versions import change_log, run_spans
 from gridloom.sources.current import read_loads_with_weather
@@ -118,8 +119,10 @@ def _receive_extracts(release: Release, batch: DataFrame) -> None:
 def _apply_history(release: Release, batch: DataFrame) -> None:
     days = Days.of(batch, F.coalesce("loads.period", "weather.period"))
     weather = HISTORY_WEATHER.upsert(release, days, strand(batch, "weather"), PARENT_DAY)
-    loads = latest(HISTORY.stored_with(release.warehouse, days, strand(batch, "loads")), SERIES_DAY)
-    HISTORY.rewrite(release, days, with_weather(loads, weather))
+    contenders = HISTORY.stored_with(release.warehouse, days, strand(batch, "loads"))
+    layout = MonthLayout.of(contenders, weather)
+    loads = latest(dealt(contenders, layout), SERIES_DAY)
+    HISTORY.rewrite(release, days, with_weather(loads, layout.deal(weather)), in_months=True)
 
 
 def _apply_peaks(release: Release, batch: DataFrame) -> None:

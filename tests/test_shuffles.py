@@ -11,6 +11,7 @@ from gridloom.operators.layout import MonthLayout, with_fewer_copies
 from gridloom.operators.sizes import small_splits
 from gridloom.plans import forecasts, incremental, marts, refresh
 from gridloom.sources import current
+from gridloom.streaming import tables
 from tests.landed import DAY, land, prediction, reading, weather
 
 SUB_AREAS, DAYS = 40, 400
@@ -118,3 +119,7 @@ def test_readings_are_merged_and_filed_with_one_shuffle(long_dir, rows_shuffled)
 
 def test_the_mart_is_filed_by_month_without_another_shuffle(long_dir, rows_shuffled):
     assert rows_shuffled(marts.build_final_mart, long_dir) < 1.5 * ROWS
+
+
+def test_a_streamed_batch_is_joined_and_filed_with_one_shuffle(long_dir, rows_shuffled):
+    assert rows_shuffled(tables.stream_joined_history, long_dir) < 1.5 * ROWS
