@@ -62,17 +62,20 @@ class Snapshot:
         With a `scope`, a condition on the key, the other keys stay as they are. This rewrites the whole history, and
         is for rows that land after their run.
         """
-        warehouse, start, in_months = release.warehouse, instant(runs[0]), False
+        warehouse, start, part = release.warehouse, instant(runs[0]), _part(runs[-1])
         if warehouse.has_rows(self.name):
             stored, within = warehouse.read(self.name), F.lit(True) if scope is None else scope
             earlier, ended = stored.where(within & (F.col("valid_from") < start)), F.col("valid_to") < start
             continued = self._continued(earlier.where(F.isnull("valid_to") | ~ended), spans, runs)
-            versions = union_all([continued, earlier.where(ended), stored.where(~within)])
+            others, is_open = stored.where(~within), F.isnull("valid_to")
+            regathered = balanced(union_all([continued, earlier.where(ended), others.where(~is_open)]), part)
+            versions = union_all([regathered, others.where(is_open)])
         elif len(runs) > 1:
-            versions = merge_versions(spans, self.rule)
+            versions = balanced(merge_versions(spans, self.rule), part)
         else:
-            versions, in_months = require_unique(spans, self.rule.key), self.in_months
-        self._store(release, versions, warehouse.parts(self.name), runs[-1], in_months)
+            unique = require_unique(spans, self.rule.key)
+            versions = unique if self.in_months else balanced(unique, part)
+        release.replace_parts(self.name, versions, part, warehouse.parts(self.name))
         if scope is None:
             finish(release, self.name, runs[-1])
             release.mark(self._partly_merged, None)
@@ -89,14 +92,13 @@ class Snapshot:
         return merge_versions(spans.unionByName(open_versions.withColumn("valid_to", instant(runs[0]))), self.rule)
 
     def _store(
-        self,
-        release: Release,
-        versions: DataFrame,
-        superseded: Sequence[str],
-        whole_at: datetime | None = None,
-        in_months: bool = False,
+        self, release: Release, versions: DataFrame, superseded: Sequence[str], whole_at: datetime | None = None
     ) -> None:
-        """`whole_at` is the run as of which these are all open versions, so that the older can be filed by month."""
-        unsettled_from = None if whole_at is None else str(whole_at.date() - timedelta(UNSETTLED_DAYS))
-        part = F.nvl2("valid_to", F.lit(CLOSED), date_part("period", unsettled_from).cast("string"))
-        release.replace_parts(self.name, versions if in_months else balanced(versions, part), part, superseded)
+        part = _part(whole_at)
+        release.replace_parts(self.name, balanced(versions, part), part, superseded)
+
+
+def _part(whole_at: datetime | None) -> Column:
+    """`whole_at` is the run as of which all open versions are written, so that the older can be filed by month."""
+    unsettled_from = None if whole_at is None else str(whole_at.date() - timedelta(UNSETTLED_DAYS))
+    return F.nvl2("valid_to", F.lit(CLOSED), date_part("period", unsettled_from).cast("string"))

@@ -1,6 +1,7 @@
 """How often the jobs shuffle their daily rows, and how many of them one task has to hold."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from gridloom.operators.sizes import small_splits
 from gridloom.plans import forecasts, incremental, marts, refresh
 from gridloom.sources import current
 from gridloom.streaming import tables
-from tests.landed import DAY, land, prediction, reading, weather
+from tests.landed import DAY, RUNS, daily_body, land, prediction, reading, record, records_body, response, weather
 
 SUB_AREAS, DAYS = 40, 400
 ROWS = SUB_AREAS * DAYS
@@ -33,6 +34,23 @@ def long_dir(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def responses_dir(tmp_path_factory):
+    days = [DAY - timedelta(age) for age in range(DAYS)]
+    records = [record(day, str(1000 + day.day), subba=f"Z{zone}") for day in days for zone in range(SUB_AREAS)]
+    return land(
+        tmp_path_factory.mktemp("responses"),
+        electricity_responses=[
+            response(1, records_body(*records)),
+            response(2, records_body(record(parent="small")), parent="small", fetched_at=RUNS[-1]),
+        ],
+        weather_responses=[
+            response(3, daily_body(*(weather(day, float(day.day)) for day in days))),
+            response(4, daily_body(weather(DAY + timedelta(2))), feed="forecast"),
+        ],
+    )
+
+
 @pytest.fixture
 def rows_shuffled(spark):
     """Runs a job, and returns how many rows its stages wrote to shuffles."""
@@ -123,3 +141,9 @@ def test_the_mart_is_filed_by_month_without_another_shuffle(long_dir, rows_shuff
 
 def test_a_streamed_batch_is_joined_and_filed_with_one_shuffle(long_dir, rows_shuffled):
     assert rows_shuffled(tables.stream_joined_history, long_dir) < 1.5 * ROWS
+
+
+def test_a_rerun_does_not_shuffle_the_other_parents(spark, responses_dir, warehouse, rows_shuffled):
+    refresh.daily_refresh(spark, responses_dir, warehouse, run_at=RUNS[0])
+    rerun = partial(refresh.rerun_one_parent, warehouse=warehouse, parent="small")
+    assert rows_shuffled(rerun, responses_dir) < 0.5 * ROWS
