@@ -13,6 +13,7 @@ from gridloom.operators.checks import extract_report
 from gridloom.operators.days import Days
 from gridloom.operators.joins import look_up
 from gridloom.operators.latest import latest
+from gridloom.operators.layout import MonthLayout, slot_of
 from gridloom.operators.marts import with_weather
 from gridloom.sources.tables import read_table
 from gridloom.storage.dated import DatedTable
@@ -130,8 +131,9 @@ def _merge_readings(warehouse: Warehouse, records: DataFrame) -> None:
 def _start_history(warehouse: Warehouse, records: DataFrame, weather: DataFrame) -> None:
     with warehouse.release() as release:
         records, weather = _unseen_for_history(release, records, weather)
-        history = with_weather(_in_gwh(records), cleaning.current_weather(weather))
-        HISTORY.rewrite(release, Days.of(cleaning.dated(records)), history)
+        layout = MonthLayout.of(records, weather)
+        history = with_weather(_in_gwh(records, layout), cleaning.current_weather(weather, layout))
+        HISTORY.rewrite(release, Days.of(cleaning.dated(records)), history, in_months=True)
 
 
 def _unseen(release: Release, name: str, landed: DataFrame) -> DataFrame:
@@ -149,8 +151,9 @@ def _fetched_before(records: DataFrame, moment: datetime) -> DataFrame:
     return records.where(F.col("fetched_at") < instant(moment))
 
 
-def _in_gwh(records: DataFrame) -> DataFrame:
-    return cleaning.current_readings(records).select(*SERIES_DAY, to_gwh("value").alias(GWH))
+def _in_gwh(records: DataFrame, layout: MonthLayout | None = None) -> DataFrame:
+    readings = cleaning.current_readings(records, layout=layout)
+    return readings.select(*SERIES_DAY, to_gwh("value").alias(GWH), *slot_of(readings))
 
 
 def _changed_rows(stored: DataFrame, newer_loads: DataFrame, weather: DataFrame) -> DataFrame:

@@ -147,3 +147,7 @@ def test_a_rerun_does_not_shuffle_the_other_parents(spark, responses_dir, wareho
     refresh.daily_refresh(spark, responses_dir, warehouse, run_at=RUNS[0])
     rerun = partial(refresh.rerun_one_parent, warehouse=warehouse, parent="small")
     assert rows_shuffled(rerun, responses_dir) < 0.5 * ROWS
+
+
+def test_the_first_incremental_history_takes_one_shuffle(long_dir, rows_shuffled):
+    assert rows_shuffled(incremental.refresh_history_incrementally, long_dir) < 1.5 * ROWS
