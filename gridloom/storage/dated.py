@@ -86,10 +86,10 @@ class DatedTable:
         stored = self.stored_on(warehouse, days)
         return incoming if stored is None else incoming.unionByName(stored.select(*incoming.columns))
 
-    def replace(self, release: Release, days: Days, rows: DataFrame) -> DataFrame:
+    def replace(self, release: Release, days: Days, rows: DataFrame, in_months: bool = False) -> DataFrame:
         """The rows, which fall on the days, become the whole table. Returns them as stored."""
         part = self._bulk_part(days)
-        return release.replace(self.name, balanced(rows, part), part).rows
+        return release.replace(self.name, rows if in_months else balanced(rows, part), part).rows
 
     def rewrite(self, release: Release, days: Days, rows: DataFrame, in_months: bool = False) -> DataFrame:
         """Put the rows in place of those of the days, and return them as stored.

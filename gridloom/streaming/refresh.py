@@ -55,7 +55,7 @@ class LiveRun(DailyRun):
             HISTORY.rewrite(release, days, marts.joined_history(loads, weather).select(*marts.HISTORY_COLUMNS))
         else:
             days = Days.of(warehouse.read(feeds.ELECTRICITY.name))
-            HISTORY.replace(release, days, self._history().select(*marts.HISTORY_COLUMNS))
+            HISTORY.replace(release, days, self._history().select(*marts.HISTORY_COLUMNS), in_months=True)
         feeds.UNJOINED_LOADS.reset(release)
         feeds.UNJOINED_WEATHER.reset(release)
         _STALE_IN_MART.add(release, days)
@@ -70,6 +70,7 @@ class LiveRun(DailyRun):
             MART.rewrite(release, days, marts.labelled(marts.stacked(HISTORY.stored_on(warehouse, days), predicted)))
         else:
             history = warehouse.read(HISTORY.name)
-            MART.replace(release, Days.of(history) | coming, marts.labelled(marts.stacked(history, predicted)))
+            mart = marts.labelled(marts.stacked(history, predicted))
+            MART.replace(release, Days.of(history) | coming, mart, in_months=True)
         # The next run must withdraw these predictions even if it has nothing else for their days.
         _STALE_IN_MART.reset(release, coming)

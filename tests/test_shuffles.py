@@ -13,6 +13,7 @@ from gridloom.operators.sizes import small_splits
 from gridloom.plans import forecasts, incremental, marts, refresh
 from gridloom.sources import current
 from gridloom.streaming import tables
+from gridloom.streaming.refresh import stream_daily_refresh
 from tests.landed import DAY, RUNS, daily_body, land, prediction, reading, record, records_body, response, weather
 
 SUB_AREAS, DAYS = 40, 400
@@ -151,3 +152,7 @@ def test_a_rerun_does_not_shuffle_the_other_parents(spark, responses_dir, wareho
 
 def test_the_first_incremental_history_takes_one_shuffle(long_dir, rows_shuffled):
     assert rows_shuffled(incremental.refresh_history_incrementally, long_dir) < 1.5 * ROWS
+
+
+def test_the_streamed_daily_job_files_its_tables_without_shuffles(responses_dir, rows_shuffled):
+    assert rows_shuffled(stream_daily_refresh, responses_dir) < 3.8 * ROWS
