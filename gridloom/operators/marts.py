@@ -13,7 +13,7 @@ from gridloom.functions.values import all_of, to_gwh, unique_id
 from gridloom.operators.cleaning import keyed_predictions
 from gridloom.operators.days import Days
 from gridloom.operators.joins import look_up, look_up_spans, shuffled
-from gridloom.operators.layout import SLOT
+from gridloom.operators.layout import SLOT, MonthLayout, dealt, slot_of
 from gridloom.operators.unions import union_all
 from gridloom.operators.versions import landing_spans
 
@@ -35,14 +35,22 @@ def with_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def with_weather_as_known(
-    spans: DataFrame, landed: DataFrame, runs: Sequence[datetime], order: Sequence[str] = ("fetched_at",)
+    spans: DataFrame,
+    landed: DataFrame,
+    runs: Sequence[datetime],
+    order: Sequence[str] = ("fetched_at",),
+    layout: MonthLayout | None = None,
 ) -> DataFrame:
-    """Spans with the weather that had landed by each of the runs, cut wherever a newer record landed."""
+    """Spans with the weather that had landed by each of the runs, cut wherever a newer record landed.
+
+    `layout` is the one that has dealt the spans, if any has.
+    """
     # A blank record ahead of the real ones covers the runs before a day's weather first landed.
     blanks = landed.where(F.col("fetched_at") > instant(runs[0])).select(*PARENT_DAY)
     records = union_all([landed, blanks.withColumn("fetched_at", instant(datetime.min))])
-    weather = landing_spans(records, runs, PARENT_DAY, order).select(*PARENT_DAY, *MEASURES, *SPAN)
-    return look_up_spans(spans, shuffled(weather), PARENT_DAY, "left")
+    weather = landing_spans(dealt(records, layout, [*PARENT_DAY, "fetched_at"], order), runs, PARENT_DAY, order)
+    key = [*slot_of(weather), *PARENT_DAY]
+    return look_up_spans(spans, shuffled(weather.select(*key, *MEASURES, *SPAN)), key, "left").drop(SLOT)
 
 
 def joined_history(readings: DataFrame, weather: DataFrame) -> DataFrame:

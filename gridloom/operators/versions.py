@@ -17,6 +17,7 @@ from gridloom.functions.calendar import first_run_since, instants, run_after
 from gridloom.functions.values import any_of, differs
 from gridloom.operators.days import Days
 from gridloom.operators.latest import latest
+from gridloom.operators.layout import slot_of
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,8 @@ def landing_spans(
 ) -> DataFrame:
     """Spans from landed records: the runs for which each was its key's latest. Records that no run saw drop out."""
     seen = landed.withColumn("valid_from", first_run_since("fetched_at", runs)).where(F.isnotnull("valid_from"))
-    return latest(seen, [*key, "valid_from"], order).withColumn("valid_to", F.lead("valid_from").over(_in_time(key)))
+    valid_to = F.lead("valid_from").over(_in_time([*slot_of(landed), *key]))
+    return latest(seen, [*key, "valid_from"], order).withColumn("valid_to", valid_to)
 
 
 def merge_versions(spans: DataFrame, rule: VersionRule) -> DataFrame:
@@ -50,7 +52,7 @@ def merge_versions(spans: DataFrame, rule: VersionRule) -> DataFrame:
 
     A key that one run delivers twice has no single history, and makes the query fail.
     """
-    in_time = _in_time(rule.key)
+    in_time = _in_time([*slot_of(spans), *rule.key])
     end_before = F.lag("valid_to").over(in_time)
     repeated = F.lag("valid_from").over(in_time) == F.col("valid_from")
     refusal = F.raise_error(F.concat(F.lit("a run has several rows for the key "), F.struct(*rule.key).cast("string")))

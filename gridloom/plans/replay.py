@@ -18,6 +18,7 @@ from gridloom.functions.values import all_known, unique_id
 from gridloom.operators import marts
 from gridloom.operators.days import Days
 from gridloom.operators.joins import look_up, look_up_spans
+from gridloom.operators.layout import MonthLayout, dealt
 from gridloom.operators.unions import union_all
 from gridloom.operators.versions import in_force, landing_spans, run_spans
 from gridloom.plans.refresh import HISTORY_SNAPSHOT, MART_SNAPSHOT, MODELS, SCAFFOLD_SNAPSHOT, SNAPSHOTS
@@ -136,18 +137,22 @@ def _training_days(history: DataFrame) -> DataFrame:
 
 def _replay(release: Release, records: DataFrame, weather: DataFrame, runs: Sequence[datetime]) -> None:
     history, scaffold = _staged_inputs(release, records, weather, runs)
+    layout = MonthLayout.of(history, scaffold)
     concurrently(
         release.warehouse.spark,
-        lambda: MART_SNAPSHOT.merge(release, _mart(history, scaffold, runs), runs),
-        lambda: HISTORY_SNAPSHOT.merge(release, history, runs),
+        lambda: MART_SNAPSHOT.merge(release, _mart(history, scaffold, runs), runs, layout),
+        lambda: HISTORY_SNAPSHOT.merge(release, history, runs, layout),
         lambda: SCAFFOLD_SNAPSHOT.merge(release, scaffold.drop("lead_days"), runs),
     )
 
 
 def _history(records: DataFrame, weather: DataFrame, runs: Sequence[datetime]) -> DataFrame:
-    readings = landing_spans(records.withColumn("period", day_of("period")), runs, SERIES_DAY, ENTRY_ORDER)
+    records = records.withColumn("period", day_of("period"))
     entries = weather_feed.entries(weather_feed.past_responses(weather))
-    joined = marts.with_weather_as_known(marts.in_gwh(readings), entries, runs, ENTRY_ORDER)
+    layout = MonthLayout.of(records, entries)
+    landings = dealt(records, layout, [*SERIES_DAY, "fetched_at"], ENTRY_ORDER)
+    readings = landing_spans(landings, runs, SERIES_DAY, ENTRY_ORDER)
+    joined = marts.with_weather_as_known(marts.in_gwh(readings), entries, runs, ENTRY_ORDER, layout)
     return joined.select(*marts.HISTORY_COLUMNS, *SPAN)
 
 

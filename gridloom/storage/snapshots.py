@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.calendar import instant
 from gridloom.operators.checks import require_unique
+from gridloom.operators.layout import SLOT, MonthLayout
 from gridloom.operators.unions import union_all
 from gridloom.operators.versions import VersionRule, changed_days, merge_versions
 from gridloom.storage.dated import UNSETTLED_DAYS, balanced, date_part, parts_holding
@@ -31,8 +32,13 @@ class Snapshot:
     rule: VersionRule
     in_months: bool = False
 
-    def merge(self, release: Release, spans: DataFrame, runs: Sequence[datetime]) -> None:
-        """Merge what the ascending `runs` delivered, leaving out the runs that the history already holds."""
+    def merge(
+        self, release: Release, spans: DataFrame, runs: Sequence[datetime], layout: MonthLayout | None = None
+    ) -> None:
+        """Merge what the ascending `runs` delivered, leaving out the runs that the history already holds.
+
+        With a `layout` that suits the spans, a new history of many runs is merged and filed in one shuffle.
+        """
         warehouse = release.warehouse
         pending = [run for run in runs if not is_finished(warehouse, self.name, run)]
         if not pending:
@@ -44,7 +50,7 @@ class Snapshot:
 
         open_parts = [part for part in warehouse.parts(self.name) if part != CLOSED]
         if not warehouse.has_rows(self.name) or is_finished(warehouse, self._partly_merged, pending[0]):
-            self.redo(release, spans, pending)
+            self.redo(release, spans, pending, layout=layout)
         elif len(pending) > 1:
             versions = self._continued(warehouse.read(self.name, open_parts), spans, pending)
             self._store(release, versions, open_parts, pending[-1])
@@ -56,7 +62,14 @@ class Snapshot:
             self._store(release, versions.unionByName(days.drop(touched)), parts_holding(days))
         finish(release, self.name, pending[-1])
 
-    def redo(self, release: Release, spans: DataFrame, runs: Sequence[datetime], scope: Column | None = None) -> None:
+    def redo(
+        self,
+        release: Release,
+        spans: DataFrame,
+        runs: Sequence[datetime],
+        scope: Column | None = None,
+        layout: MonthLayout | None = None,
+    ) -> None:
         """Take back all that was merged from the first of the `runs` on, and merge these runs in its place.
 
         With a `scope`, a condition on the key, the other keys stay as they are. This rewrites the whole history, and
@@ -70,6 +83,8 @@ class Snapshot:
             others, is_open = stored.where(~within), F.isnull("valid_to")
             regathered = balanced(union_all([continued, earlier.where(ended), others.where(~is_open)]), part)
             versions = union_all([regathered, others.where(is_open)])
+        elif len(runs) > 1 and layout is not None:
+            versions = merge_versions(layout.deal(spans), self.rule).drop(SLOT)
         elif len(runs) > 1:
             versions = balanced(merge_versions(spans, self.rule), part)
         else:

@@ -10,7 +10,7 @@ from gridloom.columns import SERIES_DAY
 from gridloom.operators.checks import CheckFailed, require_unique
 from gridloom.operators.layout import MonthLayout, with_fewer_copies
 from gridloom.operators.sizes import small_splits
-from gridloom.plans import forecasts, incremental, marts, refresh
+from gridloom.plans import forecasts, incremental, marts, refresh, replay
 from gridloom.sources import current
 from gridloom.streaming import tables
 from gridloom.streaming.refresh import stream_daily_refresh
@@ -156,3 +156,7 @@ def test_the_first_incremental_history_takes_one_shuffle(long_dir, rows_shuffled
 
 def test_the_streamed_daily_job_files_its_tables_without_shuffles(responses_dir, rows_shuffled):
     assert rows_shuffled(stream_daily_refresh, responses_dir) < 3.8 * ROWS
+
+
+def test_a_replay_shuffles_once_each_for_history_models_and_snapshots(responses_dir, rows_shuffled):
+    assert rows_shuffled(replay.replay_daily_refreshes, responses_dir) < 4.5 * ROWS
