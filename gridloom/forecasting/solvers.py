@@ -200,7 +200,7 @@ def _robust_fit(days: np.ndarray, features: np.ndarray, loads: np.ndarray) -> di
     """
     try:
         with np.errstate(over="raise", invalid="raise"):
-            size = np.median(np.abs(loads[loads != 0]))
+            size = _median(np.abs(loads[loads != 0]))
             fit = _with_all_shifts(features, loads / size)
             recency = 0.5 ** ((days[-1] - days).astype(float) / _BAND_HALF_LIFE_DAYS)
             out_of_sample_growth = (len(loads) + fit.freedom) / (len(loads) - fit.freedom)
@@ -223,10 +223,10 @@ def _robust_fit(days: np.ndarray, features: np.ndarray, loads: np.ndarray) -> di
 
 def _with_all_shifts(features: np.ndarray, target: np.ndarray) -> _Fit:
     """Adds shifts until no further one stands out from the noise, then drops those that the others made needless."""
-    fit = _reweighted(features, [], target, target - np.median(target))
+    fit = _reweighted(features, [], target, target - _median(target))
     while shift := _next_shift(fit):
         shifts = sorted([*fit.shifts, shift])
-        levelled = np.concatenate([stretch - np.median(stretch) for stretch in np.split(fit.residuals, shifts)])
+        levelled = np.concatenate([stretch - _median(stretch) for stretch in np.split(fit.residuals, shifts)])
         fit = _reweighted(features, shifts, target, levelled)
         shifts, residuals = _best_days(fit)
         if shifts != fit.shifts:
@@ -264,7 +264,7 @@ def _next_shift(fit: _Fit) -> int | None:
     lengths = np.arange(1, len(errors) + 1)
     overlaps = design.cumsum(axis=0)
     unexplained = lengths - np.sum(overlaps @ inverse * overlaps, axis=1)
-    has_room = np.abs(lengths[:, None] - [0, *fit.shifts, len(errors)]).min(axis=1) >= _SHIFT_MIN_DAYS
+    has_room = np.abs(np.subtract.outer([0, *fit.shifts, len(errors)], lengths)).min(axis=0) >= _SHIFT_MIN_DAYS
     gains = has_room * errors.cumsum() ** 2 / np.maximum(unexplained, 1)
     return int(lengths[gains.argmax()]) if gains.max() > _least_gain(fit.residuals) else None
 
@@ -292,8 +292,16 @@ def _with_prior(products: np.ndarray) -> np.ndarray:
     return products + _TYPICAL_NOISE**2 * np.eye(len(products))
 
 
+def _median(values: np.ndarray) -> float:
+    """Equal to `np.median`, whose overhead on a few hundred values is several times the work."""
+    ordered, middle = np.sort(values), len(values) // 2
+    if np.isnan(ordered[-1]):
+        return ordered[-1]
+    return ordered[middle] if len(values) % 2 else (ordered[middle - 1] + ordered[middle]) / 2
+
+
 def _spread(residuals: np.ndarray) -> float:
-    return max(_MAD_TO_SIGMA * np.median(np.abs(residuals)), _NOISE_FLOOR)
+    return max(_MAD_TO_SIGMA * _median(np.abs(residuals)), _NOISE_FLOOR)
 
 
 def _clipped(residuals: np.ndarray) -> np.ndarray:

@@ -160,3 +160,7 @@ def test_the_streamed_daily_job_files_its_tables_without_shuffles(responses_dir,
 
 def test_a_replay_shuffles_once_each_for_history_models_and_snapshots(responses_dir, rows_shuffled):
     assert rows_shuffled(replay.replay_daily_refreshes, responses_dir) < 4.5 * ROWS
+
+
+def test_the_daily_job_does_not_shuffle_for_its_first_snapshots(responses_dir, rows_shuffled):
+    assert rows_shuffled(refresh.daily_refresh, responses_dir) < 3.8 * ROWS
