@@ -7,6 +7,7 @@ This module is sent to the executors with the job, and so imports nothing from t
 import warnings
 from collections.abc import Iterator, Sequence
 from datetime import date
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -62,12 +63,14 @@ def demand_model(days: np.ndarray, features: np.ndarray, loads: np.ndarray, hold
 def model_of_each_run(days: np.ndarray, features: np.ndarray, loads: np.ndarray, holdout: int = 0) -> Iterator[dict]:
     """`demand_model` for each `run`, from the rows that it saw.
 
-    Two leading features number the run that brought a row and the run that replaced it.
+    Two leading features number the run that brought a row and the run that replaced it. A run that does neither
+    keeps the model of the run before.
     """
     first, end = features[:, :2].astype(int).T
-    for run in range(first.min(), end.max()):
-        seen = (first <= run) & (run < end)
-        yield from (row | {"run": run} for row in demand_model(days[seen], features[seen, 2:], loads[seen], holdout))
+    for since, until in pairwise(np.union1d(first, end).tolist()):
+        seen = (first <= since) & (since < end)
+        for row in demand_model(days[seen], features[seen, 2:], loads[seen], holdout):
+            yield from (row | {"run": run} for run in range(since, until))
 
 
 def hold_out_last(days: np.ndarray, features: np.ndarray, loads: np.ndarray, count: int) -> Iterator[dict]:

@@ -3,10 +3,12 @@
 from datetime import datetime, timedelta
 from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gridloom.columns import SERIES_DAY
+from gridloom.forecasting import solvers
 from gridloom.operators.checks import CheckFailed, require_unique
 from gridloom.operators.layout import MonthLayout, with_fewer_copies
 from gridloom.operators.sizes import small_splits
@@ -164,3 +166,17 @@ def test_a_replay_shuffles_once_each_for_history_models_and_snapshots(responses_
 
 def test_the_daily_job_does_not_shuffle_for_its_first_snapshots(responses_dir, rows_shuffled):
     assert rows_shuffled(refresh.daily_refresh, responses_dir) < 3.8 * ROWS
+
+
+def test_a_series_is_fitted_again_only_for_runs_that_changed_it(monkeypatch):
+    fitted = []
+
+    def count_days(days, features, loads, holdout):
+        fitted.append(len(days))
+        yield {"training_days": len(days)}
+
+    monkeypatch.setattr(solvers, "demand_model", count_days)
+    first_and_end = np.array([[1.0, 7.0], [1.0, 5.0], [3.0, 7.0]])
+    rows = solvers.model_of_each_run(np.arange(3), first_and_end, np.ones(3))
+    assert {row["run"]: row["training_days"] for row in rows} == {1: 2, 2: 2, 3: 3, 4: 3, 5: 2, 6: 2}
+    assert fitted == [2, 3, 2]
