@@ -180,3 +180,7 @@ def test_a_series_is_fitted_again_only_for_runs_that_changed_it(monkeypatch):
     rows = solvers.model_of_each_run(np.arange(3), first_and_end, np.ones(3))
     assert {row["run"]: row["training_days"] for row in rows} == {1: 2, 2: 2, 3: 3, 4: 3, 5: 2, 6: 2}
     assert fitted == [2, 3, 2]
+
+
+def test_the_union_takes_one_shuffle(long_dir, rows_shuffled):
+    assert rows_shuffled(marts.build_actual_forecast_union, long_dir) < 1.5 * ROWS
