@@ -15,7 +15,7 @@ from gridloom.operators import cleaning
 from gridloom.operators.days import Days
 from gridloom.operators.marts import with_weather
 from gridloom.plans.accuracy import forecast_versus_actual
-from gridloom.sources.current import read_loads, read_training_days
+from gridloom.sources.current import read_layout, read_loads, read_training_days
 from gridloom.sources.tables import read_table
 from gridloom.storage.scratch import checkpointed, scratch_warehouse
 from gridloom.storage.warehouse import Warehouse
@@ -68,7 +68,9 @@ def model_versus_service(
         read_table(spark, data_dir, table).where(F.col("fetched_at") <= first_run)
         for table in ("electricity_daily", "weather_daily")
     )
-    known = with_weather(cleaning.loads(cleaning.current_readings(records)), cleaning.current_weather(weather))
+    layout = read_layout(spark, data_dir)
+    loads = cleaning.loads(cleaning.current_readings(records, layout=layout))
+    known = with_weather(loads, cleaning.current_weather(weather, layout))
     models = demand_model.fitted(demand_model.fit(known.where(all_known(MEASURES))))
     forecast_runs = cleaning.forecast_runs(read_table(spark, data_dir, "weather_forecasts"))
     pairs = forecast_versus_actual(spark, data_dir)

@@ -12,7 +12,7 @@ from gridloom.forecasting import solvers
 from gridloom.operators.checks import CheckFailed, require_unique
 from gridloom.operators.layout import MonthLayout, with_fewer_copies
 from gridloom.operators.sizes import small_splits
-from gridloom.plans import forecasts, incremental, marts, refresh, replay
+from gridloom.plans import backtests, forecasts, incremental, marts, refresh, replay
 from gridloom.sources import current
 from gridloom.streaming import tables
 from gridloom.streaming.refresh import stream_daily_refresh
@@ -184,3 +184,7 @@ def test_a_series_is_fitted_again_only_for_runs_that_changed_it(monkeypatch):
 
 def test_the_union_takes_one_shuffle(long_dir, rows_shuffled):
     assert rows_shuffled(marts.build_actual_forecast_union, long_dir) < 1.5 * ROWS
+
+
+def test_the_comparison_with_the_service_trains_after_two_shuffles(long_dir, rows_shuffled):
+    assert rows_shuffled(backtests.model_versus_service, long_dir) < 2.5 * ROWS
