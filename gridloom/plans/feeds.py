@@ -9,6 +9,7 @@ from gridloom.columns import HISTORY_START, SERIES_DAY
 from gridloom.functions.calendar import GRID_ZONE, GRID_ZONE_NAME
 from gridloom.operators.cleaning import current_readings
 from gridloom.operators.hourly import daily_sums
+from gridloom.operators.layout import SLOT, MonthLayout
 from gridloom.operators.ranking import newest_per_parent
 from gridloom.sources import electricity_feed, landing, weather_feed
 from gridloom.sources.current import read_hourly_readings
@@ -107,7 +108,8 @@ def newest_capped_extract(
     # The zone counts as of the latest record. Carried there as a number, it keeps that step on its fast path.
     flagged = records.withColumn("in_zone", (F.col("timezone") == timezone).cast("int"))
     asked_for = (F.col("in_zone") == 1) & F.col("period").between(start, end)
-    readings = checkpointed(current_readings(flagged, "in_zone").where(asked_for).drop("in_zone"))
+    newest = current_readings(flagged, "in_zone", layout=MonthLayout.of(records))
+    readings = checkpointed(newest.where(asked_for).drop("in_zone", SLOT))
     return newest_per_parent(readings, cap).select(*SERIES_DAY, "value", "row_rank", "dropped_rows")
 
 

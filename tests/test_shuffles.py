@@ -12,7 +12,7 @@ from gridloom.forecasting import solvers
 from gridloom.operators.checks import CheckFailed, require_unique
 from gridloom.operators.layout import MonthLayout, with_fewer_copies
 from gridloom.operators.sizes import small_splits
-from gridloom.plans import backtests, forecasts, incremental, marts, refresh, replay
+from gridloom.plans import backtests, feeds, forecasts, incremental, marts, refresh, replay
 from gridloom.sources import current
 from gridloom.streaming import tables
 from gridloom.streaming.refresh import stream_daily_refresh
@@ -188,3 +188,16 @@ def test_the_union_takes_one_shuffle(long_dir, rows_shuffled):
 
 def test_the_comparison_with_the_service_trains_after_two_shuffles(long_dir, rows_shuffled):
     assert rows_shuffled(backtests.model_versus_service, long_dir) < 2.5 * ROWS
+
+
+def test_the_capped_extract_takes_as_many_tasks_as_its_records_need(spark, long_dir, monkeypatch):
+    partitions = []
+
+    def counted(rows):
+        partitions.append(rows.rdd.getNumPartitions())
+        return rows
+
+    monkeypatch.setattr("gridloom.operators.layout._MOST_ROWS_PER_SLOT", 1000)
+    monkeypatch.setattr(feeds, "checkpointed", counted)
+    assert feeds.newest_capped_extract(spark, long_dir).count() == 10_000
+    assert partitions == [ROWS // 1000]
