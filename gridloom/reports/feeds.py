@@ -10,6 +10,7 @@ from gridloom.functions.calendar import day_of, is_late, iso_date, month_of
 from gridloom.functions.labels import ACTUAL, PREDICTED, origin_flag
 from gridloom.functions.values import finite, to_gwh, varies
 from gridloom.operators.cleaning import dated
+from gridloom.operators.layout import SLOT, MonthLayout, dealt
 
 # A daily figure may differ from the sum of its hours by one part in this many.
 _MISMATCH_PARTS = 50
@@ -92,8 +93,8 @@ def restatements(records: DataFrame) -> DataFrame:
     """Per parent and month: the daily keys, the late and the restated ones, their net revision and the longest wait."""
     value = finite("value")
     keys = (
-        dated(records)
-        .groupBy(*SERIES_DAY)
+        dealt(dated(records).select(*SERIES_DAY, "value", "fetched_at"), MonthLayout.of(records))
+        .groupBy(SLOT, *SERIES_DAY)
         .agg(
             is_late("period", F.min("fetched_at")).alias("late"),
             # Some value differs from the one before it exactly when they are not all the same.

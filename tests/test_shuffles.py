@@ -12,7 +12,7 @@ from gridloom.forecasting import solvers
 from gridloom.operators.checks import CheckFailed, require_unique
 from gridloom.operators.layout import MonthLayout, with_fewer_copies
 from gridloom.operators.sizes import small_splits
-from gridloom.plans import backtests, feeds, forecasts, incremental, marts, refresh, replay
+from gridloom.plans import backtests, feeds, forecasts, incremental, marts, quality, refresh, replay
 from gridloom.sources import current
 from gridloom.streaming import tables
 from gridloom.streaming.refresh import stream_daily_refresh
@@ -201,3 +201,8 @@ def test_the_capped_extract_takes_as_many_tasks_as_its_records_need(spark, long_
     monkeypatch.setattr(feeds, "checkpointed", counted)
     assert feeds.newest_capped_extract(spark, long_dir).count() == 10_000
     assert partitions == [ROWS // 1000]
+
+
+def test_restatements_are_not_grouped_in_the_tasks_that_read_them(spark, long_dir, capsys):
+    quality.restatement_summary(spark, long_dir).explain()
+    assert "Aggregate" not in capsys.readouterr().out.rpartition("Exchange")[2]
