@@ -40,7 +40,8 @@ def read_weather(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS, layo
 
 
 def read_loads_with_weather(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:
-    return marts.with_weather(read_loads(spark, data_dir, days), read_weather(spark, data_dir, days))
+    layout = read_layout(spark, data_dir, days)
+    return marts.with_weather(read_loads(spark, data_dir, days, layout), read_weather(spark, data_dir, days, layout))
 
 
 def read_training_days(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> DataFrame:

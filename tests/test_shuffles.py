@@ -206,3 +206,7 @@ def test_the_capped_extract_takes_as_many_tasks_as_its_records_need(spark, long_
 def test_restatements_are_not_grouped_in_the_tasks_that_read_them(spark, long_dir, capsys):
     quality.restatement_summary(spark, long_dir).explain()
     assert "Aggregate" not in capsys.readouterr().out.rpartition("Exchange")[2]
+
+
+def test_parent_totals_train_after_two_shuffles(long_dir, rows_shuffled):
+    assert rows_shuffled(backtests.forecast_parent_totals, long_dir) < 2.5 * ROWS
