@@ -210,3 +210,7 @@ def test_restatements_are_not_grouped_in_the_tasks_that_read_them(spark, long_di
 
 def test_parent_totals_train_after_two_shuffles(long_dir, rows_shuffled):
     assert rows_shuffled(backtests.forecast_parent_totals, long_dir) < 2.5 * ROWS
+
+
+def test_predicting_trains_after_two_shuffles(long_dir, rows_shuffled):
+    assert rows_shuffled(forecasts.predict_coming_days, long_dir) < 2.5 * ROWS
