@@ -214,3 +214,7 @@ def test_parent_totals_train_after_two_shuffles(long_dir, rows_shuffled):
 
 def test_predicting_trains_after_two_shuffles(long_dir, rows_shuffled):
     assert rows_shuffled(forecasts.predict_coming_days, long_dir) < 2.5 * ROWS
+
+
+def test_explaining_trains_after_two_shuffles(long_dir, rows_shuffled):
+    assert rows_shuffled(forecasts.explain_coming_days, long_dir) < 2.5 * ROWS
