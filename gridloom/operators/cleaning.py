@@ -10,7 +10,7 @@ from gridloom.columns import BOUNDS, GWH, MEASURES, PARENT_DAY, SERIES_DAY
 from gridloom.functions.calendar import day_of, iso_date, lead_days
 from gridloom.functions.values import finite, finite_columns, to_gwh, unquoted
 from gridloom.operators.latest import latest
-from gridloom.operators.layout import Layout, dealt, slot_of
+from gridloom.operators.layout import Layout, day_key, dealt, slot_of
 
 
 def dated(records: DataFrame) -> DataFrame:
@@ -29,7 +29,8 @@ def current_readings(records: DataFrame, *details: str, layout: Layout | None =
     A newer null replaces an older value.
     """
     wanted = dated(records).select(*SERIES_DAY, finite("value").alias("value"), *details, "fetched_at")
-    return latest(dealt(wanted, layout), SERIES_DAY).drop("fetched_at")
+    landed = dealt(wanted, layout)
+    return latest(landed, day_key(landed, SERIES_DAY)).drop("fetched_at")
 
 
 def loads(readings: DataFrame) -> DataFrame:
@@ -40,8 +41,8 @@ def loads(readings: DataFrame) -> DataFrame:
 
 def current_weather(records: DataFrame, layout: Layout | None = None) -> DataFrame:
     """The latest-fetched weather per parent and day."""
-    wanted = records.select(*PARENT_DAY, *MEASURES, "fetched_at")
-    return latest(dealt(wanted, layout), PARENT_DAY).withColumns(finite_columns(MEASURES)).drop("fetched_at")
+    landed = dealt(records.select(*PARENT_DAY, *MEASURES, "fetched_at"), layout)
+    return latest(landed, day_key(landed)).withColumns(finite_columns(MEASURES)).drop("fetched_at")
 
 
 def forecast_runs(forecasts: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from gridloom.operators.layout import slot_of
+from gridloom.operators.layout import SLOT, slot_of
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("fetched_at",), **merged: Column) -> DataFrame:
@@ -14,17 +14,21 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("fetched
 
     This is an aggregate, not a window, so a key that landed a billion times shrinks to one row per task before
     it is shuffled. `merged` names columns that take another aggregate than the winning row's value.
-    Rows that a layout has dealt stay in their slots.
+    Rows that a layout has dealt stay in their slots. If the key names the slot, as `day_key` does, they are sorted
+    by it and not hashed: few of them repeat, so both halves of a hash aggregate would hold nearly the whole slot.
     """
-    key = [*slot_of(rows), *key]
+    in_key_order = SLOT in key
+    key = key if in_key_order else [*slot_of(rows), *key]
     rest = [name for name in rows.columns if name not in (*key, *order, *merged)]
     others = [aggregate.alias(name) for name, aggregate in merged.items()]
-    if len(order) == 1 and all(isinstance(rows.schema[name].dataType, NumericType) for name in rest):
+    numbers_only = len(order) == 1 and all(isinstance(rows.schema[name].dataType, NumericType) for name in rest)
+    if numbers_only and not in_key_order:
         # With numbers only, an aggregate per column lets Spark hash instead of sort, and drop unused columns.
         (by,) = order
         winners = [F.max(by).alias(by), *(F.max_by(name, by).alias(name) for name in rest)]
         return rows.groupBy(*key).agg(*winners, *others).select(*rows.columns)
-    winner = F.max(F.struct(*order, *rest)).alias("winner")
+    record = F.struct(*order, *rest)
+    winner = (F.max_by(record, *order) if numbers_only else F.max(record)).alias("winner")
     return rows.groupBy(*key).agg(winner, *others).select(*key, "winner.*", *merged).select(*rows.columns)
 
 

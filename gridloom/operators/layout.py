@@ -10,16 +10,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.columns import SERIES
+from gridloom.columns import PARENT_DAY, SERIES
 from gridloom.operators.unions import union_all
 
 SLOT = "slot"
 
-# Rows that are worth a task of their own, and those that a task sorts in a few hundred megabytes.
+# Rows that are worth a task of their own, and those that a task sorts in about a hundred megabytes. That leaves
+# room for the slots that a large parent or long names make larger than the others.
 _LEAST_ROWS_PER_SLOT = 50_000
-_MOST_ROWS_PER_SLOT = 1_200_000
+_MOST_ROWS_PER_SLOT = 600_000
 
-# A parent's days stay together in stretches this long. They compress well, and a large parent is still spread out.
+# A parent's month stays together, so it compresses equally well however many slots there are. A parent that fills
+# more than this share of a slot in one month is large, and is spread out in stretches of days.
+_LARGE_SHARE = 0.05
 _STRETCH_DAYS = 8
 _SHARES = 2**30
 
@@ -32,29 +35,36 @@ class MonthLayout:
     """Slots of about equally many rows, in the order of the months. All rows of a parent and day share a slot.
 
     `edges` tells where among the slots each month from `first_month` on begins, and where the last one ends.
+    `large` has the hashes of the parents whose months are spread over several slots.
     """
 
     slots: int
     first_month: int
     edges: tuple[float, ...]
+    large: tuple[int, ...]
 
     @classmethod
     def of(cls, *tables: DataFrame) -> "MonthLayout":
-        """The layout for tables whose `period` is a date or its text. Only a count per month is collected."""
-        days = union_all(
-            table.groupBy("period").count().select(_month(F.col("period").try_cast("date")), "count")
-            for table in tables
-        )
-        counts = dict(days.dropna().groupBy("month").sum("count").collect()) or {0: 1}
+        """The layout for tables whose `period` is a date or its text.
+
+        Only a count per month is collected, and the large parents, of which a slot has room for a few.
+        """
+        month = _month(F.col("period").try_cast("date"))
+        parents = union_all(table.groupBy("parent", month).count() for table in tables).dropna(subset="month")
+        if_large = F.when(F.col("count") > _LARGE_SHARE * _MOST_ROWS_PER_SLOT, F.xxhash64("parent"))
+        months = parents.groupBy("month").agg(F.sum("count"), F.collect_set(if_large)).collect()
+        counts = {number: count for number, count, _ in months} or {0: 1}
+        large = {parent for _, _, hashes in months for parent in hashes}
         reached = np.cumsum([0, *(counts.get(month, 0) for month in range(min(counts), max(counts) + 1))])
         slots = _slots_for(tables[0].sparkSession, reached[-1])
-        return cls(slots, min(counts), tuple(reached * slots / reached[-1]))
+        return cls(slots, min(counts), tuple(reached * slots / reached[-1]), tuple(sorted(large)))
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """The rows with their `slot`, a partition for each. Groups and joins whose key has it need no other shuffle."""
         edges = F.lit(np.array(self.edges))
         month = F.least(F.greatest(_month(F.col("period")) - self.first_month, F.lit(0)), F.lit(len(self.edges) - 2))
-        share = F.pmod(F.xxhash64("parent", F.ceil(F.day("period") / _STRETCH_DAYS)), F.lit(_SHARES)) / _SHARES
+        stretch = F.when(F.xxhash64("parent").isin(*self.large), F.ceil(F.day("period") / _STRETCH_DAYS))
+        share = F.pmod(F.xxhash64("parent", stretch), F.lit(_SHARES)) / _SHARES
         place = edges[month] + share * (edges[month + 1] - edges[month])
         return rows.withColumn(SLOT, place.cast("int")).repartitionById(self.slots, SLOT)
 
@@ -87,6 +97,14 @@ def slot_of(rows: DataFrame) -> list[str]:
     return [SLOT] if SLOT in rows.columns else []
 
 
+def day_key(rows: DataFrame, key: Sequence[str] = PARENT_DAY) -> list[str]:
+    """A key that has the parent and the day. For rows in slots, it begins with the columns that join their weather.
+
+    One sort then serves both a grouping by it and that join. The slot does not lead, as a task's rows all share it.
+    """
+    return list(dict.fromkeys([*PARENT_DAY, SLOT, *key] if slot_of(rows) else key))
+
+
 def with_fewer_copies(rows: DataFrame, key: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
     """The rows without the copies within each Arrow batch, and in chunks by series, so that their texts compress.
 

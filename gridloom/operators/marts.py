@@ -13,7 +13,7 @@ from gridloom.functions.values import all_of, to_gwh, unique_id
 from gridloom.operators.cleaning import keyed_predictions
 from gridloom.operators.days import Days
 from gridloom.operators.joins import look_up, look_up_spans, shuffled
-from gridloom.operators.layout import SLOT, MonthLayout, dealt, slot_of
+from gridloom.operators.layout import SLOT, MonthLayout, day_key, dealt, slot_of
 from gridloom.operators.unions import union_all
 from gridloom.operators.versions import landing_spans
 
@@ -28,7 +28,7 @@ def with_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
     Rows and weather that one layout has dealt meet in their slots.
     """
     if SLOT in rows.columns and SLOT in weather.columns:
-        key = [SLOT, *PARENT_DAY]
+        key = day_key(rows)
         joined = rows.join(shuffled(weather.select(*key, *MEASURES)), key, "left")
         return joined.select(*rows.drop(SLOT).columns, *MEASURES)
     return look_up(rows, shuffled(weather.select(*PARENT_DAY, *MEASURES)), PARENT_DAY, "left")

@@ -15,7 +15,7 @@ from gridloom.operators.days import Days
 from gridloom.operators.hourly import daily_peaks
 from gridloom.operators.joins import fan_out
 from gridloom.operators.latest import latest
-from gridloom.operators.layout import MonthLayout, dealt
+from gridloom.operators.layout import MonthLayout, day_key, dealt
 from gridloom.operators.marts import with_weather
 from gridloom.operators.versions import change_log, run_spans
 from gridloom.sources.current import read_loads_with_weather
@@ -121,7 +121,8 @@ def _apply_history(release: Release, batch: DataFrame) -> None:
     weather = HISTORY_WEATHER.upsert(release, days, strand(batch, "weather"), PARENT_DAY)
     contenders = HISTORY.stored_with(release.warehouse, days, strand(batch, "loads"))
     layout = MonthLayout.of(contenders, weather)
-    loads = latest(dealt(contenders, layout), SERIES_DAY)
+    landed = dealt(contenders, layout)
+    loads = latest(landed, day_key(landed, SERIES_DAY))
     HISTORY.rewrite(release, days, with_weather(loads, layout.deal(weather)), in_months=True)
 
 
