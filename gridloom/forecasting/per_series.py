@@ -1,6 +1,8 @@
 """Running a solver on every series, in parallel."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from gridloom.columns import SERIES
 from gridloom.forecasting import solvers
+from gridloom.operators.sizes import sorted_by_key
+
+_RESULTS_PER_BATCH = 2000
 
 # The solvers travel with the job, so executors need numpy and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(solvers)
@@ -23,26 +28,33 @@ def solve_each_series(
     """The rows that `solver` yields for each series of `days`, with the series' key and the declared `fields`.
 
     A series has a row per `period`, or one per run at most, so the calendar bounds it however large its parent is.
-    Features are computed after the shuffle, which therefore carries only the day, the load and the weather.
-    A series crosses into Python as one array, which takes a fraction of the time that its rows would.
+    Features are computed after the shuffle and the sort, which therefore hold only the day, the load and the weather.
+    The sorted rows stream into Python. Gathering them by an aggregate would sort them twice, features and all.
     """
     schema = StructType([*(days.schema[name] for name in SERIES), *StructType.fromDDL(fields)])
     arrow_schema = to_arrow_schema(schema)
 
+    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
+        for batch in filter(len, batches):
+            codes = [batch[name].dictionary_encode("encode").indices.to_numpy() for name in SERIES]
+            starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+            table = batch["example"].flatten().to_numpy().reshape(len(batch), -1)
+            yield from zip(batch.select(SERIES).take(starts).to_pylist(), np.split(table, starts[1:]), strict=True)
+
+    def solutions(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        for series, own in groupby(pieces(batches), itemgetter(0)):
+            table = np.concatenate([piece for _, piece in own])
+            table = table[np.argsort(table[:, 0])]
+            dates = table[:, 0].astype(np.int64).astype("datetime64[D]")
+            yield from (series | row for row in solver(dates, table[:, 2:], table[:, 1]))
+
     def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results = []
-            for series, examples in zip(batch.select(SERIES).to_pylist(), batch["examples"], strict=True):
-                table = examples.values.flatten().to_numpy().reshape(len(examples), -1)
-                table = table[np.argsort(table[:, 0])]
-                dates = table[:, 0].astype(np.int64).astype("datetime64[D]")
-                results += (series | row for row in solver(dates, table[:, 2:], table[:, 1]))
+        rows = solutions(batches)
+        while results := list(islice(rows, _RESULTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
     return (
-        days.repartition(*SERIES)
+        sorted_by_key(days, *SERIES)
         .select(*SERIES, F.array(F.unix_date("period"), "gwh", *features).alias("example"))
-        .groupBy(*SERIES)
-        .agg(F.collect_list("example").alias("examples"))
         .mapInArrow(solve, schema)
     )

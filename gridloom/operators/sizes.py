@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 _LEAST_BYTES_PER_TASK = 2**17
 _MOST_BYTES_TO_SPREAD = 2**25
 
+# Parquet bytes whose rows one task sorts in memory, and the estimate for a table of unknown size.
+_MOST_BYTES_TO_SORT = 2**22
+_UNKNOWN_BYTES = 2**63 - 1
+
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 _SPLIT_BYTES = 2**24
 _split_lock = threading.Lock()
@@ -35,6 +39,20 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(min(math.ceil(size / _LEAST_BYTES_PER_TASK), cores), key)
 
 
+def sorted_by_key(rows: DataFrame, *key: str) -> DataFrame:
+    """Each key's rows next to one another, in as many partitions as it takes to sort each in memory.
+
+    The number goes by the tables that the rows are read from, since the estimate for a join is the product of its
+    sides. If the size of one is unknown, the session's number of partitions stands.
+    """
+    spark, tables = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(tables.apply(place).stats().sizeInBytes() for place in range(tables.size()))
+    if size >= _UNKNOWN_BYTES:
+        return rows.repartition(*key).sortWithinPartitions(*key)
+    busy_cores = min(math.ceil(size / _LEAST_BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    return rows.repartition(max(math.ceil(size / _MOST_BYTES_TO_SORT), busy_cores, 1), *key).sortWithinPartitions(*key)
+
+
 @contextmanager
 def small_splits(spark: SparkSession) -> Iterator[None]:
     """Read files in small splits for the length of the block, unless the session has chosen a size of its own.

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridloom.columns import DESCRIPTIONS
+from gridloom.forecasting import demand_model
+from gridloom.forecasting.per_series import solve_each_series
 from gridloom.operators.layout import SLOT, MonthLayout
 from gridloom.sources import current
 from tests.landed import DAY, land, prediction, reading, weather
@@ -60,3 +62,23 @@ def test_only_a_large_parent_has_its_months_cut_up(spark, grid_dir, monkeypatch)
 def test_the_union_holds_the_loads_and_the_weather_of_a_slot_once_each(spark, grid_dir, steps_of):
     plan = steps_of(current.read_union(spark, grid_dir))
     assert re.findall(rf"(HashAggregate|Sort) ?[(\[].*\b{SLOT}#", plan) == ["Sort", "Sort"]
+
+
+def test_training_days_are_sorted_once_and_without_their_features(spark, grid_dir, steps_of):
+    fitting = steps_of(demand_model.fit(current.read_training_days(spark, grid_dir))).partition("Exchange")[0]
+    assert re.findall(r"Aggregate|AS example#| Sort ", fitting) == ["AS example#", " Sort "]
+
+
+@pytest.mark.parametrize("rows_per_batch", [1, 4, 1000])
+def test_a_solver_gets_each_series_whole_and_in_order_of_day(spark, settings, rows_per_batch):
+    def echo(days, features, loads):
+        yield {"loads": loads.tolist(), "doubled": features[:, 0].tolist()}
+
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch})
+    series = [("P", "Z1"), ("P", "z1"), ("Q", "z1"), ("P", None), (None, "Z1"), (None, None)]
+    loads = {key: [10.0 * number + day for day in range(number + 1)] for number, key in enumerate(series)}
+    rows = [(*key, DAY + timedelta(day), load) for key in series for day, load in enumerate(loads[key])]
+    days = spark.createDataFrame(rows[::-1], "parent string, subba string, period date, gwh double")
+    solved = solve_each_series(days, [2 * F.col("gwh")], echo, "loads array<double>, doubled array<double>")
+    expected = [(*key, own, [2 * load for load in own]) for key, own in loads.items()]
+    assert sorted(map(tuple, solved.collect()), key=str) == sorted(expected, key=str)
