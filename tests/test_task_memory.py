@@ -10,7 +10,9 @@ from gridloom.columns import DESCRIPTIONS
 from gridloom.forecasting import demand_model
 from gridloom.forecasting.per_series import solve_each_series
 from gridloom.operators.layout import SLOT, MonthLayout
+from gridloom.plans import forecasts
 from gridloom.sources import current
+from tests.compare import assert_same_rows
 from tests.landed import DAY, land, prediction, reading, weather
 
 
@@ -82,3 +84,19 @@ def test_a_solver_gets_each_series_whole_and_in_order_of_day(spark, settings, ro
     solved = solve_each_series(days, [2 * F.col("gwh")], echo, "loads array<double>, doubled array<double>")
     expected = [(*key, own, [2 * load for load in own]) for key, own in loads.items()]
     assert sorted(map(tuple, solved.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_explanations_are_the_same_when_training_needs_more_tasks(spark, grid_dir, monkeypatch):
+    tasks = []
+
+    def counted(*arguments):
+        fits = solve_each_series(*arguments)
+        tasks.append(fits.rdd.getNumPartitions())
+        return fits
+
+    monkeypatch.setattr(demand_model, "solve_each_series", counted)
+    expected = forecasts.explain_coming_days(spark, grid_dir)
+    monkeypatch.setattr("gridloom.operators.sizes._MOST_BYTES_TO_SORT", 2**9, raising=False)
+    assert_same_rows(forecasts.explain_coming_days(spark, grid_dir), expected)
+    assert expected.count() == 60
+    assert tasks[0] <= int(spark.conf.get("spark.sql.shuffle.partitions")) < tasks[1]
