@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.columns import PARENT_DAY, SERIES
+from gridloom.columns import DESCRIPTIONS, PARENT_DAY, SERIES
+from gridloom.operators.bundles import bundle_schema, bundler, unbundled
 from gridloom.operators.unions import union_all
 
 SLOT = "slot"
@@ -61,12 +62,15 @@ class MonthLayout:
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """The rows with their `slot`, a partition for each. Groups and joins whose key has it need no other shuffle."""
+        return self.with_slot(rows).repartitionById(self.slots, SLOT)
+
+    def with_slot(self, rows: DataFrame) -> DataFrame:
         edges = F.lit(np.array(self.edges))
         month = F.least(F.greatest(_month(F.col("period")) - self.first_month, F.lit(0)), F.lit(len(self.edges) - 2))
         stretch = F.when(F.xxhash64("parent").isin(*self.large), F.ceil(F.day("period") / _STRETCH_DAYS))
         share = F.pmod(F.xxhash64("parent", stretch), F.lit(_SHARES)) / _SHARES
         place = edges[month] + share * (edges[month + 1] - edges[month])
-        return rows.withColumn(SLOT, place.cast("int")).repartitionById(self.slots, SLOT)
+        return rows.withColumn(SLOT, place.cast("int"))
 
 
 @dataclass(frozen=True)
@@ -88,8 +92,17 @@ Layout = MonthLayout | KeyLayout
 
 
 def dealt(records: DataFrame, layout: Layout | None, key: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
-    """Landed records, of which any may have very many copies, in the layout if one is given."""
-    return records if layout is None else layout.deal(with_fewer_copies(records, key, order))
+    """Landed records, of which any may have very many copies, in the layout if one is given.
+
+    They travel to a slot in bundles, so a series' codes and names are not shuffled again with each of its days.
+    """
+    if layout is None:
+        return records
+    if isinstance(layout, KeyLayout):
+        return layout.deal(with_fewer_copies(records, key, order))
+    shared = [SLOT, *(name for name in (*SERIES, *DESCRIPTIONS) if name in records.columns)]
+    bundles = with_fewer_copies(layout.with_slot(records), key, order, bundled_by=shared)
+    return unbundled(bundles.repartitionById(layout.slots, SLOT), shared)
 
 
 def slot_of(rows: DataFrame) -> list[str]:
@@ -105,13 +118,17 @@ def day_key(rows: DataFrame, key: Sequence[str] = PARENT_DAY) -> list[str]:
     return list(dict.fromkeys([*PARENT_DAY, SLOT, *key] if slot_of(rows) else key))
 
 
-def with_fewer_copies(rows: DataFrame, key: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
+def with_fewer_copies(
+    rows: DataFrame, key: Sequence[str] = (), order: Sequence[str] = (), bundled_by: Sequence[str] = ()
+) -> DataFrame:
     """The rows without the copies within each Arrow batch, and in chunks by series, so that their texts compress.
 
     That keeps copies from piling up behind a shuffle. An aggregate would too, but it holds all rows of its task,
     and where most are distinct it spills them all. Of rows equal in a `key`, a batch keeps the greatest by `order`.
+    If `bundled_by` names columns, the rows come as bundles that share these.
     """
-    together = [name for name in reversed(SERIES) if name in rows.columns]
+    together = [name for name in reversed((SLOT, *SERIES)) if name in rows.columns]
+    bundle = bundler(bundled_by)
 
     def distinct(table: pa.Table) -> pa.Table:
         if not key:
@@ -129,9 +146,10 @@ def with_fewer_copies(rows: DataFrame, key: Sequence[str] = (), order: Sequence[
             if held and (batch is None or size >= _CHUNK_BYTES):
                 chunk, held, size = pa.concat_tables(held).combine_chunks(), [], 0
                 codes = [chunk[name].combine_chunks().dictionary_encode("encode").indices for name in together]
-                yield from chunk.take(np.lexsort(codes)).to_batches(_LEAST_ROWS_PER_SLOT)
+                ordered = chunk.take(np.lexsort(codes)).to_batches(_LEAST_ROWS_PER_SLOT)
+                yield from map(bundle, ordered) if bundled_by else ordered
 
-    return rows.mapInArrow(thin, rows.schema)
+    return rows.mapInArrow(thin, bundle_schema(rows.schema, bundled_by) if bundled_by else rows.schema)
 
 
 def _slots_for(spark: SparkSession, rows: int) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridloom.columns import SERIES_DAY
 from gridloom.forecasting import solvers
 from gridloom.operators.checks import CheckFailed, require_unique
-from gridloom.operators.layout import MonthLayout, with_fewer_copies
+from gridloom.operators.layout import SLOT, MonthLayout, dealt, with_fewer_copies
 from gridloom.operators.sizes import small_splits
 from gridloom.plans import backtests, feeds, forecasts, incremental, marts, quality, refresh, replay
 from gridloom.sources import current
@@ -186,6 +186,24 @@ def test_the_union_takes_one_shuffle(long_dir, rows_shuffled):
     assert rows_shuffled(marts.build_actual_forecast_union, long_dir) < 1.5 * ROWS
 
 
+def test_the_union_shuffles_the_days_of_a_series_in_bundles(long_dir, rows_shuffled):
+    assert rows_shuffled(marts.build_actual_forecast_union, long_dir) < 0.1 * ROWS
+
+
+@pytest.mark.parametrize("rows_per_bundle", [1, 3, 1000])
+def test_bundled_records_arrive_as_they_were(spark, monkeypatch, rows_per_bundle):
+    monkeypatch.setattr("gridloom.operators.bundles._MOST_ROWS_PER_BUNDLE", rows_per_bundle)
+    monkeypatch.setattr("gridloom.operators.layout._LEAST_ROWS_PER_SLOT", 25)
+    series = [("P", "Z1", "old"), ("P", "Z1", "new"), ("P", "Z1", None), ("P", None, "old"), (None, "z1", "")]
+    days = [None, DAY, DAY + timedelta(1), DAY - timedelta(400)]
+    rows = [(*key, day, value) for day in days for key in series for value in (1.5, None, float("nan"))]
+    schema = "parent string, subba string, subba_name string, period date, value double"
+    records = spark.createDataFrame(rows, schema).coalesce(1)
+    arrived = dealt(records, MonthLayout.of(records)).drop(SLOT)
+    assert arrived.schema == records.schema
+    assert sorted(str(tuple(row)) for row in arrived.collect()) == sorted(map(str, rows))
+
+
 def test_the_comparison_with_the_service_trains_after_two_shuffles(long_dir, rows_shuffled):
     assert rows_shuffled(backtests.model_versus_service, long_dir) < 2.5 * ROWS
 
