@@ -1,7 +1,8 @@
 """Running a solver on every series, in parallel."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from gridloom.columns import SERIES
 from gridloom.forecasting import solvers
+from gridloom.operators.layout import SERIES_SLOT
 from gridloom.operators.sizes import sorted_by_key
 
 _RESULTS_PER_BATCH = 2000
@@ -30,6 +32,7 @@ def solve_each_series(
     A series has a row per `period`, or one per run at most, so the calendar bounds it however large its parent is.
     Features are computed after the shuffle and the sort, which therefore hold only the day, the load and the weather.
     The sorted rows stream into Python. Gathering them by an aggregate would sort them twice, features and all.
+    Days that have a `series_slot` need no shuffle. A slot is of bounded size, and its series are gathered in Python.
     """
     schema = StructType([*(days.schema[name] for name in SERIES), *StructType.fromDDL(fields)])
     arrow_schema = to_arrow_schema(schema)
@@ -41,20 +44,28 @@ def solve_each_series(
             table = batch["example"].flatten().to_numpy().reshape(len(batch), -1)
             yield from zip(batch.select(SERIES).take(starts).to_pylist(), np.split(table, starts[1:]), strict=True)
 
-    def solutions(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        for series, own in groupby(pieces(batches), itemgetter(0)):
+    def solutions(by_series: Iterable[tuple[dict, np.ndarray]]) -> Iterator[dict]:
+        for series, own in groupby(by_series, itemgetter(0)):
             table = np.concatenate([piece for _, piece in own])
             table = table[np.argsort(table[:, 0])]
             dates = table[:, 0].astype(np.int64).astype("datetime64[D]")
             yield from (series | row for row in solver(dates, table[:, 2:], table[:, 1]))
 
-    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = solutions(batches)
+    def batched(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
         while results := list(islice(rows, _RESULTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
-    return (
-        sorted_by_key(days, *SERIES)
-        .select(*SERIES, F.array(F.unix_date("period"), "gwh", *features).alias("example"))
-        .mapInArrow(solve, schema)
-    )
+    def solve_sorted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batched(solutions(pieces(batches)))
+
+    def solve_slot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, order = defaultdict(list), [(name, "ascending") for name in SERIES]
+        for series, piece in pieces(batch.sort_by(order) for batch in batches):
+            held[tuple(series.values())].append((series, piece))
+        yield from batched(solutions(chain.from_iterable(held.values())))
+
+    example = F.array(F.unix_date("period"), "gwh", *features).alias("example")
+    if SERIES_SLOT in days.columns:
+        examples = days.sortWithinPartitions(SERIES_SLOT).select(SERIES_SLOT, *SERIES, example)
+        return examples.groupBy(SERIES_SLOT).applyInArrow(solve_slot, schema)
+    return sorted_by_key(days, *SERIES).select(*SERIES, example).mapInArrow(solve_sorted, schema)

@@ -7,17 +7,19 @@ from gridloom.columns import GWH, MEASURES, SERIES
 from gridloom.forecasting.solvers import MIN_TRAINING_DAYS
 from gridloom.functions.calendar import day_of, midnight
 from gridloom.functions.values import all_known, varies
+from gridloom.operators.layout import SERIES_SLOT, slot_of
 
 
 def training_set(history: DataFrame) -> DataFrame:
     """Time, target, series and the six regressors of each day of the joined history that has a load."""
-    return history.where(F.col(GWH).isNotNull()).select(midnight("period").alias("date"), GWH, *SERIES, *MEASURES)
+    loaded = history.where(F.col(GWH).isNotNull())
+    return loaded.select(midnight("period").alias("date"), GWH, *SERIES, *MEASURES, *slot_of(history, SERIES_SLOT))
 
 
 def training_days(examples: DataFrame) -> DataFrame:
     """The rows of a training set that have all six measures, with `period` and `gwh`."""
-    complete = examples.where(all_known(MEASURES))
-    return complete.select(*SERIES, day_of("date").alias("period"), F.col(GWH).alias("gwh"), *MEASURES)
+    complete, slot = examples.where(all_known(MEASURES)), slot_of(examples, SERIES_SLOT)
+    return complete.select(*SERIES, day_of("date").alias("period"), F.col(GWH).alias("gwh"), *MEASURES, *slot)
 
 
 def screen(sub_areas: DataFrame, examples: DataFrame) -> DataFrame:

@@ -21,16 +21,16 @@ HISTORY_COLUMNS = ("period", "subba", "subba_name", "parent", "parent_name", "ti
 UNION_COLUMNS = ("parent", "period", GWH, "subba", *MEASURES, *BOUNDS, "unique_id")
 
 
-def with_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
+def with_weather(rows: DataFrame, weather: DataFrame, keep_slot: bool = False) -> DataFrame:
     """Each row with its parent's weather on its day, or with null measures.
 
     Weather grows with the data, and compresses so well that ten megabytes of it hold millions of rows.
-    Rows and weather that one layout has dealt meet in their slots.
+    Rows and weather that one layout has dealt meet in their slots. With `keep_slot`, that column stays.
     """
     if SLOT in rows.columns and SLOT in weather.columns:
         key = day_key(rows)
         joined = rows.join(shuffled(weather.select(*key, *MEASURES)), key, "left")
-        return joined.select(*rows.drop(SLOT).columns, *MEASURES)
+        return joined.select(*(rows if keep_slot else rows.drop(SLOT)).columns, *MEASURES)
     return look_up(rows, shuffled(weather.select(*PARENT_DAY, *MEASURES)), PARENT_DAY, "left")
 
 
@@ -53,9 +53,9 @@ def with_weather_as_known(
     return look_up_spans(spans, shuffled(weather.select(*key, *MEASURES, *SPAN)), key, "left").drop(SLOT)
 
 
-def joined_history(readings: DataFrame, weather: DataFrame) -> DataFrame:
+def joined_history(readings: DataFrame, weather: DataFrame, keep_slot: bool = False) -> DataFrame:
     """Each reading with its value in GWh, that day's weather and its id."""
-    return with_weather(in_gwh(readings), weather)
+    return with_weather(in_gwh(readings), weather, keep_slot)
 
 
 def in_gwh(readings: DataFrame) -> DataFrame:

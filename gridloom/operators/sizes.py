@@ -42,15 +42,24 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 def sorted_by_key(rows: DataFrame, *key: str) -> DataFrame:
     """Each key's rows next to one another, in as many partitions as it takes to sort each in memory.
 
+    If that is unknown, the session's number of partitions stands.
+    """
+    partitions = partitions_to_sort(rows)
+    return (rows.repartition(partitions, *key) if partitions else rows.repartition(*key)).sortWithinPartitions(*key)
+
+
+def partitions_to_sort(rows: DataFrame) -> int | None:
+    """How many partitions it takes to sort the rows in memory, or None if the size of one of their tables is unknown.
+
     The number goes by the tables that the rows are read from, since the estimate for a join is the product of its
-    sides. If the size of one is unknown, the session's number of partitions stands.
+    sides.
     """
     spark, tables = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     size = sum(tables.apply(place).stats().sizeInBytes() for place in range(tables.size()))
     if size >= _UNKNOWN_BYTES:
-        return rows.repartition(*key).sortWithinPartitions(*key)
+        return None
     busy_cores = min(math.ceil(size / _LEAST_BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
-    return rows.repartition(max(math.ceil(size / _MOST_BYTES_TO_SORT), busy_cores, 1), *key).sortWithinPartitions(*key)
+    return max(math.ceil(size / _MOST_BYTES_TO_SORT), busy_cores, 1)
 
 
 @contextmanager

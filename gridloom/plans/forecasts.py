@@ -11,7 +11,7 @@ from gridloom.forecasting.demand_model import CONTRIBUTIONS, DEFAULT_LEVEL, USUA
 from gridloom.forecasting.stored import DEFAULT_NAME, StoredModels
 from gridloom.functions.accuracy import Z_95, banded
 from gridloom.operators.joins import look_up
-from gridloom.operators.layout import KeyLayout
+from gridloom.operators.layout import SERIES_SLOT, KeyLayout
 from gridloom.operators.marts import with_weather
 from gridloom.reports import faults
 from gridloom.sources import current
@@ -23,10 +23,16 @@ from gridloom.storage.warehouse import Warehouse
 PREDICTIONS = names.TYPED + names.PREDICTIONS
 
 
-def training_view(spark: SparkSession, data_dir: str, *, name: str = "training_view") -> DataFrame:
-    """Offer time, target, series and the six weather regressors as a named view of the session."""
-    examples = training.training_set(current.read_history(spark, data_dir))
-    examples.createOrReplaceTempView(name)
+def training_view(
+    spark: SparkSession, data_dir: str, *, name: str = "training_view", by_series: bool = False
+) -> DataFrame:
+    """Offer time, target, series and the six weather regressors as a named view of the session.
+
+    With `by_series`, the rows are laid out for fitting, and are returned with their `series_slot`.
+    """
+    read = current.read_history_by_series if by_series else current.read_history
+    examples = training.training_set(read(spark, data_dir))
+    examples.drop(SERIES_SLOT).createOrReplaceTempView(name)
     return examples
 
 
@@ -48,7 +54,7 @@ def train_series_models(
     The stored metrics also hold each model's error and band coverage on four held-out weeks.
     """
     warehouse, stored = warehouse or scratch_warehouse(spark), StoredModels(name)
-    fits = demand_model.fit(training.training_days(training_view(spark, data_dir)), tested=True)
+    fits = demand_model.fit(training.training_days(training_view(spark, data_dir, by_series=True)), tested=True)
     with warehouse.release() as release:
         stored.replace(release, fits, current.read_sub_areas(spark, data_dir))
     fitted = warehouse.read(stored.metrics).withColumn("status", F.lit("fitted"))

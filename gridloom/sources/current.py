@@ -11,7 +11,7 @@ from gridloom.functions.values import all_known
 from gridloom.operators import cleaning, marts
 from gridloom.operators.days import ALL_DAYS, Days
 from gridloom.operators.latest import latest, newest_run
-from gridloom.operators.layout import Layout, MonthLayout
+from gridloom.operators.layout import SERIES_SLOT, SLOT, Layout, MonthLayout, SeriesLayout
 from gridloom.sources.tables import read_table
 
 
@@ -90,6 +90,13 @@ def read_history(spark: SparkSession, data_dir: str, *details: str, days: Days =
     return marts.joined_history(readings, read_weather(spark, data_dir, days, layout))
 
 
+def read_history_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of `read_history` with their `series_slot`, in which a series is fitted without another shuffle."""
+    layout = SeriesLayout.of(*(read_table(spark, data_dir, f"{feed}_daily") for feed in ("electricity", "weather")))
+    readings, weather = (read(spark, data_dir, layout=layout) for read in (read_readings, read_weather))
+    return marts.joined_history(readings, weather, keep_slot=True).withColumnRenamed(SLOT, SERIES_SLOT)
+
+
 def read_scaffold(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.scaffold(read_sub_areas(spark, data_dir), read_forecast_days(spark, data_dir))
 

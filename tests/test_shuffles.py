@@ -236,3 +236,10 @@ def test_predicting_trains_after_two_shuffles(long_dir, rows_shuffled):
 
 def test_explaining_trains_after_two_shuffles(long_dir, rows_shuffled):
     assert rows_shuffled(forecasts.explain_coming_days, long_dir) < 2.5 * ROWS
+
+
+@pytest.mark.parametrize("bytes_to_hash", [0, 2**30])
+def test_explaining_fits_each_series_where_it_met_its_weather(long_dir, rows_shuffled, monkeypatch, bytes_to_hash):
+    monkeypatch.setattr("gridloom.operators.joins._MOST_BYTES_TO_HASH", bytes_to_hash)
+    monkeypatch.setattr("gridloom.operators.layout._MOST_ROWS_PER_SLOT", 4000)
+    assert rows_shuffled(forecasts.explain_coming_days, long_dir) < 0.1 * ROWS

@@ -86,6 +86,16 @@ def test_a_solver_gets_each_series_whole_and_in_order_of_day(spark, settings, ro
     assert sorted(map(tuple, solved.collect()), key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("rows_per_slot", [700, 10_000])
+def test_a_large_parent_is_spread_by_whole_series_with_their_weather(spark, grid_dir, monkeypatch, rows_per_slot):
+    monkeypatch.setattr("gridloom.operators.layout._MOST_ROWS_PER_SLOT", rows_per_slot)
+    history = current.read_history_by_series(spark, grid_dir)
+    assert_same_rows(history.drop("series_slot"), current.read_history(spark, grid_dir))
+    places = history.select("parent", "subba", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(places) == 60
+    assert len({place.task for place in places if place.parent == "P"}) == history.rdd.getNumPartitions()
+
+
 def test_explanations_are_the_same_when_training_needs_more_tasks(spark, grid_dir, monkeypatch):
     tasks = []
 
